@@ -21,15 +21,16 @@ from tillstar.schemas import PRICE, TEXT, WALL_CLOCK, schema_of
 _QUOTED = '"/'
 _BARE = "/"
 
-_CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_PUNCTUATION_AND_KEYS = rf'(?:[\s,{{}}\[\]]++|"{_CHARACTERS}"\s*+:)*+'
+# No part of these patterns backtracks, so text of any length is matched in linear time and constant stack.
+_CHARACTERS = r'(?>[^"\\]*)(?:\\.[^"\\]*+)*+'
+_NUMBER = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+_PUNCTUATION_AND_KEYS = rf'(?:[ \t\r\n,{{}}\[\]]++(?:"{_CHARACTERS}"\s*+:)?+)*+'
 _NEXT_SCALAR = rf'\G({_PUNCTUATION_AND_KEYS})(?:(")({_CHARACTERS})"|({_NUMBER}|true|false|null)(?!\s*+:))'
 # The backslash escapes the captured quote of a string, or else the slash.
 _TAGGED_SCALAR = r'$1"\\$2/$3$4"'
 
 _UTC_TIME = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} UTC"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _END = "end"
 
 
@@ -48,14 +49,16 @@ def with_object_entries(rows: DataFrame, name: str, text: str) -> DataFrame:
 
 
 def _with_object(rows: DataFrame, name: str, text: str, shape: T.DataType, key: str) -> DataFrame:
-    """Parse ``[<text>, {key: "end"}]``.
+    """Parse ``{"items": [<text>, {key: "end"}]}``.
 
     No tagged value equals "end", so finding it second proves that the text was one object with nothing after it.
+    The outer object is there for ``corrupt``, without which Spark passes over errors inside a value.
     """
     tagged = F.regexp_replace(text, _NEXT_SCALAR, _TAGGED_SCALAR)
-    wrapped = F.concat(F.lit("["), tagged, F.lit(f",{json.dumps({key: _END})}]"))
-    parsed = rows.withColumn(name, F.from_json(wrapped, T.ArrayType(shape), _STRICT_JSON))
-    return parsed.withColumn(name, F.when(F.get(name, 1)[key] == _END, F.get(name, 0)))
+    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f",{json.dumps({key: _END})}]}}"))
+    parsed = F.from_json(wrapped, schema_of(items=T.ArrayType(shape), corrupt=TEXT), _STRICT_JSON)
+    is_one_object = F.isnull(f"{name}.corrupt") & (F.get(f"{name}.items", 1)[key] == _END)
+    return rows.withColumn(name, parsed).withColumn(name, F.when(is_one_object, F.get(f"{name}.items", 0)))
 
 
 def _last_entry_per_key(entries: Column) -> Column:

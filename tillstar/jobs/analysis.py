@@ -86,6 +86,24 @@ def forecast_category_daily_sales(
     return forecast_daily_sales(daily, date.fromisoformat(first_day), days)
 
 
+# All columns but the forecast itself.
+ACTUAL_AND_BASELINE_SALES_SQL = """
+WITH daily AS (
+    SELECT category_code, full_date, sum(sales_count)::BIGINT AS sales
+    FROM fact_sales JOIN dim_date USING (date_key) JOIN dim_products ON dim_products.id = product_hash
+    WHERE category_code IS NOT NULL GROUP BY ALL),
+horizon AS (
+    SELECT category_code, unnest(range(14))::INT AS ahead
+    FROM (SELECT DISTINCT category_code FROM daily WHERE full_date < DATE '2020-09-17'))
+SELECT horizon.category_code, DATE '2020-09-17' + ahead AS full_date, coalesce(actual.sales, 0) AS actual_sales,
+    coalesce(baseline.sales, 0) AS baseline_sales
+FROM horizon
+LEFT JOIN daily AS actual
+    ON actual.category_code = horizon.category_code AND actual.full_date = DATE '2020-09-17' + ahead
+LEFT JOIN daily AS baseline
+    ON baseline.category_code = horizon.category_code AND baseline.full_date = DATE '2020-09-10' + ahead % 7"""
+
+
 def predict_missing_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a top-level category for every product of the extract from its brand and price.
 
@@ -94,3 +112,11 @@ def predict_missing_department(spark: SparkSession, data_dir: str) -> DataFrame:
     features = departments.product_features(read_table(spark, data_dir, "sales_extract"))
     predicted = departments.predict_departments(features)
     return predicted.select("product_id", "known_department", "data_split", "predicted_department")
+
+
+# All columns but the prediction itself.
+KNOWN_DEPARTMENTS_SQL = """
+SELECT product_id, string_split(min(nullif(category_code, '')), '.')[1] AS known_department,
+    CASE WHEN known_department IS NULL THEN 'unlabelled' WHEN product_id % 5 = 0 THEN 'test'
+        ELSE 'train' END AS data_split
+FROM sales_extract WHERE product_id IS NOT NULL GROUP BY product_id"""

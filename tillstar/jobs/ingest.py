@@ -118,6 +118,24 @@ def land_new_documents(
 LAND_NEW_DOCUMENTS_SQL = f"SELECT *, {sql.PRODUCT_KEY} AS product_hash FROM {sql.newly_landed()}"
 
 
+def land_missed_documents(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Append to a copy of the landing table the valid documents behind the mark that it lacks, and return them.
+
+    Loads never look behind the mark, so a document that was missed, or repaired later, needs this to be counted.
+    The mark stays where it is, and the next load carries the rows into the star.
+    """
+    period = period_for(spark, data_dir, "raw_sales")
+    warehouse = Warehouse(spark, target or work_folder(spark, "landing"), period).copy_from(data_dir, "raw_sales")
+    mark = run_state.read_mark(read_table(spark, data_dir, "meta_table"))
+    land_arrivals(read_documents(spark, data_dir).where(F.col("mongo_id") <= F.lit(mark)), warehouse)
+    return _as_documents(warehouse.landing.read(since=warehouse.landing.notes[COPIED_VERSION]))
+
+
+LAND_MISSED_DOCUMENTS_SQL = f"""
+SELECT *, {sql.PRODUCT_KEY} AS product_hash FROM {sql.valid()} ANTI JOIN raw_sales USING (mongo_id)
+WHERE mongo_id <= {sql.MARK}"""
+
+
 def land_json_line_files(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Export the documents as JSON-lines files, land those in a table divided by event date, and sum up each date."""
     warehouse = Warehouse(spark, target or work_folder(spark, "json-lines"), Period.DAY)

@@ -13,13 +13,11 @@ from tillstar.plans import summaries
 from tillstar.plans.load import run_load
 from tillstar.plans.settings import LoadSettings, LoadStopped, Step, stop_after
 from tillstar.sources.stored import period_for, read_documents
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.warehouse import STORED_TABLES, Warehouse
 from tillstar.sources.workspace import work_folder
 
 log = logging.getLogger(__name__)
 
-STORED_TABLES = ("raw_sales", "meta_table", "dim_date", "dim_products", "fact_sales")
-
 
 def warehouse_first_load(
     spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR, target: str | None = None

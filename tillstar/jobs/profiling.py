@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.times import DEFAULT_FLOOR, PLACEHOLDER_TIME
 from tillstar.jobs import shared_sql as sql
-from tillstar.operators import profiling, sketches
+from tillstar.operators import calendar, profiling, sketches
+from tillstar.operators.staging import distinct_sales
 from tillstar.schemas import SALE_FIELDS
 from tillstar.sources.stored import read_table
+from tillstar.sources.warehouse import STORED_TABLES
 
 # What the drill-down jobs show unless they are asked for something else.
 EXAMPLE_ORDER = 3399417260583190247
@@ -52,8 +54,7 @@ def preview_tables(spark: SparkSession, data_dir: str, *, count: int = 5, floor:
 
 def warehouse_table_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the size, greatest id and range of hour keys of the warehouse's tables."""
-    names = ("raw_sales", "dim_products", "dim_date", "fact_sales", "meta_table")
-    return profiling.table_status({name: read_table(spark, data_dir, name) for name in names})
+    return profiling.table_status({name: read_table(spark, data_dir, name) for name in STORED_TABLES})
 
 
 WAREHOUSE_TABLE_STATUS_SQL = """
@@ -117,6 +118,29 @@ def hourly_row_counts_one_day(spark: SparkSession, data_dir: str, *, day: str =
 HOURLY_ROW_COUNTS_ONE_DAY_SQL = f"SELECT * FROM ({HOURLY_ROW_COUNTS_SQL}) WHERE event_date = DATE '{EXAMPLE_DAY}'"
 
 
+def hourly_sales_series(spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR) -> DataFrame:
+    """List every hour of the days that the sales span, with its key and its sales, so that silent hours show."""
+    return calendar.sales_per_calendar_hour(distinct_sales(read_table(spark, data_dir, "raw_sales"), floor))
+
+
+HOURLY_SALES_SERIES_SQL = f"""
+SELECT hour_start, date_key, strftime(hour_start, '%Y%m%d') || strftime(hour_start, '%H') AS key_text,
+    count(event_time) AS sales_count, coalesce(sum(price), 0)::DECIMAL(20, 2) AS revenue
+FROM {sql.calendar()} LEFT JOIN {sql.staged()} USING (date_key) GROUP BY ALL"""
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR) -> DataFrame:
+    """Show how many days after a sale it first reached the source, and so how far back a load has to correct."""
+    return profiling.arrival_delays(read_table(spark, data_dir, "raw_sales"), floor)
+
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+SELECT date_diff('day', event_time::DATE, received::DATE)::INT AS days_late, count(*) AS sales_count,
+    coalesce(sum(price), 0)::DECIMAL(20, 2) AS revenue
+FROM (SELECT {sql.SALE}, min({sql.RECEIVED_AT}) AS received FROM raw_sales WHERE {sql.AFTER_FLOOR} GROUP BY ALL)
+GROUP BY ALL"""
+
+
 def approx_monthly_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct orders, products, categories, brands and users per month and overall."""
     return sketches.monthly_distinct_estimates(read_table(spark, data_dir, "raw_sales"))

@@ -158,6 +158,14 @@ def resolve_product_surrogate_ids(spark: SparkSession, data_dir: str, *, target:
     return resolved.select(*composite_products.PAIR, "row_count", "stored_id", "dimension_id")
 
 
+# All columns but dimension_id, whose new values are not fixed.
+STORED_SURROGATE_IDS_SQL = """
+SELECT product_id, category_id, row_count, min(id) AS stored_id
+FROM (SELECT product_id, category_id, count(*) AS row_count FROM raw_sales
+    WHERE product_id IS NOT NULL AND category_id IS NOT NULL GROUP BY ALL)
+LEFT JOIN dim_products_v1 USING (product_id, category_id) GROUP BY ALL"""
+
+
 def build_observed_calendar(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Write the earlier form of the calendar: only the hours that occur in landed rows, with week numbers."""
     hours = calendar.observed_calendar(read_table(spark, data_dir, "raw_sales"))

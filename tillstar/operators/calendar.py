@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.times import DEFAULT_FLOOR, hour_key, hour_start, sold_after, weekday_from_sunday
+from tillstar.functions.measures import total
+from tillstar.functions.times import DEFAULT_FLOOR, day_key, hour_key, hour_start, sold_after, weekday_from_sunday
 from tillstar.operators.merge import absent_from
 from tillstar.schemas import CALENDAR, WALL_CLOCK
+from tillstar.sources.workspace import save
 
 SUNDAY, SATURDAY = 0, 6
 
@@ -64,6 +66,15 @@ def calendar_problems(landed: DataFrame, calendar: DataFrame, floor: str = DEFAU
     )
 
 
+def sales_per_calendar_hour(sales: DataFrame) -> DataFrame:
+    """Sales and revenue of every hour in the span of the sales, 0 where there are none, with the key as text too."""
+    measures = (F.count("*").alias("sales_count"), total("price").alias("revenue"))
+    per_hour = save(sales.groupBy(hour_start().alias("hour_start")).agg(*measures)).rows
+    hours = hours_of(day_span(per_hour, "hour_start")).withColumn("date_key", hour_key("hour_start"))
+    key_text = F.concat(day_key("hour_start").cast("string"), F.lpad(F.hour("hour_start").cast("string"), 2, "0"))
+    return hours.withColumn("key_text", key_text).join(per_hour, "hour_start", "left").fillna(0)
+
+
 def observed_calendar(landed: DataFrame) -> DataFrame:
     """The earlier form of the calendar: only the hours that occur, with ISO week numbers."""
     start = "hour_start"

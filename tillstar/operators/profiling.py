@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import count_total, total_or_null
-from tillstar.functions.times import DEFAULT_FLOOR, PLACEHOLDER_TIME, sold_after, wall_clock
+from tillstar.functions.measures import count_total, total, total_or_null
+from tillstar.functions.times import DEFAULT_FLOOR, PLACEHOLDER_TIME, received_at, sold_after, wall_clock
 from tillstar.operators.staging import distinct_sales, stage_sales
 from tillstar.schemas import BIGINT, SALE_FIELDS
 
@@ -39,7 +39,7 @@ def last_landed(landed: DataFrame, count: int) -> DataFrame:
 
 def preview(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` rows as ``row_no`` and ``row_json``, nulls included."""
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
     first = rows.orderBy(*order).limit(count).select(F.struct(*order, as_json.alias("json")).alias("row"))
     listed = first.agg(F.sort_array(F.collect_list("row")).alias("rows")).select(F.posexplode("rows.json"))
     return listed.select((F.col("pos") + 1).alias("row_no"), F.col("col").alias("row_json"))
@@ -107,6 +107,13 @@ def time_profile(landed: DataFrame, floor: str = DEFAULT_FLOOR) -> DataFrame:
     return times.agg(scopes.alias("scopes")).select(F.inline("scopes"))
 
 
+def arrival_delays(landed: DataFrame, floor: str = DEFAULT_FLOOR) -> DataFrame:
+    """Distinct sales and their revenue by ``days_late``, from the sale to its first receipt; null if that is unknown."""
+    sales = landed.where(sold_after(floor)).groupBy(SALE_FIELDS).agg(F.min(received_at()).alias("received"))
+    days_late = F.datediff(F.to_date("received"), F.to_date("event_time")).alias("days_late")
+    return sales.groupBy(days_late).agg(F.count("*").alias("sales_count"), total("price").alias("revenue"))
+
+
 def distinct_profile(rows: DataFrame) -> DataFrame:
     """One row: the number of rows, six exact distinct counts and the total price."""
     counts = (F.count_distinct(column).alias(name) for name, column in PROFILED_COLUMNS.items())

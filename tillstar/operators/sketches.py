@@ -63,7 +63,10 @@ def frequent_products(landed: DataFrame, share: float = 0.002) -> DataFrame:
     parts = known.groupBy("merge_group").agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch")
     )
-    whole = parts.agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+    # Grouped by a constant, because Spark fails when it is asked to combine no sketches at all.
+    whole = parts.groupBy(F.lit(True)).agg(
+        F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
+    )
     top = whole.select("total_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / share) + 1})")))
     return top.where(F.col("count") >= F.col("total_rows") * (0.75 * share)).select(
         F.col("item").alias("product_id"), F.col("count").alias("estimated_rows"), "total_rows"

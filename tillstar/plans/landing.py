@@ -1,10 +1,11 @@
 """Landing: valid documents and flat extracts are appended to the landing table, the rest is set aside."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,6 @@ from tillstar.operators.documents import (
     BAD_VALUE,
     above_mark,
     check_documents,
-    is_valid,
     rejected_documents,
     valid_sales,
     validation_counts,
@@ -45,6 +45,12 @@ class LandingReport:
     documents_landed: int
     last_valid_id: str | None
 
+    def __str__(self) -> str:
+        return (
+            f"{self.valid_documents} of {self.documents_read} documents are valid and {self.documents_landed} "
+            f"were landed; the last valid id is {self.last_valid_id}"
+        )
+
 
 class IdRange(NamedTuple):
     first: str
@@ -60,15 +66,14 @@ def land_documents(documents: DataFrame, warehouse: Warehouse, settings: LoadSet
     """
     mark = None if warehouse.run_state.is_empty() else run_state.read_mark(warehouse.run_state.read())
     first_load = mark is None or warehouse.landing.is_empty()
-    checked = above_mark(check_documents(documents), None if first_load else mark)
 
     def land(batch: Saved) -> int:
         ranges = _id_ranges(batch, settings.landing_slices)
-        if first_load and ranges and mark is not None:
-            # Left in place, the old mark would hide documents from a restart once the first rows are landed.
-            _store_mark(warehouse, None)
-        if first_load and not warehouse.landing.is_empty():
-            warehouse.landing.clear()
+        if first_load:
+            if ranges and mark is not None:
+                # Left in place, the old mark would hide documents from a restart once the first rows are landed.
+                _store_mark(warehouse, None)
+            warehouse.landing.truncate()
         landed = 0
         for ids in ranges:
             landed += _append_unlanded(batch, ids, warehouse.landing)
@@ -77,31 +82,18 @@ def land_documents(documents: DataFrame, warehouse: Warehouse, settings: LoadSet
             settings.reached(Step.MARK_STORED)
         return landed
 
-    with _parsed_once(checked, warehouse, settings) as batch:
-        set_aside = partial(quarantine_documents, batch.rows, warehouse.quarantine)
-        landed, _ = run_together(warehouse.spark, partial(land, batch), set_aside)
-    return _report(batch, landed)
+    return _land_batch(above_mark(check_documents(documents), None if first_load else mark), warehouse, settings, land)
 
 
 def land_arrivals(documents: DataFrame, warehouse: Warehouse, settings: LoadSettings = DEFAULTS) -> LandingReport:
-    """Land the given documents whatever their ids, for sources that deliver in any order. The mark plays no part."""
+    """Land those of the documents that are not landed yet, whatever their ids. The mark plays no part."""
 
     def land(batch: Saved) -> int:
-        landed = sum(_append_unlanded(batch, ids, warehouse.landing) for ids in _id_ranges(batch, 1))
+        landed = sum(_append_unlanded(batch, ids, warehouse.landing) for ids in _id_ranges(batch, slices=1))
         settings.reached(Step.ROWS_LANDED)
         return landed
 
-    with _parsed_once(check_documents(documents), warehouse, settings) as batch:
-        set_aside = partial(quarantine_documents, batch.rows, warehouse.quarantine)
-        landed, _ = run_together(warehouse.spark, partial(land, batch), set_aside)
-    return _report(batch, landed)
-
-
-def quarantine_documents(checked: DataFrame, quarantine: Table) -> None:
-    """Append the invalid documents that the quarantine lacks. Those above the mark are read by every run."""
-    rejected, known = rejected_documents(checked), quarantine.read()
-    same_document = rejected["mongo_id"].eqNullSafe(known["mongo_id"]) & rejected["body"].eqNullSafe(known["body"])
-    quarantine.append(rejected.join(known.select("mongo_id", "body").distinct(), same_document, "left_anti"))
+    return _land_batch(check_documents(documents), warehouse, settings, land)
 
 
 def fail_on_bad_value(checked: DataFrame) -> None:
@@ -115,31 +107,47 @@ def append_extract(extract: DataFrame, landing: Table, set_aside: Table) -> Save
     """Append flat rows as they are, repeats included. Rows whose price does not fit go to ``set_aside``."""
     cents = F.col("price").try_cast(PRICE)
     usable = F.isnull("price") | cents.isNotNull()
-    rows = extract.where(usable).withColumns({"price": cents, "mongo_id": F.lit(None)})
     set_aside.append(extract.where(~usable))
-    return landing.append(rows)
+    return landing.append(extract.where(usable).withColumns({"price": cents, "mongo_id": F.lit(None)}))
+
 
+def _land_batch(
+    checked: DataFrame, warehouse: Warehouse, settings: LoadSettings, land: Callable[[Saved], int]
+) -> LandingReport:
+    """Quarantine the invalid documents while ``land`` takes the valid ones.
 
-@contextmanager
-def _parsed_once(checked: DataFrame, warehouse: Warehouse, settings: LoadSettings) -> Iterator[Saved]:
-    """Write the checked documents down, so that all later steps see the same ones even if the source grows."""
+    The checked documents are written down first. They are thus parsed and counted in a single pass, and every step
+    sees the same ones even if the source grows meanwhile.
+    """
     numbered = checked.withColumn("position", F.monotonically_increasing_id())
-    first_valid_id = F.min(F.when(is_valid(), F.col("mongo_id")))
-    with saved_briefly(warehouse.spark, numbered, first_valid_id=first_valid_id, **validation_counts()) as batch:
+    with saved_briefly(warehouse.spark, numbered, first_id=F.min("mongo_id"), **validation_counts()) as batch:
         if settings.strict_documents:
             fail_on_bad_value(batch.rows)
-        yield batch
+        landed, _ = run_together(warehouse.spark, partial(land, batch), partial(_set_aside, batch, warehouse.quarantine))
+    report = LandingReport(batch.row_count, batch.metrics["valid_count"], landed, batch.metrics["last_valid_id"])
+    log.info("%s", report)
+    return report
+
+
+def _set_aside(batch: Saved, quarantine: Table) -> None:
+    """Append the invalid documents that the quarantine lacks; those above the mark come again in every run."""
+    may_be_in_batch = (F.col("mongo_id") >= batch.metrics["first_id"]) | F.isnull("mongo_id")
+    known = quarantine.read().where(may_be_in_batch).select("mongo_id", "body").distinct().toDF("known_id", "known_body")
+    same_document = F.equal_null("mongo_id", "known_id") & F.equal_null("body", "known_body")
+    quarantine.append(rejected_documents(batch.rows).join(known, same_document, "left_anti"))
 
 
 def _id_ranges(batch: Saved, slices: int) -> list[IdRange]:
-    """At most ``slices`` ascending ranges of about equal size that cover the valid documents."""
+    """At most ``slices`` ascending ranges of about equal size that cover the valid documents and end on one."""
     if batch.metrics["valid_count"] == 0:
         return []
     if slices == 1:
-        return [IdRange(batch.metrics["first_valid_id"], batch.metrics["last_valid_id"])]
-    ids = valid_sales(batch.rows).select("mongo_id").repartitionByRange(slices, "mongo_id")
-    ranges = ids.groupBy(F.spark_partition_id()).agg(F.min("mongo_id"), F.max("mongo_id"))
-    return sorted(IdRange(first, last) for _, first, last in ranges.collect())
+        return [IdRange(batch.metrics["first_id"], batch.metrics["last_valid_id"])]
+    tasks = slices * batch.rows.sparkSession.sparkContext.defaultParallelism
+    ids = valid_sales(batch.rows).select("mongo_id").repartitionByRange(tasks, "mongo_id")
+    per_task = ids.groupBy(F.spark_partition_id()).agg(F.min("mongo_id"), F.max("mongo_id"))
+    ranges = sorted(IdRange(first, last) for _, first, last in per_task.collect())
+    return [IdRange(group[0].first, group[-1].last) for group in batched(ranges, ceil(len(ranges) / slices))]
 
 
 def _append_unlanded(batch: Saved, ids: IdRange, landing: Table) -> int:
@@ -152,15 +160,3 @@ def _append_unlanded(batch: Saved, ids: IdRange, landing: Table) -> int:
 
 def _store_mark(warehouse: Warehouse, mark: str | None) -> None:
     warehouse.run_state.replace(run_state.with_values(warehouse.run_state.read(), {run_state.MARK: mark}))
-
-
-def _report(batch: Saved, landed: int) -> LandingReport:
-    report = LandingReport(batch.row_count, batch.metrics["valid_count"], landed, batch.metrics["last_valid_id"])
-    log.info(
-        "%d of %d documents are valid and %d were landed; the last valid id is %s",
-        report.valid_documents,
-        report.documents_read,
-        report.documents_landed,
-        report.last_valid_id,
-    )
-    return report

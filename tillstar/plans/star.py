@@ -1,7 +1,7 @@
 """Carrying landed rows into the star: staging first, then calendar and products, and the facts last.
 
-The fact table notes, in one step with its rows, which version of the landing table it reflects. Whatever was
-landed after that version is pending, whichever run landed it. All earlier steps can be repeated without harm.
+The fact table notes, in one step with its rows, how much of the landing table it reflects. Whatever was
+landed after that is pending, whichever run landed it. All earlier steps can be repeated without harm.
 """
 
 import logging
@@ -33,8 +33,10 @@ from tillstar.sources.workspace import Saved, saved_briefly
 
 log = logging.getLogger(__name__)
 
-# Notes of the fact table: the landing version that it reflects, and the first and last day of its sales.
+# Notes of the fact table: the version and greatest id of the landing table that it reflects, and the first and last
+# day of its sales. The id says which rows are pending; the version says which folders need not be opened for them.
 LANDING_VERSION = "landing_version"
+LANDED_THROUGH = "landed_through"
 SALE_DAYS = "sale_days"
 
 
@@ -44,8 +46,9 @@ class ProductMergeError(ValueError):
 
 def is_unfinished(warehouse: Warehouse) -> bool:
     """Whether a load has landed rows that are not in the star. Rows that came with a copy do not count."""
-    settled = max(warehouse.facts.notes.get(LANDING_VERSION, 0), warehouse.landing.notes.get(COPIED_VERSION, 0))
-    return bool(warehouse.landing.paths(since=settled))
+    landing = warehouse.landing
+    is_ahead = landing.version.max_id > warehouse.facts.notes.get(LANDED_THROUGH, 0)
+    return is_ahead and bool(landing.paths(since=landing.notes.get(COPIED_VERSION, 0)))
 
 
 def refresh_star(warehouse: Warehouse, settings: LoadSettings = DEFAULTS, *, landed_in_order: bool = True) -> None:
@@ -55,9 +58,10 @@ def refresh_star(warehouse: Warehouse, settings: LoadSettings = DEFAULTS, *, lan
     """
     landing = warehouse.landing
     reflected = warehouse.facts.notes.get(LANDING_VERSION, 0)
-    pending = landing.read(since=reflected).where(sold_after(settings.floor))
+    is_pending = F.col("id") > warehouse.facts.notes.get(LANDED_THROUGH, -(2**63))
+    pending = landing.read(since=reflected).where(is_pending & sold_after(settings.floor))
     pending_per_day = rows_per_day(pending)
-    progress = {LANDING_VERSION: landing.version.number}
+    progress = {LANDING_VERSION: landing.version.number, LANDED_THROUGH: landing.version.max_id}
     if not pending_per_day:
         warehouse.facts.note(progress)
         return

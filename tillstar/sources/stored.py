@@ -21,6 +21,10 @@ STORED_SCHEMAS = {
 SPREAD_BELOW_BYTES_PER_CORE = 16 * 2**20
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return Files(spark, folder).exists(_path_of(spark, folder, name))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name``, from a folder of ``<name>.parquet`` tables or from a warehouse that a load has written."""
     path = _path_of(spark, folder, name)

@@ -12,6 +12,7 @@ at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from enum import StrEnum
@@ -119,6 +120,10 @@ class Table:
         if self.version.number == 0:
             self._publish([])
 
+    def truncate(self) -> None:
+        """Empty the table. Its ids go on rising."""
+        self._publish([])
+
     def clear(self) -> None:
         """Empty the table, forget its notes and restart its ids."""
         self._store(Version(self.version.schema, self.period, self.version.number + 1))
@@ -151,6 +156,13 @@ class Table:
             kept = [name for name in self.version.folders if name not in rewritten]
             return self._write(combine(self.read(days=days), saved.rows), kept, notes)
 
+    def compact(self) -> int:
+        """Rewrite each period that is spread over several folders into one, and return the rows rewritten."""
+        folders_per_period = Counter(_period_of(name) for name in self.version.folders)
+        kept = [name for name in self.version.folders if folders_per_period[_period_of(name)] == 1]
+        spread = [f"{self.folder}/{name}" for name in self.version.folders if folders_per_period[_period_of(name)] > 1]
+        return self._write(self._read(spread, self.schema), kept, None).row_count if spread else 0
+
     def superseded_paths(self) -> list[str]:
         """Folders of older versions and stopped writes, which a retention job may remove once nobody reads them."""
         live = set(self.version.folders)
@@ -219,7 +231,7 @@ class Table:
         if days is None:
             return self.version.folders
         wanted = {f"{self._period_column}={day // self.period.divisor}" for day in days}
-        return [name for name in self.version.folders if name.partition("/")[2] in wanted]
+        return [name for name in self.version.folders if _period_of(name) in wanted]
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -230,3 +242,8 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 def _written_for(folder_name: str) -> int:
     """The number of the version that a folder was written for."""
     return int(folder_name.partition("-")[0])
+
+
+def _period_of(folder_name: str) -> str:
+    """A folder's ``event_day=...`` or ``event_month=...``; empty in an undivided table."""
+    return folder_name.partition("/")[2]

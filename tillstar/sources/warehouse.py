@@ -10,6 +10,9 @@ from tillstar.session import run_together
 from tillstar.sources.stored import read_table
 from tillstar.sources.table import Period, Table
 
+# The tables that hold a warehouse's data and state. The others follow from these or from the source.
+STORED_TABLES = ("raw_sales", "dim_products", "dim_date", "fact_sales", "meta_table")
+
 # The note that names the version in which a table was copied from elsewhere.
 COPIED_VERSION = "copied_version"
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from tillstar.sources.table import Notes, Table
 
+# Notes of a table that a stream feeds. A stream's id is kept in its checkpoint, so it lasts across restarts.
+STREAM_ID = "stream_id"
 LAST_BATCH = "last_batch"
 
 
@@ -16,11 +18,11 @@ def once_per_batch(table: Table, write: Callable[[DataFrame, Notes], object]) ->
     """
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        last = table.notes.get(LAST_BATCH, -1)
-        if number < last:
-            raise RuntimeError(f"{table.folder} is at batch {last}, but its stream has started over at {number}")
-        if number > last:
-            write(batch, {LAST_BATCH: number})
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if table.notes.get(STREAM_ID, stream_id) != stream_id:
+            raise RuntimeError(f"{table.folder} was fed under another checkpoint and would count its rows again")
+        if number > table.notes.get(LAST_BATCH, -1):
+            write(batch, {STREAM_ID: stream_id, LAST_BATCH: number})
         else:
             # The stream's own state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
