@@ -71,13 +71,12 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse, args.period)
     if not all(table.is_empty() for table in warehouse.tables.values()):
         raise FileExistsError(f"{args.warehouse} already holds a warehouse")
-    warehouse.copy_from(args.data, *STORED_TABLES)
+    warehouse.copy_from(args.data, *STORED_TABLES).compact()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
-    warehouse.landing.compact()
-    warehouse.calendar.compact()
+    warehouse.compact()
     for table in warehouse.tables.values():
         for path in table.superseded_paths():
             print(path)

@@ -12,9 +12,3 @@ def category_leaf(path: str | Column) -> Column:
 def department(path: str | Column) -> Column:
     """The text before the first dot."""
     return F.substring_index(path, ".", 1)
-
-
-def category_nodes(path: str | Column) -> Column:
-    """The tree nodes on the path, from the top down: ``a.b.c`` gives ``[a, a.b, a.b.c]``."""
-    pieces = F.split(path, r"\.")
-    return F.transform(pieces, lambda _, index: F.array_join(F.slice(pieces, 1, index + 1), "."))

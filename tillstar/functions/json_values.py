@@ -6,66 +6,118 @@ that starts with a tag, and Spark's parser then hands it back exactly as it was
 
     absent -> SQL null     "abc" -> "/abc     1.005 -> /1.005     null -> /null     nested -> its JSON text
 
-The ``as_*`` functions turn such a tagged value into a typed one, or into null if it is not of that kind.
+A :class:`Kind` turns such a tagged value into a typed one, or into null if it is not of that kind.
 """
 
 import json
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.schemas import PRICE, TEXT, WALL_CLOCK, schema_of
+from tillstar.schemas import BIGINT, PRICE, TEXT, WALL_CLOCK, schema_of
 
 _QUOTED = '"/'
 _BARE = "/"
 
 # No part of these patterns backtracks, so text of any length is matched in linear time and constant stack.
 _CHARACTERS = r'(?>[^"\\]*)(?:\\.[^"\\]*+)*+'
-_NUMBER = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+_UNESCAPED_CHARACTERS = r'(?>[^"\\\x00-\x1f]*)'
+_INTEGER = r"(?>-?(?:0|[1-9]\d*))"
+_NUMBER = rf"(?>{_INTEGER}(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+_NOTHING = "(?!)"
+
 _PUNCTUATION_AND_KEYS = rf'(?:[ \t\r\n,{{}}\[\]]++(?:"{_CHARACTERS}"\s*+:)?+)*+'
 _NEXT_SCALAR = rf'\G({_PUNCTUATION_AND_KEYS})(?:(")({_CHARACTERS})"|({_NUMBER}|true|false|null)(?!\s*+:))'
 # The backslash escapes the captured quote of a string, or else the slash.
 _TAGGED_SCALAR = r'$1"\\$2/$3$4"'
 
-_UTC_TIME = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} UTC"
+# An outline keeps only the quotes of a well-formed string, and the first digit of a number.
+_WELL_FORMED_CHARACTERS = rf'{_UNESCAPED_CHARACTERS}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_UNESCAPED_CHARACTERS})*+'
+_OUTLINED_SCALAR = rf'(?:("){_WELL_FORMED_CHARACTERS}(")|(?=-?(\d)){_NUMBER}|(true|false|null))'
+_NEXT_OUTLINED_SCALAR = rf"\G({_PUNCTUATION_AND_KEYS}){_OUTLINED_SCALAR}(?=\s*+[,}}\]])"
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _END = "end"
 
 
-def with_object_fields(rows: DataFrame, name: str, text: str, keys: Sequence[str]) -> DataFrame:
-    """Add the struct ``name`` with the tagged value of each given top-level key of the column ``text``.
+@dataclass(frozen=True)
+class Kind:
+    """What a key must hold.
 
-    It is null unless the text is exactly one JSON object. Of a repeated key, the last value counts.
+    Attributes:
+        convert: Types the text of a value, or gives null if it is out of range.
+        quoted: The pattern that the content of a string must match; None if any string will do.
+        bare: The pattern that a value without quotes must match.
     """
-    return _with_object(rows, name, text, schema_of(**dict.fromkeys(keys, TEXT)), keys[0])
 
+    convert: Callable[[Column], Column]
+    quoted: str | None = None
+    bare: str = _NOTHING
 
-def with_object_entries(rows: DataFrame, name: str, text: str) -> DataFrame:
-    """Like :func:`with_object_fields`, but as an array of (key, value) for all the keys that an object has."""
-    as_map = _with_object(rows, name, text, T.MapType(TEXT, TEXT), _END)
-    return as_map.withColumn(name, F.map_entries(name)).withColumn(name, _last_entry_per_key(F.col(name)))
+    def read(self, value: Column, matched_already: Column) -> Column:
+        """The typed form of a tagged value."""
+        quoted = rf"{self.quoted}\z" if self.quoted else ""
+        fits = matched_already | value.rlike(rf"^(?:{_QUOTED}{quoted}|{_BARE}{self.bare}\z)")
+        text = F.substr(value, F.instr(value, _BARE) + 1)
+        return F.when(fits & ~is_json_null(value), self.convert(text))
 
 
-def _with_object(rows: DataFrame, name: str, text: str, shape: T.DataType, key: str) -> DataFrame:
-    """Parse ``{"items": [<text>, {key: "end"}]}``.
+def _to_cents(number: Column) -> Column:
+    # The double only screens out exponents such as 1e-999999999, which exact arithmetic would choke on.
+    magnitude = F.abs(number.cast("double"))
+    return F.when(magnitude < 0.001, F.lit(0).cast(PRICE)).when(magnitude < 1e9, number.try_cast(PRICE))
 
-    No tagged value equals "end", so finding it second proves that the text was one object with nothing after it.
-    The outer object is there for ``corrupt``, without which Spark passes over errors inside a value.
+
+STRING = Kind(lambda text: text)
+# Digits with an optional minus, quoted or not, that fit 64 bits.
+WHOLE_NUMBER = Kind(lambda digits: digits.try_cast(BIGINT), quoted=r"-?\d++", bare=_INTEGER)
+# A number, quoted or not, that fits a price once it is rounded to cents as written.
+MONEY = Kind(_to_cents, quoted=_NUMBER, bare=_NUMBER)
+# A string 'YYYY-MM-DD HH:MM:SS UTC' that names an existing time. All but the year may have one digit.
+UTC_TIME = Kind(
+    lambda text: F.substring_index(text, " ", 2).try_cast(WALL_CLOCK),
+    quoted=r"(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d? UTC",
+)
+
+
+def with_typed_fields(rows: DataFrame, name: str, text: str, kinds: Mapping[str, Kind]) -> DataFrame:
+    """Add a typed column for each given top-level key of the column ``text``, and their tagged values as ``name``.
+
+    That struct is null unless the text is exactly one JSON object. Of a repeated key, the last value counts.
+
+    Nearly all objects of a source are written alike. Those in the usual layout are read by a single pattern, at
+    about half the cost; only the others go through the parser, and both ways give the same result.
     """
-    tagged = F.regexp_replace(text, _NEXT_SCALAR, _TAGGED_SCALAR)
-    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f",{json.dumps({key: _END})}]}}"))
-    parsed = F.from_json(wrapped, schema_of(items=T.ArrayType(shape), corrupt=TEXT), _STRICT_JSON)
-    is_one_object = F.isnull(f"{name}.corrupt") & (F.get(f"{name}.items", 1)[key] == _END)
-    return rows.withColumn(name, parsed).withColumn(name, F.when(is_one_object, F.get(f"{name}.items", 0)))
+    groups = count(1)
+    template = "".join(f"${next(groups)}{_BARE}${next(groups)}${next(groups)}\t" for _ in kinds) + f"${next(groups)}"
+    cells = F.split(F.regexp_replace(text, rf"\A(?:{_usual_layout(kinds)}|(?s:.*))", template), "\t")
+    matched = rows.withColumn("cells", cells).withColumn("is_usual", F.get("cells", len(kinds)) == "}")
+
+    is_usual = F.col("is_usual")
+    usual = F.struct(*(F.nullif(F.get("cells", at), F.lit(_BARE)).alias(key) for at, key in enumerate(kinds)))
+    shape = schema_of(**dict.fromkeys(kinds, TEXT))
+    return (
+        _with_object(matched, name, F.when(~is_usual, F.col(text)), shape, shape.names[0])
+        .withColumn(name, F.when(is_usual, usual).otherwise(F.col(name)))
+        .withColumns({key: kind.read(F.col(name)[key], is_usual) for key, kind in kinds.items()})
+        .drop("cells", "is_usual")
+    )
 
 
-def _last_entry_per_key(entries: Column) -> Column:
-    """The entries without those whose key comes again later."""
-    keys = entries["key"]
-    kept = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]))
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(kept)
+def with_object_entries(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add the array ``name`` of (key, tagged value) for all top-level keys, or null unless the text is one object."""
+    as_map = _with_object(rows, name, F.col(text), T.MapType(TEXT, TEXT), _END)
+    return as_map.withColumn(name, F.map_entries(name)).withColumn(name, _last_entry_per_key(F.col(name)))
+
+
+def outline(text: str) -> Column:
+    """The text without the content of its values, as in ``{"a": "", "b": 1}``. Keys, types and faults all stay."""
+    return F.regexp_replace(text, _NEXT_OUTLINED_SCALAR, "$1$2$3$4$5")
 
 
 def is_json_null(value: Column) -> Column:
@@ -86,27 +138,37 @@ def json_type(value: Column) -> Column:
     )
 
 
-def as_text(value: Column) -> Column:
-    """The content of a JSON string."""
-    return F.when(value.startswith(_QUOTED), F.substr(value, F.lit(len(_QUOTED) + 1)))
+def _usual_layout(kinds: Mapping[str, Kind]) -> str:
+    """The pattern of a flat object without escapes in which the keys, where present, are in order and of their kind.
 
+    Other keys may come before and after them. Each key has three groups: the quote and content of a string, and a
+    bare value. One more group holds the closing brace.
+    """
+    then = r'(?:, ?(?=")|(?=\}))'
+    other_key = rf'"(?!(?:{"|".join(map(re.escape, kinds))})"){_UNESCAPED_CHARACTERS}"'
+    others = rf'(?:{other_key}: ?(?:"{_UNESCAPED_CHARACTERS}"|{_NUMBER}|true|false|null){then})*+'
+    wanted = "".join(
+        rf'(?:"{re.escape(key)}": ?(?:(")({kind.quoted or _UNESCAPED_CHARACTERS})"|({kind.bare}|null)){then})?+'
+        for key, kind in kinds.items()
+    )
+    return rf"\{{{others}{wanted}{others}(\}})\z"
 
-def as_bigint(value: Column) -> Column:
-    """Digits with an optional minus, quoted or not, that fit 64 bits."""
-    digits = F.substring_index(value, _BARE, -1)
-    return F.when(value.rlike(r'^"?/-?[0-9]++\z'), digits.try_cast("bigint"))
 
+def _with_object(rows: DataFrame, name: str, text: Column, shape: T.DataType, key: str) -> DataFrame:
+    """Parse ``{"items": [<text>, {key: "end"}]}``.
 
-def as_price(value: Column) -> Column:
-    """A JSON number, quoted or not, rounded to cents as written, if it then fits a price."""
-    number = F.substring_index(value, _BARE, -1)
-    # The double only screens out exponents such as 1e-999999999, which exact arithmetic would choke on.
-    magnitude = F.abs(number.cast("double"))
-    cents = F.when(magnitude < 0.001, F.lit(0).cast(PRICE)).when(magnitude < 1e9, number.try_cast(PRICE))
-    return F.when(value.rlike(rf'^"?/{_NUMBER}\z'), cents)
+    No tagged value equals "end", so finding it second proves that the text was one object with nothing after it.
+    The outer object is there for ``corrupt``, without which Spark passes over errors inside a value.
+    """
+    tagged = F.regexp_replace(text, _NEXT_SCALAR, _TAGGED_SCALAR)
+    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f",{json.dumps({key: _END})}]}}"))
+    parsed = F.from_json(wrapped, schema_of(items=T.ArrayType(shape), corrupt=TEXT), _STRICT_JSON)
+    is_one_object = F.isnull(f"{name}.corrupt") & (F.get(f"{name}.items", 1)[key] == _END)
+    return rows.withColumn(name, parsed).withColumn(name, F.when(is_one_object, F.get(f"{name}.items", 0)))
 
 
-def as_utc_time(value: Column) -> Column:
-    """A string 'YYYY-MM-DD HH:MM:SS UTC' that names an existing time. All but the year may have one digit."""
-    written = F.substring_index(F.substring_index(value, _BARE, -1), " ", 2)
-    return F.when(value.rlike(rf'^"/{_UTC_TIME}\z'), written.try_cast(WALL_CLOCK))
+def _last_entry_per_key(entries: Column) -> Column:
+    """The entries without those whose key comes again later."""
+    keys = entries["key"]
+    kept = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(kept)

@@ -7,7 +7,7 @@ from tillstar.jobs import shared_sql as sql
 from tillstar.operators import constraints, reconciliation
 from tillstar.operators.calendar import calendar_problems
 from tillstar.operators.facts import hourly_facts
-from tillstar.operators.products import attribute_sets, merge_obstacles
+from tillstar.operators.products import merge_obstacles, product_summaries
 from tillstar.operators.profiling import union_all
 from tillstar.operators.run_state import read_mark
 from tillstar.operators.staging import distinct_sales
@@ -67,7 +67,7 @@ def product_merge_precheck(
 
     With ``strict``, any finding fails the job, as it does a load with ``strict_products``.
     """
-    obstacles = merge_obstacles(attribute_sets(read_table(spark, data_dir, "raw_sales"), floor))
+    obstacles = merge_obstacles(product_summaries(read_table(spark, data_dir, "raw_sales"), floor))
     if strict:
         fail_on_obstacle(obstacles)
     return obstacles

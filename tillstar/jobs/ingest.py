@@ -15,7 +15,7 @@ from tillstar.plans.settings import LoadSettings
 from tillstar.sources.json_lines import read_json_lines, write_json_lines
 from tillstar.sources.stored import period_for, read_documents, read_table
 from tillstar.sources.table import Period, Table
-from tillstar.sources.warehouse import COPIED_VERSION, Warehouse
+from tillstar.sources.warehouse import Warehouse
 from tillstar.sources.workspace import work_folder
 
 
@@ -110,7 +110,7 @@ def land_new_documents(
     period = period_for(spark, data_dir, "raw_sales", "sale_documents")
     warehouse = Warehouse(spark, target or work_folder(spark, "landing"), period)
     warehouse.copy_from(data_dir, "raw_sales", "meta_table")
-    copied = warehouse.landing.notes[COPIED_VERSION]
+    copied = warehouse.landing.version.number
     land_documents(read_documents(spark, data_dir), warehouse, LoadSettings(strict_documents=strict))
     return _as_documents(warehouse.landing.read(since=copied))
 
@@ -127,8 +127,9 @@ def land_missed_documents(spark: SparkSession, data_dir: str, *, target: str | N
     period = period_for(spark, data_dir, "raw_sales")
     warehouse = Warehouse(spark, target or work_folder(spark, "landing"), period).copy_from(data_dir, "raw_sales")
     mark = run_state.read_mark(read_table(spark, data_dir, "meta_table"))
+    copied = warehouse.landing.version.number
     land_arrivals(read_documents(spark, data_dir).where(F.col("mongo_id") <= F.lit(mark)), warehouse)
-    return _as_documents(warehouse.landing.read(since=warehouse.landing.notes[COPIED_VERSION]))
+    return _as_documents(warehouse.landing.read(since=copied))
 
 
 LAND_MISSED_DOCUMENTS_SQL = f"""

@@ -1,5 +1,7 @@
 """Jobs that look into the stored tables: lookups, previews, counts and estimates."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,14 +44,15 @@ LATEST_LANDED_ROWS_SQL = "SELECT * FROM raw_sales ORDER BY id DESC LIMIT 5"
 
 
 def preview_tables(spark: SparkSession, data_dir: str, *, count: int = 5, floor: str = DEFAULT_FLOOR) -> DataFrame:
-    """Show the first few rows of each dimension and of the staged sales, as JSON."""
-    staged = profiling.earliest_staged(read_table(spark, data_dir, "raw_sales"), count, floor)
-    previews = {
-        "dim_date": profiling.preview(read_table(spark, data_dir, "dim_date"), ["date_key"], count),
-        "dim_products": profiling.preview(read_table(spark, data_dir, "dim_products"), ["id"], count),
-        "non_duplicate_sales": profiling.preview(staged, SALE_FIELDS[::-1], count),
+    """Show a few rows of each dimension and of the staged sales, as JSON."""
+    tables = {
+        "dim_date": read_table(spark, data_dir, "dim_date"),
+        "dim_products": read_table(spark, data_dir, "dim_products"),
+        "non_duplicate_sales": profiling.some_staged_sales(read_table(spark, data_dir, "raw_sales"), count, floor),
     }
-    return profiling.union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in previews.items())
+    return profiling.union_all(
+        profiling.preview(rows, count).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+    )
 
 
 def warehouse_table_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +115,8 @@ FROM raw_sales GROUP BY ALL"""
 
 def hourly_row_counts_one_day(spark: SparkSession, data_dir: str, *, day: str = EXAMPLE_DAY) -> DataFrame:
     """Count the landed rows of one day by hour."""
-    return profiling.hourly_counts(profiling.on_day(read_table(spark, data_dir, "raw_sales"), day))
+    landed = read_table(spark, data_dir, "raw_sales", days=[int(f"{date.fromisoformat(day):%Y%m%d}")])
+    return profiling.hourly_counts(profiling.on_day(landed, day))
 
 
 HOURLY_ROW_COUNTS_ONE_DAY_SQL = f"SELECT * FROM ({HOURLY_ROW_COUNTS_SQL}) WHERE event_date = DATE '{EXAMPLE_DAY}'"

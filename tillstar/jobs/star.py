@@ -15,7 +15,7 @@ from tillstar.operators.run_state import read_run_bound
 from tillstar.plans.settings import LoadSettings
 from tillstar.plans.star import upsert_products
 from tillstar.session import run_together
-from tillstar.sources.stored import period_for, read_table, read_tables
+from tillstar.sources.stored import parts_of_table, period_for, read_table, read_tables
 from tillstar.sources.table import Table, write_table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sources.workspace import save, saved_briefly, work_folder
@@ -195,5 +195,5 @@ def _copy_of_facts(spark: SparkSession, data_dir: str, target: str | None) -> Ta
 
 def _copy_of_composite_products(spark: SparkSession, data_dir: str, target: str | None) -> Table:
     table = Table(spark, f"{target or work_folder(spark, 'products')}/dim_products_v1", schemas.COMPOSITE_PRODUCTS)
-    table.replace(read_table(spark, data_dir, "dim_products_v1"))
+    table.borrow(parts_of_table(spark, data_dir, "dim_products_v1"))
     return table

@@ -6,7 +6,6 @@ tables alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar import schemas
 from tillstar.functions.times import DEFAULT_FLOOR
@@ -14,7 +13,7 @@ from tillstar.jobs import shared_sql as sql
 from tillstar.jobs.loads import WAREHOUSE_FIRST_LOAD_SQL
 from tillstar.plans.settings import LoadSettings
 from tillstar.plans.summaries import star_rows
-from tillstar.sources.stored import period_for, read_documents, read_table
+from tillstar.sources.stored import parts_of_table, period_for, read_documents, read_table
 from tillstar.sources.table import Period, Table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sources.workspace import work_folder
@@ -93,8 +92,7 @@ def stream_product_dimension(
     """Keep a copy of the product dimension current from a stream of landed rows that arrive out of order."""
     folder, inbox = _stream_folder(spark, target)
     products = f"{folder}/dim_products"
-    stored = read_table(spark, data_dir, "dim_products").withColumn("source_id", F.lit(None))
-    Table(spark, products, schemas.PRODUCTS_BY_ROW).replace(stored)
+    Table(spark, products, schemas.PRODUCTS_BY_ROW).borrow(parts_of_table(spark, data_dir, "dim_products"))
     for _ in inbox.replay(read_table(spark, data_dir, "raw_sales"), "id", deliveries):
         feed_products(inbox, Table(spark, products), floor)
     return Table(spark, products).read().drop("source_id")

@@ -52,16 +52,17 @@ def missing_hours(calendar: DataFrame, span: DataFrame) -> DataFrame:
 def calendar_problems(landed: DataFrame, calendar: DataFrame, floor: str = DEFAULT_FLOOR) -> DataFrame:
     """The hours in the span of the sales that are 'missing' or 'wrong' in the calendar, with their landed rows."""
     attributes = F.struct(*(name for name in CALENDAR.names if name != "date_key"))
-    sales = landed.where(sold_after(floor))
-    per_hour = sales.groupBy(hour_key().alias("date_key")).agg(F.count("*").alias("landed_rows"))
-    expected = calendar_of(day_span(sales)).select("date_key", "hour_start", attributes.alias("expected"))
+    by_hour = landed.where(sold_after(floor)).groupBy(hour_start().alias("hour_start"))
+    per_hour = save(by_hour.agg(F.count("*").alias("landed_rows"))).rows
+    expected = calendar_of(day_span(per_hour, "hour_start")).withColumn("expected", attributes)
     stored = calendar.select("date_key", attributes.alias("stored"))
     problem = F.when(F.isnull("stored"), "missing").when(F.col("stored") != F.col("expected"), "wrong")
     return (
         expected.join(stored, "date_key", "left")
-        .select("date_key", "hour_start", problem.alias("problem"))
+        .withColumn("problem", problem)
         .where(F.isnotnull("problem"))
-        .join(per_hour, "date_key", "left")
+        .join(per_hour, "hour_start", "left")
+        .select("date_key", "hour_start", "problem", "landed_rows")
         .fillna(0, "landed_rows")
     )
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.categories import category_leaf, category_nodes
+from tillstar.functions.categories import category_leaf
+
+NODE = ["node", "depth"]
 
 
 def leaf_map(rows: DataFrame) -> DataFrame:
@@ -20,10 +22,30 @@ def leaf_map(rows: DataFrame) -> DataFrame:
 
 
 def tree_totals(rows: DataFrame) -> DataFrame:
-    """Lines, distinct orders and distinct products under every node of the tree."""
-    lines = rows.select(F.posexplode(category_nodes("category_code")).alias("level", "node"), "order_id", "product_id")
-    return lines.groupBy("node", (F.col("level") + 1).alias("depth")).agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("product_id").alias("product_count"),
+    """Lines, distinct orders and distinct products under every node of the tree.
+
+    Two distinct counts in one aggregation would triple every row. Taken apart, the products shrink to one row per
+    path before they are handed up the tree, and bring the line counts with them.
+    """
+    products = (
+        with_category_nodes(rows.groupBy("category_code", "product_id").count(), "category_code")
+        .groupBy(*NODE, "product_id")
+        .agg(F.sum("count").alias("lines"))
+    )
+    orders = with_category_nodes(rows, "category_code").select(*NODE, "order_id").distinct()
+    return (
+        products.unionByName(orders, allowMissingColumns=True)
+        .groupBy(NODE)
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.count("order_id").alias("order_count"),
+            F.count("product_id").alias("product_count"),
+        )
     )
+
+
+def with_category_nodes(rows: DataFrame, path: str) -> DataFrame:
+    """Each row once for every ``node`` on its path, with its ``depth``: ``a.b.c`` lies under a, a.b and a.b.c."""
+    depths = F.sequence(F.lit(1), F.array_size(F.split(path, r"\.")))
+    node = F.call_function("substring_index", F.col(path), F.lit("."), F.col("depth"))
+    return rows.withColumn("depth", F.explode(depths)).withColumn("node", node)

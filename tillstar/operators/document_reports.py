@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.json_values import json_type, with_object_entries
+from tillstar.functions.json_values import json_type, outline, with_object_entries
 from tillstar.functions.measures import total_or_null
 from tillstar.functions.times import DEFAULT_FLOOR, hour_start, received_at, sold_after
 from tillstar.operators.documents import above_mark, check_documents, is_valid, validation_counts
@@ -11,15 +11,23 @@ from tillstar.schemas import BIGINT, SALE_FIELDS, TEXT
 
 
 def field_profile(documents: DataFrame) -> DataFrame:
-    """Documents and their range of ids per top-level key and JSON type. A required key may also be 'absent'."""
-    objects = with_object_entries(documents, "entries", "body")
+    """Documents and their range of ids per top-level key and JSON type. A required key may also be 'absent'.
+
+    Documents are counted by their outline first, so only one of all that are written alike has to be taken apart.
+    """
+    outlines = documents.groupBy(outline("body").alias("outline")).agg(
+        F.count("*").alias("document_count"), F.min("mongo_id").alias("first_id"), F.max("mongo_id").alias("last_id")
+    )
     absent = F.transform(
         F.array_except(F.lit(SALE_FIELDS), F.col("entries.key")),
         lambda key: F.struct(key.alias("key"), F.lit(None).cast(TEXT).alias("value")),
     )
-    fields = objects.select("mongo_id", F.inline(F.concat("entries", absent)))
+    objects = with_object_entries(outlines, "entries", "outline")
+    fields = objects.select("document_count", "first_id", "last_id", F.inline(F.concat("entries", absent)))
     return fields.groupBy(F.col("key").alias("field"), json_type(F.col("value")).alias("json_type")).agg(
-        F.count("*").alias("document_count"), F.min("mongo_id").alias("first_id"), F.max("mongo_id").alias("last_id")
+        F.sum("document_count").alias("document_count"),
+        F.min("first_id").alias("first_id"),
+        F.max("last_id").alias("last_id"),
     )
 
 
@@ -35,7 +43,8 @@ def document_fates(documents: DataFrame, floor: str = DEFAULT_FLOOR) -> DataFram
     # However often a sale was sent, it has at most one row per day of receipt by now.
     same_sale = Window.partitionBy("loss", *SALE_FIELDS).orderBy("first_id")
     ranked = copies.withColumn("counted", (F.isnull("loss") & (F.row_number().over(same_sale) == 1)).cast(BIGINT))
-    fates = F.stack(F.lit(2), F.lit("counted"), "counted", F.ifnull("loss", F.lit("repeat")), F.expr("copies - counted"))
+    other_fate, others = F.ifnull("loss", F.lit("repeat")), F.col("copies") - F.col("counted")
+    fates = F.stack(F.lit(2), F.lit("counted"), "counted", other_fate, others)
     return (
         ranked.select("received_date", "price", fates.alias("fate", "documents"))
         .where(F.col("documents") > 0)
@@ -66,6 +75,12 @@ def next_run(documents: DataFrame, landed: DataFrame, mark: str | None) -> DataF
 
 
 def validity_by_hour(documents: DataFrame) -> DataFrame:
-    """Valid and invalid documents per hour of receipt. Works on a stream too."""
+    """Valid and invalid documents per hour of receipt."""
     counts = (count.alias(name) for name, count in validation_counts().items())
     return check_documents(documents).groupBy(hour_start(received_at()).alias("received_hour")).agg(*counts)
+
+
+def add_validity_counts(counts: DataFrame, more: DataFrame) -> DataFrame:
+    """Two results of :func:`validity_by_hour` for different documents, as one."""
+    sums = (F.sum(name).alias(name) for name in counts.columns if name.endswith("_count"))
+    return counts.unionByName(more).groupBy("received_hour").agg(*sums, F.max("last_valid_id").alias("last_valid_id"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.categories import category_leaf
-from tillstar.functions.json_values import as_bigint, as_price, as_text, as_utc_time, is_json_null, with_object_fields
+from tillstar.functions.json_values import MONEY, STRING, UTC_TIME, WHOLE_NUMBER, Kind, is_json_null, with_typed_fields
 from tillstar.schemas import QUARANTINE, SALE_FIELDS
 
 MALFORMED = "malformed"
@@ -13,16 +13,17 @@ BAD_VALUE = "bad_value"
 REASONS = (MALFORMED, MISSING_KEY, BAD_VALUE)
 
 ID_KEY = "_id"
-_READERS = {
-    ID_KEY: as_text,
-    "order_id": as_bigint,
-    "product_id": as_bigint,
-    "category_id": as_bigint,
-    "category_code": lambda value: category_leaf(as_text(value)),
-    "brand": as_text,
-    "user_id": as_bigint,
-    "price": as_price,
-    "event_time": as_utc_time,
+# The keys of a document, in the order in which the source writes them.
+_KINDS = {
+    ID_KEY: STRING,
+    "order_id": WHOLE_NUMBER,
+    "product_id": WHOLE_NUMBER,
+    "category_id": WHOLE_NUMBER,
+    "category_code": Kind(category_leaf),
+    "brand": STRING,
+    "user_id": WHOLE_NUMBER,
+    "price": MONEY,
+    "event_time": UTC_TIME,
 }
 _MAY_BE_NULL = ("order_id", "category_id", "brand", "user_id")
 
@@ -37,10 +38,7 @@ def check_documents(documents: DataFrame) -> DataFrame:
     has_id = "mongo_id" in documents.columns
     keys = SALE_FIELDS if has_id else [ID_KEY, *SALE_FIELDS]
     written = {key: F.col(f"written.{key}") for key in keys}
-    typed = with_object_fields(documents, "written", "body", keys).withColumns(
-        {key: _READERS[key](written[key]) for key in keys}
-    )
-    faults = typed.withColumns(
+    faults = with_typed_fields(documents, "written", "body", _KINDS).withColumns(
         {
             "missing": F.coalesce(*(F.when(F.isnull(written[key]), key) for key in keys)),
             "bad": F.coalesce(*(F.when(_is_bad(key, written[key]), key) for key in keys)),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.times import DEFAULT_FLOOR, sold_after
+from tillstar.sources.workspace import save
 
 PRODUCT_DAY = ["product_id", "day"]
 
@@ -14,7 +15,7 @@ def price_periods(landed: DataFrame, floor: str = DEFAULT_FLOOR) -> DataFrame:
     A window over whole products would put a best seller's history in one task. So runs are found within each day,
     and then joined across days through a summary that has one row per product and day.
     """
-    runs = _runs_within_days(landed, floor)
+    runs = save(_runs_within_days(landed, floor)).rows
     return (
         runs.join(_day_offsets(runs), PRODUCT_DAY)
         .groupBy("product_id", (F.col("first_period") + F.col("run_no")).alias("period_no"))
@@ -49,7 +50,7 @@ def _runs_within_days(landed: DataFrame, floor: str) -> DataFrame:
 
 
 def _day_offsets(runs: DataFrame) -> DataFrame:
-    """For each product and day: the number of the period that its first run is part of, and when the next day starts."""
+    """For each product and day: the period that its first run is part of, and when the next day starts."""
     days = runs.groupBy(PRODUCT_DAY).agg(
         F.min_by("price", "run_no").alias("opening_price"),
         F.max_by("price", "run_no").alias("closing_price"),

@@ -6,27 +6,38 @@ from pyspark.sql import functions as F
 from tillstar.functions.product_key import product_key
 from tillstar.functions.times import DEFAULT_FLOOR, sold_after
 from tillstar.operators.merge import merge
+from tillstar.schemas import PRODUCT_CONFLICTS
 
 # The width of the dimension's text columns in relational targets.
 MAX_TEXT_LENGTH = 255
 
 
-def attribute_sets(landed: DataFrame, floor: str = DEFAULT_FLOOR, newest_by: str = "id") -> DataFrame:
-    """One row per product, category code and brand after the floor, with ``row_count`` and its newest ``source_id``.
+def product_summaries(landed: DataFrame, floor: str = DEFAULT_FLOOR, newest_by: str = "id") -> DataFrame:
+    """One row per product sold after the floor, with all that the dimension and its checks need.
 
-    This is the only step that sees every row, and it shrinks a hot product to a few rows in each task.
+    That is its ``row_count``, its number of ``attribute_sets``, the length of its ``longest_text``, and the
+    ``source_id``, ``category_code`` and ``brand`` of the row that is greatest in ``newest_by``.
+
+    Only the first grouping sees every row, and it shrinks a hot product to a few rows in each task.
     """
-    rows = landed.where(sold_after(floor))
-    return rows.groupBy("product_id", "category_code", "brand").agg(
-        F.count("*").alias("row_count"), F.max(newest_by).alias("source_id")
+    sets = (
+        landed.where(sold_after(floor))
+        .groupBy("product_id", "category_code", "brand")
+        .agg(F.count("*").alias("row_count"), F.max(newest_by).alias("source_id"))
+    )
+    products = sets.groupBy("product_id").agg(
+        F.sum("row_count").alias("row_count"),
+        F.count("*").alias("attribute_sets"),
+        F.max(F.greatest(F.length("category_code"), F.length("brand"))).alias("longest_text"),
+        F.max(F.struct("source_id", "category_code", "brand")).alias("newest"),
     )
+    return products.select("product_id", "row_count", "attribute_sets", "longest_text", "newest.*")
 
 
-def newest_products(sets: DataFrame) -> DataFrame:
-    """For each product that has a key: ``id``, the attributes of its newest row, and that row's ``source_id``."""
-    newest = F.max(F.struct("source_id", "category_code", "brand")).alias("newest")
-    products = sets.where(F.col("product_id") >= 0).groupBy("product_id").agg(newest)
-    return products.select(product_key().alias("id"), "newest.category_code", "newest.brand", "newest.source_id")
+def dimension_rows(summaries: DataFrame) -> DataFrame:
+    """The products that have a key, as rows of the dimension with their ``source_id``."""
+    keyed = summaries.where(F.col("product_id") >= 0)
+    return keyed.select(product_key().alias("id"), "category_code", "brand", "source_id")
 
 
 def merge_products(stored: DataFrame, products: DataFrame) -> DataFrame:
@@ -36,22 +47,20 @@ def merge_products(stored: DataFrame, products: DataFrame) -> DataFrame:
     return merge(stored, products.drop("source_id"), ["id"])
 
 
-def merge_obstacles(sets: DataFrame, max_text_length: int = MAX_TEXT_LENGTH) -> DataFrame:
+def merge_obstacles(summaries: DataFrame, max_text_length: int = MAX_TEXT_LENGTH) -> DataFrame:
     """The products that have ``no_key``, ``conflicting`` attributes, or text that is ``too_long``."""
-    longest_text = F.max(F.greatest(F.length("category_code"), F.length("brand")))
-    findings = sets.groupBy("product_id").agg(
-        F.sum("row_count").alias("row_count"),
-        F.count("*").alias("attribute_sets"),
+    findings = summaries.select(
+        *PRODUCT_CONFLICTS.names,
         (~_is_true(F.col("product_id") >= 0)).alias("no_key"),
-        (F.count("*") > 1).alias("conflicting"),
-        _is_true(longest_text > max_text_length).alias("too_long"),
+        (F.col("attribute_sets") > 1).alias("conflicting"),
+        _is_true(F.col("longest_text") > max_text_length).alias("too_long"),
     )
     return findings.where("no_key OR conflicting OR too_long")
 
 
-def conflicting_products(sets: DataFrame) -> DataFrame:
+def conflicting_products(summaries: DataFrame) -> DataFrame:
     """The products whose rows disagree on brand or category code."""
-    return merge_obstacles(sets).where("conflicting").select("product_id", "row_count", "attribute_sets")
+    return merge_obstacles(summaries).where("conflicting").select(PRODUCT_CONFLICTS.names)
 
 
 def observed_products(landed: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from tillstar.functions.measures import count_total, total, total_or_null
 from tillstar.functions.times import DEFAULT_FLOOR, PLACEHOLDER_TIME, received_at, sold_after, wall_clock
 from tillstar.operators.staging import distinct_sales, stage_sales
 from tillstar.schemas import BIGINT, SALE_FIELDS
+from tillstar.sources.workspace import save
+
+ROWS_TRIED_PER_PREVIEWED_SALE = 10
 
 # The columns whose distinct values a profile counts, by the name of the count.
 PROFILED_COLUMNS = {
@@ -33,22 +36,30 @@ def lookup(rows: DataFrame, column: str, value: int | str) -> DataFrame:
 
 
 def last_landed(landed: DataFrame, count: int) -> DataFrame:
-    """The rows with the greatest ids. Each task keeps its own top rows, so nothing is sorted in full."""
-    return landed.orderBy(F.desc("id")).limit(count)
+    """The rows with the greatest ids.
+
+    Only the id column is read in full. The least of the top ids then lets Parquet skip nearly all of the rest.
+    """
+    least_id = landed.select("id").orderBy(F.desc("id")).limit(count).agg(F.min("id")).first()[0]
+    return landed.where(F.col("id") >= F.lit(least_id)).orderBy(F.desc("id")).limit(count)
+
 
+def preview(rows: DataFrame, count: int) -> DataFrame:
+    """Any ``count`` rows as ``row_no`` and ``row_json``, nulls included."""
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    texts = rows.limit(count).agg(F.sort_array(F.collect_list(F.to_json(F.struct("*"), options))).alias("texts"))
+    numbered = texts.select(F.posexplode("texts").alias("position", "row_json"))
+    return numbered.select((F.col("position") + 1).alias("row_no"), "row_json")
 
-def preview(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The first ``count`` rows as ``row_no`` and ``row_json``, nulls included."""
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    first = rows.orderBy(*order).limit(count).select(F.struct(*order, as_json.alias("json")).alias("row"))
-    listed = first.agg(F.sort_array(F.collect_list("row")).alias("rows")).select(F.posexplode("rows.json"))
-    return listed.select((F.col("pos") + 1).alias("row_no"), F.col("col").alias("row_json"))
 
+def some_staged_sales(landed: DataFrame, count: int, floor: str = DEFAULT_FLOOR) -> DataFrame:
+    """Any ``count`` staged sales, or all if there are fewer.
 
-def earliest_staged(landed: DataFrame, count: int, floor: str = DEFAULT_FLOOR) -> DataFrame:
-    """The staged sales of the first ``count`` distinct times, found without staging everything."""
-    times = landed.where(sold_after(floor)).select("event_time").distinct().orderBy("event_time").limit(count)
-    return stage_sales(landed.join(F.broadcast(times), "event_time", "left_semi"), floor)
+    Removing repeats needs a shuffle of every row, so that is only done if the first rows are nearly all copies.
+    """
+    first_rows = landed.where(sold_after(floor)).limit(count * ROWS_TRIED_PER_PREVIEWED_SALE)
+    found = save(stage_sales(first_rows, floor).limit(count))
+    return found.rows if found.row_count == count else stage_sales(landed, floor).limit(count)
 
 
 def table_status(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -108,7 +119,7 @@ def time_profile(landed: DataFrame, floor: str = DEFAULT_FLOOR) -> DataFrame:
 
 
 def arrival_delays(landed: DataFrame, floor: str = DEFAULT_FLOOR) -> DataFrame:
-    """Distinct sales and their revenue by ``days_late``, from the sale to its first receipt; null if that is unknown."""
+    """Distinct sales and their revenue by ``days_late``, from the sale to its first receipt; null if unknown."""
     sales = landed.where(sold_after(floor)).groupBy(SALE_FIELDS).agg(F.min(received_at()).alias("received"))
     days_late = F.datediff(F.to_date("received"), F.to_date("event_time")).alias("days_late")
     return sales.groupBy(days_late).agg(F.count("*").alias("sales_count"), total("price").alias("revenue"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.measures import count_total, total
 from tillstar.operators.numbering import with_running_total
 from tillstar.schemas import AMOUNT
+from tillstar.sources.workspace import save
 
 CALENDAR_LEVELS = ["year", "quarter", "month", "day"]
 
@@ -39,18 +40,17 @@ def calendar_totals(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def monthly_trend(facts: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's months, with the change since the month before and the share of the month's revenue."""
-    months = calendar.where(F.isnotnull("full_date")).select("date_key", F.trunc("full_date", "month").alias("month_start"))
-    per_product = _fact_totals(facts.join(months, "date_key"), "month_start", "product_hash")
-    per_category = _with_product(per_product, products).groupBy("category_code", "month_start").agg(*_totals())
-    per_month = _fact_totals(facts.join(months, "date_key"), "month_start").select(
-        "month_start", F.col("revenue").alias("month_revenue")
-    )
+    months = calendar.select("date_key", F.trunc("full_date", "month").alias("month_start")).dropna()
+    per_product = _with_product(_fact_totals(facts.join(months, "date_key"), "month_start", "product_hash"), products)
+    per_category = save(per_product.groupBy("category_code", "month_start").agg(*_totals())).rows
+    per_month = per_category.groupBy("month_start").agg(total("revenue").alias("month_revenue"))
 
     in_time = Window.partitionBy("category_code").orderBy("month_start")
     follows_directly = F.lag("month_start").over(in_time) == F.add_months("month_start", -1)
     change = F.when(follows_directly, F.col("revenue") - F.lag("revenue").over(in_time)).cast(AMOUNT)
     trend = per_category.withColumn("revenue_change", change)
-    return trend.join(per_month, "month_start").select(*trend.columns, _ratio("revenue", "month_revenue").alias("month_share"))
+    month_share = _ratio("revenue", "month_revenue").alias("month_share")
+    return trend.join(per_month, "month_start").select(*trend.columns, month_share)
 
 
 def top_brands(facts: DataFrame, products: DataFrame, count: int) -> DataFrame:

@@ -1,14 +1,15 @@
 """Landing: valid documents and flat extracts are appended to the landing table, the rest is set aside."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators import run_state
@@ -20,7 +21,6 @@ from tillstar.operators.documents import (
     valid_sales,
     validation_counts,
 )
-from tillstar.operators.merge import absent_from
 from tillstar.operators.numbering import with_rising_id
 from tillstar.plans.settings import DEFAULTS, LoadSettings, Step
 from tillstar.schemas import PRICE
@@ -64,8 +64,9 @@ def land_documents(documents: DataFrame, warehouse: Warehouse, settings: LoadSet
     document. The mark is stored after its rows, and documents that are already landed are passed over, so a stop
     at any point neither loses a document nor lands one twice.
     """
+    landing = warehouse.landing
     mark = None if warehouse.run_state.is_empty() else run_state.read_mark(warehouse.run_state.read())
-    first_load = mark is None or warehouse.landing.is_empty()
+    first_load = mark is None or landing.is_empty()
 
     def land(batch: Saved) -> int:
         ranges = _id_ranges(batch, settings.landing_slices)
@@ -73,10 +74,10 @@ def land_documents(documents: DataFrame, warehouse: Warehouse, settings: LoadSet
             if ranges and mark is not None:
                 # Left in place, the old mark would hide documents from a restart once the first rows are landed.
                 _store_mark(warehouse, None)
-            warehouse.landing.truncate()
+            landing.truncate()
         landed = 0
         for ids in ranges:
-            landed += _append_unlanded(batch, ids, warehouse.landing)
+            landed += _append_unlanded(batch, ids, landing, in_order=True)
             settings.reached(Step.ROWS_LANDED)
             _store_mark(warehouse, ids.last)
             settings.reached(Step.MARK_STORED)
@@ -86,10 +87,11 @@ def land_documents(documents: DataFrame, warehouse: Warehouse, settings: LoadSet
 
 
 def land_arrivals(documents: DataFrame, warehouse: Warehouse, settings: LoadSettings = DEFAULTS) -> LandingReport:
-    """Land those of the documents that are not landed yet, whatever their ids. The mark plays no part."""
+    """Land those of the documents that are not landed yet, in no particular order. The mark plays no part."""
 
     def land(batch: Saved) -> int:
-        landed = sum(_append_unlanded(batch, ids, warehouse.landing) for ids in _id_ranges(batch, slices=1))
+        ranges = _id_ranges(batch, slices=1)
+        landed = sum(_append_unlanded(batch, ids, warehouse.landing, in_order=False) for ids in ranges)
         settings.reached(Step.ROWS_LANDED)
         return landed
 
@@ -123,7 +125,8 @@ def _land_batch(
     with saved_briefly(warehouse.spark, numbered, first_id=F.min("mongo_id"), **validation_counts()) as batch:
         if settings.strict_documents:
             fail_on_bad_value(batch.rows)
-        landed, _ = run_together(warehouse.spark, partial(land, batch), partial(_set_aside, batch, warehouse.quarantine))
+        set_aside = partial(_set_aside, batch, warehouse.quarantine)
+        landed, _ = run_together(warehouse.spark, partial(land, batch), set_aside)
     report = LandingReport(batch.row_count, batch.metrics["valid_count"], landed, batch.metrics["last_valid_id"])
     log.info("%s", report)
     return report
@@ -132,9 +135,31 @@ def _land_batch(
 def _set_aside(batch: Saved, quarantine: Table) -> None:
     """Append the invalid documents that the quarantine lacks; those above the mark come again in every run."""
     may_be_in_batch = (F.col("mongo_id") >= batch.metrics["first_id"]) | F.isnull("mongo_id")
-    known = quarantine.read().where(may_be_in_batch).select("mongo_id", "body").distinct().toDF("known_id", "known_body")
-    same_document = F.equal_null("mongo_id", "known_id") & F.equal_null("body", "known_body")
-    quarantine.append(rejected_documents(batch.rows).join(known, same_document, "left_anti"))
+    with _not_yet_in(quarantine, rejected_documents(batch.rows), ["mongo_id", "body"], may_be_in_batch) as rejected:
+        quarantine.append(rejected)
+
+
+def _append_unlanded(batch: Saved, ids: IdRange, landing: Table, *, in_order: bool) -> int:
+    # Ids rise with time, so Parquet statistics let this range skip nearly all of the landing table.
+    in_range = F.col("mongo_id").between(*ids)
+    with _not_yet_in(landing, valid_sales(batch.rows).where(in_range), ["mongo_id"], in_range) as sales:
+        if in_order:
+            sales = with_rising_id(sales, ["mongo_id", "position"], above=landing.version.max_id)
+        return landing.append(sales.drop("position")).row_count
+
+
+@contextmanager
+def _not_yet_in(table: Table, rows: DataFrame, key: Sequence[str], overlap: Column) -> Iterator[DataFrame]:
+    """The rows whose key, nulls included, is not among the table's rows that meet ``overlap``.
+
+    Those keys are written down first. As a rule they are few, and once Spark knows that, it does not shuffle ``rows``.
+    """
+    if table.is_empty():
+        yield rows
+        return
+    stored_keys = table.read().where(overlap).select(F.struct(*key).alias("stored_key")).distinct()
+    with saved_briefly(table.spark, stored_keys) as stored:
+        yield rows.join(stored.rows, F.struct(*key) == F.col("stored_key"), "left_anti")
 
 
 def _id_ranges(batch: Saved, slices: int) -> list[IdRange]:
@@ -150,13 +175,5 @@ def _id_ranges(batch: Saved, slices: int) -> list[IdRange]:
     return [IdRange(group[0].first, group[-1].last) for group in batched(ranges, ceil(len(ranges) / slices))]
 
 
-def _append_unlanded(batch: Saved, ids: IdRange, landing: Table) -> int:
-    # Ids rise with time, so Parquet statistics let this range skip nearly all of the landing table.
-    in_range = F.col("mongo_id").between(*ids)
-    unlanded = absent_from(valid_sales(batch.rows).where(in_range), landing.read().where(in_range), ["mongo_id"])
-    numbered = with_rising_id(unlanded, ["mongo_id", "position"], above=landing.version.max_id)
-    return landing.append(numbered.drop("position")).row_count
-
-
 def _store_mark(warehouse: Warehouse, mark: str | None) -> None:
     warehouse.run_state.replace(run_state.with_values(warehouse.run_state.read(), {run_state.MARK: mark}))

@@ -16,11 +16,11 @@ from tillstar.functions.times import sold_after
 from tillstar.operators.calendar import missing_hours
 from tillstar.operators.facts import fact_grain, hourly_facts, merge_facts
 from tillstar.operators.products import (
-    attribute_sets,
     conflicting_products,
+    dimension_rows,
     merge_obstacles,
     merge_products,
-    newest_products,
+    product_summaries,
 )
 from tillstar.operators.staging import history_near, rows_per_day, stage_sales
 from tillstar.plans.settings import DEFAULTS, LoadSettings, Step
@@ -28,7 +28,7 @@ from tillstar.schemas import DATE, TEXT, schema_of
 from tillstar.session import run_together
 from tillstar.sources.literals import literal_rows
 from tillstar.sources.table import Table
-from tillstar.sources.warehouse import COPIED_VERSION, Warehouse
+from tillstar.sources.warehouse import COPIED_THROUGH, Warehouse
 from tillstar.sources.workspace import Saved, saved_briefly
 
 log = logging.getLogger(__name__)
@@ -46,9 +46,8 @@ class ProductMergeError(ValueError):
 
 def is_unfinished(warehouse: Warehouse) -> bool:
     """Whether a load has landed rows that are not in the star. Rows that came with a copy do not count."""
-    landing = warehouse.landing
-    is_ahead = landing.version.max_id > warehouse.facts.notes.get(LANDED_THROUGH, 0)
-    return is_ahead and bool(landing.paths(since=landing.notes.get(COPIED_VERSION, 0)))
+    landing, facts = warehouse.landing, warehouse.facts
+    return landing.version.max_id > max(facts.notes.get(LANDED_THROUGH, 0), landing.notes.get(COPIED_THROUGH, 0))
 
 
 def refresh_star(warehouse: Warehouse, settings: LoadSettings = DEFAULTS, *, landed_in_order: bool = True) -> None:
@@ -86,21 +85,22 @@ def upsert_products(
 
     Returns the dimension as written, with the ``outcome`` of each row.
     """
-    sets = attribute_sets(landed, settings.floor, newest_by="id" if landed_in_order else "mongo_id")
-    with saved_briefly(warehouse.spark, sets) as saved:
+    summaries = product_summaries(landed, settings.floor, newest_by="id" if landed_in_order else "mongo_id")
+    dimension, report = warehouse.products, warehouse.product_conflicts
+    with saved_briefly(warehouse.spark, summaries) as saved:
         if settings.strict_products:
             fail_on_obstacle(merge_obstacles(saved.rows))
-        products = newest_products(saved.rows)
+        products = dimension_rows(saved.rows)
         if landed_in_order:
             # Without a document id to compare, the merge lets these rows win.
             products = products.withColumn("source_id", F.lit(None).cast(TEXT))
         merged, conflicts = run_together(
             warehouse.spark,
-            partial(warehouse.products.update, products, merge_products),
-            partial(warehouse.product_conflicts.replace, conflicting_products(saved.rows)),
+            partial(dimension.replace, merge_products(dimension.read(), products)),
+            partial(report.replace, conflicting_products(saved.rows)),
         )
     if conflicts.row_count:
-        log.info("%d products have conflicting attributes; see %s", conflicts.row_count, warehouse.product_conflicts.folder)
+        log.info("%d products have conflicting attributes; see %s", conflicts.row_count, report.folder)
     return merged
 
 

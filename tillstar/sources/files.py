@@ -17,16 +17,22 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """The path in a form that means the same from any working directory."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def size_in_bytes(self, path: str) -> int:
+        if not self.exists(path):
+            raise FileNotFoundError(f"{path} does not exist")
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def names_matching(self, pattern: str) -> list[str]:
-        """The names of the files and folders that match a glob pattern, in order."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
+    def names_matching(self, folder: str, pattern: str) -> list[str]:
+        """The names in a folder that match a glob pattern, in order."""
+        return [entry.getPath().getName() for entry in self._matches(folder, pattern)]
 
-    def last_name_matching(self, pattern: str) -> str | None:
+    def last_name_matching(self, folder: str, pattern: str) -> str | None:
         """The last of :meth:`names_matching`, without fetching the others from the JVM."""
-        entries = self._matches(pattern)
+        entries = self._matches(folder, pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def read_text(self, path: str) -> str:
@@ -66,5 +72,5 @@ class Files:
         finally:
             self._system.delete(self._path(folder), True)
 
-    def _matches(self, pattern: str) -> Sequence:
-        return self._system.globStatus(self._path(pattern)) or []
+    def _matches(self, folder: str, pattern: str) -> Sequence:
+        return self._system.globStatus(self._path(f"{folder}/{pattern}")) or []

@@ -1,10 +1,12 @@
 """Reading the tables that jobs start from."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar import schemas
 from tillstar.sources.files import Files
-from tillstar.sources.table import Period, Table
+from tillstar.sources.table import Part, Period, Table
 
 STORED_SCHEMAS = {
     "sale_documents": schemas.SALE_DOCUMENTS,
@@ -25,12 +27,21 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
     return Files(spark, folder).exists(_path_of(spark, folder, name))
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name``, from a folder of ``<name>.parquet`` tables or from a warehouse that a load has written."""
+def read_table(spark: SparkSession, folder: str, name: str, *, days: Collection[int] | None = None) -> DataFrame:
+    """The table ``name``, from a folder of ``<name>.parquet`` tables or from a warehouse that a load has written.
+
+    With ``days`` (yyyymmdd), folders that cannot hold one of them are not opened. Rows of other days may still come.
+    """
     path = _path_of(spark, folder, name)
     if path.endswith(".parquet"):
         return spark.read.schema(STORED_SCHEMAS[name]).parquet(path)
-    return Table(spark, path).read().select(STORED_SCHEMAS[name].names)
+    return Table(spark, path).read(days=days).select(STORED_SCHEMAS[name].names)
+
+
+def parts_of_table(spark: SparkSession, folder: str, name: str) -> list[Part]:
+    """The files of the table ``name``, for a copy to borrow."""
+    path = Files(spark, folder).absolute(_path_of(spark, folder, name))
+    return [Part(path, version=0)] if path.endswith(".parquet") else Table(spark, path).lend()
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

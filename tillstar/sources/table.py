@@ -13,10 +13,11 @@ at a time.
 
 import json
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from enum import StrEnum
-from typing import Any
+from functools import reduce
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,12 +47,33 @@ class Period(StrEnum):
         """Days, unless the data is so small that they would only scatter it over tiny files."""
         return cls.DAY if size_in_bytes >= DAILY_FOLDERS_FROM_BYTES else cls.MONTH
 
+    @property
+    def column(self) -> str:
+        """The partition column that names the folders."""
+        return f"event_{self}"
+
     @property
     def divisor(self) -> int:
         """What a day's yyyymmdd is divided by to get the number of its folder."""
         return 1 if self is Period.DAY else 100
 
 
+class Part(NamedTuple):
+    """A folder of Parquet files that belongs to a table.
+
+    Attributes:
+        path: Where it is, from the table's folder unless it is borrowed.
+        version: The version that added it.
+        period: Its period, such as ``event_day=20210502``; None if it may hold rows of any day.
+        borrowed: Whether it belongs to another table and is only read from here.
+    """
+
+    path: str
+    version: int
+    period: str | None = None
+    borrowed: bool = False
+
+
 @dataclass(frozen=True)
 class Version:
     """The content of a version file. ``notes`` let a writer record its progress in one step with its rows."""
@@ -60,9 +82,14 @@ class Version:
     period: str
     number: int = 0
     max_id: int = 0
-    folders: list[str] = field(default_factory=list)
+    parts: list[Part] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> "Version":
+        fields = json.loads(text)
+        return cls(**{**fields, "parts": [Part(*part) for part in fields["parts"]]})
+
 
 class Table:
     """The table in ``folder``, as of now. It is empty until its first write.
@@ -85,9 +112,9 @@ class Table:
         self.folder = folder
         self._files = Files(spark, folder)
         self._divided_by = divided_by
-        newest = self._files.last_name_matching(f"{folder}/_versions/*.json")
+        newest = self._files.last_name_matching(f"{folder}/_versions", "*.json")
         if newest:
-            self.version = Version(**json.loads(self._files.read_text(f"{folder}/_versions/{newest}")))
+            self.version = Version.from_json(self._files.read_text(f"{folder}/_versions/{newest}"))
         elif schema is not None:
             self.version = Version(schema.jsonValue(), period)
         else:
@@ -101,20 +128,20 @@ class Table:
     def notes(self) -> dict[str, Any]:
         return self.version.notes
 
+    def is_empty(self) -> bool:
+        return not self.version.parts
+
     def paths(self, *, days: Collection[int] | None = None, since: int = 0) -> list[str]:
         """The Parquet folders of the table.
 
-        ``days`` (yyyymmdd) narrows them to the periods that hold these days, and ``since`` to those written after
+        ``days`` (yyyymmdd) narrows them to those that may hold these days, and ``since`` to those written after
         that version.
         """
-        return [f"{self.folder}/{name}" for name in self._folders_holding(days) if _written_for(name) > since]
-
-    def is_empty(self) -> bool:
-        return not self.version.folders
+        return [self._location(part) for part in self._parts(days, since)]
 
     def read(self, *, days: Collection[int] | None = None, since: int = 0) -> DataFrame:
         """The rows in :meth:`paths`."""
-        return self._read(self.paths(days=days, since=since), self.schema)
+        return self._read(self._parts(days, since), self.schema)
 
     def create_if_missing(self) -> None:
         if self.version.number == 0:
@@ -130,11 +157,11 @@ class Table:
 
     def note(self, notes: Notes) -> None:
         """Record progress without changing a row."""
-        self._publish(self.version.folders, notes)
+        self._publish(self.version.parts, notes)
 
     def append(self, rows: DataFrame, notes: Notes = None) -> Saved:
         """Add rows, and return them as written."""
-        return self._write(rows, self.version.folders, notes)
+        return self._write(rows, self.version.parts, notes)
 
     def replace(self, rows: DataFrame, notes: Notes = None) -> Saved:
         """Replace all rows, and return the new ones as written."""
@@ -145,105 +172,124 @@ class Table:
     ) -> Saved:
         """Replace the stored rows by ``combine(stored, changes)``, and return these as written.
 
-        In a divided table, only the periods that have changes are read and rewritten.
+        In a divided table, only the folders that may hold a day with changes are read and rewritten.
         """
         if self.is_empty():
             return self.replace(combine(self.read(), changes), notes)
         metrics = {"days": F.collect_set(self._day())} if self._divided_by else {}
         with saved_briefly(self.spark, changes, **metrics) as saved:
-            days = saved.metrics.get("days")
-            rewritten = set(self._folders_holding(days))
-            kept = [name for name in self.version.folders if name not in rewritten]
-            return self._write(combine(self.read(days=days), saved.rows), kept, notes)
+            touched = self._parts(saved.metrics.get("days"))
+            return self._write(combine(self._read(touched, self.schema), saved.rows), self._all_but(touched), notes)
+
+    def lend(self) -> list[Part]:
+        """The table's parts, for another table to :meth:`borrow`."""
+        return [part._replace(path=self._location(part)) for part in self.version.parts]
+
+    def borrow(self, parts: Iterable[Part]) -> None:
+        """Become a copy of other Parquet files without moving a row.
+
+        The files are never written to: a change to their rows goes to the table's own folder, like any other. They
+        must stay in place until the table has been compacted.
+        """
+        parts = [part._replace(version=self.version.number + 1, borrowed=True) for part in parts]
+        greatest_id = F.max("id") if self._is_numbered else F.lit(0)
+        row_count, max_id = self._read(parts, self.schema).agg(F.count("*"), greatest_id).first()
+        self._publish(parts if row_count else [], max_id=max_id or 0)
 
     def compact(self) -> int:
-        """Rewrite each period that is spread over several folders into one, and return the rows rewritten."""
-        folders_per_period = Counter(_period_of(name) for name in self.version.folders)
-        kept = [name for name in self.version.folders if folders_per_period[_period_of(name)] == 1]
-        spread = [f"{self.folder}/{name}" for name in self.version.folders if folders_per_period[_period_of(name)] > 1]
-        return self._write(self._read(spread, self.schema), kept, None).row_count if spread else 0
+        """Rewrite borrowed files, and periods that are spread over several folders. Returns the rows rewritten."""
+        parts_per_period = Counter(part.period for part in self.version.parts)
+        loose = [part for part in self.version.parts if part.borrowed or parts_per_period[part.period] > 1]
+        return self._write(self._read(loose, self.schema), self._all_but(loose), None).row_count if loose else 0
 
     def superseded_paths(self) -> list[str]:
         """Folders of older versions and stopped writes, which a retention job may remove once nobody reads them."""
-        live = set(self.version.folders)
-        in_use = {name.partition("/")[0] for name in live}
+        live = {part.path for part in self.version.parts}
+        partly_live = {path.partition("/")[0] for path in live}
         superseded = []
-        for name in self._files.names_matching(f"{self.folder}/[0-9]*-*"):
-            if _written_for(name) <= self.version.number and name not in live:
-                superseded += [part for part in self._parts_of(name) if part not in live] if name in in_use else [name]
-        return [f"{self.folder}/{name}" for name in superseded]
-
-    def _write(self, rows: DataFrame, kept: list[str], notes: Notes) -> Saved:
+        for name in self._files.names_matching(self.folder, "[0-9]*-*"):
+            if name in live or int(name.partition("-")[0]) > self.version.number:
+                continue
+            paths = [f"{name}/{period}" for period in self._periods_in(name)] if name in partly_live else [name]
+            superseded += [f"{self.folder}/{path}" for path in paths if path not in live]
+        return superseded
+
+    def _write(self, rows: DataFrame, kept: list[Part], notes: Notes) -> Saved:
         """Columns beyond the schema are written too, but only the returned rows show them."""
-        name = f"{self.version.number + 1:08d}-{uuid4().hex[:8]}"
-        numbered = "id" in self.schema.names and self.schema["id"].dataType == BIGINT
-        if numbered and "id" not in rows.columns:
+        number = self.version.number + 1
+        name = f"{number:08d}-{uuid4().hex[:8]}"
+        typed = self._typed(rows)
+        watched, observation = observed(self._laid_out(typed), **({"max_id": F.max("id")} if self._is_numbered else {}))
+        watched.write.partitionBy([self.period.column] if self._divided_by else []).parquet(f"{self.folder}/{name}")
+
+        measured = observation.get
+        if self._divided_by:
+            added = [Part(f"{name}/{period}", number, period) for period in self._periods_in(name)]
+        else:
+            added = [Part(name, number)] if measured["row_count"] else []
+        self._publish(kept + added, notes, measured.get("max_id") or 0)
+        return Saved(self._read(added, typed.schema), measured["row_count"], measured)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        if self._is_numbered and "id" not in rows.columns:
             rows = rows.withColumn("id", F.lit(None))
-        typed = [f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema]
-        rows = rows.selectExpr(*typed, *(f"`{c}`" for c in rows.columns if c not in self.schema.names))
-        written_schema = rows.schema
+        typed = [f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in self.schema]
+        return rows.selectExpr(*typed, *(f"`{name}`" for name in rows.columns if name not in self.schema.names))
 
-        folder_columns = [self._period_column] if self._divided_by else []
-        if folder_columns:
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if self._divided_by:
             # Rebalancing gives each period few, full files, and splits a hot period over many tasks.
             period = F.floor(self._day() / self.period.divisor)
-            rows = rows.withColumn(self._period_column, period).hint("rebalance", self._period_column)
-        if numbered:
+            rows = rows.withColumn(self.period.column, period).hint("rebalance", self.period.column)
+        if self._is_numbered:
             # Numbered in the writing task itself, so that no retry of an earlier stage can repeat an id.
             unused = F.monotonically_increasing_id() + (self.version.max_id + 1)
             rows = rows.withColumn("id", F.coalesce("id", unused))
-        rows, observation = observed(rows, **({"max_id": F.max("id")} if numbered else {}))
-        rows.write.partitionBy(folder_columns).parquet(f"{self.folder}/{name}")
-
-        measured = observation.get
-        added = [] if measured["row_count"] == 0 else self._parts_of(name) if folder_columns else [name]
-        self._publish(kept + added, notes, measured.get("max_id") or 0)
-        written = self._read([f"{self.folder}/{part}" for part in added], written_schema)
-        return Saved(written, measured["row_count"], measured)
+        return rows
 
-    def _publish(self, folders: list[str], notes: Notes = None, max_id: int = 0) -> None:
+    def _publish(self, parts: list[Part], notes: Notes = None, max_id: int = 0) -> None:
         last = self.version
         notes = {**last.notes, **(notes or {})}
-        if last.number == 0 or (folders, notes) != (last.folders, last.notes):
-            self._store(Version(last.schema, last.period, last.number + 1, max(last.max_id, max_id), folders, notes))
+        if last.number == 0 or (parts, notes) != (last.parts, last.notes):
+            self._store(Version(last.schema, last.period, last.number + 1, max(last.max_id, max_id), parts, notes))
 
     def _store(self, version: Version) -> None:
         self._files.create_text(f"{self.folder}/_versions/{version.number:08d}.json", json.dumps(asdict(version)))
         self.version = version
 
-    def _read(self, paths: list[str], schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+    def _read(self, parts: Collection[Part], schema: T.StructType) -> DataFrame:
+        """Borrowed files get a scan of their own, since their folders may be laid out differently."""
+        groups = ([self._location(part) for part in parts if part.borrowed is borrowed] for borrowed in (False, True))
+        scans = [self.spark.read.schema(schema).parquet(*paths) for paths in groups if paths]
+        return reduce(DataFrame.unionByName, scans).select(schema.names) if scans else no_rows(self.spark, schema)
 
-    @property
-    def _period_column(self) -> str:
-        return f"event_{self.period}"
+    def _parts(self, days: Collection[int] | None, since: int = 0) -> list[Part]:
+        recent = [part for part in self.version.parts if part.version > since]
+        if days is None:
+            return recent
+        wanted = {f"{period.column}={day // period.divisor}" for day in days for period in Period}
+        return [part for part in recent if part.period in wanted or (wanted and part.period is None)]
+
+    def _all_but(self, parts: Iterable[Part]) -> list[Part]:
+        left_out = set(parts)
+        return [part for part in self.version.parts if part not in left_out]
+
+    def _location(self, part: Part) -> str:
+        return part.path if part.borrowed else f"{self.folder}/{part.path}"
+
+    def _periods_in(self, name: str) -> list[str]:
+        return self._files.names_matching(f"{self.folder}/{name}", f"{self.period.column}=*")
 
     def _day(self) -> Column:
         """A row's day as yyyymmdd; rows without one are kept under 0."""
         is_hour_key = self.schema[self._divided_by].dataType == BIGINT
         return F.coalesce(day_of_hour_key(self._divided_by) if is_hour_key else day_key(self._divided_by), F.lit(0))
 
-    def _parts_of(self, name: str) -> list[str]:
-        parts = self._files.names_matching(f"{self.folder}/{name}/{self._period_column}=*")
-        return [f"{name}/{part}" for part in parts]
-
-    def _folders_holding(self, days: Collection[int] | None) -> list[str]:
-        if days is None:
-            return self.version.folders
-        wanted = {f"{self._period_column}={day // self.period.divisor}" for day in days}
-        return [name for name in self.version.folders if _period_of(name) in wanted]
+    @property
+    def _is_numbered(self) -> bool:
+        return "id" in self.schema.names and self.schema["id"].dataType == BIGINT
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Make the rows the content of the undivided table in ``folder``, and read them back."""
     return Table(rows.sparkSession, folder, rows.schema).replace(rows).rows
-
-
-def _written_for(folder_name: str) -> int:
-    """The number of the version that a folder was written for."""
-    return int(folder_name.partition("-")[0])
-
-
-def _period_of(folder_name: str) -> str:
-    """A folder's ``event_day=...`` or ``event_month=...``; empty in an undivided table."""
-    return folder_name.partition("/")[2]

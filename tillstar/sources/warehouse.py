@@ -3,18 +3,17 @@
 from functools import partial
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from tillstar import schemas
 from tillstar.session import run_together
-from tillstar.sources.stored import read_table
+from tillstar.sources.stored import parts_of_table
 from tillstar.sources.table import Period, Table
 
 # The tables that hold a warehouse's data and state. The others follow from these or from the source.
 STORED_TABLES = ("raw_sales", "dim_products", "dim_date", "fact_sales", "meta_table")
 
-# The note that names the version in which a table was copied from elsewhere.
-COPIED_VERSION = "copied_version"
+# The note that holds the greatest id of the rows that a table got as a copy of another.
+COPIED_THROUGH = "copied_through"
 
 
 class Warehouse:
@@ -58,11 +57,19 @@ class Warehouse:
             table.clear()
 
     def copy_from(self, folder: str, *names: str) -> "Warehouse":
-        """Fill the named tables with copies of those in ``folder``, to take over an existing warehouse."""
+        """Make the named tables copies of those in ``folder``.
+
+        The copies are made on write: they read the originals' files, and keep their own changes here. So a trial
+        run costs what it changes, not the size of the warehouse. :meth:`compact` makes them independent.
+        """
         run_together(self.spark, *(partial(self._copy, folder, name) for name in names))
         return self
 
+    def compact(self) -> None:
+        """Merge the small files that many loads leave, and rewrite the files that copies have borrowed."""
+        run_together(self.spark, *(table.compact for table in self.tables.values()))
+
     def _copy(self, folder: str, name: str) -> None:
-        table, rows = self.tables[name], read_table(self.spark, folder, name)
-        unknown = {column: F.lit(None) for column in table.schema.names if column not in rows.columns}
-        table.replace(rows.withColumns(unknown), {COPIED_VERSION: table.version.number + 1})
+        table = self.tables[name]
+        table.borrow(parts_of_table(self.spark, folder, name))
+        table.note({COPIED_THROUGH: table.version.max_id})

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.sources.files import Files
+from tillstar.sources.literals import no_rows
 
 
 class Saved(NamedTuple):
@@ -68,4 +69,6 @@ def _save(spark: SparkSession, rows: DataFrame, folder: str, metrics: dict[str,
     watched, observation = observed(rows, **metrics)
     watched.write.parquet(folder)
     measured = observation.get
+    if measured["row_count"] == 0:
+        return Saved(no_rows(spark, rows.schema), 0, measured)
     return Saved(spark.read.schema(rows.schema).parquet(folder), measured["row_count"], measured)

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from tillstar.operators.document_reports import validity_by_hour
+from tillstar.operators.document_reports import add_validity_counts, validity_by_hour
 from tillstar.plans.landing import land_arrivals
 from tillstar.plans.settings import DEFAULTS, LoadSettings
 from tillstar.plans.star import is_unfinished, refresh_star
 from tillstar.schemas import BIGINT, SALE_DOCUMENTS, TEXT, WALL_CLOCK, schema_of
-from tillstar.sources.table import Table
+from tillstar.sources.table import Notes, Table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.inbox import Inbox
 from tillstar.streaming.sinks import once_per_batch
@@ -43,7 +43,10 @@ def feed_warehouse(inbox: Inbox, folder: str, settings: LoadSettings = DEFAULTS)
 def feed_ingest_counts(inbox: Inbox, counts: Table) -> int:
     """Keep the valid and invalid documents counted per hour of receipt. Returns the number of batches.
 
-    State and table have one row per hour, so the table is simply replaced after each batch.
+    The table is the only state: each batch's counts are added to it, exactly once.
     """
-    per_hour = validity_by_hour(inbox.read(SALE_DOCUMENTS))
-    return inbox.drain(per_hour, once_per_batch(counts, counts.replace), output_mode="complete")
+
+    def write(batch: DataFrame, notes: Notes) -> None:
+        counts.replace(add_validity_counts(counts.read(), validity_by_hour(batch)), notes)
+
+    return inbox.drain(inbox.read(SALE_DOCUMENTS), once_per_batch(counts, write))

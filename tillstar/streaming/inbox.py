@@ -35,7 +35,7 @@ class Inbox:
         options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxBytesPerTrigger": self.max_bytes_per_batch}
         return self.spark.readStream.schema(schema).options(**options).parquet(self.folder)
 
-    def drain(self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None], output_mode: str = "update") -> int:
+    def drain(self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None]) -> int:
         """Run a stream made from :meth:`read` until no file is unread, stop it, and return its number of batches.
 
         After a stop in mid-batch, that batch is handed to ``write_batch`` again under the same number.
@@ -46,7 +46,7 @@ class Inbox:
             write_batch(batch, number)
             batch_numbers.append(number)
 
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(availableNow=True)
+        writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(availableNow=True)
         with _session_defaults(self.spark, STATE_SETTINGS):
             query = writer.option("checkpointLocation", self.checkpoint).start()
         try:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.measures import count_total, total
 from tillstar.functions.times import DEFAULT_FLOOR, hour_start, sold_after
-from tillstar.operators.products import attribute_sets, merge_products, newest_products
+from tillstar.operators.products import dimension_rows, merge_products, product_summaries
 from tillstar.operators.staging import with_star_keys
 from tillstar.schemas import AMOUNT, BIGINT, LANDING, SALE_FIELDS, TEXT, WALL_CLOCK, schema_of
 from tillstar.sources.table import Notes, Table
@@ -55,6 +55,6 @@ def feed_products(inbox: Inbox, products: Table, floor: str = DEFAULT_FLOOR) ->
     """
 
     def write(batch: DataFrame, notes: Notes) -> None:
-        products.update(newest_products(attribute_sets(batch, floor)), merge_products, notes)
+        products.update(dimension_rows(product_summaries(batch, floor)), merge_products, notes)
 
     return inbox.drain(inbox.read(LANDING), once_per_batch(products, write))
