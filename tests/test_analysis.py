@@ -69,7 +69,8 @@ def test_components_of_chains_stars_and_random_edges(spark):
     found = defaultdict(list)
     for row in connected_components(literal_rows(spark, edges, schema_of(a=BIGINT, b=BIGINT))).collect():
         found[row.component].append(row.node)
-    assert {tuple(sorted(nodes)) for nodes in found.values()} == {tuple(sorted(nodes)) for nodes in component_of.values()}
+    expected = {tuple(sorted(nodes)) for nodes in component_of.values()}
+    assert {tuple(sorted(nodes)) for nodes in found.values()} == expected
 
 
 def test_price_periods_equal_a_walk_through_each_history(spark):
@@ -119,7 +120,8 @@ def test_forecast_rows_actuals_and_baseline(spark, data_dir):
 @pytest.mark.parametrize("data_dir", ["sample", "large_sample"], indirect=True)
 def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
     rows = analysis.forecast_category_daily_sales(spark, data_dir).collect()
-    forecast, baseline = (sum((row[name] - row.actual_sales) ** 2 for row in rows) for name in ("predicted_sales", "baseline_sales"))
+    forecast = sum((row.predicted_sales - row.actual_sales) ** 2 for row in rows)
+    baseline = sum((row.baseline_sales - row.actual_sales) ** 2 for row in rows)
     assert forecast <= 0.9 * baseline
 
 
@@ -142,7 +144,8 @@ def test_every_product_gets_a_training_department(spark, data_dir):
     products = analysis.predict_missing_department(spark, data_dir)
     assert_matches_sql(products.drop("predicted_department"), data_dir, analysis.KNOWN_DEPARTMENTS_SQL)
     rows = products.collect()
-    assert {row.predicted_department for row in rows} <= {row.known_department for row in rows if row.data_split == "train"}
+    trained_on = {row.known_department for row in rows if row.data_split == "train"}
+    assert {row.predicted_department for row in rows} <= trained_on
 
 
 @pytest.mark.parametrize("data_dir", ["sample", "large_sample"], indirect=True)
@@ -150,15 +153,17 @@ def test_departments_beat_the_commonest_one_on_held_out_products(spark, data_dir
     rows = analysis.predict_missing_department(spark, data_dir).collect()
     [(commonest, _)] = Counter(row.known_department for row in rows if row.data_split == "train").most_common(1)
     held_out = [row for row in rows if row.data_split == "test"]
-    gained = sum((row.predicted_department == row.known_department) - (commonest == row.known_department) for row in held_out)
-    assert gained / len(held_out) >= 0.2
+    right = sum(row.predicted_department == row.known_department for row in held_out)
+    right_by_guessing = sum(commonest == row.known_department for row in held_out)
+    assert (right - right_by_guessing) / len(held_out) >= 0.2
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, sample_dir):
     extract = read_table(spark, sample_dir, "sales_extract")
     relabelled = extract.withColumn("category_code", F.expr("if(product_id % 5 = 0, 'leak', category_code)"))
     honest, tempted = (predict_departments(product_features(rows)) for rows in (extract, relabelled))
-    assert rows_of(honest, "product_id", "predicted_department") == rows_of(tempted, "product_id", "predicted_department")
+    columns = ("product_id", "predicted_department")
+    assert rows_of(honest, *columns) == rows_of(tempted, *columns)
 
 
 def test_without_training_products_nothing_is_predicted(spark, tmp_path):

@@ -1,10 +1,10 @@
 import pytest
 
+from tests.support.commands import run
 from tests.support.compare import rows_of
 from tests.support.tables import document, write_parquet
 from tests.support.warehouses import assert_equals_first_load
 from tillstar import schemas
-from tillstar.cli import main
 from tillstar.jobs.catalog import JOBS
 from tillstar.jobs.profiling import warehouse_table_status
 from tillstar.sources.database import Database
@@ -12,10 +12,6 @@ from tillstar.sources.database import Database
 DOCUMENTS = [document(1), document(2, order_id=2), document(3, price="on request"), document(4, order_id=2, user_id=3)]
 
 
-def run(*arguments):
-    return main([str(argument) for argument in arguments])
-
-
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert run("jobs") == 0
     lines = capsys.readouterr().out.splitlines()
@@ -58,8 +54,9 @@ def test_adopting_never_overwrites_a_warehouse(spark, awkward_dir, tmp_path, cap
 
 
 def test_a_strict_load_ends_with_a_failure_status(spark, tmp_path, capsys):
-    write_parquet(tmp_path / "source.parquet", DOCUMENTS, schemas.SALE_DOCUMENTS)
-    assert run("load", "--source", tmp_path / "source.parquet", "--warehouse", tmp_path / "w", "--strict-documents") == 1
+    source = tmp_path / "source.parquet"
+    write_parquet(source, DOCUMENTS, schemas.SALE_DOCUMENTS)
+    assert run("load", "--source", source, "--warehouse", tmp_path / "warehouse", "--strict-documents") == 1
     assert "bad value for price" in capsys.readouterr().err
 
 

@@ -103,12 +103,17 @@ MALFORMED = [
     f'{VALID},{{"end": "end"}}]',
     f"﻿{VALID}",
     VALID.replace('"', "'"),
-    *(
-        f"{VALID[:-1]}, {ending}}}"
-        for ending in ("", '"a": NaN', '"a": 01', '"a": 1.', '"a": +1', '"a": "\\x"', '"a": "\n"', "1: 2", '"a": {null: 1}')
-    ),
+    f"{VALID[:-1]}, }}",
+    f"{VALID[:-1]}, 1: 2}}",
+    *(f'{VALID[:-1]}, "a": {value}}}' for value in ("NaN", "01", "1.", "1.5.5", "+1", '"\\x"', '"\n"', "{null: 1}")),
+    "\t" * 9 + "}",
 ]
 
+# The values of one more key. Plain ones leave a document in the usual layout, which is read without the parser.
+ANY_EXTRAS = ['{"price": [1, {"brand": null}], "x": -1.5e3}', '"a \\" : \\\\"', "[true, [], {}]", "false"]
+PLAIN_EXTRAS = ['"app"', '""', "-1.5e3", "null", "true"]
+with_either_kind_of_extras = pytest.mark.parametrize("extras", [ANY_EXTRAS, PLAIN_EXTRAS], ids=["any", "plain"])
+
 
 def body_with(**texts):
     """The valid body with some values replaced by JSON text."""
@@ -128,10 +133,9 @@ def verdict(row):
     return row["reason"], row["field"], None if row["reason"] else {key: row[key] for key in SALE_FIELDS}
 
 
-def mutated_bodies(count):
+def mutated_bodies(count, extras):
     """Bodies with awkward values, of which most then get a character or two inserted, replaced or removed."""
     chance = random.Random(11)
-    extras = ['{"price": [1, {"brand": null}], "x": -1.5e3}', '"a \\" : \\\\"', "[true, [], {}]", "false"]
     pieces = [*'{}[]":,\\ \t\n0159.eE+-/$x', "", "", "null", "true", '"price":', '"a":1,', "\\u0041", "\x0b"]
     for _ in range(count):
         key, text, _ = chance.choice(VALUES)
@@ -191,8 +195,9 @@ def test_the_id_comes_from_the_body_if_there_is_no_column_for_it(spark):
     )
 
 
-def test_mutated_documents_get_the_verdict_of_a_plain_json_parser(spark):
-    bodies = list(mutated_bodies(20_000))
+@with_either_kind_of_extras
+def test_mutated_documents_get_the_verdict_of_a_plain_json_parser(spark, extras):
+    bodies = list(mutated_bodies(20_000, extras))
     expected = [model.check(body) for body in bodies]
     assert min(Counter(reason for reason, _, _ in expected).values()) > 1000
     for body, row, wanted in zip(bodies, checked(spark, bodies), expected, strict=True):
@@ -205,8 +210,9 @@ def test_sample_documents_get_the_verdict_of_a_plain_json_parser(spark, large_sa
     assert {row["mongo_id"]: verdict(row) for row in check_documents(documents).toArrow().to_pylist()} == expected
 
 
-def test_field_profile_of_mutated_documents(spark):
-    bodies = [*mutated_bodies(5_000), *MALFORMED, '{"a": 1, "a": "again", " a": null, "end": "end"}']
+@with_either_kind_of_extras
+def test_field_profile_of_mutated_documents(spark, extras):
+    bodies = [*mutated_bodies(5_000, extras), *MALFORMED, '{"a": 1, "a": "again", " a": null, "end": "end"}']
     expected = Counter()
     for parsed in map(model.parse_object, bodies):
         if parsed is not None:

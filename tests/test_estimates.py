@@ -9,9 +9,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.tables import frame, landed_row
 from tillstar.jobs import profiling, star
 from tillstar.operators import sketches
-from tillstar.operators.profiling import PROFILED_COLUMNS
+from tillstar.operators.profiling import PROFILED_COLUMNS, some_staged_sales
 from tillstar.sources.stored import read_table
 
 on_all_tables = pytest.mark.parametrize("data_dir", ["large_sample", "awkward", "empty"], indirect=True)
@@ -98,3 +99,9 @@ def test_previews_show_different_real_rows(spark, data_dir):
         for row in shown:
             values = json.loads(row.row_json, parse_float=Decimal)
             assert {key: value and readers.get(key, type(value))(value) for key, value in values.items()} in real
+
+
+def test_a_preview_finds_its_sales_behind_any_number_of_copies(spark):
+    rows = [landed_row(number, order_id=max(number, 5000)) for number in range(5005)]
+    sales = some_staged_sales(frame(spark, rows).coalesce(1), 5)
+    assert sorted(sale.order_id for sale in sales.collect()) == list(range(5000, 5005))

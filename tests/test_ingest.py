@@ -68,7 +68,8 @@ def test_a_broken_line_spoils_no_other_and_repeated_ids_all_land(spark, tmp_path
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     for _ in range(2):
         land_arrivals(read_json_lines(spark, str(tmp_path / "lines")), warehouse)
-    assert rows_of(warehouse.landing.read(), "mongo_id", "brand") == {(document_id(1), "霧"): 2, (document_id(2), "acme"): 1}
+    landed = rows_of(warehouse.landing.read(), "mongo_id", "brand")
+    assert landed == {(document_id(1), "霧"): 2, (document_id(2), "acme"): 1}
     assert [Path(path).name for path in warehouse.landing.paths()] == ["event_day=19700101", "event_day=20210503"]
     assert rows_of(warehouse.quarantine.read(), "body", "reason") == bag(
         [(good[:40], "malformed"), ("", "malformed"), (no_id, "missing_key")]

@@ -8,7 +8,7 @@ import pytest
 from tests.support.compare import files_below, rows_of
 from tests.support.tables import document, document_id, documents_frame, state_row, write_tables
 from tests.support.warehouses import assert_equals_first_load, assert_no_orphans
-from tillstar.jobs import audits, loads, star
+from tillstar.jobs import audits, ingest, loads, star
 from tillstar.operators.run_state import read_mark
 from tillstar.plans.landing import BadDocumentError, LandingReport, land_arrivals
 from tillstar.plans.load import run_load
@@ -120,8 +120,8 @@ def test_a_load_that_dies_before_each_of_its_commits_in_turn_still_ends_right(sp
 
         left = Warehouse(spark, str(folder))
         assert_no_orphans(left)
-        mark = mark_of(left)
-        assert {(mongo_id,) for mongo_id in valid_ids if mongo_id <= mark} <= set(rows_of(left.landing.read(), "mongo_id"))
+        mark, landed = mark_of(left), set(rows_of(left.landing.read(), "mongo_id"))
+        assert {(mongo_id,) for mongo_id in valid_ids if mongo_id <= mark} <= landed
         load(spark, folder, FIRST + LATER)
         assert_equals_first_load(spark, folder, FIRST + LATER)
     assert survived >= 7
@@ -155,6 +155,19 @@ def test_a_second_daily_run_changes_nothing(spark, tmp_path, awkward_dir):
     assert set(rows_of(matching, *recounted.columns)) == set(rows_of(recounted))
 
 
+def test_a_daily_run_on_a_fresh_copy_forgets_the_progress_of_an_earlier_one(spark, tmp_path, awkward_dir):
+    first, second = (rows_of(loads.warehouse_daily_run(spark, awkward_dir, target=str(tmp_path))) for _ in range(2))
+    assert first == second
+
+
+def test_documents_that_were_all_landed_anew_reach_the_star_with_the_next_load(spark, tmp_path):
+    folder, source = tmp_path / "warehouse", write_tables(tmp_path / "source", sale_documents=FIRST + LATER)
+    load(spark, folder, LATER)
+    ingest.land_all_documents(spark, source, target=str(folder))
+    assert not load(spark, folder, FIRST + LATER).skipped
+    assert_equals_first_load(spark, folder, FIRST + LATER)
+
+
 def test_compacted_rows_do_not_count_as_new(spark, tmp_path):
     load(spark, tmp_path, FIRST)
     assert load(spark, tmp_path, FIRST + LATER).warehouse.landing.compact() > 0

@@ -80,6 +80,13 @@ def test_an_extended_calendar_misses_no_hour(spark, awkward_dir):
     assert {row.problem for row in problems.collect()} == {"wrong"}
 
 
+def test_the_calendar_can_be_filled_in_advance(spark, empty_dir):
+    january = star.extend_hourly_calendar(spark, empty_dir, first_day="2020-01-01", last_day="2020-01-31")
+    keys = rows_of(january, "date_key")
+    assert (len(keys), min(keys), max(keys)) == (31 * 24, (2020010100,), (2020013123,))
+    assert star.extend_hourly_calendar(spark, empty_dir, first_day="2020-01-02", last_day="2020-01-01").isEmpty()
+
+
 def test_upserting_products_reports_conflicts_and_changes_nothing_the_second_time(spark, awkward_dir, tmp_path):
     assert outcomes(star.upsert_product_dimension(spark, awkward_dir, target=str(tmp_path))) > {"unchanged"}
     warehouse = Warehouse(spark, str(tmp_path))
@@ -99,7 +106,8 @@ def test_upserting_facts_changes_nothing_the_second_time(spark, awkward_dir, tmp
     star.upsert_hourly_facts(spark, awkward_dir, target=str(tmp_path))
     table = Warehouse(spark, str(tmp_path)).facts
     before = rows_of(table.read())
-    assert outcomes(table.update(star.hourly_product_facts(spark, awkward_dir), facts.merge_facts).rows) == {"unchanged"}
+    again = table.update(star.hourly_product_facts(spark, awkward_dir), facts.merge_facts)
+    assert outcomes(again.rows) == {"unchanged"}
     assert rows_of(table.read()) == before
 
 
@@ -109,7 +117,8 @@ def test_a_refresh_writes_the_touched_facts_and_no_others(spark, data_dir, tmp_p
     table, stored = Warehouse(spark, str(tmp_path)).facts, read_table(spark, data_dir, "fact_sales")
     written, measures = table.read(), [*facts.FACT_KEY, "sales_count", "price"]
 
-    assert rows_of(written.join(touched, facts.FACT_KEY, "anti")) == rows_of(stored.join(touched, facts.FACT_KEY, "anti"))
+    untouched = stored.join(touched, facts.FACT_KEY, "anti")
+    assert rows_of(written.join(touched, facts.FACT_KEY, "anti")) == rows_of(untouched)
     assert rows_of(written.join(touched, facts.FACT_KEY, "semi"), *measures) == {
         tuple(row[name] for name in measures): max(row.stored_rows, 1) for row in touched.collect()
     }
@@ -138,7 +147,7 @@ def test_surrogate_ids_are_found_or_created(spark, data_dir, tmp_path):
     assert len({row.dimension_id for row in rows}) == len(rows)
     assert all(row.dimension_id == row.stored_id if row.stored_id else row.dimension_id > top_id for row in rows)
 
-    stored, written = read_table(spark, data_dir, "dim_products_v1"), read_table(spark, str(tmp_path), "dim_products_v1")
+    stored, written = (read_table(spark, folder, "dim_products_v1") for folder in (data_dir, str(tmp_path)))
     assert rows_of(stored) <= rows_of(written)
     appended = written.exceptAll(stored).drop("id")
     assert set(rows_of(appended)) <= set(rows_of(read_table(spark, data_dir, "raw_sales"), *appended.columns))

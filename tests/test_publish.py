@@ -21,7 +21,8 @@ def test_values_arrive_unchanged_and_replace_what_was_there(spark, sample_root,
 
     for dimension in ("dim_date", "dim_products"):
         assert content(spark, database, dimension) == rows_of(read_table(spark, awkward_dir, dimension))
-    facts, held_back = read_table(spark, awkward_dir, "fact_sales"), Table(spark, str(tmp_path / "held_back_facts")).read()
+    facts = read_table(spark, awkward_dir, "fact_sales")
+    held_back = Table(spark, str(tmp_path / "held_back_facts")).read()
     assert content(spark, database, "fact_sales") + rows_of(held_back, *facts.columns) == rows_of(facts)
     assert rows_of(held_back, "id") == rows_of(audits.orphan_facts(spark, awkward_dir), "id")
 

@@ -121,7 +121,11 @@ def test_ingest_counts_survive_a_replay(spark, tmp_path, inbox, deliver, monkeyp
 def test_a_streamed_warehouse_equals_a_first_load(spark, tmp_path, inbox, deliver, last_step):
     folder = str(tmp_path / "warehouse")
     newer = [document(8, brand="newest"), document(7), document(9, without=["price"])]
-    older = [document(1), document(2, brand="older", event_time="2021-04-30 00:00:00 UTC"), document(3, user_id="guest")]
+    older = [
+        document(1),
+        document(2, brand="older", event_time="2021-04-30 00:00:00 UTC"),
+        document(3, user_id="guest"),
+    ]
     deliver(newer, schemas.SALE_DOCUMENTS)
     feed_warehouse(inbox, folder)
 

@@ -5,7 +5,8 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.functions.times import DEFAULT_FLOOR
 from tillstar.jobs.catalog import JOBS, Job
 from tillstar.jobs.reports import publish_star_to_database
-from tillstar.plans.landing import BadDocumentError
+from tillstar.plans.landing import BadDocumentError, append_extract, start_mark
 from tillstar.plans.load import run_load
+from tillstar.plans.repair import repair_star
 from tillstar.plans.settings import LoadSettings
 from tillstar.plans.star import ProductMergeError
 from tillstar.plans.views import register_views
 from tillstar.session import build_session
 from tillstar.sources.database import Database
+from tillstar.sources.document_store import read_collection
+from tillstar.sources.extracts import read_csv_extract, read_parquet_extract
 from tillstar.sources.json_lines import read_json_lines
 from tillstar.sources.stored import read_document_files
 from tillstar.sources.table import Period
@@ -27,11 +31,12 @@ from tillstar.sources.warehouse import STORED_TABLES, Warehouse
 from tillstar.streaming.documents import feed_warehouse
 from tillstar.streaming.inbox import Inbox
 
-SOURCE_READERS = {
+FILE_READERS = {
     "parquet": read_document_files,
     "json-lines": read_json_lines,
-    "extended-json": lambda spark, path: read_json_lines(spark, path, extended_json=True),
+    "extended-json": partial(read_json_lines, extended_json=True),
 }
+EXTRACT_READERS = {"parquet": read_parquet_extract, "csv": read_csv_extract}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -58,8 +63,18 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.format in FILE_READERS:
+        documents = FILE_READERS[args.format](spark, args.source)
+    else:
+        database, _, collection = args.source.partition(".")
+        mark = None if args.from_scratch else start_mark(Warehouse(spark, args.warehouse))
+        documents = read_collection(spark, {**_options(args), "database": database, "collection": collection}, mark)
     settings = _load_settings(args, start_from_scratch=args.from_scratch, landing_slices=args.slices)
-    run_load(SOURCE_READERS[args.format](spark, args.source), args.warehouse, settings)
+    run_load(documents, args.warehouse, settings)
+
+
+def _append(spark: SparkSession, args: argparse.Namespace) -> None:
+    append_extract(EXTRACT_READERS[args.format](spark, args.source), _loaded_warehouse(spark, args))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,11 +86,18 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse, args.period)
     if not all(table.is_empty() for table in warehouse.tables.values()):
         raise FileExistsError(f"{args.warehouse} already holds a warehouse")
-    warehouse.copy_from(args.data, *STORED_TABLES).compact()
+    if args.url:
+        warehouse.copy_from_database(Database(args.url, _options(args), args.connections))
+    else:
+        warehouse.copy_from(args.data, *STORED_TABLES).compact()
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    repair_star(_loaded_warehouse(spark, args), args.floor)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _loaded_warehouse(spark, args)
     warehouse.compact()
     for table in warehouse.tables.values():
         for path in table.superseded_paths():
@@ -83,8 +105,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = json.loads(args.options_file.read_text()) if args.options_file else {}
-    database = Database(args.url, options, args.connections)
+    database = Database(args.url, _options(args), args.connections)
     publish_star_to_database(spark, args.data, database=database, target=args.target).show(truncate=False)
 
 
@@ -110,6 +131,18 @@ def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _loaded_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, args.warehouse)
+    if warehouse.landing.is_empty():
+        raise FileNotFoundError(f"{args.warehouse} holds no loaded warehouse")
+    return warehouse
+
+
+def _options(args: argparse.Namespace) -> dict[str, str]:
+    """Connection options come from a file, so that no password shows in a process list."""
+    return json.loads(args.options_file.read_text()) if args.options_file else {}
+
+
 def _load_settings(args: argparse.Namespace, **more) -> LoadSettings:
     strictness = {"strict_documents": args.strict_documents, "strict_products": args.strict_products}
     return LoadSettings(floor=args.floor, period=args.period, **strictness, **more)
@@ -127,57 +160,79 @@ def _job_settings(job: Job, assignments: Sequence[str]) -> dict:
         name, _, text = assignment.partition("=")
         if name not in defaults:
             raise ValueError(f"{job.__name__} has no setting {name!r}; it has: {', '.join(defaults) or 'none'}")
-        kind = str if defaults[name] is None else type(defaults[name])
-        if kind is bool and text.lower() not in ("true", "false"):
-            raise ValueError(f"{name} must be true or false")
-        settings[name] = text.lower() == "true" if kind is bool else kind(text)
+        settings[name] = _read_like(defaults[name], text)
     return settings
 
 
+def _read_like(default: object, text: str) -> object:
+    if isinstance(default, bool):
+        if text.lower() not in ("true", "false"):
+            raise ValueError(f"{text!r} is neither true nor false")
+        return text.lower() == "true"
+    if isinstance(default, tuple):
+        return tuple(text.split(","))
+    return text if default is None else type(default)(text)
+
+
+# The options that several commands have.
+_SHARED_OPTIONS = {
+    "--data": {"required": True, "help": "a warehouse, or a folder of <table>.parquet tables"},
+    "--warehouse": {"required": True, "help": "the folder of the warehouse"},
+    "--period": {"type": Period, "choices": list(Period), "default": Period.DAY, "help": "how new tables are divided"},
+    "--floor": {"default": DEFAULT_FLOOR, "help": "only sales after this time count"},
+    "--strict-documents": {"action": "store_true", "help": "fail on a document with a bad value"},
+    "--strict-products": {"action": "store_true", "help": "fail on a product that is in conflict"},
+    "--options-file": {"type": Path, "help": "JSON file of connection options, such as user and password"},
+    "--connections": {"type": int, "default": Database.connections, "help": "connections per table"},
+    "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstar", description="Load, check and report on a sales warehouse.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
+    loading = ("--warehouse", "--period", "--floor", "--strict-documents", "--strict-products")
+    connecting = ("--options-file", "--connections")
+    reporting = ("--data", "--output", "--rows")
 
-    data, warehouse, period, floor, strictness, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
-    data.add_argument("--data", required=True, help="a warehouse, or a folder of <table>.parquet tables")
-    warehouse.add_argument("--warehouse", required=True, help="the folder of the warehouse")
-    period.add_argument(
-        "--period", type=Period, choices=list(Period), default=Period.DAY, help="how a new warehouse is divided"
-    )
-    floor.add_argument("--floor", default=DEFAULT_FLOOR, help="only sales after this time count")
-    strictness.add_argument("--strict-documents", action="store_true", help="fail on a document with a bad value")
-    strictness.add_argument("--strict-products", action="store_true", help="fail on a product that is in conflict")
-    result.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-    result.add_argument("--rows", type=int, default=20, help="how many rows to show")
-
-    def command(name: str, action, summary: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=summary, description=summary, parents=shared)
+    def command(name: str, action: Callable | None, summary: str, *shared: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(action=action)
+        for option in shared:
+            subparser.add_argument(option, **_SHARED_OPTIONS[option])
         return subparser
 
-    load = command("load", _load, "land new documents and update the star", warehouse, period, floor, strictness)
-    load.add_argument("--source", required=True, help="a file or folder of documents")
-    load.add_argument("--format", choices=SOURCE_READERS, default="parquet")
+    load = command("load", _load, "land new documents and update the star", *loading, "--options-file")
+    load.add_argument("--source", required=True, help="a file or folder of documents, or DATABASE.COLLECTION")
+    load.add_argument("--format", choices=[*FILE_READERS, "mongodb"], default="parquet")
     load.add_argument("--from-scratch", action="store_true", help="discard all stored rows and run state first")
     load.add_argument("--slices", type=int, default=1, help="land in this many ranges of ids, each with its mark")
 
-    stream = command("stream", _stream, "load the unread files of an inbox", warehouse, period, floor, strictness)
+    stream = command("stream", _stream, "load the unread files of an inbox", *loading)
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet files of documents arrive")
 
-    command("adopt", _adopt, "start a warehouse from the tables of an existing one", data, warehouse, period)
-    command("compact", _compact, "merge small files, and print the folders that are no longer in use", warehouse)
+    append = command("append", _append, "land a flat extract, which the next load carries on", "--warehouse")
+    append.add_argument("--source", required=True, help="a file or folder of flat order lines")
+    append.add_argument("--format", choices=EXTRACT_READERS, default="parquet")
+
+    adopt = command("adopt", _adopt, "start a warehouse from existing tables", "--warehouse", "--period", *connecting)
+    origin = adopt.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--data", help=_SHARED_OPTIONS["--data"]["help"])
+    origin.add_argument("--url", help="the JDBC URL of a database that holds the tables")
+
+    command("repair", _repair, "mend the calendar, missing products and repeated facts", "--warehouse", "--floor")
+    command("compact", _compact, "merge small files, and print the folders that are no longer in use", "--warehouse")
 
-    publish = command("publish", _publish, "deliver the star to a relational database", data)
+    publish = command("publish", _publish, "deliver the star to a relational database", "--data", *connecting)
     publish.add_argument("--url", required=True, help="JDBC URL")
-    publish.add_argument("--options-file", type=Path, help="JSON file of JDBC options, such as user and password")
-    publish.add_argument("--connections", type=int, default=Database.connections)
     publish.add_argument("--target", help="where to keep the facts that are held back")
 
-    run = command("run", _run, "run one job", data, result)
+    run = command("run", _run, "run one job", *reporting)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting of the job")
 
-    command("sql", _sql, "run Spark SQL over the tables", data, floor, result).add_argument("statement")
+    command("sql", _sql, "run Spark SQL over the tables", *reporting, "--floor").add_argument("statement")
     command("jobs", None, "list the jobs and their settings")
     return parser

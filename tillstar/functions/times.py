@@ -40,6 +40,12 @@ def day_of_hour_key(date_key: str = "date_key") -> Column:
     return F.expr(f"`{date_key}` div 100")
 
 
+def hour_of_key(date_key: str = "date_key") -> Column:
+    """The start of the hour that the key in the named column stands for; null if there is no such hour."""
+    text = F.regexp_replace(F.col(date_key).cast("string"), r"^(\d{4})(\d\d)(\d\d)(\d\d)$", "$1-$2-$3 $4:00:00")
+    return F.when(F.col(date_key) >= 10**9, text.try_cast(WALL_CLOCK))
+
+
 def hour_start(time: str | Column = "event_time") -> Column:
     """The start of the hour."""
     return F.timestamp_add("HOUR", F.hour(time), F.to_date(time).cast(WALL_CLOCK))

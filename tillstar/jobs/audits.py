@@ -97,7 +97,9 @@ WHERE missing_date OR missing_product"""
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every key of the warehouse for nulls and repeats."""
-    return union_all(constraints.key_audit(read_table(spark, data_dir, name), name, key) for name, key in WAREHOUSE_KEYS)
+    return union_all(
+        constraints.key_audit(read_table(spark, data_dir, name), name, key) for name, key in WAREHOUSE_KEYS
+    )
 
 
 DUPLICATE_KEY_AUDIT_SQL = " UNION ALL ".join(

@@ -14,7 +14,7 @@ from tillstar.plans.landing import append_extract, fail_on_bad_value, land_arriv
 from tillstar.plans.settings import LoadSettings
 from tillstar.sources.json_lines import read_json_lines, write_json_lines
 from tillstar.sources.stored import period_for, read_documents, read_table
-from tillstar.sources.table import Period, Table
+from tillstar.sources.table import Period
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sources.workspace import work_folder
 
@@ -95,7 +95,7 @@ def land_all_documents(
     """Empty the landing table, land every valid document as a typed row, and store the mark."""
     period = period_for(spark, data_dir, "sale_documents")
     warehouse = Warehouse(spark, target or work_folder(spark, "landing"), period)
-    warehouse.landing.clear()
+    warehouse.landing.truncate()
     land_documents(read_documents(spark, data_dir), warehouse, LoadSettings(strict_documents=strict))
     return _as_documents(warehouse.landing.read())
 
@@ -174,8 +174,7 @@ def append_flat_extract(spark: SparkSession, data_dir: str, *, target: str | Non
     period = period_for(spark, data_dir, "raw_sales", "sales_extract")
     warehouse = Warehouse(spark, target or work_folder(spark, "extract"), period).copy_from(data_dir, "raw_sales")
     is_appended = F.col("id") > warehouse.landing.version.max_id
-    unusable = Table(spark, f"{warehouse.folder}/unusable_extract_rows", schemas.SALES_EXTRACT)
-    append_extract(read_table(spark, data_dir, "sales_extract"), warehouse.landing, unusable)
+    append_extract(read_table(spark, data_dir, "sales_extract"), warehouse)
     by_date = warehouse.landing.read().groupBy(F.to_date("event_time").alias("event_date"))
     return by_date.agg(
         F.count_if(~is_appended).alias("stored_rows"),

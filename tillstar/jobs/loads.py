@@ -67,7 +67,7 @@ def warehouse_successive_runs(
     floor: str = DEFAULT_FLOOR,
     target: str | None = None,
 ) -> DataFrame:
-    """Load the source as it grew: one run up to each of ``ids_below`` and a last one for all, with a log of the runs."""
+    """Load the source as it grew: one run up to each of ``ids_below`` and a last one for all, with their log."""
     documents = read_documents(spark, data_dir)
     folder = target or work_folder(spark, "warehouse")
     settings = LoadSettings(floor, period_for(spark, data_dir, "sale_documents"))

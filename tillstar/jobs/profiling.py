@@ -9,7 +9,6 @@ from tillstar.functions.times import DEFAULT_FLOOR, PLACEHOLDER_TIME
 from tillstar.jobs import shared_sql as sql
 from tillstar.operators import calendar, profiling, sketches
 from tillstar.operators.staging import distinct_sales
-from tillstar.schemas import SALE_FIELDS
 from tillstar.sources.stored import read_table
 from tillstar.sources.warehouse import STORED_TABLES
 

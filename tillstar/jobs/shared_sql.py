@@ -12,6 +12,10 @@ PRODUCT_KEY = f"""CASE WHEN product_id >= 0 THEN array_to_string(list_transform(
     lambda pair: substr('{ALPHABET}', pair::INT + 1, 1)), '') END"""
 RECEIVED_AT = """CASE WHEN regexp_matches(mongo_id, '^[0-9a-fA-F]{8}')
     THEN make_timestamp(('0x' || substr(mongo_id, 1, 8))::BIGINT * 1000000) END"""
+CALENDAR_COLUMNS = """strftime(hour_start, '%Y%m%d%H')::BIGINT AS date_key, hour_start::DATE AS full_date,
+    year(hour_start)::INT AS year, quarter(hour_start)::INT AS quarter, month(hour_start)::INT AS month,
+    day(hour_start)::INT AS day, dayofweek(hour_start)::INT AS weekday, hour(hour_start)::INT AS hour,
+    dayofweek(hour_start)::INT AS day_of_week, dayofweek(hour_start) IN (0, 6) AS is_weekend"""
 
 MARK = "(SELECT max(key_value) FROM meta_table WHERE table_name = 'raw_sales' AND key_name = 'last_processed_id')"
 RUN_BOUND = """(SELECT coalesce(max(try_cast(key_value AS BIGINT)), 0) FROM meta_table
@@ -115,10 +119,7 @@ def merged_products(landed: str = "raw_sales") -> str:
 
 def calendar(landed: str = "raw_sales") -> str:
     """The calendar rows of the days that the sales span, each with its ``hour_start``."""
-    return f"""(SELECT strftime(hour_start, '%Y%m%d%H')::BIGINT AS date_key, hour_start::DATE AS full_date,
-        year(hour_start)::INT AS year, quarter(hour_start)::INT AS quarter, month(hour_start)::INT AS month,
-        day(hour_start)::INT AS day, dayofweek(hour_start)::INT AS weekday, hour(hour_start)::INT AS hour,
-        dayofweek(hour_start)::INT AS day_of_week, dayofweek(hour_start) IN (0, 6) AS is_weekend, hour_start
+    return f"""(SELECT {CALENDAR_COLUMNS}, hour_start
         FROM (SELECT unnest(generate_series(min(event_time)::DATE::TIMESTAMP,
                 max(event_time)::DATE + INTERVAL 23 HOUR, INTERVAL 1 HOUR)) AS hour_start
             FROM {landed} WHERE {AFTER_FLOOR}))"""

@@ -1,5 +1,6 @@
 """Jobs for the single steps between the landing table and the star."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,12 +49,23 @@ FROM (SELECT {sql.SALE}, min(id) <= {sql.RUN_BOUND} AS seen_before FROM raw_sale
 
 
 def extend_hourly_calendar(
-    spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    floor: str = DEFAULT_FLOOR,
+    first_day: str | None = None,
+    last_day: str | None = None,
+    target: str | None = None,
 ) -> DataFrame:
-    """Append to a copy of the calendar every missing hour of the days that the sales span."""
+    """Append to a copy of the calendar every missing hour of the days that the sales span.
+
+    ``first_day`` and ``last_day`` take the place of those of the sales, to fill the calendar in advance.
+    """
     table = Warehouse(spark, target or work_folder(spark, "calendar")).copy_from(data_dir, "dim_date").calendar
     stored = table.read()
     span = calendar.day_span(read_table(spark, data_dir, "raw_sales").where(sold_after(floor)))
+    chosen = {"first_day": first_day, "last_day": last_day}
+    span = span.withColumns({end: F.lit(date.fromisoformat(day)) for end, day in chosen.items() if day})
     added = table.append(calendar.missing_hours(stored, span)).rows
     return stored.withColumn("inserted", F.lit(False)).unionByName(added.withColumn("inserted", F.lit(True)))
 

@@ -76,7 +76,8 @@ def stream_hourly_sales(
     folder, inbox = _stream_folder(spark, target)
     totals = f"{folder}/hourly_sales"
     for _ in inbox.replay(read_table(spark, data_dir, "raw_sales"), "id", deliveries):
-        feed_hourly_sales(inbox, Table(spark, totals, HOURLY_SALES, divided_by="hour_start", period=Period.MONTH), floor)
+        table = Table(spark, totals, HOURLY_SALES, divided_by="hour_start", period=Period.MONTH)
+        feed_hourly_sales(inbox, table, floor)
     return Table(spark, totals, HOURLY_SALES).read()
 
 

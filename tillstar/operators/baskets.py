@@ -72,10 +72,12 @@ def product_links(
 
     candidates = save(_meetings(lines.where(~put_off)).where("shared + put_off >= needed")).rows
     certain = candidates.where("shared >= needed")
+    put_off_by_a = lines.where(put_off).select(F.col("product_id").alias("a"), "order_id")
+    large_with_b = lines.where(F.col("size") >= large_order).select(F.col("product_id").alias("b"), "order_id")
     confirmed = (
         candidates.where("shared < needed")
-        .join(lines.where(put_off).select(F.col("product_id").alias("a"), "order_id"), "a")
-        .join(lines.where(F.col("size") >= large_order).select(F.col("product_id").alias("b"), "order_id"), ["b", "order_id"])
+        .join(put_off_by_a, "a")
+        .join(large_with_b, ["b", "order_id"])
         .groupBy("a", "b", "shared", "needed")
         .count()
         .where("shared + count >= needed")

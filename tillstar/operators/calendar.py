@@ -1,12 +1,15 @@
 """The calendar dimension, with one row per wall-clock hour."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import total
 from tillstar.functions.times import DEFAULT_FLOOR, day_key, hour_key, hour_start, sold_after, weekday_from_sunday
 from tillstar.operators.merge import absent_from
-from tillstar.schemas import CALENDAR, WALL_CLOCK
+from tillstar.schemas import CALENDAR, DATE, WALL_CLOCK, schema_of
+from tillstar.sources.literals import literal_rows
 from tillstar.sources.workspace import save
 
 SUNDAY, SATURDAY = 0, 6
@@ -17,18 +20,28 @@ def day_span(rows: DataFrame, time: str = "event_time") -> DataFrame:
     return rows.agg(F.to_date(F.min(time)).alias("first_day"), F.to_date(F.max(time)).alias("last_day"))
 
 
+def fixed_span(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
+    """Like :func:`day_span`, for days that are already known."""
+    return literal_rows(spark, [(first_day, last_day)], schema_of(first_day=DATE, last_day=DATE))
+
+
 def hours_of(span: DataFrame) -> DataFrame:
     """``hour_start`` of every hour from 00:00 of the first day to 23:00 of the last."""
-    days = span.select(F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    days = span.where("first_day <= last_day").select(F.explode(F.sequence("first_day", "last_day")).alias("day"))
     hours = days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     return hours.select(F.timestamp_add("HOUR", "hour", F.col("day").cast(WALL_CLOCK)).alias("hour_start"))
 
 
 def calendar_of(span: DataFrame) -> DataFrame:
     """The calendar rows of a span of days, each with its ``hour_start``."""
+    return with_calendar_columns(hours_of(span))
+
+
+def with_calendar_columns(hours: DataFrame) -> DataFrame:
+    """Add the key and the attributes that follow from ``hour_start``."""
     start = "hour_start"
     weekday = weekday_from_sunday(start)
-    return hours_of(span).withColumns(
+    return hours.withColumns(
         {
             "date_key": hour_key(start),
             "full_date": F.to_date(start),

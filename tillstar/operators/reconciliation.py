@@ -20,7 +20,8 @@ def landing_problems(documents: DataFrame, landed: DataFrame, mark: str | None)
     # The source keeps far less history than the landing table, so this range skips most of the latter's files.
     still_in_source = landed.where(F.col("mongo_id").between(source.metrics["first_id"], mark))
     # An inner join, in which Spark can split a document that was landed very often; the union restores the rest.
-    copies = still_in_source.join(source.rows, "mongo_id").select("mongo_id", (content != F.col("sent")).alias("differs"))
+    matches = still_in_source.join(source.rows, "mongo_id")
+    copies = matches.select("mongo_id", (content != F.col("sent")).alias("differs"))
     per_document = (
         copies.unionByName(source.rows.select("mongo_id"), allowMissingColumns=True)
         .groupBy("mongo_id")

@@ -57,21 +57,24 @@ class IdRange(NamedTuple):
     last: str
 
 
+def start_mark(warehouse: Warehouse) -> str | None:
+    """The id above which the next load reads; None if it is a first load, for lack of a mark or of landed rows."""
+    return None if warehouse.landing.is_empty() else run_state.read_mark(warehouse.run_state.read())
+
+
 def land_documents(documents: DataFrame, warehouse: Warehouse, settings: LoadSettings = DEFAULTS) -> LandingReport:
     """Land the documents above the mark, and move the mark to the last valid one.
 
-    Without a mark or without landed rows this is a first load, which empties the landing table and reads every
-    document. The mark is stored after its rows, and documents that are already landed are passed over, so a stop
-    at any point neither loses a document nor lands one twice.
+    A first load empties the landing table and reads every document. The mark is stored after its rows, and documents
+    that are already landed are passed over, so a stop at any point neither loses a document nor lands one twice.
     """
     landing = warehouse.landing
-    mark = None if warehouse.run_state.is_empty() else run_state.read_mark(warehouse.run_state.read())
-    first_load = mark is None or landing.is_empty()
+    mark = start_mark(warehouse)
 
     def land(batch: Saved) -> int:
         ranges = _id_ranges(batch, settings.landing_slices)
-        if first_load:
-            if ranges and mark is not None:
+        if mark is None:
+            if ranges and run_state.read_mark(warehouse.run_state.read()) is not None:
                 # Left in place, the old mark would hide documents from a restart once the first rows are landed.
                 _store_mark(warehouse, None)
             landing.truncate()
@@ -83,7 +86,7 @@ def land_documents(documents: DataFrame, warehouse: Warehouse, settings: LoadSet
             settings.reached(Step.MARK_STORED)
         return landed
 
-    return _land_batch(above_mark(check_documents(documents), None if first_load else mark), warehouse, settings, land)
+    return _land_batch(above_mark(check_documents(documents), mark), warehouse, settings, land)
 
 
 def land_arrivals(documents: DataFrame, warehouse: Warehouse, settings: LoadSettings = DEFAULTS) -> LandingReport:
@@ -105,12 +108,13 @@ def fail_on_bad_value(checked: DataFrame) -> None:
         raise BadDocumentError(f"document {bad.mongo_id} has a bad value for {bad.field}")
 
 
-def append_extract(extract: DataFrame, landing: Table, set_aside: Table) -> Saved:
-    """Append flat rows as they are, repeats included. Rows whose price does not fit go to ``set_aside``."""
+def append_extract(extract: DataFrame, warehouse: Warehouse) -> None:
+    """Land flat rows as they are, repeats included. Rows whose price does not fit are set aside."""
     cents = F.col("price").try_cast(PRICE)
     usable = F.isnull("price") | cents.isNotNull()
-    set_aside.append(extract.where(~usable))
-    return landing.append(extract.where(usable).withColumns({"price": cents, "mongo_id": F.lit(None)}))
+    unusable = warehouse.unusable_extract_rows.append(extract.where(~usable))
+    landed = warehouse.landing.append(extract.where(usable).withColumns({"price": cents, "mongo_id": F.lit(None)}))
+    log.info("%d rows were landed and %d set aside", landed.row_count, unusable.row_count)
 
 
 def _land_batch(

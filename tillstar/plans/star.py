@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.times import sold_after
-from tillstar.operators.calendar import missing_hours
+from tillstar.operators.calendar import fixed_span, missing_hours
 from tillstar.operators.facts import fact_grain, hourly_facts, merge_facts
 from tillstar.operators.products import (
     conflicting_products,
@@ -24,9 +24,8 @@ from tillstar.operators.products import (
 )
 from tillstar.operators.staging import history_near, rows_per_day, stage_sales
 from tillstar.plans.settings import DEFAULTS, LoadSettings, Step
-from tillstar.schemas import DATE, TEXT, schema_of
+from tillstar.schemas import TEXT
 from tillstar.session import run_together
-from tillstar.sources.literals import literal_rows
 from tillstar.sources.table import Table
 from tillstar.sources.warehouse import COPIED_THROUGH, Warehouse
 from tillstar.sources.workspace import Saved, saved_briefly
@@ -131,5 +130,4 @@ def _rebuild_staging(
 def _cover_days(calendar: Table, days: Collection[int]) -> None:
     """Insert the missing hours from the first to the last of the days (yyyymmdd)."""
     bounds = [date(day // 10000, day // 100 % 100, day % 100) for day in (min(days), max(days))]
-    span = literal_rows(calendar.spark, [bounds], schema_of(first_day=DATE, last_day=DATE))
-    calendar.append(missing_hours(calendar.read(), span))
+    calendar.append(missing_hours(calendar.read(), fixed_span(calendar.spark, *bounds)))

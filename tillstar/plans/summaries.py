@@ -52,8 +52,11 @@ def table_ranges(warehouse: Warehouse) -> DataFrame:
 def totals_by_date(warehouse: Warehouse) -> DataFrame:
     """For each date with landed rows: their number, and the number and totals of that date's facts."""
     landed = daily_counts(warehouse.landing.read()).withColumnRenamed("row_count", "landed_rows")
-    per_day = warehouse.facts.read().groupBy(day_of_hour_key().alias("day")).agg(
-        F.count("*").alias("fact_rows"), count_total("sales_count").alias("sales_count"), total("price").alias("revenue")
+    by_day = warehouse.facts.read().groupBy(day_of_hour_key().alias("day"))
+    per_day = by_day.agg(
+        F.count("*").alias("fact_rows"),
+        count_total("sales_count").alias("sales_count"),
+        total("price").alias("revenue"),
     )
     dated = per_day.withColumn("event_date", F.expr("make_date(day div 10000, day div 100 % 100, day % 100)"))
     return landed.join(dated.drop("day"), "event_date", "left").fillna(0)

@@ -1,4 +1,4 @@
-"""A relational database as a target, through Spark's JDBC connector."""
+"""A relational database as a source or a target, through Spark's JDBC connector."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -12,7 +12,7 @@ class Database:
     """Where and how to connect.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``; they are kept out of logs. No more than
-    ``connections`` tasks write at a time.
+    ``connections`` tasks use it at a time.
     """
 
     url: str = field(repr=False)
@@ -33,6 +33,17 @@ class Database:
         options = {**defaults, **self.options, "url": self.url, "dbtable": table}
         rows.write.format("jdbc").options(**options).mode("overwrite").save()
 
+    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
+        """A table's rows. With the name of a numeric column, each connection fetches one range of it."""
+        options = {"fetchsize": self.batch_size, "preferTimestampNTZ": "true"}
+        if split_by:
+            bounds = f'SELECT MIN("{split_by}") AS least_value, MAX("{split_by}") AS greatest_value FROM {table}'
+            least, greatest = (bound or 0 for bound in self.query(spark, bounds).first())
+            ranges = {"lowerBound": least, "upperBound": greatest, "numPartitions": self.connections}
+            options |= {"partitionColumn": split_by, **ranges}
+        options |= {**self.options, "url": self.url, "dbtable": table}
+        return spark.read.format("jdbc").options(**options).load()
+
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         """The result of a query that the database runs itself."""
         return spark.read.format("jdbc").options(**{**self.options, "url": self.url, "query": sql}).load()

@@ -34,6 +34,8 @@ Notes = Mapping[str, Any] | None
 
 # From this size on, a year of data fills a file of about 50 MB for every day.
 DAILY_FOLDERS_FROM_BYTES = 16 * 2**30
+# Compaction leaves folders of this size and more as they are.
+SMALL_FOLDER_BYTES = 256 * 2**20
 
 
 class Period(StrEnum):
@@ -128,6 +130,10 @@ class Table:
     def notes(self) -> dict[str, Any]:
         return self.version.notes
 
+    @property
+    def is_numbered(self) -> bool:
+        return "id" in self.schema.names and self.schema["id"].dataType == BIGINT
+
     def is_empty(self) -> bool:
         return not self.version.parts
 
@@ -183,23 +189,32 @@ class Table:
 
     def lend(self) -> list[Part]:
         """The table's parts, for another table to :meth:`borrow`."""
-        return [part._replace(path=self._location(part)) for part in self.version.parts]
+        return [part._replace(path=self._files.absolute(self._location(part))) for part in self.version.parts]
 
     def borrow(self, parts: Iterable[Part]) -> None:
-        """Become a copy of other Parquet files without moving a row.
+        """Start anew as a copy of other Parquet files, without moving a row.
 
         The files are never written to: a change to their rows goes to the table's own folder, like any other. They
         must stay in place until the table has been compacted.
         """
-        parts = [part._replace(version=self.version.number + 1, borrowed=True) for part in parts]
-        greatest_id = F.max("id") if self._is_numbered else F.lit(0)
+        number = self.version.number + 1
+        parts = [part._replace(version=number, borrowed=True) for part in parts]
+        own_folder = f"{self._files.absolute(self.folder)}/"
+        if any(part.path.startswith(own_folder) for part in parts):
+            raise ValueError(f"{self.folder} cannot be a copy of itself")
+        greatest_id = F.max("id") if self.is_numbered else F.lit(0)
         row_count, max_id = self._read(parts, self.schema).agg(F.count("*"), greatest_id).first()
-        self._publish(parts if row_count else [], max_id=max_id or 0)
+        self._store(Version(self.version.schema, self.period, number, max_id or 0, parts if row_count else []))
+
+    def compact(self, small_folder_bytes: int = SMALL_FOLDER_BYTES) -> int:
+        """Merge the small folders of each period, rewrite borrowed files, and return the rows rewritten.
 
-    def compact(self) -> int:
-        """Rewrite borrowed files, and periods that are spread over several folders. Returns the rows rewritten."""
-        parts_per_period = Counter(part.period for part in self.version.parts)
-        loose = [part for part in self.version.parts if part.borrowed or parts_per_period[part.period] > 1]
+        Late rows add a small folder to nearly every period. Leaving the large ones alone keeps the cost to those rows.
+        """
+        own = [part for part in self.version.parts if not part.borrowed]
+        small = [part for part in own if self._files.size_in_bytes(self._location(part)) < small_folder_bytes]
+        small_per_period = Counter(part.period for part in small)
+        loose = self._all_but(own) + [part for part in small if small_per_period[part.period] > 1]
         return self._write(self._read(loose, self.schema), self._all_but(loose), None).row_count if loose else 0
 
     def superseded_paths(self) -> list[str]:
@@ -219,7 +234,7 @@ class Table:
         number = self.version.number + 1
         name = f"{number:08d}-{uuid4().hex[:8]}"
         typed = self._typed(rows)
-        watched, observation = observed(self._laid_out(typed), **({"max_id": F.max("id")} if self._is_numbered else {}))
+        watched, observation = observed(self._laid_out(typed), **({"max_id": F.max("id")} if self.is_numbered else {}))
         watched.write.partitionBy([self.period.column] if self._divided_by else []).parquet(f"{self.folder}/{name}")
 
         measured = observation.get
@@ -231,7 +246,7 @@ class Table:
         return Saved(self._read(added, typed.schema), measured["row_count"], measured)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
-        if self._is_numbered and "id" not in rows.columns:
+        if self.is_numbered and "id" not in rows.columns:
             rows = rows.withColumn("id", F.lit(None))
         typed = [f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in self.schema]
         return rows.selectExpr(*typed, *(f"`{name}`" for name in rows.columns if name not in self.schema.names))
@@ -241,7 +256,7 @@ class Table:
             # Rebalancing gives each period few, full files, and splits a hot period over many tasks.
             period = F.floor(self._day() / self.period.divisor)
             rows = rows.withColumn(self.period.column, period).hint("rebalance", self.period.column)
-        if self._is_numbered:
+        if self.is_numbered:
             # Numbered in the writing task itself, so that no retry of an earlier stage can repeat an id.
             unused = F.monotonically_increasing_id() + (self.version.max_id + 1)
             rows = rows.withColumn("id", F.coalesce("id", unused))
@@ -285,10 +300,6 @@ class Table:
         is_hour_key = self.schema[self._divided_by].dataType == BIGINT
         return F.coalesce(day_of_hour_key(self._divided_by) if is_hour_key else day_key(self._divided_by), F.lit(0))
 
-    @property
-    def _is_numbered(self) -> bool:
-        return "id" in self.schema.names and self.schema["id"].dataType == BIGINT
-
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Make the rows the content of the undivided table in ``folder``, and read them back."""

@@ -3,10 +3,12 @@
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillstar import schemas
 from tillstar.session import run_together
-from tillstar.sources.stored import parts_of_table
+from tillstar.sources.database import Database
+from tillstar.sources.stored import STORED_SCHEMAS, parts_of_table
 from tillstar.sources.table import Period, Table
 
 # The tables that hold a warehouse's data and state. The others follow from these or from the source.
@@ -30,6 +32,7 @@ class Warehouse:
         self.facts = Table(spark, f"{folder}/fact_sales", schemas.FACTS, divided_by="date_key", period=period)
         self.run_state = Table(spark, f"{folder}/meta_table", schemas.RUN_STATE)
         self.quarantine = Table(spark, f"{folder}/quarantine", schemas.QUARANTINE)
+        self.unusable_extract_rows = Table(spark, f"{folder}/unusable_extract_rows", schemas.SALES_EXTRACT)
         self.product_conflicts = Table(spark, f"{folder}/product_conflicts", schemas.PRODUCT_CONFLICTS)
 
     @property
@@ -43,6 +46,7 @@ class Warehouse:
             self.product_conflicts,
             self.staging,
             self.quarantine,
+            self.unusable_extract_rows,
             self.landing,
         )
         return {table.folder.rpartition("/")[2]: table for table in ordered}
@@ -65,6 +69,13 @@ class Warehouse:
         run_together(self.spark, *(partial(self._copy, folder, name) for name in names))
         return self
 
+    def copy_from_database(self, database: Database) -> None:
+        """Fetch the landing table, the star and the run state from a relational database.
+
+        Times that the database keeps with a zone become wall-clock times of the session's zone.
+        """
+        run_together(self.spark, *(partial(self._fetch, database, name) for name in STORED_TABLES))
+
     def compact(self) -> None:
         """Merge the small files that many loads leave, and rewrite the files that copies have borrowed."""
         run_together(self.spark, *(table.compact for table in self.tables.values()))
@@ -73,3 +84,11 @@ class Warehouse:
         table = self.tables[name]
         table.borrow(parts_of_table(self.spark, folder, name))
         table.note({COPIED_THROUGH: table.version.max_id})
+
+    def _fetch(self, database: Database, name: str) -> None:
+        table = self.tables[name]
+        rows = database.read(self.spark, name, split_by="id" if table.is_numbered else None)
+        stored = STORED_SCHEMAS[name].names
+        unknown = {column: F.lit(None) for column in table.schema.names if column not in stored}
+        table.replace(rows.select(stored).withColumns(unknown))
+        table.note({COPIED_THROUGH: table.version.max_id})

@@ -43,7 +43,10 @@ def feed_hourly_sales(inbox: Inbox, totals: Table, floor: str = DEFAULT_FLOOR) -
         totals.update(add_up(batch), lambda stored, more: add_up(stored.unionByName(more)), notes)
 
     new_sales = first_sightings(inbox.read(LANDING), floor).select(
-        hour_start().alias("hour_start"), "category_code", F.lit(1).alias("sales_count"), F.col("price").alias("revenue")
+        hour_start().alias("hour_start"),
+        "category_code",
+        F.lit(1).alias("sales_count"),
+        F.col("price").alias("revenue"),
     )
     return inbox.drain(new_sales, once_per_batch(totals, write))
 
