@@ -1,9 +1,12 @@
 """The whole load: first, incremental, skipped, restarted and rebuilt."""
 
 from dataclasses import replace
+from datetime import date
 from itertools import count
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.support.compare import files_below, rows_of
 from tests.support.tables import document, document_id, documents_frame, state_row, write_tables
@@ -18,6 +21,7 @@ from tillstar.sources.files import Files
 from tillstar.sources.stored import read_documents
 from tillstar.sources.table import Period
 from tillstar.sources.warehouse import STORED_TABLES, Warehouse
+from tillstar.sources.workspace import observed
 
 FIRST = [
     document(1),
@@ -189,6 +193,43 @@ def test_the_floor_is_a_setting(spark, tmp_path):
     assert set(rows_of(facts.read(), "date_key")) == {(2021050314,)}
 
 
+def test_a_lower_floor_brings_in_sales_that_were_landed_before(spark, tmp_path):
+    load(spark, tmp_path, FIRST, floor="2021-05-01 23:59:59")
+    load(spark, tmp_path, FIRST + LATER)
+    assert_equals_first_load(spark, tmp_path, FIRST + LATER)
+
+
+@pytest.mark.parametrize("period", Period)
+def test_late_sales_can_wait_for_a_later_load(spark, tmp_path, period):
+    everything = [*FIRST, *LATER, document(12, product_id=0, event_time="2021-05-01 23:00:00 UTC")]
+    load(spark, tmp_path, FIRST, period=period)
+    recent_only = load(spark, tmp_path, everything, recount_from=date(2021, 5, 3)).warehouse
+    counts = {(2021050123, 1): 1, (2021050314, 3): 1, (2021060208, 1): 1}
+    assert rows_of(recent_only.facts.read(), "date_key", "sales_count") == counts
+
+    assert not load(spark, tmp_path, everything).skipped
+    assert_equals_first_load(spark, tmp_path, everything)
+    assert load(spark, tmp_path, everything).skipped
+
+
+def test_a_load_whose_writing_tasks_are_all_lost_once_still_counts_and_ends_right(spark, tmp_path, monkeypatch):
+    @F.udf("boolean", useArrow=False)
+    def survives():
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is gone")
+        return True
+
+    def observed_on_shaky_executors(rows, **metrics):
+        watched, observation = observed(rows, **metrics)
+        return watched.where(survives.asNondeterministic()()), observation
+
+    for module in ("table", "workspace"):
+        monkeypatch.setattr(f"tillstar.sources.{module}.observed", observed_on_shaky_executors)
+    assert load(spark, tmp_path, FIRST).landing == LandingReport(6, 4, 4, document_id(5))
+    assert load(spark, tmp_path, FIRST + LATER).landing == LandingReport(6, 4, 4, document_id(10))
+    assert_equals_first_load(spark, tmp_path, FIRST + LATER)
+
+
 def test_a_strict_load_fails_on_a_bad_value_but_not_on_an_incomplete_document(spark, tmp_path):
     with pytest.raises(BadDocumentError, match=f"{document_id(6)} has a bad value for price"):
         load(spark, tmp_path, FIRST, strict_documents=True)

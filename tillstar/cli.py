@@ -6,6 +6,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -145,7 +146,7 @@ def _options(args: argparse.Namespace) -> dict[str, str]:
 
 def _load_settings(args: argparse.Namespace, **more) -> LoadSettings:
     strictness = {"strict_documents": args.strict_documents, "strict_products": args.strict_products}
-    return LoadSettings(floor=args.floor, period=args.period, **strictness, **more)
+    return LoadSettings(floor=args.floor, period=args.period, recount_from=args.recount_from, **strictness, **more)
 
 
 def _defaults(job: Job) -> dict:
@@ -180,6 +181,7 @@ _SHARED_OPTIONS = {
     "--warehouse": {"required": True, "help": "the folder of the warehouse"},
     "--period": {"type": Period, "choices": list(Period), "default": Period.DAY, "help": "how new tables are divided"},
     "--floor": {"default": DEFAULT_FLOOR, "help": "only sales after this time count"},
+    "--recount-from": {"type": date.fromisoformat, "default": date.min, "help": "leave earlier facts to a later load"},
     "--strict-documents": {"action": "store_true", "help": "fail on a document with a bad value"},
     "--strict-products": {"action": "store_true", "help": "fail on a product that is in conflict"},
     "--options-file": {"type": Path, "help": "JSON file of connection options, such as user and password"},
@@ -193,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstar", description="Load, check and report on a sales warehouse.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
-    loading = ("--warehouse", "--period", "--floor", "--strict-documents", "--strict-products")
+    loading = ("--warehouse", "--period", "--floor", "--recount-from", "--strict-documents", "--strict-products")
     connecting = ("--options-file", "--connections")
     reporting = ("--data", "--output", "--rows")
 

@@ -4,6 +4,8 @@ Times carry no zone. ``date_format`` and ``date_trunc`` are avoided on purpose:
 the session's zone and shift the hour that daylight saving skips.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,11 +27,24 @@ def sold_after(floor: str) -> Column:
     return F.col("event_time") > wall_clock(floor)
 
 
+def event_date() -> Column:
+    """The date of ``event_time``, as the column ``event_date``."""
+    return F.to_date("event_time").alias("event_date")
+
+
 def day_key(time: str | Column = "event_time") -> Column:
     """The day as the number yyyymmdd."""
     return F.year(time).cast("bigint") * 10000 + F.month(time) * 100 + F.dayofmonth(time)
 
 
+def day_key_of_date(day: date) -> int:
+    return day.year * 10000 + day.month * 100 + day.day
+
+
+def date_of_day_key(day: int) -> date:
+    return date(day // 10000, day // 100 % 100, day % 100)
+
+
 def hour_key(time: str | Column = "event_time") -> Column:
     """The hour as the number yyyymmddHH, which keys the calendar."""
     return day_key(time) * 100 + F.hour(time)

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar import schemas
-from tillstar.functions.measures import total_or_null
 from tillstar.functions.product_key import product_key
 from tillstar.functions.times import DEFAULT_FLOOR
 from tillstar.jobs import shared_sql as sql
 from tillstar.operators import document_reports, run_state
 from tillstar.operators.documents import check_documents, rejected_documents
+from tillstar.plans import summaries
 from tillstar.plans.landing import append_extract, fail_on_bad_value, land_arrivals, land_documents
 from tillstar.plans.settings import LoadSettings
 from tillstar.sources.json_lines import read_json_lines, write_json_lines
-from tillstar.sources.stored import period_for, read_documents, read_table
+from tillstar.sources.stored import read_documents, read_table
 from tillstar.sources.table import Period
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.warehouse import Warehouse, trial_warehouse
 from tillstar.sources.workspace import work_folder
 
 
@@ -46,7 +46,7 @@ def quarantine_bad_documents(
 
     With ``strict``, a bad value fails the job once the table is written; incomplete documents never do.
     """
-    warehouse = Warehouse(spark, target or work_folder(spark, "quarantine"))
+    warehouse = trial_warehouse(spark, data_dir, target)
     quarantined = warehouse.quarantine.replace(rejected_documents(check_documents(read_documents(spark, data_dir))))
     if strict:
         fail_on_bad_value(quarantined.rows)
@@ -93,8 +93,7 @@ def land_all_documents(
     spark: SparkSession, data_dir: str, *, strict: bool = False, target: str | None = None
 ) -> DataFrame:
     """Empty the landing table, land every valid document as a typed row, and store the mark."""
-    period = period_for(spark, data_dir, "sale_documents")
-    warehouse = Warehouse(spark, target or work_folder(spark, "landing"), period)
+    warehouse = trial_warehouse(spark, data_dir, target)
     warehouse.landing.truncate()
     land_documents(read_documents(spark, data_dir), warehouse, LoadSettings(strict_documents=strict))
     return _as_documents(warehouse.landing.read())
@@ -107,9 +106,7 @@ def land_new_documents(
     spark: SparkSession, data_dir: str, *, strict: bool = False, target: str | None = None
 ) -> DataFrame:
     """Append the documents above the stored mark to a copy of the landing table, move the mark, and return them."""
-    period = period_for(spark, data_dir, "raw_sales", "sale_documents")
-    warehouse = Warehouse(spark, target or work_folder(spark, "landing"), period)
-    warehouse.copy_from(data_dir, "raw_sales", "meta_table")
+    warehouse = trial_warehouse(spark, data_dir, target, "raw_sales", "meta_table")
     copied = warehouse.landing.version.number
     land_documents(read_documents(spark, data_dir), warehouse, LoadSettings(strict_documents=strict))
     return _as_documents(warehouse.landing.read(since=copied))
@@ -124,8 +121,7 @@ def land_missed_documents(spark: SparkSession, data_dir: str, *, target: str | N
     Loads never look behind the mark, so a document that was missed, or repaired later, needs this to be counted.
     The mark stays where it is, and the next load carries the rows into the star.
     """
-    period = period_for(spark, data_dir, "raw_sales")
-    warehouse = Warehouse(spark, target or work_folder(spark, "landing"), period).copy_from(data_dir, "raw_sales")
+    warehouse = trial_warehouse(spark, data_dir, target, "raw_sales")
     mark = run_state.read_mark(read_table(spark, data_dir, "meta_table"))
     copied = warehouse.landing.version.number
     land_arrivals(read_documents(spark, data_dir).where(F.col("mongo_id") <= F.lit(mark)), warehouse)
@@ -143,19 +139,7 @@ def land_json_line_files(spark: SparkSession, data_dir: str, *, target: str | No
     export = work_folder(spark, "exported-documents")
     write_json_lines(read_documents(spark, data_dir), export)
     land_arrivals(read_json_lines(spark, export), warehouse)
-    per_product = warehouse.landing.read().groupBy(F.to_date("event_time").alias("event_date"), "product_id").agg(
-        F.count("*").alias("rows"),
-        F.sum("price").alias("price"),
-        F.min("mongo_id").alias("first_id"),
-        F.max("mongo_id").alias("last_id"),
-    )
-    return per_product.groupBy("event_date").agg(
-        F.sum("rows").alias("landed_rows"),
-        F.count("*").alias("products"),
-        total_or_null("price").alias("price_total"),
-        F.min("first_id").alias("first_id"),
-        F.max("last_id").alias("last_id"),
-    )
+    return summaries.landed_by_date(warehouse)
 
 
 _LINES = r"""(
@@ -171,16 +155,10 @@ FROM {sql.valid(_LINES)} GROUP BY ALL"""
 
 def append_flat_extract(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Append the flat extract to a copy of the landing table, repeats included, and sum up the table by date."""
-    period = period_for(spark, data_dir, "raw_sales", "sales_extract")
-    warehouse = Warehouse(spark, target or work_folder(spark, "extract"), period).copy_from(data_dir, "raw_sales")
-    is_appended = F.col("id") > warehouse.landing.version.max_id
+    warehouse = trial_warehouse(spark, data_dir, target, "raw_sales")
+    last_stored_id = warehouse.landing.version.max_id
     append_extract(read_table(spark, data_dir, "sales_extract"), warehouse)
-    by_date = warehouse.landing.read().groupBy(F.to_date("event_time").alias("event_date"))
-    return by_date.agg(
-        F.count_if(~is_appended).alias("stored_rows"),
-        F.count_if(is_appended).alias("appended_rows"),
-        total_or_null("price").alias("price_total"),
-    )
+    return summaries.appended_by_date(warehouse, above_id=last_stored_id)
 
 
 APPEND_FLAT_EXTRACT_SQL = """
@@ -200,7 +178,7 @@ def advance_run_mark(
     """Upsert the run state so that its mark, run bound and floor agree with what has been landed."""
     changes = run_state.entries_matching_landing(read_table(spark, data_dir, "raw_sales"), floor)
     upserted = run_state.upsert_entries(read_table(spark, data_dir, "meta_table"), changes)
-    return Warehouse(spark, target or work_folder(spark, "run-state")).run_state.replace(upserted).rows
+    return trial_warehouse(spark, data_dir, target).run_state.replace(upserted).rows
 
 
 ADVANCE_RUN_MARK_SQL = f"""

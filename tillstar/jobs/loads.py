@@ -13,7 +13,7 @@ from tillstar.plans import summaries
 from tillstar.plans.load import run_load
 from tillstar.plans.settings import LoadSettings, LoadStopped, Step, stop_after
 from tillstar.sources.stored import period_for, read_documents
-from tillstar.sources.warehouse import STORED_TABLES, Warehouse
+from tillstar.sources.warehouse import STORED_TABLES, trial_warehouse
 from tillstar.sources.workspace import work_folder
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ def warehouse_first_load(
     spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR, target: str | None = None
 ) -> DataFrame:
     """Build a warehouse from every source document, and return its facts with their dimensions."""
-    settings = LoadSettings(floor, period_for(spark, data_dir, "sale_documents"))
+    settings = LoadSettings(floor, period_for(spark, data_dir))
     report = run_load(read_documents(spark, data_dir), target or work_folder(spark, "warehouse"), settings)
     return summaries.star_rows(report.warehouse)
 
@@ -39,7 +39,7 @@ def warehouse_daily_run(
     spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR, target: str | None = None
 ) -> DataFrame:
     """Run the daily load on a copy of the stored warehouse, and return all its facts with their dimensions."""
-    copy = _copy_of_warehouse(spark, data_dir, target)
+    copy = trial_warehouse(spark, data_dir, target, *STORED_TABLES)
     report = run_load(read_documents(spark, data_dir), copy.folder, LoadSettings(floor))
     return summaries.star_rows(report.warehouse).drop("is_weekend")
 
@@ -70,7 +70,7 @@ def warehouse_successive_runs(
     """Load the source as it grew: one run up to each of ``ids_below`` and a last one for all, with their log."""
     documents = read_documents(spark, data_dir)
     folder = target or work_folder(spark, "warehouse")
-    settings = LoadSettings(floor, period_for(spark, data_dir, "sale_documents"))
+    settings = LoadSettings(floor, period_for(spark, data_dir))
     sources = [*(documents.where(F.col("mongo_id") < bound) for bound in ids_below), documents]
     runs = summaries.run_log([run_load(source, folder, settings) for source in sources])
     return runs.drop("valid_documents", "skipped", "landed_rows")
@@ -101,7 +101,7 @@ def warehouse_skip_without_new_data(
     """Load the same source twice, with a log that shows the second run ending before it changes anything."""
     documents = read_documents(spark, data_dir)
     folder = target or work_folder(spark, "warehouse")
-    settings = LoadSettings(floor, period_for(spark, data_dir, "sale_documents"))
+    settings = LoadSettings(floor, period_for(spark, data_dir))
     runs = summaries.run_log([run_load(documents, folder, settings) for _ in range(2)])
     return runs.select("run_no", "documents_read", "valid_documents", "skipped", "mark", "landed_rows", "fact_rows")
 
@@ -120,7 +120,7 @@ def warehouse_rebuild_from_scratch(
     spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR, target: str | None = None
 ) -> DataFrame:
     """Empty a copy of the stored warehouse, load it again from all documents, and report the size of its tables."""
-    copy = _copy_of_warehouse(spark, data_dir, target)
+    copy = trial_warehouse(spark, data_dir, target, *STORED_TABLES)
     report = run_load(read_documents(spark, data_dir), copy.folder, LoadSettings(floor, start_from_scratch=True))
     return summaries.table_ranges(report.warehouse)
 
@@ -141,7 +141,7 @@ def warehouse_resume_after_stop(
     """Rehearse recovery: stop a first load halfway through landing and again before the facts, then let it finish."""
     documents = read_documents(spark, data_dir)
     folder = target or work_folder(spark, "warehouse")
-    settings = LoadSettings(floor, period_for(spark, data_dir, "sale_documents"))
+    settings = LoadSettings(floor, period_for(spark, data_dir))
     for interrupted in (
         replace(settings, landing_slices=2, on_step=stop_after(Step.MARK_STORED)),
         replace(settings, on_step=stop_after(Step.DIMENSIONS_WRITTEN)),
@@ -159,8 +159,3 @@ SELECT event_date, landed_rows, count(date_key) AS fact_rows, {sql.FACT_TOTALS}
 FROM (SELECT event_time::DATE AS event_date, count(*) AS landed_rows FROM landed GROUP BY ALL)
 LEFT JOIN {sql.facts("landed")} ON date_key // 100 = strftime(event_date, '%Y%m%d')::BIGINT
 GROUP BY ALL"""
-
-
-def _copy_of_warehouse(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
-    period = period_for(spark, data_dir, "raw_sales", "sale_documents")
-    return Warehouse(spark, target or work_folder(spark, "warehouse"), period).copy_from(data_dir, *STORED_TABLES)

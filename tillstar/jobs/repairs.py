@@ -6,14 +6,12 @@ from tillstar.functions.times import DEFAULT_FLOOR
 from tillstar.jobs import shared_sql as sql
 from tillstar.plans import repair
 from tillstar.schemas import CALENDAR
-from tillstar.sources.stored import period_for
-from tillstar.sources.warehouse import Warehouse
-from tillstar.sources.workspace import work_folder
+from tillstar.sources.warehouse import trial_warehouse
 
 
 def repair_hourly_calendar(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Overwrite the wrongly filled calendar hours, insert those that facts point to, and return the calendar."""
-    warehouse = Warehouse(spark, target or work_folder(spark, "repair")).copy_from(data_dir, "dim_date", "fact_sales")
+    warehouse = trial_warehouse(spark, data_dir, target, "dim_date", "fact_sales")
     return repair.repair_calendar(warehouse).rows
 
 
@@ -34,8 +32,7 @@ def add_missing_products(
     spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR, target: str | None = None
 ) -> DataFrame:
     """Append the products that facts point to but the dimension lacks, as last landed if they were, and return them."""
-    warehouse = Warehouse(spark, target or work_folder(spark, "repair"))
-    warehouse.copy_from(data_dir, "dim_products", "fact_sales", "raw_sales")
+    warehouse = trial_warehouse(spark, data_dir, target, "dim_products", "fact_sales", "raw_sales")
     return repair.complete_products(warehouse, floor).rows.drop("source_id")
 
 
@@ -47,8 +44,8 @@ LEFT JOIN {sql.products()} USING (id)"""
 
 def collapse_repeated_facts(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Add up the facts that repeat a product and hour, so that an upsert cannot count their sales twice."""
-    warehouse = Warehouse(spark, target or work_folder(spark, "repair"), period_for(spark, data_dir, "fact_sales"))
-    return repair.collapse_facts(warehouse.copy_from(data_dir, "fact_sales")).rows
+    warehouse = trial_warehouse(spark, data_dir, target, "fact_sales")
+    return repair.collapse_facts(warehouse).rows
 
 
 COLLAPSE_REPEATED_FACTS_SQL = """

@@ -1,7 +1,6 @@
 """Jobs for the single steps between the landing table and the star."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +14,9 @@ from tillstar.operators.products import observed_products
 from tillstar.operators.run_state import read_run_bound
 from tillstar.plans.settings import LoadSettings
 from tillstar.plans.star import upsert_products
-from tillstar.session import run_together
-from tillstar.sources.stored import parts_of_table, period_for, read_table, read_tables
+from tillstar.sources.stored import parts_of_table, read_table, read_tables
 from tillstar.sources.table import Table, write_table
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.warehouse import trial_warehouse
 from tillstar.sources.workspace import save, saved_briefly, work_folder
 
 
@@ -26,7 +24,7 @@ def stage_distinct_sales(
     spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR, target: str | None = None
 ) -> DataFrame:
     """Rebuild the staging table: the landed sales after the floor, each once, with product and hour keys."""
-    warehouse = Warehouse(spark, target or work_folder(spark, "staging"))
+    warehouse = trial_warehouse(spark, data_dir, target)
     return warehouse.staging.replace(staging.stage_sales(read_table(spark, data_dir, "raw_sales"), floor)).rows
 
 
@@ -38,7 +36,7 @@ def stage_current_run(
 ) -> DataFrame:
     """Stage only the sales that the current run landed, marking those that an earlier run had landed too."""
     landed, state = read_tables(spark, data_dir, "raw_sales", "meta_table")
-    warehouse = Warehouse(spark, target or work_folder(spark, "staging"))
+    warehouse = trial_warehouse(spark, data_dir, target)
     return warehouse.staging.replace(staging.stage_run(landed, read_run_bound(state), floor)).rows
 
 
@@ -61,7 +59,7 @@ def extend_hourly_calendar(
 
     ``first_day`` and ``last_day`` take the place of those of the sales, to fill the calendar in advance.
     """
-    table = Warehouse(spark, target or work_folder(spark, "calendar")).copy_from(data_dir, "dim_date").calendar
+    table = trial_warehouse(spark, data_dir, target, "dim_date").calendar
     stored = table.read()
     span = calendar.day_span(read_table(spark, data_dir, "raw_sales").where(sold_after(floor)))
     chosen = {"first_day": first_day, "last_day": last_day}
@@ -82,7 +80,7 @@ def upsert_product_dimension(
 
     Such products are listed in the table ``product_conflicts``. With ``strict`` they fail the job instead.
     """
-    warehouse = Warehouse(spark, target or work_folder(spark, "products")).copy_from(data_dir, "dim_products")
+    warehouse = trial_warehouse(spark, data_dir, target, "dim_products")
     settings = LoadSettings(floor=floor, strict_products=strict)
     return upsert_products(read_table(spark, data_dir, "raw_sales"), warehouse, settings).rows.drop("source_id")
 
@@ -102,7 +100,7 @@ def upsert_hourly_facts(
     spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR, target: str | None = None
 ) -> DataFrame:
     """Write the fact table merged with the hourly totals of all landed rows, which replace matching measures."""
-    warehouse = Warehouse(spark, target or work_folder(spark, "facts"), period_for(spark, data_dir, "fact_sales"))
+    warehouse = trial_warehouse(spark, data_dir, target)
     with saved_briefly(spark, hourly_product_facts(spark, data_dir, floor=floor)) as totals:
         merged = facts.merge_facts(read_table(spark, data_dir, "fact_sales"), totals.rows)
         return with_stored_id(warehouse.facts.replace(merged).rows)
@@ -116,12 +114,8 @@ def refresh_facts_for_late_rows(
 ) -> DataFrame:
     """Recount only the facts that the current run touches, and write them into a copy of the fact table."""
     landed, state, stored = read_tables(spark, data_dir, "raw_sales", "meta_table", "fact_sales")
-    table, touched = run_together(
-        spark,
-        partial(_copy_of_facts, spark, data_dir, target),
-        lambda: save(facts.facts_touched_by_run(landed, read_run_bound(state), floor)).rows,
-    )
-    table.update(touched, facts.merge_facts)
+    touched = save(facts.facts_touched_by_run(landed, read_run_bound(state), floor)).rows
+    trial_warehouse(spark, data_dir, target, "fact_sales").facts.update(touched, facts.merge_facts)
     return facts.with_stored_rows(touched, stored)
 
 
@@ -161,9 +155,7 @@ def resolve_product_surrogate_ids(spark: SparkSession, data_dir: str, *, target:
     """Find the id of every landed product and category in a copy of the older dimension, appending those it lacks."""
     landed, stored = read_tables(spark, data_dir, "raw_sales", "dim_products_v1")
     pairs = composite_products.with_surrogate_id(composite_products.newest_per_pair(landed, "id"), stored, "stored_id")
-    dimension, saved = run_together(
-        spark, partial(_copy_of_composite_products, spark, data_dir, target), partial(save, pairs)
-    )
+    dimension, saved = _copy_of_composite_products(spark, data_dir, target), save(pairs)
     found = saved.rows.where(F.isnotnull("stored_id")).withColumn("id", F.col("stored_id"))
     created = dimension.append(saved.rows.where(F.isnull("stored_id"))).rows
     resolved = found.unionByName(created).withColumnRenamed("id", "dimension_id")
@@ -200,11 +192,6 @@ def build_observed_products(spark: SparkSession, data_dir: str, *, target: str |
 BUILD_OBSERVED_PRODUCTS_SQL = "SELECT DISTINCT product_id, category_id, category_code, brand FROM raw_sales"
 
 
-def _copy_of_facts(spark: SparkSession, data_dir: str, target: str | None) -> Table:
-    warehouse = Warehouse(spark, target or work_folder(spark, "facts"), period_for(spark, data_dir, "fact_sales"))
-    return warehouse.copy_from(data_dir, "fact_sales").facts
-
-
 def _copy_of_composite_products(spark: SparkSession, data_dir: str, target: str | None) -> Table:
     table = Table(spark, f"{target or work_folder(spark, 'products')}/dim_products_v1", schemas.COMPOSITE_PRODUCTS)
     table.borrow(parts_of_table(spark, data_dir, "dim_products_v1"))

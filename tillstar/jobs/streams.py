@@ -27,7 +27,7 @@ def stream_warehouse_load(
 ) -> DataFrame:
     """Keep landing table and star up to date from a stream of documents, and return the facts with their dimensions."""
     folder, inbox = _stream_folder(spark, target)
-    settings = LoadSettings(floor, period_for(spark, data_dir, "sale_documents"))
+    settings = LoadSettings(floor, period_for(spark, data_dir))
     for _ in inbox.replay(read_documents(spark, data_dir), "mongo_id", deliveries):
         feed_warehouse(inbox, folder, settings)
     return star_rows(Warehouse(spark, folder))

@@ -7,7 +7,7 @@ from tillstar.functions.measures import all_equal, total
 from tillstar.functions.times import DEFAULT_FLOOR, sold_after
 from tillstar.operators.components import both_ways, connected_components
 from tillstar.operators.staging import distinct_sales
-from tillstar.sources.workspace import save
+from tillstar.sources.workspace import save, scratch_space
 
 # The columns that an order's lines may share, by the name of the count of such orders.
 SHARED_COLUMNS = {
@@ -39,8 +39,7 @@ def basket_profile(landed: DataFrame, floor: str = DEFAULT_FLOOR) -> DataFrame:
 
 def purchase_groups(links: DataFrame) -> DataFrame:
     """Each linked product with its number of links, and the least id and size of all that it can reach."""
-    links = save(links).rows
-    members = save(connected_components(links)).rows
+    members = connected_components(links)
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     link_counts = both_ways(links).groupBy("node").agg(F.count("*").alias("link_count"))
     return (
@@ -62,28 +61,17 @@ def product_links(
     ``large_order`` is the size from which putting off is worth it; it has no effect on the result.
     """
     known = landed.where(sold_after(floor) & F.isnotnull("order_id") & F.isnotnull("product_id"))
-    lines = save(known.select("order_id", "product_id").distinct()).rows
-    sizes = lines.groupBy("order_id").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = lines.join(save(sizes).rows, "order_id", "left")
-
-    products = save(_product_thresholds(sized, min_shared, one_in, large_order)).rows
-    lines = save(sized.where(F.isnotnull("size")).join(products, "product_id")).rows
-    put_off = F.col("size") >= F.col("put_off_from")
-
-    candidates = save(_meetings(lines.where(~put_off)).where("shared + put_off >= needed")).rows
-    certain = candidates.where("shared >= needed")
-    put_off_by_a = lines.where(put_off).select(F.col("product_id").alias("a"), "order_id")
-    large_with_b = lines.where(F.col("size") >= large_order).select(F.col("product_id").alias("b"), "order_id")
-    confirmed = (
-        candidates.where("shared < needed")
-        .join(put_off_by_a, "a")
-        .join(large_with_b, ["b", "order_id"])
-        .groupBy("a", "b", "shared", "needed")
-        .count()
-        .where("shared + count >= needed")
-    )
-    links = certain.select("a", "b").unionByName(confirmed.select("a", "b"))
-    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    with scratch_space(landed.sparkSession) as keep:
+        lines = keep(known.select("order_id", "product_id").distinct()).rows
+        sizes = keep(lines.groupBy("order_id").agg(F.count("*").alias("size")).where("size > 1")).rows
+        sized = lines.join(sizes, "order_id", "left")
+        products = keep(_product_thresholds(sized, min_shared, one_in, large_order)).rows
+        lines = keep(sized.where(F.isnotnull("size")).join(products, "product_id")).rows
+
+        candidates = keep(_meetings(lines.where("size < put_off_from")).where("shared + put_off >= needed")).rows
+        confirmed = _confirmed(candidates.where("shared < needed"), lines.where(F.col("size") >= large_order))
+        links = candidates.where("shared >= needed").select("a", "b").unionByName(confirmed)
+        return save(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).rows
 
 
 def _product_thresholds(sized: DataFrame, min_shared: int, one_in: int, large_order: int) -> DataFrame:
@@ -124,3 +112,11 @@ def _meetings(lines: DataFrame) -> DataFrame:
         F.col("a.put_off"),
     ]
     return a.join(b, could_link).groupBy(pair).agg(F.count("*").alias("shared"))
+
+
+def _confirmed(candidates: DataFrame, lines_of_large_orders: DataFrame) -> DataFrame:
+    """The pairs that reach what is ``needed`` once the orders that ``a`` has put off are searched for ``b``."""
+    with_a = lines_of_large_orders.where("size >= put_off_from").select(F.col("product_id").alias("a"), "order_id")
+    with_b = lines_of_large_orders.select(F.col("product_id").alias("b"), "order_id")
+    found = candidates.join(with_a, "a").join(with_b, ["b", "order_id"])
+    return found.groupBy("a", "b", "shared", "needed").count().where("shared + count >= needed").select("a", "b")

@@ -8,7 +8,7 @@ them together cost a small multiple of the first.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.sources.workspace import save
+from tillstar.sources.workspace import save, scratch_space
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -21,21 +21,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every pass is written to the shared folder, so a lost executor costs part of one pass at most.
     """
-    merges = []
-    while True:
-        merge = save(_merge_targets(edges, seed=len(merges))).rows
-        merges.append(merge)
-        remaining = save(_contract(edges, merge))
-        if remaining.row_count == 0:
-            break
-        edges = remaining.rows
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = labels.toDF("component", "merged_into")
-        labels = merge.join(later, "component", "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
+    with scratch_space(edges.sparkSession) as keep:
+        merges = []
+        while True:
+            merges.append(keep(_merge_targets(edges, seed=len(merges))).rows)
+            remaining = keep(_contract(edges, merges[-1]))
+            if remaining.row_count == 0:
+                return save(_chained(merges)).rows
+            edges = remaining.rows
+
+
+def _chained(merges: list[DataFrame]) -> DataFrame:
+    """Where each node ends up after all passes. Starting from the last pass keeps the early joins small."""
+    labels = merges[-1]
+    for merge in reversed(merges[:-1]):
+        followed = merge.join(labels.toDF("component", "merged_into"), "component", "left")
+        labels = followed.select("node", F.coalesce("merged_into", "component").alias("component"))
     return labels
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import count_total, total, total_or_null
-from tillstar.functions.times import DEFAULT_FLOOR, PLACEHOLDER_TIME, received_at, sold_after, wall_clock
+from tillstar.functions.times import DEFAULT_FLOOR, PLACEHOLDER_TIME, event_date, received_at, sold_after, wall_clock
 from tillstar.operators.staging import distinct_sales, stage_sales
 from tillstar.schemas import BIGINT, SALE_FIELDS
 from tillstar.sources.workspace import save
@@ -87,12 +87,11 @@ def on_day(rows: DataFrame, day: str) -> DataFrame:
 
 
 def daily_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(F.to_date("event_time").alias("event_date")).agg(F.count("*").alias("row_count"))
+    return rows.groupBy(event_date()).agg(F.count("*").alias("row_count"))
 
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
-    hour = (F.to_date("event_time").alias("event_date"), F.hour("event_time").alias("event_hour"))
-    return rows.groupBy(*hour).agg(F.count("*").alias("row_count"))
+    return rows.groupBy(event_date(), F.hour("event_time").alias("event_hour")).agg(F.count("*").alias("row_count"))
 
 
 def time_profile(landed: DataFrame, floor: str = DEFAULT_FLOOR) -> DataFrame:

@@ -3,14 +3,14 @@
 Repeats are removed by aggregation, so the copies of a much-repeated sale shrink to one per task before the shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.product_key import product_key
-from tillstar.functions.times import DEFAULT_FLOOR, day_key, hour_key, sold_after
+from tillstar.functions.times import DEFAULT_FLOOR, date_of_day_key, day_key, hour_key, sold_after
 from tillstar.schemas import SALE_FIELDS
 
 # The most 64-bit hashes that narrowing the history will broadcast.
@@ -42,6 +42,11 @@ def rows_per_day(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy(day_key().alias("day")).count().collect())
 
 
+def on_days(rows: DataFrame, days: Collection[int]) -> DataFrame:
+    """The rows of the given days (yyyymmdd)."""
+    return rows.where(_is_on(days))
+
+
 def history_near(
     history: DataFrame,
     new_rows: DataFrame,
@@ -60,11 +65,10 @@ def history_near(
     light_count = sum(size <= max_hashes for size in accumulate(map(new_rows_per_day.get, lightest_first)))
     light_days, heavy_days = lightest_first[:light_count], lightest_first[light_count:]
 
-    marks = {"day": day_key(), "group_hash": F.xxhash64(*group)}
-    hashes = new_rows.withColumns(marks).where(_day_in(light_days)).select("group_hash").distinct()
-    touched = F.broadcast(hashes.withColumn("touched", F.lit(True)))
-    marked = history.withColumns(marks).join(touched, "group_hash", "left")
-    return marked.where(F.col("touched") | _day_in(heavy_days)).select(history.columns)
+    group_hash = F.xxhash64(*group)
+    hashes = on_days(new_rows, light_days).select(group_hash.alias("touched_hash")).distinct()
+    marked = on_days(history, new_rows_per_day).join(F.broadcast(hashes), group_hash == F.col("touched_hash"), "left")
+    return marked.where(F.isnotnull("touched_hash") | _is_on(heavy_days)).drop("touched_hash")
 
 
 def sales_near_run(landed: DataFrame, bound: int, group: Sequence[str | Column], floor: str) -> DataFrame:
@@ -86,5 +90,6 @@ def stage_run(landed: DataFrame, bound: int, floor: str = DEFAULT_FLOOR) -> Data
     return sales.select(*SALE_FIELDS, "product_hash", "date_key", "seen_before")
 
 
-def _day_in(days: Sequence[int]) -> Column:
-    return F.expr(f"day IN ({', '.join(map(str, days))})") if days else F.lit(False)
+def _is_on(days: Collection[int]) -> Column:
+    dates = ", ".join(f"DATE '{date_of_day_key(day)}'" for day in days)
+    return F.expr(f"to_date(event_time) IN ({dates})") if days else F.lit(False)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from enum import StrEnum
 
 from tillstar.functions.times import DEFAULT_FLOOR
@@ -45,6 +46,8 @@ class LoadSettings:
             attributes or with over-long text.
         landing_slices: Land the documents in this many ranges of ids, storing the mark after each, so that a stop
             during a large backlog costs one range only.
+        recount_from: Update only the facts from this day on. Late sales of earlier days are landed, but wait for a
+            load without this setting, so that a daily load need not rewrite all history for a few of them.
         on_step: Called after each :class:`Step`. It may raise to stop the load; the next load carries on.
     """
 
@@ -54,8 +57,13 @@ class LoadSettings:
     strict_documents: bool = False
     strict_products: bool = False
     landing_slices: int = 1
+    recount_from: date = date.min
     on_step: Callable[[Step], None] | None = None
 
+    def __post_init__(self) -> None:
+        if self.landing_slices < 1:
+            raise ValueError("a landing needs at least one slice")
+
     def reached(self, step: Step) -> None:
         if self.on_step:
             self.on_step(step)

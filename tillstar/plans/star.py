@@ -5,14 +5,14 @@ landed after that is pending, whichever run landed it. All earlier steps can be
 """
 
 import logging
-from collections.abc import Collection, Mapping
-from datetime import date
+from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.times import sold_after
+from tillstar.functions.times import date_of_day_key, sold_after
 from tillstar.operators.calendar import fixed_span, missing_hours
 from tillstar.operators.facts import fact_grain, hourly_facts, merge_facts
 from tillstar.operators.products import (
@@ -22,58 +22,79 @@ from tillstar.operators.products import (
     merge_products,
     product_summaries,
 )
-from tillstar.operators.staging import history_near, rows_per_day, stage_sales
+from tillstar.operators.staging import history_near, on_days, rows_per_day, stage_sales
 from tillstar.plans.settings import DEFAULTS, LoadSettings, Step
 from tillstar.schemas import TEXT
 from tillstar.session import run_together
-from tillstar.sources.table import Table
+from tillstar.sources.table import Notes, Table
 from tillstar.sources.warehouse import COPIED_THROUGH, Warehouse
 from tillstar.sources.workspace import Saved, saved_briefly
 
 log = logging.getLogger(__name__)
 
-# Notes of the fact table: the version and greatest id of the landing table that it reflects, and the first and last
-# day of its sales. The id says which rows are pending; the version says which folders need not be opened for them.
-LANDING_VERSION = "landing_version"
-LANDED_THROUGH = "landed_through"
-SALE_DAYS = "sale_days"
-
 
 class ProductMergeError(ValueError):
     """A strict merge met a product that it cannot take as it is."""
 
 
+class Progress(NamedTuple):
+    """How much of the landing table the facts reflect, as kept in their notes.
+
+    Attributes:
+        floor: The floor under which the sales were counted.
+        landed_through: Rows with a greater id are pending.
+        landing_version: Folders up to this version hold no pending row, and need not be opened to find them.
+        sale_days: The first and last day (yyyymmdd) with a sale so far.
+    """
+
+    floor: str | None = None
+    landed_through: int = -(2**63)
+    landing_version: int = 0
+    sale_days: Sequence[int] = ()
+
+    @classmethod
+    def of(cls, facts: Table) -> "Progress":
+        return cls(**facts.notes.get("progress", {}))
+
+    def as_notes(self) -> Notes:
+        return {"progress": self._asdict()}
+
+
 def is_unfinished(warehouse: Warehouse) -> bool:
     """Whether a load has landed rows that are not in the star. Rows that came with a copy do not count."""
-    landing, facts = warehouse.landing, warehouse.facts
-    return landing.version.max_id > max(facts.notes.get(LANDED_THROUGH, 0), landing.notes.get(COPIED_THROUGH, 0))
+    landing, done = warehouse.landing, Progress.of(warehouse.facts)
+    return landing.version.max_id > max(done.landed_through, landing.notes.get(COPIED_THROUGH, 0))
 
 
 def refresh_star(warehouse: Warehouse, settings: LoadSettings = DEFAULTS, *, landed_in_order: bool = True) -> None:
     """Bring the star to where a recount of all landed rows would bring it, by recounting the touched facts only.
 
     A product takes the attributes of its last landed row or, unless ``landed_in_order``, of its newest document.
+    Under a new floor, every row is pending again.
     """
-    landing = warehouse.landing
-    reflected = warehouse.facts.notes.get(LANDING_VERSION, 0)
-    is_pending = F.col("id") > warehouse.facts.notes.get(LANDED_THROUGH, -(2**63))
-    pending = landing.read(since=reflected).where(is_pending & sold_after(settings.floor))
+    landing, done = warehouse.landing, Progress.of(warehouse.facts)
+    if done.floor != settings.floor:
+        done = Progress(settings.floor)
+    pending = landing.read(since=done.landing_version).where(F.col("id") > done.landed_through)
+    pending = pending.where(sold_after(settings.floor))
     pending_per_day = rows_per_day(pending)
-    progress = {LANDING_VERSION: landing.version.number, LANDED_THROUGH: landing.version.max_id}
+    reached = done._replace(landed_through=landing.version.max_id, landing_version=landing.version.number)
     if not pending_per_day:
-        warehouse.facts.note(progress)
+        warehouse.facts.note(reached.as_notes())
         return
-    sale_days = [*pending_per_day, *warehouse.facts.notes.get(SALE_DAYS, [])]
-    progress[SALE_DAYS] = [min(sale_days), max(sale_days)]
 
+    sale_days = [*pending_per_day, *done.sale_days]
+    reached = reached._replace(sale_days=[min(sale_days), max(sale_days)])
+    due_per_day = {day: rows for day, rows in pending_per_day.items() if date_of_day_key(day) >= settings.recount_from}
     run_together(
         warehouse.spark,
-        partial(_rebuild_staging, warehouse, pending, pending_per_day, reflected, settings),
-        partial(_cover_days, warehouse.calendar, sale_days),
+        partial(_rebuild_staging, warehouse, pending, due_per_day, done, settings),
+        partial(_cover_days, warehouse.calendar, *reached.sale_days),
         partial(upsert_products, pending, warehouse, settings, landed_in_order=landed_in_order),
     )
     settings.reached(Step.DIMENSIONS_WRITTEN)
-    warehouse.facts.update(hourly_facts(warehouse.staging.read()), merge_facts, progress)
+    notes = reached.as_notes() if due_per_day == pending_per_day else None
+    warehouse.facts.update(hourly_facts(warehouse.staging.read()), merge_facts, notes)
     settings.reached(Step.FACTS_WRITTEN)
 
 
@@ -112,22 +133,19 @@ def fail_on_obstacle(obstacles: DataFrame) -> None:
 
 
 def _rebuild_staging(
-    warehouse: Warehouse,
-    pending: DataFrame,
-    pending_per_day: Mapping[int, int],
-    reflected: int,
-    settings: LoadSettings,
+    warehouse: Warehouse, pending: DataFrame, due_per_day: Mapping[int, int], done: Progress, settings: LoadSettings
 ) -> None:
-    """Stage all sales, old and new, of the facts that the pending rows touch."""
+    """Stage all sales, old and new, of the facts that the pending rows touch on the given days."""
     landing = warehouse.landing
-    rows = landing.read(days=pending_per_day)
-    if landing.paths(days=pending_per_day) != landing.paths(days=pending_per_day, since=reflected):
-        rows = history_near(rows, pending, pending_per_day, fact_grain())
+    rows = landing.read(days=due_per_day)
+    if landing.paths(days=due_per_day) == landing.paths(days=due_per_day, since=done.landing_version):
+        rows = on_days(rows, due_per_day)
+    else:
+        rows = history_near(rows, pending, due_per_day, fact_grain())
     warehouse.staging.replace(stage_sales(rows, settings.floor))
     settings.reached(Step.STAGED)
 
 
-def _cover_days(calendar: Table, days: Collection[int]) -> None:
-    """Insert the missing hours from the first to the last of the days (yyyymmdd)."""
-    bounds = [date(day // 10000, day // 100 % 100, day % 100) for day in (min(days), max(days))]
-    calendar.append(missing_hours(calendar.read(), fixed_span(calendar.spark, *bounds)))
+def _cover_days(calendar: Table, first_day: int, last_day: int) -> None:
+    span = fixed_span(calendar.spark, date_of_day_key(first_day), date_of_day_key(last_day))
+    calendar.append(missing_hours(calendar.read(), span))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import count_total, total
-from tillstar.functions.times import day_of_hour_key
+from tillstar.functions.measures import count_total, total, total_or_null
+from tillstar.functions.times import day_of_hour_key, event_date
 from tillstar.operators import run_state
 from tillstar.operators.profiling import daily_counts, union_all
 from tillstar.operators.reports import with_dimensions
@@ -39,7 +39,8 @@ def table_ranges(warehouse: Warehouse) -> DataFrame:
     """Rows and range of values of the landing table, the star and the run state."""
 
     def summary(name: str, column: str) -> DataFrame:
-        return warehouse.tables[name].read().agg(
+        rows = warehouse.tables[name].read()
+        return rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.min(column).cast("string").alias("min_value"),
@@ -49,6 +50,34 @@ def table_ranges(warehouse: Warehouse) -> DataFrame:
     return union_all(summary(name, column) for name, column in _RANGE_COLUMNS.items())
 
 
+def landed_by_date(warehouse: Warehouse) -> DataFrame:
+    """For each date: the landed rows, their distinct products, total price and range of document ids."""
+    by_product = warehouse.landing.read().groupBy(event_date(), "product_id")
+    per_product = by_product.agg(
+        F.count("*").alias("rows"),
+        F.sum("price").alias("price"),
+        F.min("mongo_id").alias("first_id"),
+        F.max("mongo_id").alias("last_id"),
+    )
+    return per_product.groupBy("event_date").agg(
+        F.sum("rows").alias("landed_rows"),
+        F.count("product_id").alias("products"),
+        total_or_null("price").alias("price_total"),
+        F.min("first_id").alias("first_id"),
+        F.max("last_id").alias("last_id"),
+    )
+
+
+def appended_by_date(warehouse: Warehouse, above_id: int) -> DataFrame:
+    """For each date: the landed rows up to the id, those above it, and the total price of both."""
+    by_date = warehouse.landing.read().groupBy(event_date())
+    return by_date.agg(
+        F.count_if(F.col("id") <= above_id).alias("stored_rows"),
+        F.count_if(F.col("id") > above_id).alias("appended_rows"),
+        total_or_null("price").alias("price_total"),
+    )
+
+
 def totals_by_date(warehouse: Warehouse) -> DataFrame:
     """For each date with landed rows: their number, and the number and totals of that date's facts."""
     landed = daily_counts(warehouse.landing.read()).withColumnRenamed("row_count", "landed_rows")
@@ -69,7 +98,8 @@ def run_log(reports: Sequence[LoadReport]) -> DataFrame:
         landing = report.landing
         runs.append((run_no, landing.documents_read, landing.valid_documents, landing.documents_landed, report.skipped))
         contents.append(_contents(report.warehouse).withColumn("run_no", F.lit(run_no)))
-    totals = union_all(contents).groupBy("run_no").agg(
+    by_run = union_all(contents).groupBy("run_no")
+    totals = by_run.agg(
         F.max("mark").alias("mark"),
         *(F.count(rows).alias(rows) for rows in ("landed_rows", "calendar_rows", "product_rows", "fact_rows")),
         count_total("sales_count").alias("sales_count"),

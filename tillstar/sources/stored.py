@@ -64,10 +64,11 @@ def read_document_files(spark: SparkSession, path: str) -> DataFrame:
     return documents.repartition(cores, "mongo_id") if is_small else documents
 
 
-def period_for(spark: SparkSession, folder: str, *names: str) -> Period:
-    """The period by which to divide tables that are about as large as the named ones together."""
+def period_for(spark: SparkSession, folder: str) -> Period:
+    """The period by which to divide a warehouse that is about as large as the largest table in ``folder``."""
     files = Files(spark, folder)
-    return Period.fitting(sum(files.size_in_bytes(_path_of(spark, folder, name)) for name in names))
+    paths = (_path_of(spark, folder, name) for name in ("sale_documents", "raw_sales", "fact_sales"))
+    return Period.fitting(max((files.size_in_bytes(path) for path in paths if files.exists(path)), default=0))
 
 
 def _path_of(spark: SparkSession, folder: str, name: str) -> str:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillstar import schemas
 from tillstar.session import run_together
 from tillstar.sources.database import Database
-from tillstar.sources.stored import STORED_SCHEMAS, parts_of_table
+from tillstar.sources.stored import STORED_SCHEMAS, parts_of_table, period_for
 from tillstar.sources.table import Period, Table
+from tillstar.sources.workspace import work_folder
 
 # The tables that hold a warehouse's data and state. The others follow from these or from the source.
 STORED_TABLES = ("raw_sales", "dim_products", "dim_date", "fact_sales", "meta_table")
@@ -92,3 +93,12 @@ class Warehouse:
         unknown = {column: F.lit(None) for column in table.schema.names if column not in stored}
         table.replace(rows.select(stored).withColumns(unknown))
         table.note({COPIED_THROUGH: table.version.max_id})
+
+
+def trial_warehouse(spark: SparkSession, data_dir: str, target: str | None, *copied: str) -> Warehouse:
+    """The warehouse in which a job over ``data_dir`` writes, with copies of the named tables.
+
+    It lies in ``target``, or else in a new folder, and is divided as suits the size of the data.
+    """
+    warehouse = Warehouse(spark, target or work_folder(spark, "warehouse"), period_for(spark, data_dir))
+    return warehouse.copy_from(data_dir, *copied) if copied else warehouse

@@ -1,8 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -54,18 +55,26 @@ def save(rows: DataFrame, **metrics: Column) -> Saved:
     Spark knows the size of what is read back, so it broadcasts it in a join only when it is small, and can split
     the hot keys of the join when it is not. The files stay, since lazy results go on reading them.
     """
-    return _save(rows.sparkSession, rows, work_folder(rows.sparkSession, "saved"), metrics)
+    return _save(rows.sparkSession, shared_folder(rows.sparkSession), rows, **metrics)
 
 
 @contextmanager
-def saved_briefly(spark: SparkSession, rows: DataFrame, **metrics: Column) -> Iterator[Saved]:
-    """Like :func:`save`, but read back in ``spark`` and removed after the block."""
+def scratch_space(spark: SparkSession) -> Iterator[Callable[..., Saved]]:
+    """A function like :func:`save`, whose rows are read back in ``spark`` and removed after the block."""
     parent = shared_folder(spark)
     with Files(spark, parent).temporary_folder(parent) as folder:
-        yield _save(spark, rows, f"{folder}/rows", metrics)
+        yield partial(_save, spark, folder)
+
+
+@contextmanager
+def saved_briefly(spark: SparkSession, rows: DataFrame, **metrics: Column) -> Iterator[Saved]:
+    """The rows, saved in a :func:`scratch_space` of their own."""
+    with scratch_space(spark) as keep:
+        yield keep(rows, **metrics)
 
 
-def _save(spark: SparkSession, rows: DataFrame, folder: str, metrics: dict[str, Column]) -> Saved:
+def _save(spark: SparkSession, parent: str, rows: DataFrame, /, **metrics: Column) -> Saved:
+    folder = f"{parent}/saved-{uuid4().hex}"
     watched, observation = observed(rows, **metrics)
     watched.write.parquet(folder)
     measured = observation.get
