@@ -1,11 +1,11 @@
-"""Baskets, price periods, rankings and the two models, held against brute force or held-out data."""
+"""Price periods, rankings and the two models, held against brute force or held-out data."""
 
 import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
-from itertools import accumulate, combinations, groupby
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_matches_sql, bag, rows_of
 from tests.support.tables import SALE, frame, landed_row, write_tables
 from tillstar.jobs import analysis
-from tillstar.operators.baskets import product_links
-from tillstar.operators.components import connected_components
 from tillstar.operators.departments import predict_departments, product_features
 from tillstar.operators.forecast import forecast_daily_sales
 from tillstar.operators.numbering import with_running_total
@@ -24,55 +22,6 @@ from tillstar.sources.literals import literal_rows
 from tillstar.sources.stored import read_table
 
 
-def order_lines(spark, orders):
-    lines = [(order_id, product) for order_id, products in enumerate(orders) for product in products]
-    return frame(spark, [landed_row(0, order_id=order_id, product_id=product) for order_id, product in lines])
-
-
-@pytest.mark.parametrize(
-    ("min_shared", "one_in", "large_order"), [(2, 10, 2), (2, 10, 16), (2, 10, 1000), (1, 4, 3), (3, 5, 3)]
-)
-def test_links_equal_those_from_counting_all_pairs(spark, min_shared, one_in, large_order):
-    chance = random.Random(3)
-    sizes = [chance.choice([1, 1, 2, 2, 3, 5]) for _ in range(900)] + [40, 60, 60, 300]
-    orders = [chance.choices(range(150), [1 / (rank + 4) for rank in range(150)], k=size) for size in sizes]
-    orders += [range(100, 400), range(150, 450)]
-
-    per_product = Counter(product for order in orders for product in set(order))
-    shared = Counter(pair for order in orders for pair in combinations(sorted(set(order)), 2))
-    expected = [
-        (a, b) for (a, b), n in shared.items() if n >= min_shared and n * one_in >= max(per_product[a], per_product[b])
-    ]
-    links = product_links(order_lines(spark, orders), min_shared=min_shared, one_in=one_in, large_order=large_order)
-    assert rows_of(links) == bag(expected)
-
-
-def test_an_order_with_a_third_of_all_rows_counts_without_being_paired_up(spark):
-    products = spark.range(200_000).withColumnRenamed("id", "product_id")
-    giant = products.withColumn("order_id", F.lit(-1))
-    couples = products.withColumn("order_id", F.expr("product_id div 2"))
-    singles = products.withColumn("order_id", F.col("product_id") + 10**6)
-    landed = giant.union(couples).union(singles).withColumn("event_time", F.lit("2021-01-01").cast("timestamp_ntz"))
-    assert rows_of(product_links(landed)) == bag((a, a + 1) for a in range(0, 200_000, 2))
-
-
-def test_components_of_chains_stars_and_random_edges(spark):
-    chance = random.Random(5)
-    edges = [(node, node + 1) for node in range(3000)] + [(-1, -leaf) for leaf in range(2, 2000)]
-    edges += [tuple(chance.sample(range(10_000, 13_000), 2)) for _ in range(1500)]
-    component_of = {}
-    for a, b in edges:
-        larger, smaller = sorted((component_of.setdefault(node, {node}) for node in (a, b)), key=len, reverse=True)
-        larger |= smaller
-        component_of.update(dict.fromkeys(smaller, larger))
-
-    found = defaultdict(list)
-    for row in connected_components(literal_rows(spark, edges, schema_of(a=BIGINT, b=BIGINT))).collect():
-        found[row.component].append(row.node)
-    expected = {tuple(sorted(nodes)) for nodes in component_of.values()}
-    assert {tuple(sorted(nodes)) for nodes in found.values()} == expected
-
-
 def test_price_periods_equal_a_walk_through_each_history(spark):
     chance = random.Random(9)
     rows = [

@@ -40,12 +40,46 @@ def test_load_compact_query_and_publish(spark, tmp_path, capsys):
     assert rows_of(database.query(spark, 'SELECT "sales_count", "price" FROM fact_sales')) == {(3, 30): 1}
 
 
+def test_moving_the_mark_back_lands_what_was_missed_and_nothing_twice(spark, tmp_path, capsys):
+    source, warehouse = tmp_path / "source.parquet", tmp_path / "warehouse"
+    write_parquet(source, DOCUMENTS[1:], schemas.SALE_DOCUMENTS)
+    assert run("load", "--source", source, "--warehouse", warehouse) == 0
+
+    write_parquet(source, DOCUMENTS, schemas.SALE_DOCUMENTS)
+    assert run("run", "reconcile_source_with_landing", "--data", warehouse, "--set", f"source={source}") == 0
+    assert f"{DOCUMENTS[0]['mongo_id']}|not_landed" in capsys.readouterr().out
+    assert run("set-mark", "--warehouse", warehouse, "0") == 0
+    assert run("load", "--source", source, "--warehouse", warehouse) == 0
+    assert_equals_first_load(spark, warehouse, DOCUMENTS)
+
+    assert run("sql", "--data", warehouse, "SELECT reason, field FROM quarantine") == 0
+    assert "bad_value|price" in capsys.readouterr().out
+
+
 def test_stream(spark, tmp_path):
     write_parquet(tmp_path / "inbox" / "first.parquet", DOCUMENTS, schemas.SALE_DOCUMENTS)
     assert run("stream", "--inbox", tmp_path / "inbox", "--warehouse", tmp_path / "warehouse") == 0
     assert_equals_first_load(spark, tmp_path / "warehouse", DOCUMENTS)
 
 
+def test_a_stream_of_json_lines_opens_new_files_only(spark, tmp_path):
+    inbox, warehouse = tmp_path / "inbox", tmp_path / "warehouse"
+    inbox.mkdir()
+    for name, documents in {"newer": DOCUMENTS[:2], "older": [document(0, brand="older")]}.items():
+        (inbox / f"{name}.jsonl").write_text("\n".join(row["body"] for row in documents))
+        assert run("stream", "--inbox", inbox, "--format", "json-lines", "--warehouse", warehouse) == 0
+        # A made-up line, which would be quarantined if the file were read again.
+        (inbox / f"{name}.jsonl").write_text("spoiled")
+    assert_equals_first_load(spark, warehouse, [document(0, brand="older"), *DOCUMENTS[:2]])
+
+
+def test_a_wrong_source_is_refused_before_anything_is_written(spark, awkward_dir, tmp_path, capsys):
+    for source, complaint in {f"{awkward_dir}/raw_sales.parquet": "`body`", tmp_path / "nowhere": "not exist"}.items():
+        assert run("load", "--source", source, "--warehouse", tmp_path / "warehouse", "--from-scratch") == 1
+        assert complaint in capsys.readouterr().err
+    assert not (tmp_path / "warehouse").exists()
+
+
 def test_adopting_never_overwrites_a_warehouse(spark, awkward_dir, tmp_path, capsys):
     assert run("adopt", "--data", awkward_dir, "--warehouse", tmp_path, "--period", "month") == 0
     assert rows_of(warehouse_table_status(spark, str(tmp_path))) == rows_of(warehouse_table_status(spark, awkward_dir))

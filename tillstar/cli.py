@@ -10,12 +10,13 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.times import DEFAULT_FLOOR
 from tillstar.jobs.catalog import JOBS, Job
 from tillstar.jobs.reports import publish_star_to_database
-from tillstar.plans.landing import BadDocumentError, append_extract, start_mark
+from tillstar.plans.landing import BadDocumentError, append_extract, start_mark, store_mark
 from tillstar.plans.load import run_load
 from tillstar.plans.repair import repair_star
 from tillstar.plans.settings import LoadSettings
@@ -57,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillstar").setLevel(logging.INFO)
     try:
         args.action(build_session(args.master), args)
-    except (BadDocumentError, ProductMergeError, FileNotFoundError, FileExistsError) as error:
+    except (BadDocumentError, ProductMergeError, AnalysisException, FileNotFoundError, FileExistsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -79,7 +80,7 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    inbox = Inbox(spark, args.inbox, f"{args.warehouse}/_stream_checkpoint")
+    inbox = Inbox(spark, args.inbox, f"{args.warehouse}/_stream_checkpoint", json_lines=args.format == "json-lines")
     print(f"{feed_warehouse(inbox, args.warehouse, _load_settings(args))} batches loaded")
 
 
@@ -93,6 +94,10 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
         warehouse.copy_from(args.data, *STORED_TABLES).compact()
 
 
+def _set_mark(spark: SparkSession, args: argparse.Namespace) -> None:
+    store_mark(_loaded_warehouse(spark, args), args.document_id)
+
+
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     repair_star(_loaded_warehouse(spark, args), args.floor)
 
@@ -213,7 +218,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--slices", type=int, default=1, help="land in this many ranges of ids, each with its mark")
 
     stream = command("stream", _stream, "load the unread files of an inbox", *loading)
-    stream.add_argument("--inbox", required=True, help="the folder in which Parquet files of documents arrive")
+    stream.add_argument("--inbox", required=True, help="the folder in which files of documents arrive")
+    stream.add_argument("--format", choices=["parquet", "json-lines"], default="parquet")
 
     append = command("append", _append, "land a flat extract, which the next load carries on", "--warehouse")
     append.add_argument("--source", required=True, help="a file or folder of flat order lines")
@@ -224,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--data", help=_SHARED_OPTIONS["--data"]["help"])
     origin.add_argument("--url", help="the JDBC URL of a database that holds the tables")
 
+    command("set-mark", _set_mark, "have the next load read above this id", "--warehouse").add_argument("document_id")
     command("repair", _repair, "mend the calendar, missing products and repeated facts", "--warehouse", "--floor")
     command("compact", _compact, "merge small files, and print the folders that are no longer in use", "--warehouse")
 

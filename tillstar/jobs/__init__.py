@@ -1,7 +1,8 @@
 """Ready-made jobs. Each takes a session and a folder of tables, and returns a DataFrame.
 
 A job never changes the folder that it reads. One that writes does so in ``target``, by default a new folder under
-``spark.checkpoint.dir``, and returns what it reads back from there.
+``spark.checkpoint.dir``, and returns what it reads back from there. A job that compares a warehouse with its
+documents takes their path as ``source``, if they do not lie in the same folder.
 
 Where SQL can say what a job returns, the constant ``<JOB>_SQL`` below the job says it in DuckDB's dialect. The
 library does not run these statements; the tests hold each job against its own.

@@ -128,10 +128,10 @@ LEFT JOIN (SELECT {sql.HOUR_KEY} AS date_key, count(*) AS row_count FROM raw_sal
 WHERE {" OR ".join(f"stored.{name} IS DISTINCT FROM expected.{name}" for name in CALENDAR.names)}"""
 
 
-def reconcile_source_with_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_source_with_landing(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:
     """Find the documents behind the mark that no load will repair: missed, edited since, or landed repeatedly."""
     landed, state = read_tables(spark, data_dir, "raw_sales", "meta_table")
-    return reconciliation.landing_problems(read_documents(spark, data_dir), landed, read_mark(state))
+    return reconciliation.landing_problems(read_documents(spark, data_dir, source), landed, read_mark(state))
 
 
 RECONCILE_SOURCE_WITH_LANDING_SQL = f"""

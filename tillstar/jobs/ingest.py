@@ -13,7 +13,7 @@ from tillstar.plans import summaries
 from tillstar.plans.landing import append_extract, fail_on_bad_value, land_arrivals, land_documents
 from tillstar.plans.settings import LoadSettings
 from tillstar.sources.json_lines import read_json_lines, write_json_lines
-from tillstar.sources.stored import read_documents, read_table
+from tillstar.sources.stored import read_documents, read_table, read_tables
 from tillstar.sources.table import Period
 from tillstar.sources.warehouse import Warehouse, trial_warehouse
 from tillstar.sources.workspace import work_folder
@@ -72,10 +72,10 @@ FROM (
 GROUP BY ALL"""
 
 
-def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_run_report(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:
     """Tell where the next load starts, how many of its documents are valid, and whether it goes on after landing."""
-    mark = run_state.read_mark(read_table(spark, data_dir, "meta_table"))
-    return document_reports.next_run(read_documents(spark, data_dir), read_table(spark, data_dir, "raw_sales"), mark)
+    landed, state = read_tables(spark, data_dir, "raw_sales", "meta_table")
+    return document_reports.next_run(read_documents(spark, data_dir, source), landed, run_state.read_mark(state))
 
 
 INGEST_RUN_REPORT_SQL = f"""

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them changes a warehouse table."""
+"""Transformations from DataFrames to DataFrames. None of them changes a warehouse table.
+
+Most are lazy. Those that use a result more than once compute it when they are called, and keep it in the shared
+folder; see :mod:`tillstar.sources.workspace`.
+"""

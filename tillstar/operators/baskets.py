@@ -1,13 +1,11 @@
-"""Orders as baskets: what their lines have in common, and which products are bought together."""
+"""Orders as baskets: what their lines have in common."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import all_equal, total
-from tillstar.functions.times import DEFAULT_FLOOR, sold_after
-from tillstar.operators.components import both_ways, connected_components
+from tillstar.functions.times import DEFAULT_FLOOR
 from tillstar.operators.staging import distinct_sales
-from tillstar.sources.workspace import save, scratch_space
 
 # The columns that an order's lines may share, by the name of the count of such orders.
 SHARED_COLUMNS = {
@@ -35,88 +33,3 @@ def basket_profile(landed: DataFrame, floor: str = DEFAULT_FLOOR) -> DataFrame:
         *(F.count_if(name).alias(name) for name in SHARED_COLUMNS),
         total("revenue").alias("revenue"),
     )
-
-
-def purchase_groups(links: DataFrame) -> DataFrame:
-    """Each linked product with its number of links, and the least id and size of all that it can reach."""
-    members = connected_components(links)
-    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    link_counts = both_ways(links).groupBy("node").agg(F.count("*").alias("link_count"))
-    return (
-        members.join(link_counts, "node")
-        .join(save(groups).rows, "component")
-        .select(F.col("node").alias("product_id"), "link_count", "group_id", "group_size")
-    )
-
-
-def product_links(
-    landed: DataFrame, floor: str = DEFAULT_FLOOR, *, min_shared: int = 2, one_in: int = 10, large_order: int = 16
-) -> DataFrame:
-    """The products ``a`` < ``b`` that share at least ``min_shared`` orders and one in ``one_in`` of each one's orders.
-
-    This is an exact overlap join with a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006). A product that
-    needs t shared orders can put off up to t / 2 of its largest ones and still meet each partner in the others.
-    So an order that holds a large part of the catalogue yields no pairs at all: it is only looked up for the pairs
-    that met elsewhere and could still make it, and there are no more such lookups than there were meetings.
-    ``large_order`` is the size from which putting off is worth it; it has no effect on the result.
-    """
-    known = landed.where(sold_after(floor) & F.isnotnull("order_id") & F.isnotnull("product_id"))
-    with scratch_space(landed.sparkSession) as keep:
-        lines = keep(known.select("order_id", "product_id").distinct()).rows
-        sizes = keep(lines.groupBy("order_id").agg(F.count("*").alias("size")).where("size > 1")).rows
-        sized = lines.join(sizes, "order_id", "left")
-        products = keep(_product_thresholds(sized, min_shared, one_in, large_order)).rows
-        lines = keep(sized.where(F.isnotnull("size")).join(products, "product_id")).rows
-
-        candidates = keep(_meetings(lines.where("size < put_off_from")).where("shared + put_off >= needed")).rows
-        confirmed = _confirmed(candidates.where("shared < needed"), lines.where(F.col("size") >= large_order))
-        links = candidates.where("shared >= needed").select("a", "b").unionByName(confirmed)
-        return save(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).rows
-
-
-def _product_thresholds(sized: DataFrame, min_shared: int, one_in: int, large_order: int) -> DataFrame:
-    """Per product: the shared orders ``needed``, and the number of orders that it has ``put_off`` from which size on.
-
-    The windows see one row per order size, not per order, and n lines cannot make more than sqrt(2n) sizes.
-    """
-    product = Window.partitionBy("product_id")
-    by_size = (
-        sized.groupBy("product_id", "size")
-        .agg(F.count("*").alias("orders"))
-        .withColumn("needed", F.greatest(F.lit(min_shared), F.ceil(F.sum("orders").over(product) / one_in)))
-        .withColumn("this_large", F.sum("orders").over(product.orderBy(F.desc("size"))))
-    )
-    can_wait = (F.col("size") >= large_order) & (F.col("this_large") * 2 <= F.col("needed"))
-    thresholds = by_size.groupBy("product_id", "needed").agg(
-        F.sum(F.when(F.isnotnull("size"), F.col("orders"))).alias("shareable"),
-        F.coalesce(F.max(F.when(can_wait, F.col("this_large"))), F.lit(0)).alias("put_off"),
-        F.coalesce(F.min(F.when(can_wait, F.col("size"))), F.lit(2**63 - 1)).alias("put_off_from"),
-    )
-    return thresholds.where("shareable >= needed")
-
-
-def _meetings(lines: DataFrame) -> DataFrame:
-    """How many of these orders each pair has ``shared``, for the pairs that have enough orders to be linked.
-
-    ``a`` is the one that puts off from the smaller size on, so all uncounted shared orders are among its ``put_off``.
-    """
-    a, b = lines.alias("a"), lines.alias("b")
-    could_link = F.expr(
-        "a.order_id = b.order_id AND a.shareable >= b.needed AND b.shareable >= a.needed"
-        " AND (a.put_off_from, a.product_id) < (b.put_off_from, b.product_id)"
-    )
-    pair: list[Column] = [
-        F.col("a.product_id").alias("a"),
-        F.col("b.product_id").alias("b"),
-        F.greatest("a.needed", "b.needed").alias("needed"),
-        F.col("a.put_off"),
-    ]
-    return a.join(b, could_link).groupBy(pair).agg(F.count("*").alias("shared"))
-
-
-def _confirmed(candidates: DataFrame, lines_of_large_orders: DataFrame) -> DataFrame:
-    """The pairs that reach what is ``needed`` once the orders that ``a`` has put off are searched for ``b``."""
-    with_a = lines_of_large_orders.where("size >= put_off_from").select(F.col("product_id").alias("a"), "order_id")
-    with_b = lines_of_large_orders.select(F.col("product_id").alias("b"), "order_id")
-    found = candidates.join(with_a, "a").join(with_b, ["b", "order_id"])
-    return found.groupBy("a", "b", "shared", "needed").count().where("shared + count >= needed").select("a", "b")

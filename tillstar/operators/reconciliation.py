@@ -19,19 +19,16 @@ def landing_problems(documents: DataFrame, landed: DataFrame, mark: str | None)
 
     # The source keeps far less history than the landing table, so this range skips most of the latter's files.
     still_in_source = landed.where(F.col("mongo_id").between(source.metrics["first_id"], mark))
-    # An inner join, in which Spark can split a document that was landed very often; the union restores the rest.
-    matches = still_in_source.join(source.rows, "mongo_id")
-    copies = matches.select("mongo_id", (content != F.col("sent")).alias("differs"))
-    per_document = (
-        copies.unionByName(source.rows.select("mongo_id"), allowMissingColumns=True)
-        .groupBy("mongo_id")
-        .agg(F.count("differs").alias("landed_rows"), F.bool_or("differs").alias("differs"))
+    # All copies equal the document if their least and greatest do, so however many there are, one row is joined.
+    copies = still_in_source.groupBy("mongo_id").agg(
+        F.count("*").alias("landed_rows"), F.min(content).alias("least"), F.max(content).alias("greatest")
     )
     problem = (
         F.when(F.col("landed_rows") == 0, "not_landed")
-        .when(F.col("differs"), "differs")
+        .when((F.col("least") != F.col("sent")) | (F.col("greatest") != F.col("sent")), "differs")
         .when(F.col("landed_rows") > 1, "landed_repeatedly")
     )
+    per_document = source.rows.join(copies, "mongo_id", "left").fillna(0, "landed_rows")
     return per_document.select("mongo_id", problem.alias("problem"), "landed_rows").where(F.isnotnull("problem"))
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillstar.functions.measures import total_or_null
 from tillstar.functions.times import hour_of_key
 from tillstar.operators.calendar import with_calendar_columns
+from tillstar.operators.constraints import unknown_products
 from tillstar.operators.facts import FACT_KEY
-from tillstar.operators.merge import absent_from
 from tillstar.schemas import CALENDAR, PRODUCTS
 
 
@@ -20,8 +20,7 @@ def true_calendar_rows(calendar: DataFrame, facts: DataFrame) -> DataFrame:
 
 def products_lacking(dimension: DataFrame, facts: DataFrame, sold: DataFrame) -> DataFrame:
     """A row for each key that facts point to in vain, with the attributes that it has in ``sold``, or else nulls."""
-    keys = facts.select(F.col("product_hash").alias("id")).dropna().distinct()
-    return absent_from(keys, dimension, ["id"]).join(sold, "id", "left").select(PRODUCTS.names)
+    return unknown_products(facts, dimension).join(sold, "id", "left").select(PRODUCTS.names)
 
 
 def one_fact_per_pair(facts: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reports over the star.
 
-Facts are totalled by their own keys before they meet a dimension, so a hot product or hour is one row by the time
-of the join. Dimensions carry no broadcast hint: Spark broadcasts them while their files are small enough.
+Facts are totalled before they meet the product dimension, so a hot product is a few rows by the time of that join.
+Dimensions carry no broadcast hint: Spark broadcasts them while their files are small enough.
 """
 
 from pyspark.sql import Column, DataFrame, Window

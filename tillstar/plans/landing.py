@@ -62,6 +62,11 @@ def start_mark(warehouse: Warehouse) -> str | None:
     return None if warehouse.landing.is_empty() else run_state.read_mark(warehouse.run_state.read())
 
 
+def store_mark(warehouse: Warehouse, mark: str | None) -> None:
+    """Set the mark. Moving it back is safe: the next load lands only what it then finds missing."""
+    warehouse.run_state.replace(run_state.with_values(warehouse.run_state.read(), {run_state.MARK: mark}))
+
+
 def land_documents(documents: DataFrame, warehouse: Warehouse, settings: LoadSettings = DEFAULTS) -> LandingReport:
     """Land the documents above the mark, and move the mark to the last valid one.
 
@@ -76,13 +81,13 @@ def land_documents(documents: DataFrame, warehouse: Warehouse, settings: LoadSet
         if mark is None:
             if ranges and run_state.read_mark(warehouse.run_state.read()) is not None:
                 # Left in place, the old mark would hide documents from a restart once the first rows are landed.
-                _store_mark(warehouse, None)
+                store_mark(warehouse, None)
             landing.truncate()
         landed = 0
         for ids in ranges:
             landed += _append_unlanded(batch, ids, landing, in_order=True)
             settings.reached(Step.ROWS_LANDED)
-            _store_mark(warehouse, ids.last)
+            store_mark(warehouse, ids.last)
             settings.reached(Step.MARK_STORED)
         return landed
 
@@ -177,7 +182,3 @@ def _id_ranges(batch: Saved, slices: int) -> list[IdRange]:
     per_task = ids.groupBy(F.spark_partition_id()).agg(F.min("mongo_id"), F.max("mongo_id"))
     ranges = sorted(IdRange(first, last) for _, first, last in per_task.collect())
     return [IdRange(group[0].first, group[-1].last) for group in batched(ranges, ceil(len(ranges) / slices))]
-
-
-def _store_mark(warehouse: Warehouse, mark: str | None) -> None:
-    warehouse.run_state.replace(run_state.with_values(warehouse.run_state.read(), {run_state.MARK: mark}))

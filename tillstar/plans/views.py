@@ -6,6 +6,10 @@ from tillstar.functions.product_key import product_key
 from tillstar.functions.times import DEFAULT_FLOOR
 from tillstar.operators.staging import stage_sales
 from tillstar.sources.stored import STORED_SCHEMAS, has_table, read_table
+from tillstar.sources.table import Table
+
+# The tables in which loads keep what they could not take as it was.
+SIDE_TABLES = ("quarantine", "unusable_extract_rows", "product_conflicts")
 
 
 def register_views(spark: SparkSession, folder: str, floor: str = DEFAULT_FLOOR) -> list[str]:
@@ -15,6 +19,7 @@ def register_views(spark: SparkSession, folder: str, floor: str = DEFAULT_FLOOR)
     a load stages only those that it has to recount.
     """
     views = {name: read_table(spark, folder, name) for name in STORED_SCHEMAS if has_table(spark, folder, name)}
+    views |= {name: Table(spark, f"{folder}/{name}").read() for name in SIDE_TABLES if has_table(spark, folder, name)}
     if "raw_sales" in views:
         views["non_duplicate_sales"] = stage_sales(views["raw_sales"], floor)
         views["raw_sales"] = views["raw_sales"].withColumn("product_hash", product_key())

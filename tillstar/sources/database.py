@@ -23,6 +23,8 @@ class Database:
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":
         """A new in-memory Derby database. No server runs, so only the tasks of a local session can reach it."""
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError("executors cannot reach a database in this process; pass one that has a JDBC URL")
         system = getattr(spark._jvm, "java.lang.System")
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:star_{uuid4().hex};create=true")

@@ -48,9 +48,9 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The source collection kept in ``folder``."""
-    return read_document_files(spark, f"{folder}/sale_documents.parquet")
+def read_documents(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
+    """The documents kept in ``folder``, unless ``source`` names other Parquet files of documents."""
+    return read_document_files(spark, source or f"{folder}/sale_documents.parquet")
 
 
 def read_document_files(spark: SparkSession, path: str) -> DataFrame:
@@ -58,9 +58,10 @@ def read_document_files(spark: SparkSession, path: str) -> DataFrame:
 
     Parsing costs far more than reading, so a small input is dealt out to all cores. A large one is not shuffled.
     """
-    documents = spark.read.schema(schemas.SALE_DOCUMENTS).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     is_small = Files(spark, path).size_in_bytes(path) < cores * SPREAD_BELOW_BYTES_PER_CORE
+    # Read under a fixed schema, files without these columns would pass as so many malformed documents.
+    documents = spark.read.parquet(path).select(schemas.SALE_DOCUMENTS.names)
     return documents.repartition(cores, "mongo_id") if is_small else documents
 
 

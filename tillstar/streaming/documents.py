@@ -6,7 +6,7 @@ from tillstar.operators.document_reports import add_validity_counts, validity_by
 from tillstar.plans.landing import land_arrivals
 from tillstar.plans.settings import DEFAULTS, LoadSettings
 from tillstar.plans.star import is_unfinished, refresh_star
-from tillstar.schemas import BIGINT, SALE_DOCUMENTS, TEXT, WALL_CLOCK, schema_of
+from tillstar.schemas import BIGINT, TEXT, WALL_CLOCK, schema_of
 from tillstar.sources.table import Notes, Table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.inbox import Inbox
@@ -37,7 +37,7 @@ def feed_warehouse(inbox: Inbox, folder: str, settings: LoadSettings = DEFAULTS)
         if is_unfinished(warehouse):
             refresh_star(warehouse, settings, landed_in_order=False)
 
-    return inbox.drain(inbox.read(SALE_DOCUMENTS), load)
+    return inbox.drain(inbox.read_documents(), load)
 
 
 def feed_ingest_counts(inbox: Inbox, counts: Table) -> int:
@@ -49,4 +49,4 @@ def feed_ingest_counts(inbox: Inbox, counts: Table) -> int:
     def write(batch: DataFrame, notes: Notes) -> None:
         counts.replace(add_validity_counts(counts.read(), validity_by_hour(batch)), notes)
 
-    return inbox.drain(inbox.read(SALE_DOCUMENTS), once_per_batch(counts, write))
+    return inbox.drain(inbox.read_documents(), once_per_batch(counts, write))

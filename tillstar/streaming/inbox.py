@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstar.schemas import SALE_DOCUMENTS, TEXT, schema_of
 from tillstar.sources.files import Files
 
 # No sale is ever too late, so state is never dropped. RocksDB keeps it on disk and uploads only each batch's changes.
@@ -23,17 +24,24 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Inbox:
-    """Parquet files that arrive anywhere below ``folder``. ``checkpoint`` records which of them have been read."""
+    """Files that arrive anywhere below ``folder``. ``checkpoint`` records which of them have been read.
+
+    They are Parquet files, or documents as ``json_lines``.
+    """
 
     spark: SparkSession
     folder: str
     checkpoint: str
+    json_lines: bool = False
     max_bytes_per_batch: int = 256 * 2**30
 
     def read(self, schema: T.StructType) -> DataFrame:
         """The rows of the unread files, however old those are."""
         options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxBytesPerTrigger": self.max_bytes_per_batch}
-        return self.spark.readStream.schema(schema).options(**options).parquet(self.folder)
+        return self.spark.readStream.load(self.folder, "text" if self.json_lines else "parquet", schema, **options)
+
+    def read_documents(self) -> DataFrame:
+        return self.read(schema_of(body=TEXT) if self.json_lines else SALE_DOCUMENTS)
 
     def drain(self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None]) -> int:
         """Run a stream made from :meth:`read` until no file is unread, stop it, and return its number of batches.
