@@ -52,6 +52,7 @@ class Links(NamedTuple):
 
 
 def product_links(landed: DataFrame, rule: LinkRule, floor: str = DEFAULT_FLOOR) -> Links:
+    """The links that the rule finds in the orders after the floor. A product counts once per order."""
     known = landed.where(sold_after(floor) & F.isnotnull("order_id") & F.isnotnull("product_id"))
     with scratch_space(landed.sparkSession) as keep:
         lines = keep(known.select("order_id", "product_id").distinct()).rows

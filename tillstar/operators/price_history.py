@@ -6,62 +6,62 @@ from pyspark.sql import functions as F
 from tillstar.functions.times import DEFAULT_FLOOR, sold_after
 from tillstar.sources.workspace import save
 
-PRODUCT_DAY = ["product_id", "day"]
+PRODUCT_MONTH = ["product_id", "month"]
 
 
 def price_periods(landed: DataFrame, floor: str = DEFAULT_FLOOR) -> DataFrame:
     """One row per product and unbroken run of equal prices, numbered in time.
 
-    A window over whole products would put a best seller's history in one task. So runs are found within each day,
-    and then joined across days through a summary that has one row per product and day.
+    A window over whole products would put a best seller's history in one task. So runs are found within each month,
+    which has only so many seconds, and then joined up through a summary that has one row per product and month.
     """
-    runs = save(_runs_within_days(landed, floor)).rows
+    runs = save(_runs_within_months(landed, floor)).rows
     return (
-        runs.join(_day_offsets(runs), PRODUCT_DAY)
+        runs.join(_month_offsets(runs), PRODUCT_MONTH)
         .groupBy("product_id", (F.col("first_period") + F.col("run_no")).alias("period_no"))
         .agg(
             F.max("price").alias("price"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sum("observations").alias("observations"),
-            F.max_by(F.coalesce("next_run_start", "next_day_start"), "last_seen").alias("replaced_at"),
+            F.max_by(F.coalesce("next_run_start", "next_month_start"), "last_seen").alias("replaced_at"),
         )
     )
 
 
-def _runs_within_days(landed: DataFrame, floor: str) -> DataFrame:
-    """The runs of equal prices of each product and day, with ``run_no`` from 0. At one time, the top price counts."""
+def _runs_within_months(landed: DataFrame, floor: str) -> DataFrame:
+    """The runs of equal prices of each product and month, with ``run_no`` from 0. At one time, the top price counts."""
     priced = landed.where(sold_after(floor) & F.isnotnull("product_id") & F.isnotnull("price"))
     seen = priced.groupBy("product_id", "event_time").agg(F.max("price").alias("price"))
-    day = Window.partitionBy(PRODUCT_DAY)
-    in_time = day.orderBy("event_time")
+    month = Window.partitionBy(PRODUCT_MONTH)
+    in_time = month.orderBy("event_time")
     return (
-        seen.withColumn("day", F.to_date("event_time"))
+        seen.withColumn("month", F.trunc(F.to_date("event_time"), "month"))
         .withColumn("changed", F.col("price") != F.lag("price").over(in_time))
         .withColumn("run_no", F.count_if("changed").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*PRODUCT_DAY, "run_no", "price")
+        .groupBy(*PRODUCT_MONTH, "run_no", "price")
         .agg(
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
             F.count("*").alias("observations"),
         )
-        .withColumn("next_run_start", F.lead("first_seen").over(day.orderBy("run_no")))
+        .withColumn("next_run_start", F.lead("first_seen").over(month.orderBy("run_no")))
     )
 
 
-def _day_offsets(runs: DataFrame) -> DataFrame:
-    """For each product and day: the period that its first run is part of, and when the next day starts."""
-    days = runs.groupBy(PRODUCT_DAY).agg(
+def _month_offsets(runs: DataFrame) -> DataFrame:
+    """For each product and month: the period that its first run is part of, and when the next month starts."""
+    months = runs.groupBy(PRODUCT_MONTH).agg(
         F.min_by("price", "run_no").alias("opening_price"),
         F.max_by("price", "run_no").alias("closing_price"),
         F.max("run_no").alias("changes"),
         F.min("first_seen").alias("start"),
     )
-    in_time = Window.partitionBy("product_id").orderBy("day")
+    in_time = Window.partitionBy("product_id").orderBy("month")
     opens_period = ~F.col("opening_price").eqNullSafe(F.lag("closing_price").over(in_time))
     periods_so_far = F.sum("new_periods").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
-    return days.withColumn("new_periods", opens_period.cast("int") + F.col("changes")).select(
-        *PRODUCT_DAY,
+    return months.withColumn("new_periods", opens_period.cast("int") + F.col("changes")).select(
+        *PRODUCT_MONTH,
         (periods_so_far - F.col("changes")).alias("first_period"),
-        F.lead("start").over(in_time).alias("next_day_start"),
+        F.lead("start").over(in_time).alias("next_month_start"),
     )

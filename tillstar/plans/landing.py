@@ -75,6 +75,8 @@ def land_documents(documents: DataFrame, warehouse: Warehouse, settings: LoadSet
     """
     landing = warehouse.landing
     mark = start_mark(warehouse)
+    if mark is None and not landing.is_empty():
+        log.warning("there is no mark, so this is a first load and replaces the rows of %s", landing.folder)
 
     def land(batch: Saved) -> int:
         ranges = _id_ranges(batch, settings.landing_slices)

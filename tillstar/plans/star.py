@@ -1,4 +1,4 @@
-"""Carrying landed rows into the star: staging first, then calendar and products, and the facts last.
+"""Carrying landed rows into the star: staging, calendar and products side by side, and then the facts.
 
 The fact table notes, in one step with its rows, how much of the landing table it reflects. Whatever was
 landed after that is pending, whichever run landed it. All earlier steps can be repeated without harm.
