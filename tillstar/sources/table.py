@@ -16,7 +16,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from enum import StrEnum
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -243,7 +243,7 @@ class Table:
         else:
             added = [Part(name, number)] if measured["row_count"] else []
         self._publish(kept + added, notes, measured.get("max_id") or 0)
-        return Saved(self._read(added, typed.schema), measured["row_count"], measured)
+        return Saved(partial(self._read, added, typed.schema), measured)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         if self.is_numbered and "id" not in rows.columns:

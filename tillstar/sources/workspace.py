@@ -3,8 +3,9 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
-from typing import Any, NamedTuple
+from dataclasses import dataclass
+from functools import cached_property, partial
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,13 +15,22 @@ from tillstar.sources.files import Files
 from tillstar.sources.literals import no_rows
 
 
-class Saved(NamedTuple):
-    """Rows read back from where they were written, with what was measured on the way there."""
+@dataclass(frozen=True)
+class Saved:
+    """Rows that have been written, with what was measured on the way."""
 
-    rows: DataFrame
-    row_count: int
+    read_back: Callable[[], DataFrame]
     metrics: dict[str, Any]
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The written rows. Their files are only listed once this is asked for."""
+        return self.read_back()
+
+    @property
+    def row_count(self) -> int:
+        return self.metrics["row_count"]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -79,5 +89,5 @@ def _save(spark: SparkSession, parent: str, rows: DataFrame, /, **metrics: Colum
     watched.write.parquet(folder)
     measured = observation.get
     if measured["row_count"] == 0:
-        return Saved(no_rows(spark, rows.schema), 0, measured)
-    return Saved(spark.read.schema(rows.schema).parquet(folder), measured["row_count"], measured)
+        return Saved(partial(no_rows, spark, rows.schema), measured)
+    return Saved(partial(spark.read.schema(rows.schema).parquet, folder), measured)
