@@ -102,6 +102,14 @@ def test_strict_product_jobs_fail_on_a_finding(spark, awkward_dir, empty_dir, jo
     assert job(spark, empty_dir, strict=True).isEmpty()
 
 
+@pytest.mark.parametrize("job", [star.upsert_hourly_facts, star.refresh_facts_for_late_rows])
+def test_inserted_facts_get_ids_that_no_stored_fact_has(spark, awkward_dir, tmp_path, job):
+    job(spark, awkward_dir, target=str(tmp_path))
+    stored = rows_of(read_table(spark, awkward_dir, "fact_sales"), "id")
+    written = rows_of(read_table(spark, str(tmp_path), "fact_sales"), "id")
+    assert stored < written and set(written.values()) == {1}
+
+
 def test_upserting_facts_changes_nothing_the_second_time(spark, awkward_dir, tmp_path):
     star.upsert_hourly_facts(spark, awkward_dir, target=str(tmp_path))
     table = Warehouse(spark, str(tmp_path)).facts

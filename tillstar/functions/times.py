@@ -4,7 +4,7 @@ Times carry no zone. ``date_format`` and ``date_trunc`` are avoided on purpose:
 the session's zone and shift the hour that daylight saving skips.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ PLACEHOLDER_TIME = "1970-01-01 00:33:40"
 
 
 def wall_clock(text: str) -> Column:
-    """A constant time, from a date or a date and time."""
-    return F.lit(text).cast(WALL_CLOCK)
+    """A constant time, from an ISO date or date and time. Other text is refused, where a cast might make it null."""
+    return F.lit(datetime.fromisoformat(text).isoformat()).cast(WALL_CLOCK)
 
 
 def sold_after(floor: str) -> Column:

@@ -99,11 +99,10 @@ HOURLY_PRODUCT_FACTS_SQL = f"SELECT * FROM {sql.facts()}"
 def upsert_hourly_facts(
     spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR, target: str | None = None
 ) -> DataFrame:
-    """Write the fact table merged with the hourly totals of all landed rows, which replace matching measures."""
-    warehouse = trial_warehouse(spark, data_dir, target)
+    """Merge the hourly totals of all landed rows into a copy of the fact table, replacing matching measures."""
+    table = trial_warehouse(spark, data_dir, target, "fact_sales").facts
     with saved_briefly(spark, hourly_product_facts(spark, data_dir, floor=floor)) as totals:
-        merged = facts.merge_facts(read_table(spark, data_dir, "fact_sales"), totals.rows)
-        return with_stored_id(warehouse.facts.replace(merged).rows)
+        return with_stored_id(table.replace(facts.merge_facts(table.read(), totals.rows)).rows)
 
 
 UPSERT_HOURLY_FACTS_SQL = f"SELECT * FROM {sql.merged_facts()}"

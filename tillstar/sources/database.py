@@ -36,7 +36,7 @@ class Database:
         rows.write.format("jdbc").options(**options).mode("overwrite").save()
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        """A table's rows. With the name of a numeric column, each connection fetches one range of it."""
+        """A table's rows, through one connection or, given a numeric column, one for each range of it."""
         options = {"fetchsize": self.batch_size, "preferTimestampNTZ": "true"}
         if split_by:
             bounds = f'SELECT MIN("{split_by}") AS least_value, MAX("{split_by}") AS greatest_value FROM {table}'

@@ -12,6 +12,7 @@ at a time.
 """
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -30,6 +31,8 @@ from tillstar.sources.files import Files
 from tillstar.sources.literals import no_rows
 from tillstar.sources.workspace import Saved, observed, saved_briefly
 
+log = logging.getLogger(__name__)
+
 Notes = Mapping[str, Any] | None
 
 # From this size on, a year of data fills a file of about 50 MB for every day.
@@ -303,4 +306,7 @@ class Table:
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Make the rows the content of the undivided table in ``folder``, and read them back."""
-    return Table(rows.sparkSession, folder, rows.schema).replace(rows).rows
+    table = Table(rows.sparkSession, folder, rows.schema)
+    written = table.replace(rows)
+    log.info("%d rows are in %s", written.row_count, ", ".join(table.paths()) or folder)
+    return written.rows
