@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import re
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -32,13 +33,17 @@ class Saved:
         return self.metrics["row_count"]
 
 
+# A function like :func:`save`.
+Keep = Callable[..., Saved]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstar-"))
     return context.getCheckpointDir()
@@ -69,7 +74,7 @@ def save(rows: DataFrame, **metrics: Column) -> Saved:
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[Callable[..., Saved]]:
+def scratch_space(spark: SparkSession) -> Iterator[Keep]:
     """A function like :func:`save`, whose rows are read back in ``spark`` and removed after the block."""
     parent = shared_folder(spark)
     with Files(spark, parent).temporary_folder(parent) as folder:
@@ -86,7 +91,7 @@ def saved_briefly(spark: SparkSession, rows: DataFrame, **metrics: Column) -> It
 def _save(spark: SparkSession, parent: str, rows: DataFrame, /, **metrics: Column) -> Saved:
     folder = f"{parent}/saved-{uuid4().hex}"
     watched, observation = observed(rows, **metrics)
-    watched.write.parquet(folder)
+    watched.write.parquet(folder, compression="zstd")
     measured = observation.get
     if measured["row_count"] == 0:
         return Saved(partial(no_rows, spark, rows.schema), measured)
