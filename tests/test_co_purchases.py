@@ -13,6 +13,7 @@ from tillstar.operators.co_purchases import LinkRule, product_links, purchase_gr
 from tillstar.operators.components import connected_components
 from tillstar.schemas import BIGINT, schema_of
 from tillstar.sources.literals import literal_rows
+from tillstar.sources.workspace import save
 
 
 def order_lines(spark, orders):
@@ -46,40 +47,68 @@ def components_by_node(edges):
     return component_of
 
 
+def listed(links):
+    """Every pair of products that the links between classes stand for."""
+    members = defaultdict(list)
+    for row in links.members.toArrow().to_pylist():
+        members[row["size"], row["leader"]].append(row["product_id"])
+    for size, a, b, a_products, b_products in links.classes.collect():
+        assert (len(members[size, a]), len(members[size, b])) == (a_products, b_products)
+        between = ((one, other) for one in members[size, a] for other in members[size, b])
+        yield from map(sorted, combinations(members[size, a], 2) if a == b else between)
+
+
 @pytest.mark.parametrize(
-    ("min_shared", "one_in", "large_order"), [(2, 10, 2), (2, 10, 16), (2, 10, 1000), (1, 4, 3), (3, 5, 3)]
+    ("min_shared", "one_in", "block_lines"), [(2, 10, 7), (2, 10, 16), (2, 10, 1000), (1, 4, 30), (3, 5, 30)]
 )
-def test_links_equal_those_from_counting_all_pairs(spark, min_shared, one_in, large_order):
+def test_links_equal_those_from_counting_all_pairs(spark, min_shared, one_in, block_lines):
     chance = random.Random(3)
     sizes = [chance.choice([1, 1, 2, 2, 3, 5]) for _ in range(900)] + [40, 60, 60, 300]
     orders = [chance.choices(range(150), [1 / (rank + 4) for rank in range(150)], k=size) for size in sizes]
     orders += [range(100, 400), range(150, 450)]
-    rule = LinkRule(min_shared, one_in, large_order)
-    assert rows_of(product_links(order_lines(spark, orders), rule).pairs) == bag(links_from_all_pairs(orders, rule))
+    rule = LinkRule(min_shared, one_in)
+    found = product_links(order_lines(spark, orders), rule, save, block_lines=block_lines)
+    assert bag(listed(found)) == bag(links_from_all_pairs(orders, rule))
 
 
-@pytest.mark.parametrize("rule", [LinkRule(2, 10, 3, 20), LinkRule(1, 2, 3, 45), LinkRule(3, 4, 2, 20)], ids=str)
-def test_groups_equal_those_from_counting_all_pairs_whichever_orders_are_giant(spark, rule):
+@pytest.mark.parametrize("rule", [LinkRule(2, 10), LinkRule(1, 2), LinkRule(3, 4)], ids=str)
+def test_groups_equal_those_from_counting_all_pairs(spark, rule):
     chance = random.Random(4)
     orders = [chance.sample(range(start, start + 90), 25 + start // 8) for start in range(0, 280, 20)]
     orders += [chance.sample(range(start, start + 6), 3) for start in chance.choices(range(400), k=300)]
     links = links_from_all_pairs(orders, rule)
     link_counts = Counter(product for pair in links for product in pair)
     expected = [(node, link_counts[node], min(group), len(group)) for node, group in components_by_node(links).items()]
-
-    found = product_links(order_lines(spark, orders), rule)
-    assert 0 < found.pairs.count() < len(links)
-    assert rows_of(purchase_groups(found)) == bag(expected)
+    assert rows_of(purchase_groups(order_lines(spark, orders), rule)) == bag(expected)
 
 
 def test_an_order_with_a_third_of_all_rows_counts_without_being_paired_up(spark):
     landed = lines_of_catalogue(spark, 200_000, "-1", "id div 2", "id + 1000000")
-    assert rows_of(product_links(landed, LinkRule()).pairs) == bag((a, a + 1) for a in range(0, 200_000, 2))
+    assert bag(listed(product_links(landed, LinkRule(), save))) == bag((a, a + 1) for a in range(0, 200_000, 2))
+
+
+@pytest.mark.parametrize(
+    ("products", "orders", "classes"),
+    [
+        pytest.param(20_000, [str(order) for order in range(20)], [20_000], id="twenty orders of 20,000"),
+        pytest.param(99_900, ["id div 999", "id div 999 + 100"], [999] * 100, id="two hundred orders of 999"),
+    ],
+)
+def test_large_orders_over_the_same_products_are_never_paired_up(spark, products, orders, classes):
+    written = []
+
+    def keep(rows):
+        written.append(save(rows))
+        return written[-1]
+
+    links = product_links(lines_of_catalogue(spark, products, *orders), LinkRule(), keep)
+    assert [row.a_products for row in links.classes.collect()] == classes
+    assert max(saved.row_count for saved in written) == products * len(orders)
 
 
 def test_billions_of_links_from_two_giant_orders_are_counted_without_being_listed(spark):
     landed = lines_of_catalogue(spark, 200_000, "-1", "if(id < 100000, -2, NULL)", "id div 2")
-    groups = purchase_groups(product_links(landed, LinkRule()))
+    groups = purchase_groups(landed, LinkRule())
     assert rows_of(groups.groupBy("link_count", "group_size").agg(F.count("*"), F.count_distinct("group_id"))) == bag(
         [(99_999, 100_000, 100_000, 1), (1, 2, 100_000, 50_000)]
     )
@@ -91,7 +120,7 @@ def test_components_of_chains_stars_and_random_edges(spark):
     edges += [tuple(chance.sample(range(10_000, 13_000), 2)) for _ in range(1500)]
 
     found = defaultdict(list)
-    for row in connected_components(literal_rows(spark, edges, schema_of(a=BIGINT, b=BIGINT))).collect():
+    for row in connected_components(literal_rows(spark, edges, schema_of(a=BIGINT, b=BIGINT)), save).collect():
         found[row.component].append(row.node)
     expected = {tuple(sorted(nodes)) for nodes in components_by_node(edges).values()}
     assert {tuple(sorted(nodes)) for nodes in found.values()} == expected

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.functions.times import DEFAULT_FLOOR
 from tillstar.jobs import shared_sql as sql
 from tillstar.operators import baskets, departments
-from tillstar.operators.co_purchases import LinkRule, product_links, purchase_groups
+from tillstar.operators.co_purchases import LinkRule, purchase_groups
 from tillstar.operators.forecast import forecast_daily_sales
 from tillstar.operators.price_history import price_periods
 from tillstar.operators.reports import category_daily_sales
@@ -37,8 +37,7 @@ def co_purchase_groups(
 
     Two products are linked if they share ``min_shared`` orders and at least one in ``one_in`` of each one's orders.
     """
-    landed = read_table(spark, data_dir, "raw_sales")
-    return purchase_groups(product_links(landed, LinkRule(min_shared, one_in), floor))
+    return purchase_groups(read_table(spark, data_dir, "raw_sales"), LinkRule(min_shared, one_in), floor)
 
 
 CO_PURCHASE_GROUPS_SQL = f"""

@@ -1,166 +1,165 @@
-"""Which products are regularly ordered together, found exactly but without pairing up the lines of large orders.
+"""Which products are regularly ordered together, found exactly and by one method for orders of every size.
 
-Orders are treated by size:
+Going from the largest orders to the smallest, a pair of products becomes linked at exactly one order size, and is
+counted there. At each size, the products that have been in the very same orders so far form a *class*, as on a path of
+a frequent-pattern tree (Han, Pei and Yin, SIGMOD 2000). They all gain the same links, so only the least of them, their
+*leader*, is paired. Large orders over the same products thus cost one line each, however many links they make.
 
-- In a **small** order, products meet in pairs, which are only a few for each line.
-- A **large** order is put off where possible, as in a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006). A
-  product that needs t shared orders can put off its t / 2 largest and still meet each partner in the others. Orders
-  that were put off are only searched for the pairs that met elsewhere and could still make it.
-- The few **giant** orders become one bit each on their products. Products that these orders alone link, of which
-  there may be millions, are counted in blocks and never listed as pairs.
+As in a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006), a product that needs t shared orders skips up to t / 2
+of its largest, where no link can arise yet. Skipped orders are only searched for pairs that met elsewhere and could
+still make it. The lines that remain in an order are paired in blocks, so no order is bound to one task.
 """
 
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.times import DEFAULT_FLOOR, sold_after
-from tillstar.operators.components import both_ways, connected_components
-from tillstar.sources.workspace import save, scratch_space
+from tillstar.operators.components import connected_components
+from tillstar.sources.workspace import Keep, save, scratch_space
 
-# Eight bits allow about a thousand blocks. Any further giant orders are treated as large ones.
-MAX_GIANT_ORDERS = 8
-NEVER = 2**63 - 1
+LINES_PER_BLOCK = 512
 
 
 @dataclass(frozen=True)
 class LinkRule:
-    """Two products are linked if they share ``min_shared`` orders and one in ``one_in`` of each one's orders.
-
-    ``large_order`` and ``giant_order`` are the numbers of products from which an order is treated as such. They change
-    the work, never the groups.
-    """
+    """Two products are linked if they share ``min_shared`` orders and one in ``one_in`` of each one's orders."""
 
     min_shared: int = 2
     one_in: int = 10
-    large_order: int = 16
-    giant_order: int = 1000
 
 
 class Links(NamedTuple):
-    """All links between products.
+    """All links between products, each exactly once.
 
     Attributes:
-        pairs: The linked products ``a`` < ``b`` for which giant orders alone are not enough.
-        block_members: Each ``product_id`` for which they can be, with its ``giants`` and the shared orders ``needed``.
+        members: Each ``product_id`` with the ``leader`` of its class at an order ``size``.
+        classes: At a ``size``, all ``a_products`` of the class of leader ``a`` are linked with all ``b_products`` of
+            that of ``b``. Where the two are the same, its products are linked with each other.
     """
 
-    pairs: DataFrame
-    block_members: DataFrame
+    members: DataFrame
+    classes: DataFrame
 
 
-def product_links(landed: DataFrame, rule: LinkRule, floor: str = DEFAULT_FLOOR) -> Links:
+def purchase_groups(landed: DataFrame, rule: LinkRule, floor: str = DEFAULT_FLOOR) -> DataFrame:
+    """Each linked product with its number of links, and the least id and size of all that it can reach."""
+    with scratch_space(landed.sparkSession) as keep:
+        links = product_links(landed, rule, keep, floor)
+        between, within = links.classes.where("a != b"), links.classes.where("a = b")
+        ends = between.selectExpr("size", "stack(2, a, b_products, b, a_products) AS (leader, links)")
+        per_class = ends.union(within.selectExpr("size", "a", "a_products - 1")).groupBy("size", "leader")
+        gains = links.members.join(keep(per_class.agg(F.sum("links").alias("links"))).rows, ["size", "leader"])
+
+        edges = between.select("a", "b").union(gains.select("leader", "product_id"))
+        reach = connected_components(edges, keep)
+        groups = reach.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+        link_counts = gains.groupBy("product_id").agg(F.sum("links").alias("link_count"))
+        products = reach.join(link_counts, F.col("node") == F.col("product_id")).join(keep(groups).rows, "component")
+        return save(products.select("product_id", "link_count", "group_id", "group_size")).rows
+
+
+def product_links(
+    landed: DataFrame, rule: LinkRule, keep: Keep, floor: str = DEFAULT_FLOOR, block_lines: int = LINES_PER_BLOCK
+) -> Links:
     """The links that the rule finds in the orders after the floor. A product counts once per order."""
     known = landed.where(sold_after(floor) & F.isnotnull("order_id") & F.isnotnull("product_id"))
-    with scratch_space(landed.sparkSession) as keep:
-        lines = keep(known.select("order_id", "product_id").distinct()).rows
-        sizes = keep(lines.groupBy("order_id").agg(F.count("*").alias("size")).where("size > 1")).rows
-        sized = lines.join(sizes, "order_id", "left").withColumn("giant_bit", _giant_bit(sizes, rule))
-        products = keep(_product_thresholds(sized, rule)).rows
-        lines = keep(sized.where("size > 1 AND giant_bit = 0").join(products, "product_id")).rows
-
-        candidates = keep(_meetings(lines.where("size < put_off_from")).where("shared + put_off >= needed")).rows
-        confirmed = _confirmed(candidates.where("shared < needed"), lines.where(F.col("size") >= rule.large_order))
-        pairs = candidates.where("shared >= needed").select("a", "b").unionByName(confirmed)
-        return Links(
-            save(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).rows,
-            save(products.where("bit_count(giants) >= needed").select("product_id", "giants", "needed")).rows,
-        )
-
+    lines = keep(known.select("order_id", "product_id").distinct()).rows
+    sizes = keep(lines.groupBy("order_id").agg(F.count("*").alias("size")).where("size > 1")).rows
+    lines = keep(lines.join(sizes, "order_id", "left").fillna(1, "size")).rows
 
-def purchase_groups(links: Links) -> DataFrame:
-    """Each linked product with its number of links, and the least id and size of all that it can reach."""
-    block_edges, block_counts = _block_links(links.block_members)
-    pair_counts = both_ways(links.pairs).select("node", F.lit(1).alias("links"))
-    link_counts = pair_counts.unionByName(block_counts).groupBy("node").agg(F.sum("links").alias("link_count"))
-
-    members = connected_components(links.pairs.unionByName(block_edges))
-    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return (
-        members.join(link_counts, "node")
-        .join(save(groups).rows, "component")
-        .select(F.col("node").alias("product_id"), "link_count", "group_id", "group_size")
-    )
+    steps = keep(_steps(lines, rule)).rows
+    of_leader = F.min_by(F.struct("product_id", "needed", "shareable", "depth", "above"), "product_id").alias("of")
+    by_class = steps.groupBy("size", "path").agg(of_leader, F.count("*").alias("products"))
+    classes = keep(_with_start(by_class.select("size", "path", "products", "of.*"))).rows
+    members = steps.join(classes.select("size", "path", F.col("product_id").alias("leader")), ["size", "path"])
 
+    leading = keep(lines.join(classes.drop("path", "depth", "above"), ["product_id", "size"])).rows
+    candidates = keep(_candidates(_meetings(leading, block_lines, keep))).rows
+    within = classes.where("products > 1 AND above < needed AND depth >= needed")
+    itself = within.select("size", "product_id", "product_id", "products", "products")
+    return Links(members.select("product_id", "size", "leader"), keep(_crossings(candidates, lines).union(itself)).rows)
 
-def _giant_bit(sizes: DataFrame, rule: LinkRule) -> Column:
-    """The bit that stands for a line's order if that is a giant one, and else 0."""
-    largest = sizes.where(F.col("size") >= rule.giant_order).orderBy(F.desc("size"), "order_id")
-    giants = [row.order_id for row in largest.take(MAX_GIANT_ORDERS)]
-    return F.coalesce(*(F.when(F.col("order_id") == giant, 1 << at) for at, giant in enumerate(giants)), F.lit(0))
 
+def _steps(lines: DataFrame, rule: LinkRule) -> DataFrame:
+    """Each product at each order size that it cannot skip, with the shared orders ``needed`` and those ``shareable``.
 
-def _product_thresholds(sized: DataFrame, rule: LinkRule) -> DataFrame:
-    """Per product: the shared orders ``needed``, its ``giants``, and how many others it has ``put_off`` from what size.
-
-    The windows see one row per order size, not per order, and n lines cannot make more than sqrt(2n) sizes.
+    It has ``above`` larger orders, and ``depth`` with those of this size. ``path`` is a 128-bit digest of all these.
+    The windows see one row per size, not per order, and n lines cannot make more than sqrt(2n) sizes.
     """
+    digests = [F.bit_xor(F.xxhash64(F.lit(half), "order_id")).alias(half) for half in ("first_half", "second_half")]
     product = Window.partitionBy("product_id")
-    counted = sized.groupBy("product_id", "size").agg(
-        F.count("*").alias("orders"),
-        F.count_if(F.col("giant_bit") == 0).alias("other_orders"),
-        F.bit_or("giant_bit").alias("giant_bits"),
-    )
-    by_size = counted.withColumns(
-        {
-            "needed": F.greatest(F.lit(rule.min_shared), F.ceil(F.sum("orders").over(product) / rule.one_in)),
-            "giants": F.bit_or("giant_bits").over(product),
-            "this_large": F.sum("other_orders").over(product.orderBy(F.desc("size"))),
-        }
-    )
-    can_wait = (F.col("size") >= rule.large_order) & F.expr("this_large * 2 <= needed - bit_count(giants)")
-    thresholds = by_size.groupBy("product_id", "needed", "giants").agg(
-        F.sum(F.when(F.isnotnull("size"), F.col("orders"))).alias("shareable"),
-        F.coalesce(F.max(F.when(can_wait, F.col("this_large"))), F.lit(0)).alias("put_off"),
-        F.coalesce(F.min(F.when(can_wait, F.col("size"))), F.lit(NEVER)).alias("put_off_from"),
+    so_far = product.orderBy(F.desc("size"))
+    needed = F.greatest(F.lit(rule.min_shared), F.ceil(F.sum("orders").over(product) / rule.one_in)).alias("needed")
+    path = F.struct(needed, *(F.bit_xor(half).over(so_far).alias(half) for half in ("first_half", "second_half")))
+    steps = (
+        lines.groupBy("product_id", "size")
+        .agg(F.count("*").alias("orders"), *digests)
+        .select(
+            "product_id",
+            "size",
+            needed,
+            path.alias("path"),
+            F.sum(F.when(F.col("size") > 1, F.col("orders"))).over(product).alias("shareable"),
+            F.sum("orders").over(so_far).alias("depth"),
+            (F.sum("orders").over(so_far) - F.col("orders")).alias("above"),
+        )
     )
-    return thresholds.where("shareable >= needed")
+    return steps.where("size > 1 AND shareable >= needed AND 2 * depth > needed")
 
 
-def _meetings(lines: DataFrame) -> DataFrame:
-    """How many of these orders each pair has ``shared``, and how many it has ``needed`` besides its giant orders.
+def _with_start(classes: DataFrame) -> DataFrame:
+    """A leader leads at all its smaller sizes too. Add the size at which it ``starts``, and the orders ``skipped``."""
+    leader = Window.partitionBy("product_id")
+    return classes.withColumns({"starts": F.max("size").over(leader), "skipped": F.min("above").over(leader)})
 
-    ``a`` is the one that puts off from the smaller size on, so all uncounted shared orders are among its ``put_off``.
+
+def _meetings(leading: DataFrame, block_lines: int, keep: Keep) -> DataFrame:
+    """The orders of each ``size`` that two leaders have ``shared``.
+
+    ``a`` is the one that starts later, so all their uncounted common orders are among those that it ``skipped``.
     """
+    blocks = leading.groupBy("order_id").agg(F.ceil(F.count("*") / block_lines).alias("blocks")).where("blocks > 1")
+    blocked = leading.join(keep(blocks).rows, "order_id", "left").fillna(1, "blocks")
+    own, every = F.pmod(F.xxhash64("product_id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = blocked.select("*", own.alias("block"), every.alias("other_block"))
     could_link = F.expr(
-        "a.order_id = b.order_id AND a.shareable >= b.needed AND b.shareable >= a.needed"
-        " AND (a.put_off_from, a.product_id) < (b.put_off_from, b.product_id)"
+        "a.order_id = b.order_id AND a.block = b.other_block AND a.other_block = b.block"
+        " AND a.shareable >= b.needed AND b.shareable >= a.needed"
+        " AND (a.starts, a.product_id) < (b.starts, b.product_id)"
     )
-    met = lines.alias("a").join(lines.alias("b"), could_link & (_needed_besides_giants() > 0))
-    pair = (F.col("a.product_id").alias("a"), F.col("b.product_id").alias("b"))
-    return met.groupBy(*pair, _needed_besides_giants().alias("needed"), "a.put_off").agg(F.count("*").alias("shared"))
+    # Pairs far outnumber their lines, so tasks must not be merged, nor the join be broadcast, by the size of its input.
+    tasks = int(leading.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = dealt.repartition(tasks, "order_id", "block", "other_block").alias("a")
+    right = dealt.repartition(tasks, "order_id", "other_block", "block").alias("b")
+    met = left.join(right.hint("merge"), could_link).selectExpr(
+        "a.size",
+        "a.product_id AS a",
+        "b.product_id AS b",
+        "a.products AS a_products",
+        "b.products AS b_products",
+        "greatest(a.needed, b.needed) AS needed",
+        "a.starts",
+        "a.skipped",
+    )
+    return met.groupBy(met.columns).agg(F.count("*").alias("shared"))
 
 
-def _confirmed(candidates: DataFrame, lines_of_large_orders: DataFrame) -> DataFrame:
-    """The pairs that reach what is ``needed`` once the orders that ``a`` has put off are searched for ``b``."""
-    with_a = lines_of_large_orders.where("size >= put_off_from").select(F.col("product_id").alias("a"), "order_id")
-    with_b = lines_of_large_orders.select(F.col("product_id").alias("b"), "order_id")
-    found = candidates.join(with_a, "a").join(with_b, ["b", "order_id"])
-    return found.groupBy("a", "b", "shared", "needed").count().where("shared + count >= needed").select("a", "b")
+def _candidates(meetings: DataFrame) -> DataFrame:
+    at_most = F.sum("shared").over(Window.partitionBy("a", "b")) + F.col("skipped")
+    return meetings.withColumn("at_most", at_most).where("at_most >= needed")
 
 
-def _block_links(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Edges that connect what giant orders alone link, and each ``node`` with its number of such ``links``.
+def _crossings(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each pair at the size at which it reaches what is ``needed``, once the skipped orders have been searched."""
+    with_a, with_b = (lines.withColumnRenamed("product_id", side) for side in "ab")
+    doubtful = candidates.where("skipped > 0").select("a", "b", "starts").distinct()
+    skipped = doubtful.join(with_a, "a").where("size > starts")
+    found = skipped.join(with_b, ["b", "order_id"], "semi").groupBy("a", "b").agg(F.count("*").alias("found"))
 
-    The products of a block have the same giant orders and need the same, so they all have the same partners: each
-    other, and all products of the blocks that they are linked with. Each block's least product stands for it.
-    """
-    block = ["giants", "needed"]
-    blocks = members.groupBy(block).agg(F.min("product_id").alias("leader"), F.count("*").alias("products"))
-    bits = F.explode(F.sequence(F.lit(0), F.lit(MAX_GIANT_ORDERS - 1)))
-    per_order = blocks.withColumn("bit", bits).where("bit_get(giants, bit) = 1")
-    linked = per_order.alias("a").join(per_order.alias("b"), "bit").where(_needed_besides_giants() <= 0)
-    ends = (F.col("a.leader").alias("a"), F.col("b.leader").alias("b"))
-    between_blocks = save(linked.select("a.giants", "a.needed", *ends, "b.products").distinct()).rows
-
-    partners = between_blocks.groupBy(*block, "a").agg((F.sum("products") - 1).alias("links")).where("links > 0")
-    led = members.join(F.broadcast(partners), block)
-    edges = between_blocks.select("a", "b").unionByName(led.select("a", F.col("product_id").alias("b")))
-    return edges.where("a != b"), led.select(F.col("product_id").alias("node"), "links")
-
-
-def _needed_besides_giants() -> Column:
-    """The other orders that the two sides of a join, ``a`` and ``b``, must share to be linked."""
-    return F.expr("greatest(a.needed, b.needed) - bit_count(a.giants & b.giants)")
+    so_far = F.sum("shared").over(Window.partitionBy("a", "b").orderBy(F.desc("size"))) + F.col("found")
+    counted = candidates.join(found, ["a", "b"], "left").fillna(0, "found").withColumn("so_far", so_far)
+    crossing = counted.where("so_far >= needed AND so_far - shared < needed")
+    return crossing.select("size", "a", "b", "a_products", "b_products")

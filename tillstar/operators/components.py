@@ -8,27 +8,21 @@ them together cost a small multiple of the first.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.sources.workspace import save, scratch_space
+from tillstar.sources.workspace import Keep
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge between ``a`` and ``b`` as two rows of ``node`` and ``neighbour``."""
-    return edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
     """Each ``node`` of the edges (``a``, ``b``) with a ``component`` that exactly the nodes it can reach share.
 
     Every pass is written to the shared folder, so a lost executor costs part of one pass at most.
     """
-    with scratch_space(edges.sparkSession) as keep:
-        merges = []
-        while True:
-            merges.append(keep(_merge_targets(edges, seed=len(merges))).rows)
-            remaining = keep(_contract(edges, merges[-1]))
-            if remaining.row_count == 0:
-                return save(_chained(merges)).rows
-            edges = remaining.rows
+    merges = []
+    while True:
+        merges.append(keep(_merge_targets(edges, seed=len(merges))).rows)
+        remaining = keep(_contract(edges, merges[-1]))
+        if remaining.row_count == 0:
+            return keep(_chained(merges)).rows
+        edges = remaining.rows
 
 
 def _chained(merges: list[DataFrame]) -> DataFrame:
@@ -41,7 +35,8 @@ def _chained(merges: list[DataFrame]) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    choices = both_ways(edges).select("node", F.explode(F.array("node", "neighbour")).alias("choice"))
+    both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    choices = both_ways.select("node", F.explode(F.array("node", "neighbour")).alias("choice"))
     return choices.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("component"))
 
 
