@@ -109,16 +109,19 @@ def _typed(key, value):
     return text.rpartition(".")[2] if key == "category_code" else text
 
 
-def first_load(documents):
+def first_load(documents, floor=FLOOR):
     """What a warehouse holds after loading the documents, as lists of tuples by table."""
     checked = {row["mongo_id"]: check(row["body"]) for row in sorted(documents, key=lambda row: row["mongo_id"])}
     landed = {mongo_id: sale for mongo_id, (_, _, sale) in checked.items() if sale}
-    recent = [sale for sale in landed.values() if sale["event_time"] > FLOOR]
+    recent = [sale for sale in landed.values() if sale["event_time"] > floor]
 
     prices = defaultdict(list)
     for sale in {tuple(sale.values()): sale for sale in recent}.values():
         prices[hour_key(sale["event_time"]), encode(sale["product_id"])].append(sale["price"])
     products = {encode(sale["product_id"]): (sale["category_code"], sale["brand"]) for sale in recent}
+    described = defaultdict(list)
+    for sale in recent:
+        described[sale["product_id"]].append((sale["category_code"], sale["brand"]))
     days = sorted(sale["event_time"].replace(hour=0, minute=0, second=0) for sale in recent)
     hours = 24 * ((days[-1] - days[0]).days + 1) if days else 0
     return {
@@ -126,5 +129,6 @@ def first_load(documents):
         "quarantine": [(mongo_id, reason, field) for mongo_id, (reason, field, _) in checked.items() if reason],
         "calendar": [tuple(calendar_row(days[0] + timedelta(hours=hour)).values()) for hour in range(hours)],
         "products": [(key, *attributes) for key, attributes in products.items()],
+        "conflicts": [(key, len(rows), len(set(rows))) for key, rows in described.items() if len(set(rows)) > 1],
         "facts": [(*key, len(values), sum(values)) for key, values in prices.items()],
     }

@@ -45,6 +45,11 @@ def landed_row(number, **changes):
     return {"id": number, "mongo_id": document_id(number), **SALE, **changes}
 
 
+def fact_row(*values):
+    """A stored fact from its id, hour key, product key, number of sales and total."""
+    return dict(zip(schemas.FACTS.names, values, strict=True))
+
+
 def state_row(key_name, value, table_name="raw_sales"):
     return {"table_name": table_name, "key_name": key_name, "key_value": value}
 
@@ -149,7 +154,7 @@ def awkward_tables(seed=7):
     hours = {hour_key(time): calendar_row(time) for time in _TIMES[3:-2]}
     blemishes = [{}, {}, {"quarter": None}, {"weekday": 7}, {"full_date": None}]
     keys = [encode(product) for product in _PRODUCTS[2:]]
-    return {
+    tables = {
         "sale_documents": documents,
         "raw_sales": landed,
         "sales_extract": [{**sale(), "category_code": pick(_PATHS), "price": pick(_DOUBLES)} for _ in range(80)] * 2,
@@ -179,3 +184,11 @@ def awkward_tables(seed=7):
             state_row("last_processed_id", "ffffffff", table_name="raw_returns"),
         ],
     }
+
+    # These documents have left the source, so only the edit log knows their last version.
+    gone = [sent(-number, content) for number, content in enumerate(contents[:40], start=1)]
+    for at, number in enumerate(pick(range(35)) for _ in range(50)):
+        landed.append({"id": 3 * at + 2, "mongo_id": gone[number]["mongo_id"], **contents[number]})
+    edited = (pick([*gone, *documents[:10]]) for _ in range(120))
+    edits = [{**row, "edit_id": 2 * at, "body": pick([row, pick(documents)])["body"]} for at, row in enumerate(edited)]
+    return {**tables, "document_edits": edits}

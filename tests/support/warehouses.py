@@ -6,17 +6,18 @@ from tillstar.operators.constraints import orphans
 from tillstar.sources.warehouse import Warehouse
 
 
-def assert_equals_first_load(spark, folder, documents):
+def assert_equals_first_load(spark, folder, documents, floor=model.FLOOR):
     """The warehouse holds exactly what one load of these documents gives, under ids that are all different."""
     warehouse = Warehouse(spark, str(folder))
     written = {
-        "landing": warehouse.landing.read().drop("id"),
+        "landing": warehouse.landing.read().drop("id", "date_key", "out_of_turn"),
         "quarantine": warehouse.quarantine.read().drop("body"),
         "calendar": warehouse.calendar.read(),
-        "products": warehouse.products.read().drop("source_id"),
+        "products": warehouse.products.read(),
+        "conflicts": warehouse.product_conflicts.read(),
         "facts": warehouse.facts.read().drop("id"),
     }
-    for name, expected in model.first_load(documents).items():
+    for name, expected in model.first_load(documents, floor).items():
         assert rows_of(written[name]) == bag(expected), name
     for table in (warehouse.landing, warehouse.facts):
         ids = [row.id for row in table.read().collect()]
@@ -25,3 +26,9 @@ def assert_equals_first_load(spark, folder, documents):
 
 def assert_no_orphans(warehouse):
     assert orphans(warehouse.facts.read(), warehouse.calendar.read(), warehouse.products.read()).isEmpty()
+
+
+def versions_in(spark, folder, *names):
+    """The versions of the named tables or of all, to show that none was written."""
+    tables = Warehouse(spark, str(folder)).tables
+    return {name: tables[name].version for name in names or tables}

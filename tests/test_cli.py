@@ -19,13 +19,14 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines[1::2])
 
 
-def test_load_compact_query_and_publish(spark, tmp_path, capsys):
+def test_load_query_and_publish(spark, tmp_path, capsys):
     source, warehouse = tmp_path / "sales.jsonl", tmp_path / "warehouse"
     for count in (1, 4):
         source.write_text("\n".join(row["body"] for row in DOCUMENTS[:count]))
         assert run("load", "--source", source, "--format", "json-lines", "--warehouse", warehouse) == 0
-    assert run("compact", "--warehouse", warehouse) == 0
-    assert sum("/raw_sales/" in line for line in capsys.readouterr().out.splitlines()) == 2
+    assert run("unused", "--warehouse", warehouse) == 0
+    unused = capsys.readouterr().out
+    assert (unused.count("/fact_sales/"), unused.count("/raw_sales/")) == (1, 0)
     assert_equals_first_load(spark, warehouse, DOCUMENTS)
 
     assert run("run", "order_lookup", "--data", warehouse, "--set", "order_id=2", "--output", tmp_path / "order") == 0
@@ -81,7 +82,7 @@ def test_a_wrong_source_is_refused_before_anything_is_written(spark, awkward_dir
 
 
 def test_adopting_never_overwrites_a_warehouse(spark, awkward_dir, tmp_path, capsys):
-    assert run("adopt", "--data", awkward_dir, "--warehouse", tmp_path, "--period", "month") == 0
+    assert run("adopt", "--data", awkward_dir, "--warehouse", tmp_path) == 0
     assert rows_of(warehouse_table_status(spark, str(tmp_path))) == rows_of(warehouse_table_status(spark, awkward_dir))
     assert run("adopt", "--data", awkward_dir, "--warehouse", tmp_path) == 1
     assert "already holds a warehouse" in capsys.readouterr().err

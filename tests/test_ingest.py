@@ -2,7 +2,6 @@
 
 import json
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
@@ -40,7 +39,7 @@ def test_landing_everything_empties_the_table_first(spark, tmp_path):
 def test_landing_new_documents_keeps_stored_rows_moves_the_mark_and_is_not_repeated(spark, awkward_dir, tmp_path):
     appended = ingest.land_new_documents(spark, awkward_dir, target=str(tmp_path))
     warehouse = Warehouse(spark, str(tmp_path))
-    stored, written = rows_of(read_table(spark, awkward_dir, "raw_sales")), rows_of(warehouse.landing.read())
+    stored, written = (rows_of(read_table(spark, folder, "raw_sales")) for folder in (awkward_dir, str(tmp_path)))
     assert stored <= written and written.total() == stored.total() + appended.count()
     assert (read_mark(warehouse.run_state.read()),) == max(rows_of(appended, "mongo_id"))
     assert warehouse.run_state.read().count() == read_table(spark, awkward_dir, "meta_table").count()
@@ -70,12 +69,18 @@ def test_a_broken_line_spoils_no_other_and_repeated_ids_all_land(spark, tmp_path
         land_arrivals(read_json_lines(spark, str(tmp_path / "lines")), warehouse)
     landed = rows_of(warehouse.landing.read(), "mongo_id", "brand")
     assert landed == {(document_id(1), "霧"): 2, (document_id(2), "acme"): 1}
-    assert [Path(path).name for path in warehouse.landing.paths()] == ["event_day=19700101", "event_day=20210503"]
     assert rows_of(warehouse.quarantine.read(), "body", "reason") == bag(
         [(good[:40], "malformed"), ("", "malformed"), (no_id, "missing_key")]
     )
 
 
+def test_exported_lines_land_in_a_folder_for_each_date(spark, tmp_path):
+    documents = [document(1), document(2, event_time="1970-01-01 00:33:40 UTC"), document(3, price=None)]
+    ingest.land_json_line_files(spark, write_tables(tmp_path / "data", sale_documents=documents), target=str(tmp_path))
+    assert {path.name for path in tmp_path.glob("landed/*/")} == {"event_date=1970-01-01", "event_date=2021-05-03"}
+    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")), "body") == bag([(documents[2]["body"],)])
+
+
 def test_line_breaks_become_blanks_in_an_export(spark, tmp_path):
     write_json_lines(documents_frame(spark, [{"mongo_id": "a", "body": '{\r\n"ü":\r1\n}'}]), str(tmp_path / "lines"))
     assert rows_of(read_json_lines(spark, str(tmp_path / "lines"))) == {('{ "ü": 1 }',): 1}

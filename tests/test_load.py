@@ -1,25 +1,24 @@
 """The whole load: first, incremental, skipped, restarted and rebuilt."""
 
 from dataclasses import replace
-from datetime import date
 from itertools import count
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support.compare import files_below, rows_of
-from tests.support.tables import document, document_id, documents_frame, state_row, write_tables
-from tests.support.warehouses import assert_equals_first_load, assert_no_orphans
+from tests.support.compare import bag, files_below, rows_of
+from tests.support.tables import document, document_id, documents_frame, landed_row, state_row, write_tables
+from tests.support.warehouses import assert_equals_first_load, assert_no_orphans, versions_in
 from tillstar.jobs import audits, ingest, loads, star
 from tillstar.operators.run_state import read_mark
-from tillstar.plans.landing import BadDocumentError, LandingReport, land_arrivals
+from tillstar.plans.dimensions import ProductMergeError
+from tillstar.plans.landing import BadDocumentError, LandingReport, land_arrivals, move_mark
 from tillstar.plans.load import run_load
 from tillstar.plans.settings import LoadSettings, LoadStopped, Step, stop_after
-from tillstar.plans.star import ProductMergeError
 from tillstar.sources.files import Files
 from tillstar.sources.stored import read_documents
-from tillstar.sources.table import Period
+from tillstar.sources.table import Table
 from tillstar.sources.warehouse import STORED_TABLES, Warehouse
 from tillstar.sources.workspace import observed
 
@@ -44,32 +43,60 @@ def load(spark, folder, documents, **settings):
     return run_load(documents_frame(spark, documents), str(folder), LoadSettings(**settings))
 
 
+def last_id(warehouse):
+    return max(row.id for row in warehouse.landing.read().collect())
+
+
 def mark_of(warehouse):
     return read_mark(warehouse.run_state.read())
 
 
-@pytest.mark.parametrize("period", Period)
-def test_an_incremental_load_ends_where_a_full_one_does(spark, tmp_path, period):
-    first = load(spark, tmp_path, FIRST, period=period)
-    assert first.landing == LandingReport(6, 4, 4, document_id(5))
+def test_an_incremental_load_ends_where_a_full_one_does(spark, tmp_path):
+    first = load(spark, tmp_path, FIRST)
+    assert first.landing == LandingReport(6, 4, 4, document_id(5), bound=0)
     assert_equals_first_load(spark, tmp_path, FIRST)
 
     second = load(spark, tmp_path, FIRST + LATER)
-    assert second.landing == LandingReport(6, 4, 4, document_id(10))
+    assert second.landing == LandingReport(6, 4, 4, document_id(10), bound=last_id(first.warehouse))
     assert_equals_first_load(spark, tmp_path, FIRST + LATER)
     assert mark_of(second.warehouse) == document_id(10)
-    assert rows_of(second.warehouse.product_conflicts.read()) == {(123, 3, 2): 1}
+    assert rows_of(second.warehouse.product_conflicts.read()) == {(123, 5, 2): 1}
 
     in_landing_order = [row.mongo_id for row in second.warehouse.landing.read().orderBy("id").collect()]
     assert in_landing_order == sorted(in_landing_order)
 
 
-def test_an_incremental_load_leaves_untouched_days_and_fact_ids_alone(spark, tmp_path):
-    before = load(spark, tmp_path, FIRST).warehouse
-    after = load(spark, tmp_path, FIRST + LATER).warehouse
-    assert after.facts.paths(days=[20210501]) == before.facts.paths(days=[20210501]) != []
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_a_second_load_stages_exactly_the_sales_of_touched_facts(spark, tmp_path, session_settings, broadcast_bytes):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    same_hour = document(0, product_id=5)
+    before = load(spark, tmp_path, [same_hour, *FIRST]).warehouse
+    after = load(spark, tmp_path, [same_hour, *FIRST, *LATER]).warehouse
     assert rows_of(before.facts.read(), "id", "date_key") <= rows_of(after.facts.read(), "id", "date_key")
-    assert set(rows_of(after.staging.read(), "date_key")) == {(2021050314,), (2021060208,)}
+    assert rows_of(after.staging.read(), "date_key", "product_id", "order_id") == bag(
+        [(2021050314, 123, 1), (2021050314, 123, 2), (2021050314, 123, 3), (2021060208, 123, 4)]
+    )
+
+
+def test_a_late_sale_rewrites_one_file_of_facts_and_a_new_fact_none(spark, tmp_path, session_settings):
+    session_settings({"spark.sql.files.maxRecordsPerFile": "10"})
+    documents = [document(number, product_id=number) for number in range(200)]
+    known_files = set(load(spark, tmp_path, documents).warehouse.facts.version.files)
+    for late, facts_written in [(document(200, product_id=7, order_id=2), 10), (document(201, product_id=999), 1)]:
+        documents.append(late)
+        facts = load(spark, tmp_path, documents).warehouse.facts
+        assert 0 < facts.read(facts.version.files.keys() - known_files).count() <= facts_written
+        known_files |= facts.version.files.keys()
+    assert_equals_first_load(spark, tmp_path, documents)
+
+
+def test_the_bound_of_a_run_leads_other_jobs_to_its_rows(spark, tmp_path):
+    load(spark, tmp_path, FIRST)
+    bound = load(spark, tmp_path, FIRST + LATER).landing.bound
+    staged = star.stage_current_run(spark, str(tmp_path), bound=bound)
+    assert rows_of(staged, "order_id", "seen_before") == bag([(1, True), (3, False), (4, False)])
+    touched = star.refresh_facts_for_late_rows(spark, str(tmp_path), bound=bound)
+    assert rows_of(touched, "date_key", "sales_count", "earlier_sales") == bag([(2021050314, 3, 2), (2021060208, 1, 0)])
 
 
 def test_a_load_without_a_valid_document_leaves_the_tables_alone(spark, tmp_path, caplog):
@@ -77,7 +104,7 @@ def test_a_load_without_a_valid_document_leaves_the_tables_alone(spark, tmp_path
     before = {name: files_below(tmp_path / name) for name in (*STORED_TABLES, "non_duplicate_sales")}
     with caplog.at_level("INFO", logger="tillstar"):
         report = load(spark, tmp_path, [*FIRST, LATER[-1]])
-    assert report.skipped and report.landing == LandingReport(2, 0, 0, None)
+    assert report.skipped and report.landing == LandingReport(2, 0, 0, None, bound=last_id(report.warehouse))
     assert "0 of 2 documents are valid" in caplog.text and "skipped" in caplog.text
     assert {name: files_below(tmp_path / name) for name in before} == before
     assert_equals_first_load(spark, tmp_path, [*FIRST, LATER[-1]])
@@ -140,19 +167,24 @@ def test_a_stale_mark_cannot_hide_documents_from_a_restarted_first_load(spark, t
     assert_equals_first_load(spark, folder, FIRST + LATER)
 
 
-def test_starting_from_scratch_leaves_no_old_row(spark, tmp_path, awkward_dir):
+def test_starting_from_scratch_leaves_no_old_row_or_file_in_any_table(spark, tmp_path, awkward_dir):
     Warehouse(spark, str(tmp_path)).copy_from(awkward_dir, *STORED_TABLES)
+    Table(spark, str(tmp_path / "quarantine"), spark.range(1).schema).append(spark.range(1))
+    old_files = set(tmp_path.rglob("*.parquet"))
+
     report = load(spark, tmp_path, FIRST, start_from_scratch=True)
     assert_equals_first_load(spark, tmp_path, FIRST)
     assert rows_of(report.warehouse.run_state.read()) == {("raw_sales", "last_processed_id", document_id(5)): 1}
+    assert not any(path.exists() for path in old_files)
+    assert spark.read.parquet(str(tmp_path / "raw_sales"), recursiveFileLookup=True).count() == 4
 
 
 def test_a_second_daily_run_changes_nothing(spark, tmp_path, awkward_dir):
     loads.warehouse_daily_run(spark, awkward_dir, target=str(tmp_path))
-    versions = {name: table.version for name, table in Warehouse(spark, str(tmp_path)).tables.items()}
+    versions = versions_in(spark, tmp_path)
     again = run_load(read_documents(spark, awkward_dir), str(tmp_path))
     assert again.skipped
-    assert {name: table.version for name, table in again.warehouse.tables.items()} == versions
+    assert versions_in(spark, tmp_path) == versions
 
     recounted = star.hourly_product_facts(spark, str(tmp_path))
     matching = again.warehouse.facts.read().join(recounted, ["date_key", "product_hash"], "left_semi")
@@ -172,15 +204,6 @@ def test_documents_that_were_all_landed_anew_reach_the_star_with_the_next_load(s
     assert_equals_first_load(spark, folder, FIRST + LATER)
 
 
-def test_compacted_rows_do_not_count_as_new(spark, tmp_path):
-    load(spark, tmp_path, FIRST)
-    assert load(spark, tmp_path, FIRST + LATER).warehouse.landing.compact() > 0
-    assert load(spark, tmp_path, FIRST + LATER).skipped
-    everything = [*FIRST, *LATER, document(12, product_id=5)]
-    load(spark, tmp_path, everything)
-    assert_equals_first_load(spark, tmp_path, everything)
-
-
 def test_a_missed_document_reaches_the_star_with_the_next_load(spark, tmp_path):
     warehouse = load(spark, tmp_path, FIRST[:1] + FIRST[2:]).warehouse
     assert land_arrivals(documents_frame(spark, FIRST), warehouse).documents_landed == 1
@@ -188,6 +211,29 @@ def test_a_missed_document_reaches_the_star_with_the_next_load(spark, tmp_path):
     assert_equals_first_load(spark, tmp_path, FIRST)
 
 
+@pytest.mark.parametrize("by_moving_the_mark", [False, True])
+def test_a_missed_document_decides_a_product_only_if_it_is_its_newest(spark, tmp_path, by_moving_the_mark):
+    landed = [document(1, product_id=5, brand="old"), document(4, brand="new")]
+    missed = [document(2, product_id=5, brand="newer"), document(3, brand="old")]
+    warehouse = load(spark, tmp_path, landed).warehouse
+    if by_moving_the_mark:
+        move_mark(warehouse, "0")
+    else:
+        land_arrivals(documents_frame(spark, missed), warehouse)
+    load(spark, tmp_path, landed + missed)
+    assert_equals_first_load(spark, tmp_path, landed + missed)
+
+
+def test_land_missed_documents_leaves_the_dimension_as_a_first_load_would(spark, tmp_path):
+    documents, folder = [document(1, brand="old"), document(2, brand="new")], tmp_path / "warehouse"
+    state = [state_row("last_processed_id", document_id(2))]
+    stored = write_tables(tmp_path, sale_documents=documents, raw_sales=[landed_row(2, brand="new")], meta_table=state)
+    assert rows_of(ingest.land_missed_documents(spark, stored, target=str(folder)), "brand") == {("old",): 1}
+    Warehouse(spark, str(folder)).copy_from(stored, "meta_table")
+    load(spark, folder, documents)
+    assert_equals_first_load(spark, folder, documents)
+
+
 def test_the_floor_is_a_setting(spark, tmp_path):
     facts = load(spark, tmp_path, FIRST, floor="2021-05-01 23:59:59").warehouse.facts
     assert set(rows_of(facts.read(), "date_key")) == {(2021050314,)}
@@ -199,19 +245,6 @@ def test_a_lower_floor_brings_in_sales_that_were_landed_before(spark, tmp_path):
     assert_equals_first_load(spark, tmp_path, FIRST + LATER)
 
 
-@pytest.mark.parametrize("period", Period)
-def test_late_sales_can_wait_for_a_later_load(spark, tmp_path, period):
-    everything = [*FIRST, *LATER, document(12, product_id=0, event_time="2021-05-01 23:00:00 UTC")]
-    load(spark, tmp_path, FIRST, period=period)
-    recent_only = load(spark, tmp_path, everything, recount_from=date(2021, 5, 3)).warehouse
-    counts = {(2021050123, 1): 1, (2021050314, 3): 1, (2021060208, 1): 1}
-    assert rows_of(recent_only.facts.read(), "date_key", "sales_count") == counts
-
-    assert not load(spark, tmp_path, everything).skipped
-    assert_equals_first_load(spark, tmp_path, everything)
-    assert load(spark, tmp_path, everything).skipped
-
-
 def test_a_load_whose_writing_tasks_are_all_lost_once_still_counts_and_ends_right(spark, tmp_path, monkeypatch):
     @F.udf("boolean", useArrow=False)
     def survives():
@@ -225,8 +258,9 @@ def test_a_load_whose_writing_tasks_are_all_lost_once_still_counts_and_ends_righ
 
     for module in ("table", "workspace"):
         monkeypatch.setattr(f"tillstar.sources.{module}.observed", observed_on_shaky_executors)
-    assert load(spark, tmp_path, FIRST).landing == LandingReport(6, 4, 4, document_id(5))
-    assert load(spark, tmp_path, FIRST + LATER).landing == LandingReport(6, 4, 4, document_id(10))
+    first, second = (load(spark, tmp_path, documents) for documents in (FIRST, FIRST + LATER))
+    assert first.landing == LandingReport(6, 4, 4, document_id(5), bound=0)
+    assert second.landing == LandingReport(6, 4, 4, document_id(10), bound=last_id(first.warehouse))
     assert_equals_first_load(spark, tmp_path, FIRST + LATER)
 
 
@@ -247,3 +281,9 @@ def test_a_strict_load_fails_on_conflicting_products_before_the_dimension_is_wri
 
     run_load(documents, str(tmp_path), replace(strict, strict_products=False))
     assert_equals_first_load(spark, tmp_path, FIRST + LATER)
+
+
+def test_a_strict_load_sees_a_conflict_between_two_runs(spark, tmp_path):
+    load(spark, tmp_path, [document(1)], strict_products=True)
+    with pytest.raises(ProductMergeError, match="product 123 cannot be merged: conflicting"):
+        load(spark, tmp_path, [document(1), document(2, brand="other")], strict_products=True)

@@ -1,5 +1,7 @@
 """The upsert operator, and the jobs that write through it."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from tillstar import schemas
 from tillstar.jobs import audits, ingest, star
 from tillstar.operators import calendar, composite_products, facts, run_state
 from tillstar.operators.merge import merge
-from tillstar.plans.star import ProductMergeError, upsert_products
+from tillstar.operators.staging import days_present
+from tillstar.plans.dimensions import ProductMergeError
+from tillstar.plans.facts import upsert_facts
 from tillstar.schemas import BIGINT, TEXT, schema_of
 from tillstar.sources.literals import literal_rows
 from tillstar.sources.stored import read_table
 from tillstar.sources.table import Table
 from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.workspace import save
 
 VERSIONED = schema_of(key=TEXT, value=TEXT, version=BIGINT)
 
@@ -80,6 +85,14 @@ def test_an_extended_calendar_misses_no_hour(spark, awkward_dir):
     assert {row.problem for row in problems.collect()} == {"wrong"}
 
 
+def test_the_hours_up_to_a_mistyped_year_are_spread_over_many_tasks(spark):
+    first, last = date(2021, 5, 3), date(9999, 12, 31)
+    hours = calendar.hours_of(calendar.fixed_span(spark, first, last))
+    per_task = [count for _, count in hours.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 24 * ((last - first).days + 1)
+    assert len(per_task) == spark.sparkContext.defaultParallelism
+
+
 def test_the_calendar_can_be_filled_in_advance(spark, empty_dir):
     january = star.extend_hourly_calendar(spark, empty_dir, first_day="2020-01-01", last_day="2020-01-31")
     keys = rows_of(january, "date_key")
@@ -92,7 +105,8 @@ def test_upserting_products_reports_conflicts_and_changes_nothing_the_second_tim
     warehouse = Warehouse(spark, str(tmp_path))
     expected = audits.product_merge_precheck(spark, awkward_dir).where("conflicting")
     assert rows_of(warehouse.product_conflicts.read()) == rows_of(expected, *schemas.PRODUCT_CONFLICTS.names)
-    assert outcomes(upsert_products(read_table(spark, awkward_dir, "raw_sales"), warehouse).rows) == {"unchanged"}
+    warehouse.copy_from(awkward_dir, "raw_sales")
+    assert outcomes(star.upsert_product_dimension(spark, warehouse.folder)) == {"unchanged"}
 
 
 @pytest.mark.parametrize("job", [audits.product_merge_precheck, star.upsert_product_dimension])
@@ -112,11 +126,10 @@ def test_inserted_facts_get_ids_that_no_stored_fact_has(spark, awkward_dir, tmp_
 
 def test_upserting_facts_changes_nothing_the_second_time(spark, awkward_dir, tmp_path):
     star.upsert_hourly_facts(spark, awkward_dir, target=str(tmp_path))
-    table = Warehouse(spark, str(tmp_path)).facts
-    before = rows_of(table.read())
-    again = table.update(star.hourly_product_facts(spark, awkward_dir), facts.merge_facts)
-    assert outcomes(again.rows) == {"unchanged"}
-    assert rows_of(table.read()) == before
+    warehouse = Warehouse(spark, str(tmp_path)).copy_from(awkward_dir, "raw_sales")
+    again = star.upsert_hourly_facts(spark, warehouse.folder)
+    assert outcomes(again) == {"unchanged"}
+    assert rows_of(again.drop("outcome")) == rows_of(warehouse.facts.read())
 
 
 @pytest.mark.parametrize("data_dir", ["sample", "awkward"], indirect=True)
@@ -130,8 +143,9 @@ def test_a_refresh_writes_the_touched_facts_and_no_others(spark, data_dir, tmp_p
     assert rows_of(written.join(touched, facts.FACT_KEY, "semi"), *measures) == {
         tuple(row[name] for name in measures): max(row.stored_rows, 1) for row in touched.collect()
     }
-    table.update(touched, facts.merge_facts)
-    assert rows_of(table.read()) == rows_of(written)
+    version = table.version
+    upsert_facts(table, save(touched, days=days_present()), save)
+    assert table.version == version
 
 
 def test_composite_upsert_gives_unused_ids_and_changes_nothing_the_second_time(spark, awkward_dir, tmp_path):
@@ -142,7 +156,7 @@ def test_composite_upsert_gives_unused_ids_and_changes_nothing_the_second_time(s
     assert rows_of(read_table(spark, awkward_dir, "dim_products_v1"), "id") < ids
 
     pairs = composite_products.newest_per_pair(read_table(spark, awkward_dir, "sales_extract"), "event_time")
-    assert outcomes(dimension.update(pairs, composite_products.merge_pairs).rows) == {"unchanged"}
+    assert outcomes(composite_products.merge_pairs(dimension.read(), pairs)) == {"unchanged"}
 
 
 @pytest.mark.parametrize("data_dir", ["sample", "awkward", "empty"], indirect=True)
@@ -161,3 +175,12 @@ def test_surrogate_ids_are_found_or_created(spark, data_dir, tmp_path):
     assert set(rows_of(appended)) <= set(rows_of(read_table(spark, data_dir, "raw_sales"), *appended.columns))
     again = composite_products.with_surrogate_id(resolved, written, "found")
     assert again.where(~F.equal_null("found", "dimension_id")).isEmpty()
+
+
+def test_a_migration_keeps_stored_products_and_inserts_nothing_the_second_time(spark, sample_dir, tmp_path):
+    id_map = star.migrate_product_dimension(spark, sample_dir, target=str(tmp_path))
+    stored, written = (read_table(spark, folder, "dim_products") for folder in (sample_dir, str(tmp_path)))
+    inserted = rows_of(id_map.where("outcome = 'inserted'"), "product_hash", "category_code", "brand")
+    assert inserted and rows_of(written) == rows_of(stored) + inserted
+    old = read_table(spark, sample_dir, "dim_products_v1")
+    assert composite_products.products_to_carry_over(old, written).isEmpty()

@@ -1,13 +1,17 @@
 """Properties of the physical plans that results cannot show, but that decide whether a job scales."""
 
 import re
+from datetime import datetime
 
 import pytest
 
-from tests.support.tables import document, documents_frame
-from tillstar.jobs import profiling
+from tests.support.tables import document, documents_frame, frame, landed_row
+from tillstar.jobs import profiling, star
 from tillstar.jobs.catalog import JOBS
+from tillstar.operators.facts import merge_facts
 from tillstar.plans.load import run_load
+from tillstar.sources.stored import read_table
+from tillstar.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -50,6 +54,9 @@ def scans_of(table, plans):
         "forecast_category_daily_sales",
         "predict_missing_department",
         "resolve_product_surrogate_ids",
+        "build_customer_dimension",
+        "customer_cohort_retention",
+        "reland_edited_documents",
     ],
 )
 def test_no_python_no_cross_join_and_no_window_over_all_rows(plans_of, name):
@@ -94,9 +101,38 @@ def test_nothing_that_grows_with_the_data_is_broadcast_by_force(plans_of, sessio
         assert "Broadcast" not in plans_of(name), name
 
 
-def test_a_look_at_one_day_of_a_warehouse_opens_only_that_day(spark, tmp_path):
+def test_an_upsert_computes_and_shuffles_its_source_once(spark, awkward_dir, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    merged = merge_facts(read_table(spark, awkward_dir, "fact_sales"), star.hourly_product_facts(spark, awkward_dir))
+    merged.collect()
+    final_plan = merged._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "order_id" in line for line in final_plan.splitlines()) == 1
+
+
+def test_a_refresh_reads_history_and_stored_facts_by_ranges_of_time(plans_of):
+    plans = plans_of("refresh_facts_for_late_rows")
+    of_run, history = (scan.partition("PushedFilters")[2] for scan in scans_of("raw_sales", plans))
+    assert "GreaterThan(id,1200)" in of_run and "LessThanOrEqual(event_time," in history
+    assert re.search(r"/fact_sales/.*PushedFilters.*LessThanOrEqual\(date_key,", plans)
+
+
+def test_a_later_load_reads_landed_rows_and_facts_only_through_filters(spark, tmp_path, plans_of, capsys):
     documents = [document(day, event_time=f"2021-05-0{day} 10:00:00 UTC") for day in (1, 2, 3)]
-    run_load(documents_frame(spark, documents), str(tmp_path))
+    for source in (documents[:2], documents):
+        capsys.readouterr()
+        run_load(documents_frame(spark, source), str(tmp_path))
+    scans = re.findall(r"FileScan.*/(raw_sales|fact_sales)/.*PushedFilters(.*)", capsys.readouterr().out)
+    lower_bound = re.compile(r"GreaterThan(?:OrEqual)?\((mongo_id|id|date_key),")
+    filters = sorted((table, lower_bound.findall(pushed)) for table, pushed in scans)
+    by_key = [("raw_sales", [key]) for key in ("date_key", "id", "id", "mongo_id")]
+    assert filters == [("fact_sales", ["date_key"]), *by_key]
+
+
+def test_a_look_at_one_day_of_a_warehouse_reads_only_that_day(spark, tmp_path, session_settings):
+    session_settings({"spark.sql.files.maxRecordsPerFile": "2", "spark.sql.adaptive.enabled": "false"})
+    rows = [landed_row(number, event_time=datetime(2021, 5, 1 + number % 3, 10)) for number in range(6)]
+    Warehouse(spark, str(tmp_path)).landing.append(frame(spark, rows).coalesce(1))
     counts = profiling.hourly_row_counts_one_day(spark, str(tmp_path), day="2021-05-02")
-    assert ["event_day=20210502" in path for path in counts.inputFiles()] == [True]
-    assert [(row.event_hour, row.row_count) for row in counts.collect()] == [(10, 1)]
+    assert [(row.event_hour, row.row_count) for row in counts.collect()] == [(10, 2)]
+    scan = counts._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2

@@ -1,13 +1,13 @@
 """Delivery to a database and to the dashboard's folder. The database lives in the test's own JVM."""
 
+import duckdb
 import pytest
 
-from tests.support.compare import rows_of
+from tests.support.compare import bag, rows_of
 from tillstar.jobs import audits, reports
 from tillstar.plans.publish import DeliveryError
 from tillstar.sources.database import Database
 from tillstar.sources.stored import read_table
-from tillstar.sources.table import Table
 
 
 def content(spark, database, table):
@@ -22,7 +22,7 @@ def test_values_arrive_unchanged_and_replace_what_was_there(spark, sample_root,
     for dimension in ("dim_date", "dim_products"):
         assert content(spark, database, dimension) == rows_of(read_table(spark, awkward_dir, dimension))
     facts = read_table(spark, awkward_dir, "fact_sales")
-    held_back = Table(spark, str(tmp_path / "held_back_facts")).read()
+    held_back = spark.read.parquet(str(tmp_path / "held_back_facts"))
     assert content(spark, database, "fact_sales") + rows_of(held_back, *facts.columns) == rows_of(facts)
     assert rows_of(held_back, "id") == rows_of(audits.orphan_facts(spark, awkward_dir), "id")
 
@@ -68,5 +68,6 @@ def test_connection_settings_stay_out_of_logs():
 def test_an_export_replaces_the_one_before(spark, sample_dir, awkward_dir, tmp_path):
     for data_dir in (sample_dir, awkward_dir):
         reports.export_report_dataset(spark, data_dir, target=str(tmp_path))
-    [folder] = Table(spark, str(tmp_path / "report_dataset")).paths()
-    assert rows_of(spark.read.parquet(folder), "fact_id") == rows_of(read_table(spark, awkward_dir, "fact_sales"), "id")
+    facts = rows_of(read_table(spark, awkward_dir, "fact_sales"), "id")
+    assert rows_of(spark.read.parquet(str(tmp_path / "report_dataset")), "fact_id") == facts
+    assert bag(duckdb.sql(f"SELECT fact_id FROM '{tmp_path}/report_dataset/**/*.parquet'").fetchall()) == facts

@@ -1,33 +1,25 @@
 """Repairs, judged by the audits that called for them."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support.compare import bag, rows_of
-from tests.support.tables import landed_row, write_tables
-from tillstar.jobs import audits, repairs
+from tests.support.tables import fact_row, landed_row, write_tables
+from tillstar.jobs import audits, repairs, star
 from tillstar.plans.repair import repair_star
-from tillstar.sources.table import Period
 from tillstar.sources.warehouse import STORED_TABLES, Warehouse
 
 
-def totals(warehouse):
-    return warehouse.facts.read().agg(F.sum("sales_count"), F.sum("price")).first()
-
-
 def star_of(warehouse):
     return [rows_of(table.read()) for table in (warehouse.calendar, warehouse.products, warehouse.facts)]
 
 
 @pytest.mark.parametrize("data_dir", ["sample", "awkward"], indirect=True)
-def test_a_repaired_star_passes_the_audits_and_keeps_its_totals(spark, data_dir, tmp_path):
+def test_a_repaired_star_passes_the_audits(spark, data_dir, tmp_path):
     folder = str(tmp_path)
-    warehouse = Warehouse(spark, folder, Period.MONTH).copy_from(data_dir, *STORED_TABLES)
-    before = totals(warehouse)
+    warehouse = Warehouse(spark, folder).copy_from(data_dir, *STORED_TABLES)
     assert not audits.orphan_facts(spark, folder).isEmpty()
 
     repair_star(warehouse)
-    assert totals(warehouse) == before
     assert audits.orphan_facts(spark, folder).isEmpty()
     assert audits.calendar_audit(spark, folder).where("problem = 'wrong'").isEmpty()
     assert audits.duplicate_key_audit(spark, folder).where("repeated_keys > 0 AND check_name NOT LIKE 'raw%'").isEmpty()
@@ -37,6 +29,23 @@ def test_a_repaired_star_passes_the_audits_and_keeps_its_totals(spark, data_dir,
     assert star_of(warehouse) == repaired
 
 
+def test_collapse_repeated_facts_counts_copies_once_and_adds_up_parts(spark, tmp_path):
+    measures = [("A", 2, 20), ("A", 2, 20), ("B", 1, 5), ("B", 2, None), ("B", 1, 5), (None, 1, 5), (None, 1, 5)]
+    facts = [fact_row(number, 2021050314, *values) for number, values in enumerate(measures)]
+    collapsed = repairs.collapse_repeated_facts(spark, write_tables(tmp_path, fact_sales=facts))
+    assert rows_of(collapsed.drop("date_key")) == bag(
+        [(0, "A", 2, 20, 2), (2, "B", 3, 5, 3), (5, None, 1, 5, 1), (6, None, 1, 5, 1)]
+    )
+
+
+def test_an_upsert_and_then_collapse_repeated_facts_equals_the_recount(spark, tmp_path):
+    facts = [fact_row(1, 2021050314, "BX", 1, 4), fact_row(2, 2021050314, "BX", 1, 6)]
+    data_dir = write_tables(tmp_path / "stored", fact_sales=facts, raw_sales=[landed_row(1), landed_row(2, order_id=2)])
+    star.upsert_hourly_facts(spark, data_dir, target=str(tmp_path))
+    collapsed = repairs.collapse_repeated_facts(spark, str(tmp_path))
+    assert rows_of(collapsed.drop("id", "merged_rows")) == rows_of(star.hourly_product_facts(spark, data_dir))
+
+
 def test_only_what_can_be_known_is_filled_in(spark, tmp_path):
     facts = [
         {"id": 1, "date_key": 2021050314, "product_hash": "BX"},

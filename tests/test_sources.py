@@ -102,16 +102,16 @@ def test_a_warehouse_is_taken_over_from_a_database_unchanged(spark, data_dir, tm
     for name, rows in tables.items():
         database.replace(name, rows.withColumn("product_hash", product_key()) if name == "raw_sales" else rows)
 
-    assert run("adopt", "--url", database.url, "--connections", 3, "--warehouse", tmp_path, "--period", "month") == 0
+    assert run("adopt", "--url", database.url, "--connections", 3, "--warehouse", tmp_path) == 0
     for name, rows in tables.items():
         assert rows_of(read_table(spark, str(tmp_path), name)) == rows_of(rows), name
     assert not is_unfinished(Warehouse(spark, str(tmp_path)))
 
 
 def test_an_adopted_warehouse_needs_none_of_the_original_files_and_can_be_repaired(spark, awkward_dir, tmp_path):
-    assert run("adopt", "--data", awkward_dir, "--warehouse", tmp_path, "--period", "month") == 0
+    assert run("adopt", "--data", awkward_dir, "--warehouse", tmp_path) == 0
     assert run("repair", "--warehouse", tmp_path) == 0
     warehouse = Warehouse(spark, str(tmp_path))
-    assert all(path.startswith(str(tmp_path)) for table in warehouse.tables.values() for path in table.paths())
+    assert all(str(tmp_path) in path for table in warehouse.tables.values() for path in table.read().inputFiles())
     assert not is_unfinished(warehouse)
     assert_no_orphans(warehouse)

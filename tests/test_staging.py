@@ -1,13 +1,13 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
 from tests.support.tables import frame, landed_row
+from tillstar.functions.times import day_key_of_date
 from tillstar.jobs import star
-from tillstar.operators.facts import fact_grain
-from tillstar.operators.staging import history_near, rows_per_day, stage_sales
+from tillstar.operators.staging import GAPS_IN_A_FILTER, around_days, stage_sales
 from tillstar.sources.stored import read_table
 from tillstar.sources.warehouse import Warehouse
 
@@ -25,12 +25,17 @@ def test_staging_with_another_floor_replaces_the_whole_table(spark, awkward_dir,
     assert set(rows_of(Warehouse(spark, str(tmp_path)).staging.read(), "date_key")) == {(2021010105,)}
 
 
-@pytest.mark.parametrize(("max_hashes", "whole_days"), [(0, {1, 2, 3}), (3, {3}), (6, {3}), (7, set())])
-def test_history_is_narrowed_to_touched_groups_on_as_many_days_as_the_limit_allows(spark, max_hashes, whole_days):
-    def rows(sales):
-        return frame(spark, [landed_row(0, event_time=datetime(2021, 5, day), product_id=item) for day, item in sales])
+@pytest.mark.parametrize("has_hour_key", [False, True])
+def test_a_filter_on_days_keeps_them_whole_and_leaves_out_the_widest_gaps(spark, has_hour_key):
+    midnights = [datetime(2021, 1, 1) + timedelta(days) for days in range(200)]
+    times = [time for start in midnights for time in (start, start + timedelta(1, microseconds=-1))]
+    landed = frame(spark, [landed_row(0, event_time=time) for time in times])
+    rows = stage_sales(landed) if has_hour_key else landed
 
-    history = [(day, item) for day in range(1, 5) for item in range(6)] * 2
-    new = [(1, 0), (2, 0), (2, 5), (3, 1), (3, 1), (3, 2), (3, 3)]
-    near = history_near(rows(history), rows(new), rows_per_day(rows(new)), fact_grain(), max_hashes)
-    assert rows_of(near) == rows_of(rows(sale for sale in history if sale in new or sale[0] in whole_days))
+    def kept(wanted):
+        found = around_days(rows, [day_key_of_date(midnights[day]) for day in wanted]).collect()
+        return sorted((row.event_time - midnights[0]).days for row in found)
+
+    assert kept([]) == [] and kept([30, 31, 33]) == [30, 30, 31, 31, 33, 33]
+    every_other = [*range(0, 4 * GAPS_IN_A_FILTER, 2), 199]
+    assert set(every_other) < set(kept(every_other)) <= {*range(4 * GAPS_IN_A_FILTER), 199}

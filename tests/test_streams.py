@@ -12,11 +12,12 @@ from tests.support.tables import SKIPPED_HOUR, document, landed_row, write_parqu
 from tests.support.warehouses import assert_equals_first_load
 from tillstar import schemas
 from tillstar.plans.settings import LoadSettings, Step, stop_after
+from tillstar.sources import workspace
 from tillstar.sources.files import Files
 from tillstar.sources.table import Table
 from tillstar.streaming.documents import INGEST_COUNTS, feed_ingest_counts, feed_warehouse
-from tillstar.streaming.inbox import STATE_SETTINGS, Inbox
-from tillstar.streaming.landed_rows import HOURLY_SALES, feed_hourly_sales, feed_products, feed_staging
+from tillstar.streaming.inbox import Inbox
+from tillstar.streaming.landed_rows import HOURLY_SALES, SEEN_SALES, feed_hourly_sales, feed_products, feed_staging
 
 
 @pytest.fixture
@@ -63,21 +64,24 @@ def test_each_sale_is_staged_once_across_restarts_and_replays(spark, tmp_path, i
     deliver([landed_row(9, brand="late", event_time=SKIPPED_HOUR)])
     assert feed_staging(inbox, staging()) == 2
     assert rows_of(staging().read(), "brand") == bag([("acme",), (None,), ("Acme",), ("late",)])
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    assert not (tmp_path / "checkpoint" / "state").exists()
 
 
 def test_late_sales_correct_past_hours_and_a_replay_counts_nothing_twice(spark, tmp_path, inbox, deliver, monkeypatch):
     def totals():
-        return Table(spark, str(tmp_path / "totals"), HOURLY_SALES, divided_by="hour_start")
+        return Table(spark, str(tmp_path / "totals"), HOURLY_SALES)
+
+    def feed():
+        return feed_hourly_sales(inbox, Table(spark, str(tmp_path / "seen"), SEEN_SALES), totals())
 
     past, newest = datetime(2020, 3, 8, 2), datetime(2021, 5, 3, 14)
     deliver([landed_row(1, event_time=SKIPPED_HOUR), landed_row(2, category_code=None, price=None)])
-    feed_hourly_sales(inbox, totals())
+    feed()
     assert rows_of(totals().read()) == bag([(past, "toaster", 1, 10), (newest, None, 1, 0)])
 
     deliver([landed_row(3, event_time=SKIPPED_HOUR), landed_row(4, event_time=SKIPPED_HOUR, price=Decimal("0.50"))])
-    die_after_first_commit(monkeypatch, lambda: feed_hourly_sales(inbox, totals()))
-    assert feed_hourly_sales(inbox, totals()) == 1
+    die_after_first_commit(monkeypatch, feed)
+    assert feed() == 1
     assert rows_of(totals().read()) == bag([(past, "toaster", 2, Decimal("10.50")), (newest, None, 1, 0)])
 
 
@@ -138,3 +142,16 @@ def test_a_streamed_warehouse_equals_a_first_load(spark, tmp_path, inbox, delive
     files = files_below(folder)
     assert feed_warehouse(inbox, folder) == 0
     assert files_below(folder) == files
+
+
+def test_a_batch_writes_down_only_the_landed_ids_that_it_brings_again(spark, tmp_path, inbox, deliver, monkeypatch):
+    folder, documents = str(tmp_path / "warehouse"), [document(number, product_id=number) for number in range(50)]
+    deliver(documents[1:-1], schemas.SALE_DOCUMENTS)
+    feed_warehouse(inbox, folder)
+
+    save, saved = workspace._save, []
+    monkeypatch.setattr(workspace, "_save", lambda *args, **metrics: saved.append(save(*args, **metrics)) or saved[-1])
+    deliver([documents[0], documents[20], documents[-1]], schemas.SALE_DOCUMENTS)
+    feed_warehouse(inbox, folder)
+    assert max(rows.row_count for rows in saved) == 3
+    assert_equals_first_load(spark, folder, documents)

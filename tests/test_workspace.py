@@ -1,8 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tillstar.jobs.catalog import JOBS
 from tillstar.session import run_together
 from tillstar.sources.workspace import save, saved_briefly, shared_folder
 
@@ -21,8 +23,19 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp
     assert set(tmp_path.iterdir()) == kept
 
 
-def test_a_cluster_gets_no_machine_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize(
+    "name", ["land_json_line_files", "stream_hourly_sales", "warehouse_daily_run", "build_customer_dimension"]
+)
+def test_a_job_whose_result_is_a_written_table_leaves_no_scratch_copy(spark, awkward_dir, tmp_path, name):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    assert JOBS[name](spark, awkward_dir, target=str(tmp_path)).count()
+    assert set(shared.iterdir()) == before and not list(tmp_path.rglob("scratch-*"))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_gets_no_machine_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 

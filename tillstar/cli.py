@@ -6,7 +6,6 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -16,19 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.functions.times import DEFAULT_FLOOR
 from tillstar.jobs.catalog import JOBS, Job
 from tillstar.jobs.reports import publish_star_to_database
-from tillstar.plans.landing import BadDocumentError, append_extract, start_mark, store_mark
+from tillstar.plans.corrections import reland_edits
+from tillstar.plans.dimensions import ProductMergeError
+from tillstar.plans.facts import Progress
+from tillstar.plans.landing import BadDocumentError, append_extract, move_mark, start_mark
 from tillstar.plans.load import run_load
 from tillstar.plans.repair import repair_star
 from tillstar.plans.settings import LoadSettings
-from tillstar.plans.star import ProductMergeError
+from tillstar.plans.star import refresh_star
 from tillstar.plans.views import register_views
 from tillstar.session import build_session
 from tillstar.sources.database import Database
 from tillstar.sources.document_store import read_collection
 from tillstar.sources.extracts import read_csv_extract, read_parquet_extract
 from tillstar.sources.json_lines import read_json_lines
-from tillstar.sources.stored import read_document_files
-from tillstar.sources.table import Period
+from tillstar.sources.stored import read_document_files, read_edit_files
 from tillstar.sources.warehouse import STORED_TABLES, Warehouse
 from tillstar.streaming.documents import feed_warehouse
 from tillstar.streaming.inbox import Inbox
@@ -71,7 +72,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         database, _, collection = args.source.partition(".")
         mark = None if args.from_scratch else start_mark(Warehouse(spark, args.warehouse))
         documents = read_collection(spark, {**_options(args), "database": database, "collection": collection}, mark)
-    settings = _load_settings(args, start_from_scratch=args.from_scratch, landing_slices=args.slices)
+    settings = _load_settings(spark, args, start_from_scratch=args.from_scratch, landing_slices=args.slices)
     run_load(documents, args.warehouse, settings)
 
 
@@ -81,33 +82,39 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     inbox = Inbox(spark, args.inbox, f"{args.warehouse}/_stream_checkpoint", json_lines=args.format == "json-lines")
-    print(f"{feed_warehouse(inbox, args.warehouse, _load_settings(args))} batches loaded")
+    print(f"{feed_warehouse(inbox, args.warehouse, _load_settings(spark, args))} batches loaded")
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, args.warehouse, args.period)
+    warehouse = Warehouse(spark, args.warehouse)
     if not all(table.is_empty() for table in warehouse.tables.values()):
         raise FileExistsError(f"{args.warehouse} already holds a warehouse")
     if args.url:
         warehouse.copy_from_database(Database(args.url, _options(args), args.connections))
     else:
-        warehouse.copy_from(args.data, *STORED_TABLES).compact()
+        warehouse.copy_from(args.data, *STORED_TABLES)
 
 
 def _set_mark(spark: SparkSession, args: argparse.Namespace) -> None:
-    store_mark(_loaded_warehouse(spark, args), args.document_id)
+    move_mark(_loaded_warehouse(spark, args), args.document_id)
+
+
+def _set_floor(spark: SparkSession, args: argparse.Namespace) -> None:
+    refresh_star(_loaded_warehouse(spark, args), LoadSettings(args.floor))
+
+
+def _reland(spark: SparkSession, args: argparse.Namespace) -> None:
+    documents, edits = read_document_files(spark, args.source), read_edit_files(spark, args.edits)
+    reland_edits(documents, edits, _loaded_warehouse(spark, args), LoadSettings(_floor(spark, args)))
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
-    repair_star(_loaded_warehouse(spark, args), args.floor)
+    repair_star(_loaded_warehouse(spark, args), _floor(spark, args))
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = _loaded_warehouse(spark, args)
-    warehouse.compact()
-    for table in warehouse.tables.values():
-        for path in table.superseded_paths():
-            print(path)
+def _list_unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    for path in _loaded_warehouse(spark, args).unused_paths():
+        print(path)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,7 +127,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    register_views(spark, args.data, args.floor)
+    register_views(spark, args.data, args.floor or DEFAULT_FLOOR)
     _hand_over(spark.sql(args.statement), args)
 
 
@@ -149,9 +156,16 @@ def _options(args: argparse.Namespace) -> dict[str, str]:
     return json.loads(args.options_file.read_text()) if args.options_file else {}
 
 
-def _load_settings(args: argparse.Namespace, **more) -> LoadSettings:
+def _floor(spark: SparkSession, args: argparse.Namespace) -> str:
+    """The floor that is asked for, else the warehouse's own: leaving the option out must not move a loaded star."""
+    if args.floor or getattr(args, "from_scratch", False):
+        return args.floor or DEFAULT_FLOOR
+    return Progress.of(Warehouse(spark, args.warehouse).facts).floor or DEFAULT_FLOOR
+
+
+def _load_settings(spark: SparkSession, args: argparse.Namespace, **more) -> LoadSettings:
     strictness = {"strict_documents": args.strict_documents, "strict_products": args.strict_products}
-    return LoadSettings(floor=args.floor, period=args.period, recount_from=args.recount_from, **strictness, **more)
+    return LoadSettings(_floor(spark, args), **strictness, **more)
 
 
 def _defaults(job: Job) -> dict:
@@ -184,9 +198,7 @@ def _read_like(default: object, text: str) -> object:
 _SHARED_OPTIONS = {
     "--data": {"required": True, "help": "a warehouse, or a folder of <table>.parquet tables"},
     "--warehouse": {"required": True, "help": "the folder of the warehouse"},
-    "--period": {"type": Period, "choices": list(Period), "default": Period.DAY, "help": "how new tables are divided"},
-    "--floor": {"default": DEFAULT_FLOOR, "help": "only sales after this time count"},
-    "--recount-from": {"type": date.fromisoformat, "default": date.min, "help": "leave earlier facts to a later load"},
+    "--floor": {"help": f"only sales after this time count; a new warehouse starts with {DEFAULT_FLOOR}"},
     "--strict-documents": {"action": "store_true", "help": "fail on a document with a bad value"},
     "--strict-products": {"action": "store_true", "help": "fail on a product that is in conflict"},
     "--options-file": {"type": Path, "help": "JSON file of connection options, such as user and password"},
@@ -200,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstar", description="Load, check and report on a sales warehouse.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
-    loading = ("--warehouse", "--period", "--floor", "--recount-from", "--strict-documents", "--strict-products")
+    loading = ("--warehouse", "--floor", "--strict-documents", "--strict-products")
     connecting = ("--options-file", "--connections")
     reporting = ("--data", "--output", "--rows")
 
@@ -214,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "land new documents and update the star", *loading, "--options-file")
     load.add_argument("--source", required=True, help="a file or folder of documents, or DATABASE.COLLECTION")
     load.add_argument("--format", choices=[*FILE_READERS, "mongodb"], default="parquet")
-    load.add_argument("--from-scratch", action="store_true", help="discard all stored rows and run state first")
+    load.add_argument("--from-scratch", action="store_true", help="drop all tables and the run state first")
     load.add_argument("--slices", type=int, default=1, help="land in this many ranges of ids, each with its mark")
 
     stream = command("stream", _stream, "load the unread files of an inbox", *loading)
@@ -225,14 +237,19 @@ def _parser() -> argparse.ArgumentParser:
     append.add_argument("--source", required=True, help="a file or folder of flat order lines")
     append.add_argument("--format", choices=EXTRACT_READERS, default="parquet")
 
-    adopt = command("adopt", _adopt, "start a warehouse from existing tables", "--warehouse", "--period", *connecting)
+    adopt = command("adopt", _adopt, "start a warehouse from existing tables", "--warehouse", *connecting)
     origin = adopt.add_mutually_exclusive_group(required=True)
     origin.add_argument("--data", help=_SHARED_OPTIONS["--data"]["help"])
     origin.add_argument("--url", help="the JDBC URL of a database that holds the tables")
 
+    reland = command("reland", _reland, "overwrite the rows and facts of edited documents", "--warehouse", "--floor")
+    reland.add_argument("--source", required=True, help="Parquet files of the documents that the source still has")
+    reland.add_argument("--edits", required=True, help="Parquet files of the source's edit log")
+
     command("set-mark", _set_mark, "have the next load read above this id", "--warehouse").add_argument("document_id")
+    command("set-floor", _set_floor, "bring the star in line with another floor", "--warehouse").add_argument("floor")
     command("repair", _repair, "mend the calendar, missing products and repeated facts", "--warehouse", "--floor")
-    command("compact", _compact, "merge small files, and print the folders that are no longer in use", "--warehouse")
+    command("unused", _list_unused, "print the files and folders that are no longer in use", "--warehouse")
 
     publish = command("publish", _publish, "deliver the star to a relational database", "--data", *connecting)
     publish.add_argument("--url", required=True, help="JDBC URL")

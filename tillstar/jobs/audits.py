@@ -11,7 +11,7 @@ from tillstar.operators.products import merge_obstacles, product_summaries
 from tillstar.operators.profiling import union_all
 from tillstar.operators.run_state import read_mark
 from tillstar.operators.staging import distinct_sales
-from tillstar.plans.star import fail_on_obstacle
+from tillstar.plans.dimensions import fail_on_obstacle
 from tillstar.schemas import CALENDAR, SALE_FIELDS
 from tillstar.sources.stored import read_documents, read_table, read_tables
 

@@ -5,11 +5,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillstar.jobs import analysis, audits, ingest, keys, loads, profiling, repairs, repeats, reports, star, streams
+from tillstar.jobs import (
+    analysis,
+    audits,
+    customers,
+    ingest,
+    keys,
+    loads,
+    profiling,
+    repairs,
+    repeats,
+    reports,
+    star,
+    streams,
+)
 
 Job = Callable[..., DataFrame]
 
-JOB_MODULES = (loads, ingest, star, streams, audits, repairs, repeats, profiling, keys, reports, analysis)
+JOB_MODULES = (loads, ingest, star, streams, audits, repairs, repeats, profiling, keys, reports, customers, analysis)
 
 # Every public function that a job module defines is a job.
 JOBS: dict[str, Job] = {

@@ -10,13 +10,12 @@ from tillstar.jobs import shared_sql as sql
 from tillstar.operators import document_reports, run_state
 from tillstar.operators.documents import check_documents, rejected_documents
 from tillstar.plans import summaries
-from tillstar.plans.landing import append_extract, fail_on_bad_value, land_arrivals, land_documents
+from tillstar.plans.landing import append_extract, fail_on_bad_value, land_arrivals, land_by_date, land_documents
 from tillstar.plans.settings import LoadSettings
 from tillstar.sources.json_lines import read_json_lines, write_json_lines
 from tillstar.sources.stored import read_documents, read_table, read_tables
-from tillstar.sources.table import Period
-from tillstar.sources.warehouse import Warehouse, trial_warehouse
-from tillstar.sources.workspace import work_folder
+from tillstar.sources.warehouse import trial_warehouse
+from tillstar.sources.workspace import scratch_folder, work_folder
 
 
 def document_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +93,7 @@ def land_all_documents(
 ) -> DataFrame:
     """Empty the landing table, land every valid document as a typed row, and store the mark."""
     warehouse = trial_warehouse(spark, data_dir, target)
-    warehouse.landing.truncate()
+    warehouse.empty_landing()
     land_documents(read_documents(spark, data_dir), warehouse, LoadSettings(strict_documents=strict))
     return _as_documents(warehouse.landing.read())
 
@@ -107,9 +106,8 @@ def land_new_documents(
 ) -> DataFrame:
     """Append the documents above the stored mark to a copy of the landing table, move the mark, and return them."""
     warehouse = trial_warehouse(spark, data_dir, target, "raw_sales", "meta_table")
-    copied = warehouse.landing.version.number
-    land_documents(read_documents(spark, data_dir), warehouse, LoadSettings(strict_documents=strict))
-    return _as_documents(warehouse.landing.read(since=copied))
+    report = land_documents(read_documents(spark, data_dir), warehouse, LoadSettings(strict_documents=strict))
+    return _as_documents(warehouse.landing.read().where(F.col("id") > report.bound))
 
 
 LAND_NEW_DOCUMENTS_SQL = f"SELECT *, {sql.PRODUCT_KEY} AS product_hash FROM {sql.newly_landed()}"
@@ -119,13 +117,13 @@ def land_missed_documents(spark: SparkSession, data_dir: str, *, target: str | N
     """Append to a copy of the landing table the valid documents behind the mark that it lacks, and return them.
 
     Loads never look behind the mark, so a document that was missed, or repaired later, needs this to be counted.
-    The mark stays where it is, and the next load carries the rows into the star.
+    The mark stays where it is, and the next load carries the rows into the star. They count as landed out of
+    turn, so they overwrite no product that has a newer document.
     """
     warehouse = trial_warehouse(spark, data_dir, target, "raw_sales")
     mark = run_state.read_mark(read_table(spark, data_dir, "meta_table"))
-    copied = warehouse.landing.version.number
-    land_arrivals(read_documents(spark, data_dir).where(F.col("mongo_id") <= F.lit(mark)), warehouse)
-    return _as_documents(warehouse.landing.read(since=copied))
+    report = land_arrivals(read_documents(spark, data_dir).where(F.col("mongo_id") <= F.lit(mark)), warehouse)
+    return _as_documents(warehouse.landing.read().where(F.col("id") > report.bound))
 
 
 LAND_MISSED_DOCUMENTS_SQL = f"""
@@ -133,13 +131,16 @@ SELECT *, {sql.PRODUCT_KEY} AS product_hash FROM {sql.valid()} ANTI JOIN raw_sal
 WHERE mongo_id <= {sql.MARK}"""
 
 
-def land_json_line_files(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Export the documents as JSON-lines files, land those in a table divided by event date, and sum up each date."""
-    warehouse = Warehouse(spark, target or work_folder(spark, "json-lines"), Period.DAY)
-    export = work_folder(spark, "exported-documents")
-    write_json_lines(read_documents(spark, data_dir), export)
-    land_arrivals(read_json_lines(spark, export), warehouse)
-    return summaries.landed_by_date(warehouse)
+def land_json_line_files(spark: SparkSession, data_dir: str, *, files: int = 0, target: str | None = None) -> DataFrame:
+    """Export the documents as JSON-lines files, land those in a table divided by event date, and sum up each date.
+
+    The export has so many ``files``, by default one for each shuffle partition, and is removed once it is landed.
+    """
+    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with scratch_folder(spark) as scratch:
+        write_json_lines(read_documents(spark, data_dir).repartition(files, "mongo_id"), f"{scratch}/lines")
+        landed = land_by_date(read_json_lines(spark, f"{scratch}/lines"), target or work_folder(spark, "json-lines"))
+    return summaries.landed_by_date(landed)
 
 
 _LINES = r"""(
@@ -156,7 +157,7 @@ FROM {sql.valid(_LINES)} GROUP BY ALL"""
 def append_flat_extract(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Append the flat extract to a copy of the landing table, repeats included, and sum up the table by date."""
     warehouse = trial_warehouse(spark, data_dir, target, "raw_sales")
-    last_stored_id = warehouse.landing.version.max_id
+    last_stored_id = warehouse.landing.max_id
     append_extract(read_table(spark, data_dir, "sales_extract"), warehouse)
     return summaries.appended_by_date(warehouse, above_id=last_stored_id)
 
@@ -190,4 +191,4 @@ FROM changes UNION ALL FROM meta_table ANTI JOIN changes USING (table_name, key_
 
 
 def _as_documents(landed: DataFrame) -> DataFrame:
-    return landed.drop("id").withColumn("product_hash", product_key())
+    return landed.select("mongo_id", *schemas.SALE_FIELDS, product_key().alias("product_hash"))

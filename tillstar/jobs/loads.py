@@ -1,7 +1,7 @@
 """Jobs that run the whole load, from source documents to facts, and report from the tables that it wrote."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.times import DEFAULT_FLOOR
 from tillstar.jobs import shared_sql as sql
+from tillstar.operators.profiling import union_all
 from tillstar.plans import summaries
-from tillstar.plans.load import run_load
+from tillstar.plans.corrections import move_floor
+from tillstar.plans.load import LoadReport, run_load
 from tillstar.plans.settings import LoadSettings, LoadStopped, Step, stop_after
-from tillstar.sources.stored import period_for, read_documents
-from tillstar.sources.warehouse import STORED_TABLES, trial_warehouse
+from tillstar.plans.star import stage_above
+from tillstar.sources.stored import read_documents
+from tillstar.sources.warehouse import STORED_TABLES, Warehouse, trial_warehouse
 from tillstar.sources.workspace import work_folder
 
 log = logging.getLogger(__name__)
@@ -23,8 +26,7 @@ def warehouse_first_load(
     spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR, target: str | None = None
 ) -> DataFrame:
     """Build a warehouse from every source document, and return its facts with their dimensions."""
-    settings = LoadSettings(floor, period_for(spark, data_dir))
-    report = run_load(read_documents(spark, data_dir), target or work_folder(spark, "warehouse"), settings)
+    report = run_load(read_documents(spark, data_dir), target or work_folder(spark, "warehouse"), LoadSettings(floor))
     return summaries.star_rows(report.warehouse)
 
 
@@ -68,12 +70,17 @@ def warehouse_successive_runs(
     target: str | None = None,
 ) -> DataFrame:
     """Load the source as it grew: one run up to each of ``ids_below`` and a last one for all, with their log."""
+    runs = summaries.run_log(list(_loads_as_it_grew(spark, data_dir, ids_below, floor, target)))
+    return runs.drop("valid_documents", "skipped", "landed_rows", "first_date_key")
+
+
+def _loads_as_it_grew(
+    spark: SparkSession, data_dir: str, ids_below: Sequence[str], floor: str, target: str | None
+) -> Iterator[LoadReport]:
     documents = read_documents(spark, data_dir)
     folder = target or work_folder(spark, "warehouse")
-    settings = LoadSettings(floor, period_for(spark, data_dir))
-    sources = [*(documents.where(F.col("mongo_id") < bound) for bound in ids_below), documents]
-    runs = summaries.run_log([run_load(source, folder, settings) for source in sources])
-    return runs.drop("valid_documents", "skipped", "landed_rows")
+    for source in [*(documents.where(F.col("mongo_id") < bound) for bound in ids_below), documents]:
+        yield run_load(source, folder, LoadSettings(floor))
 
 
 def _run_sql(run_no: int, seen_before: str, seen: str) -> str:
@@ -95,13 +102,81 @@ UNION ALL {_run_sql(2, "mongo_id < '60a'", "mongo_id < '60e'")}
 UNION ALL {_run_sql(3, "mongo_id < '60e'", "true")}"""
 
 
+def warehouse_run_bounds(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ids_below: Sequence[str] = ("60e",),
+    floor: str = DEFAULT_FLOOR,
+    target: str | None = None,
+) -> DataFrame:
+    """Load the source as it grew, stage each run from the bound that it reports, and sum up its work by date."""
+    runs = []
+    for run_no, report in enumerate(_loads_as_it_grew(spark, data_dir, ids_below, floor, target), start=1):
+        staged = stage_above(report.warehouse, report.landing.bound, floor).rows
+        by_date = summaries.run_by_date(report.warehouse, report.landing.bound, staged)
+        runs.append(by_date.select(F.lit(run_no).alias("run_no"), "*"))
+    return union_all(runs)
+
+
+def _run_by_date_sql(run_no: int, seen_before: str, seen: str) -> str:
+    own, earlier = f"(FROM landed WHERE {seen} AND NOT {seen_before})", f"(FROM landed WHERE {seen_before})"
+    return f"""
+SELECT {run_no} AS run_no, event_date, landed_rows, coalesce(staged_sales, 0) AS staged_sales,
+    coalesce(seen_sales, 0) AS seen_sales, count(date_key) AS touched_facts, {sql.FACT_TOTALS}
+FROM (SELECT event_time::DATE AS event_date, count(*) AS landed_rows FROM {own} GROUP BY ALL)
+LEFT JOIN (SELECT event_time::DATE AS event_date, count(*) AS staged_sales FROM {sql.staged(own)} GROUP BY ALL)
+    USING (event_date)
+LEFT JOIN (SELECT event_time::DATE AS event_date, count(*) AS seen_sales
+    FROM ({sql.staged(own)} INTERSECT {sql.staged(earlier)}) GROUP BY ALL) USING (event_date)
+LEFT JOIN (FROM {sql.facts(f"(FROM landed WHERE {seen})")} SEMI JOIN {sql.staged(own)} USING (date_key, product_hash))
+    ON date_key // 100 = strftime(event_date, '%Y%m%d')::BIGINT
+GROUP BY ALL"""
+
+
+WAREHOUSE_RUN_BOUNDS_SQL = f"""
+WITH landed AS MATERIALIZED {sql.valid()}
+{_run_by_date_sql(1, "false", "mongo_id < '60e'")}
+UNION ALL {_run_by_date_sql(2, "mongo_id < '60e'", "true")}"""
+
+
+def warehouse_change_floor(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    floors: Sequence[str] = (DEFAULT_FLOOR, "1970-01-02", "2021-05-01"),
+    target: str | None = None,
+) -> DataFrame:
+    """Load under the first floor, move the star to each further one without the source, and sum it up each time."""
+    folder = target or work_folder(spark, "warehouse")
+    states = [run_load(read_documents(spark, data_dir), folder, LoadSettings(floors[0])).warehouse]
+    for floor in floors[1:]:
+        states.append(Warehouse(spark, folder))
+        move_floor(states[-1], LoadSettings(floor))
+    return summaries.floor_log(floors, states)
+
+
+def _floor_sql(step_no: int, floor: str) -> str:
+    return f"""
+SELECT {step_no} AS step_no, DATE '{floor}' AS date_floor, (SELECT count(*) FROM landed) AS landed_rows,
+    coalesce(24 * (max(event_time)::DATE - min(event_time)::DATE + 1), 0) AS calendar_rows,
+    count(DISTINCT product_id) AS product_rows, count(DISTINCT (product_id, {sql.HOUR_KEY})) AS fact_rows,
+    min({sql.HOUR_KEY}) AS first_date_key, count(*) AS sales_count, coalesce(sum(price), 0)::DECIMAL(20, 2) AS revenue
+FROM (SELECT DISTINCT {sql.SALE} FROM landed WHERE event_time > TIMESTAMP '{floor}')"""
+
+
+WAREHOUSE_CHANGE_FLOOR_SQL = f"""
+WITH landed AS MATERIALIZED {sql.valid()}
+{_floor_sql(1, DEFAULT_FLOOR)} UNION ALL {_floor_sql(2, "1970-01-02")} UNION ALL {_floor_sql(3, "2021-05-01")}"""
+
+
 def warehouse_skip_without_new_data(
     spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR, target: str | None = None
 ) -> DataFrame:
     """Load the same source twice, with a log that shows the second run ending before it changes anything."""
     documents = read_documents(spark, data_dir)
     folder = target or work_folder(spark, "warehouse")
-    settings = LoadSettings(floor, period_for(spark, data_dir))
+    settings = LoadSettings(floor)
     runs = summaries.run_log([run_load(documents, folder, settings) for _ in range(2)])
     return runs.select("run_no", "documents_read", "valid_documents", "skipped", "mark", "landed_rows", "fact_rows")
 
@@ -119,7 +194,7 @@ FROM (
 def warehouse_rebuild_from_scratch(
     spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR, target: str | None = None
 ) -> DataFrame:
-    """Empty a copy of the stored warehouse, load it again from all documents, and report the size of its tables."""
+    """Drop the tables of a copy of the stored warehouse, load it again from all documents, and report their sizes."""
     copy = trial_warehouse(spark, data_dir, target, *STORED_TABLES)
     report = run_load(read_documents(spark, data_dir), copy.folder, LoadSettings(floor, start_from_scratch=True))
     return summaries.table_ranges(report.warehouse)
@@ -141,7 +216,7 @@ def warehouse_resume_after_stop(
     """Rehearse recovery: stop a first load halfway through landing and again before the facts, then let it finish."""
     documents = read_documents(spark, data_dir)
     folder = target or work_folder(spark, "warehouse")
-    settings = LoadSettings(floor, period_for(spark, data_dir))
+    settings = LoadSettings(floor)
     for interrupted in (
         replace(settings, landing_slices=2, on_step=stop_after(Step.MARK_STORED)),
         replace(settings, on_step=stop_after(Step.DIMENSIONS_WRITTEN)),

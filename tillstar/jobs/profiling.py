@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillstar.functions.times import DEFAULT_FLOOR, PLACEHOLDER_TIME, day_key_of_date
 from tillstar.jobs import shared_sql as sql
 from tillstar.operators import calendar, profiling, sketches
-from tillstar.operators.staging import distinct_sales
-from tillstar.sources.stored import read_table
+from tillstar.operators.staging import around_days, distinct_sales
+from tillstar.sources.stored import read_all_columns, read_table
 from tillstar.sources.warehouse import STORED_TABLES
 
 # What the drill-down jobs show unless they are asked for something else.
@@ -114,7 +114,7 @@ FROM raw_sales GROUP BY ALL"""
 
 def hourly_row_counts_one_day(spark: SparkSession, data_dir: str, *, day: str = EXAMPLE_DAY) -> DataFrame:
     """Count the landed rows of one day by hour."""
-    landed = read_table(spark, data_dir, "raw_sales", days=[day_key_of_date(date.fromisoformat(day))])
+    landed = around_days(read_all_columns(spark, data_dir, "raw_sales"), [day_key_of_date(date.fromisoformat(day))])
     return profiling.hourly_counts(profiling.on_day(landed, day))
 
 

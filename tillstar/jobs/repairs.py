@@ -1,12 +1,18 @@
-"""Jobs that mend what the audits find in the star, each on a copy of the table concerned."""
+"""Jobs that mend what the audits find, each on a copy of the tables concerned."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.functions.times import DEFAULT_FLOOR
+from tillstar.functions.times import DEFAULT_FLOOR, PLACEHOLDER_TIME
 from tillstar.jobs import shared_sql as sql
+from tillstar.operators.repairs import dated_placeholder_sales
 from tillstar.plans import repair
-from tillstar.schemas import CALENDAR
+from tillstar.plans.corrections import reland_edits
+from tillstar.plans.settings import LoadSettings
+from tillstar.schemas import CALENDAR, SALE_FIELDS
+from tillstar.sources.exports import export_table
+from tillstar.sources.stored import read_documents, read_table
 from tillstar.sources.warehouse import trial_warehouse
+from tillstar.sources.workspace import scratch_space, work_folder
 
 
 def repair_hourly_calendar(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -33,7 +39,7 @@ def add_missing_products(
 ) -> DataFrame:
     """Append the products that facts point to but the dimension lacks, as last landed if they were, and return them."""
     warehouse = trial_warehouse(spark, data_dir, target, "dim_products", "fact_sales", "raw_sales")
-    return repair.complete_products(warehouse, floor).rows.drop("source_id")
+    return repair.complete_products(warehouse, floor).rows
 
 
 ADD_MISSING_PRODUCTS_SQL = f"""
@@ -43,13 +49,74 @@ LEFT JOIN {sql.products()} USING (id)"""
 
 
 def collapse_repeated_facts(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Add up the facts that repeat a product and hour, so that an upsert cannot count their sales twice."""
+    """Leave one fact per product and hour, so that reports and upserts cannot count its sales twice.
+
+    Repeated facts with equal measures count once. Those with different measures are added up.
+    """
     warehouse = trial_warehouse(spark, data_dir, target, "fact_sales")
     return repair.collapse_facts(warehouse).rows
 
 
 COLLAPSE_REPEATED_FACTS_SQL = """
 SELECT min(id) AS id, date_key, product_hash, sum(sales_count)::BIGINT AS sales_count,
-    sum(price)::DECIMAL(20, 2) AS price, count(*) AS merged_rows
-FROM fact_sales WHERE date_key IS NOT NULL AND product_hash IS NOT NULL GROUP BY date_key, product_hash
+    sum(price)::DECIMAL(20, 2) AS price, sum(copies)::BIGINT AS merged_rows
+FROM (SELECT min(id) AS id, date_key, product_hash, sales_count, price, count(*) AS copies FROM fact_sales GROUP BY ALL)
+WHERE date_key IS NOT NULL AND product_hash IS NOT NULL GROUP BY date_key, product_hash
 UNION ALL SELECT *, 1 FROM fact_sales WHERE date_key IS NULL OR product_hash IS NULL"""
+
+
+def reland_edited_documents(
+    spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR, target: str | None = None
+) -> DataFrame:
+    """Overwrite the landed rows of documents that were edited since, and correct the facts they leave and enter."""
+    warehouse = trial_warehouse(spark, data_dir, target, "raw_sales", "fact_sales", "dim_date", "dim_products")
+    edits = read_table(spark, data_dir, "document_edits")
+    return reland_edits(read_documents(spark, data_dir), edits, warehouse, LoadSettings(floor))
+
+
+RELAND_EDITED_DOCUMENTS_SQL = f"""
+WITH bodies AS (
+    SELECT mongo_id, body FROM sale_documents
+    UNION ALL
+    SELECT mongo_id, arg_max(body, edit_id) FROM document_edits ANTI JOIN sale_documents USING (mongo_id) GROUP BY ALL),
+overwritten AS MATERIALIZED (
+    SELECT id, document.*
+    FROM raw_sales JOIN {sql.valid("bodies")} AS document ON document.mongo_id = raw_sales.mongo_id
+    WHERE {" OR ".join(f"document.{name} IS DISTINCT FROM raw_sales.{name}" for name in SALE_FIELDS)}),
+moves AS (
+    SELECT {sql.HOUR_KEY} AS date_key, product_id, count(*) FILTER (is_old) AS old_rows,
+        count(*) FILTER (NOT is_old) AS new_rows
+    FROM (SELECT *, true AS is_old FROM raw_sales SEMI JOIN overwritten USING (id)
+        UNION ALL BY NAME SELECT *, false AS is_old FROM overwritten)
+    WHERE {sql.AFTER_FLOOR} AND product_id >= 0 GROUP BY ALL),
+corrected AS (FROM raw_sales ANTI JOIN overwritten USING (id) UNION ALL BY NAME FROM overwritten)
+SELECT date_key, product_hash, old_rows, new_rows, coalesce(stored_rows, 0) AS stored_rows,
+    coalesce(sales_count, 0) AS sales_count, price
+FROM (SELECT *, {sql.PRODUCT_KEY} AS product_hash FROM moves)
+LEFT JOIN (SELECT date_key, product_hash, count(*) AS stored_rows FROM fact_sales GROUP BY ALL)
+    USING (date_key, product_hash)
+LEFT JOIN {sql.facts("corrected")} USING (date_key, product_hash)"""
+
+
+def recover_placeholder_sales(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    placeholder: str = PLACEHOLDER_TIME,
+    floor: str = DEFAULT_FLOOR,
+    target: str | None = None,
+) -> DataFrame:
+    """Write the sales that have only a placeholder time as a table, dated by when their order reached the source."""
+    with scratch_space(spark) as keep:
+        dated = dated_placeholder_sales(read_table(spark, data_dir, "raw_sales"), placeholder, floor, keep)
+        return export_table(dated, f"{target or work_folder(spark, 'recovered')}/recovered_sales")
+
+
+RECOVER_PLACEHOLDER_SALES_SQL = f"""
+WITH received AS (
+    SELECT *, if(({sql.RECEIVED_AT}) > TIMESTAMP '{DEFAULT_FLOOR}', {sql.RECEIVED_AT}, NULL) AS receipt FROM raw_sales),
+sales AS (
+    SELECT {", ".join(SALE_FIELDS[:-1])}, count(*) AS copies, min(coalesce(order_receipt, receipt)) AS recovered_time
+    FROM received LEFT JOIN (SELECT order_id, min(receipt) AS order_receipt FROM received GROUP BY ALL) USING (order_id)
+    WHERE event_time = TIMESTAMP '{PLACEHOLDER_TIME}' GROUP BY ALL)
+SELECT *, strftime(recovered_time, '%Y%m%d%H')::BIGINT AS date_key FROM sales"""

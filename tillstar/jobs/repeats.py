@@ -7,8 +7,8 @@ from tillstar.jobs import shared_sql as sql
 from tillstar.operators.constraints import repeated_groups, with_times_of_copies
 from tillstar.operators.staging import distinct_contents
 from tillstar.schemas import SALE_FIELDS
+from tillstar.sources.exports import export_table
 from tillstar.sources.stored import read_table
-from tillstar.sources.table import write_table
 from tillstar.sources.workspace import work_folder
 
 
@@ -19,7 +19,7 @@ def _repeats_sql(columns: str, more_than: int, count: str = "row_count") -> str:
 def distinct_sale_contents(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Write the landed sales without repeats and without a date floor, for profiling before a floor is chosen."""
     sales = distinct_contents(read_table(spark, data_dir, "raw_sales"))
-    return write_table(sales, f"{target or work_folder(spark, 'distinct')}/distinct_sales")
+    return export_table(sales, f"{target or work_folder(spark, 'distinct')}/distinct_sales")
 
 
 DISTINCT_SALE_CONTENTS_SQL = f"SELECT DISTINCT {sql.SALE} FROM raw_sales"

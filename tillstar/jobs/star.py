@@ -1,6 +1,7 @@
 """Jobs for the single steps between the landing table and the star."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,16 @@ from tillstar.functions.times import DEFAULT_FLOOR, sold_after
 from tillstar.jobs import shared_sql as sql
 from tillstar.operators import calendar, composite_products, facts, staging
 from tillstar.operators.merge import with_stored_id
-from tillstar.operators.products import observed_products
+from tillstar.operators.products import observed_products, product_summaries
 from tillstar.operators.run_state import read_run_bound
+from tillstar.plans.dimensions import upsert_products
+from tillstar.plans.facts import upsert_facts
 from tillstar.plans.settings import LoadSettings
-from tillstar.plans.star import upsert_products
-from tillstar.sources.stored import parts_of_table, read_table, read_tables
-from tillstar.sources.table import Table, write_table
-from tillstar.sources.warehouse import trial_warehouse
-from tillstar.sources.workspace import save, saved_briefly, work_folder
+from tillstar.session import run_together
+from tillstar.sources.exports import export_table
+from tillstar.sources.stored import read_all_columns, read_table, read_tables
+from tillstar.sources.warehouse import NumberedTable, trial_warehouse
+from tillstar.sources.workspace import Saved, save, saved_briefly, scratch_space, work_folder
 
 
 def stage_distinct_sales(
@@ -32,12 +35,21 @@ STAGE_DISTINCT_SALES_SQL = f"SELECT * FROM {sql.staged()}"
 
 
 def stage_current_run(
-    spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    bound: int | None = None,
+    floor: str = DEFAULT_FLOOR,
+    target: str | None = None,
 ) -> DataFrame:
-    """Stage only the sales that the current run landed, marking those that an earlier run had landed too."""
-    landed, state = read_tables(spark, data_dir, "raw_sales", "meta_table")
-    warehouse = trial_warehouse(spark, data_dir, target)
-    return warehouse.staging.replace(staging.stage_run(landed, read_run_bound(state), floor)).rows
+    """Stage only the sales that the current run landed, marking those that an earlier run had landed too.
+
+    The run began above the ``bound`` that its load reported, or else above the one in the stored run state.
+    """
+    landed, warehouse = read_all_columns(spark, data_dir, "raw_sales"), trial_warehouse(spark, data_dir, target)
+    with scratch_space(spark) as keep:
+        sales = staging.stage_run(landed, _run_bound(spark, data_dir, bound), keep, floor)
+        return warehouse.staging.replace(sales).rows
 
 
 STAGE_CURRENT_RUN_SQL = f"""
@@ -80,9 +92,10 @@ def upsert_product_dimension(
 
     Such products are listed in the table ``product_conflicts``. With ``strict`` they fail the job instead.
     """
-    warehouse = trial_warehouse(spark, data_dir, target, "dim_products")
+    landed, stored = read_all_columns(spark, data_dir, "raw_sales"), read_table(spark, data_dir, "dim_products")
     settings = LoadSettings(floor=floor, strict_products=strict)
-    return upsert_products(read_table(spark, data_dir, "raw_sales"), warehouse, settings).rows.drop("source_id")
+    with saved_briefly(spark, product_summaries(landed, floor)) as summaries:
+        return upsert_products(summaries.rows, stored, trial_warehouse(spark, data_dir, target), settings).rows
 
 
 UPSERT_PRODUCT_DIMENSION_SQL = f"SELECT * FROM {sql.merged_products()}"
@@ -100,22 +113,36 @@ def upsert_hourly_facts(
     spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR, target: str | None = None
 ) -> DataFrame:
     """Merge the hourly totals of all landed rows into a copy of the fact table, replacing matching measures."""
-    table = trial_warehouse(spark, data_dir, target, "fact_sales").facts
-    with saved_briefly(spark, hourly_product_facts(spark, data_dir, floor=floor)) as totals:
-        return with_stored_id(table.replace(facts.merge_facts(table.read(), totals.rows)).rows)
+    table, stored = trial_warehouse(spark, data_dir, target).facts, read_table(spark, data_dir, "fact_sales")
+    table.reserve_ids_of(stored)
+    merged = facts.merge_facts(stored, hourly_product_facts(spark, data_dir, floor=floor))
+    return with_stored_id(table.replace(merged).rows)
 
 
 UPSERT_HOURLY_FACTS_SQL = f"SELECT * FROM {sql.merged_facts()}"
 
 
 def refresh_facts_for_late_rows(
-    spark: SparkSession, data_dir: str, *, floor: str = DEFAULT_FLOOR, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    bound: int | None = None,
+    floor: str = DEFAULT_FLOOR,
+    target: str | None = None,
 ) -> DataFrame:
-    """Recount only the facts that the current run touches, and write them into a copy of the fact table."""
-    landed, state, stored = read_tables(spark, data_dir, "raw_sales", "meta_table", "fact_sales")
-    touched = save(facts.facts_touched_by_run(landed, read_run_bound(state), floor)).rows
-    trial_warehouse(spark, data_dir, target, "fact_sales").facts.update(touched, facts.merge_facts)
-    return facts.with_stored_rows(touched, stored)
+    """Recount only the facts that the current run touches, and write them into a copy of the fact table.
+
+    ``bound`` is that of :func:`stage_current_run`.
+    """
+    landed = read_all_columns(spark, data_dir, "raw_sales")
+    with scratch_space(spark) as keep:
+
+        def recount() -> Saved:
+            recounted = facts.facts_touched_by_run(landed, _run_bound(spark, data_dir, bound), keep, floor)
+            return keep(recounted, days=staging.days_present())
+
+        touched, copy = run_together(spark, recount, partial(trial_warehouse, spark, data_dir, target, "fact_sales"))
+        return save(facts.with_stored_rows(touched.rows, upsert_facts(copy.facts, touched, keep))).rows
 
 
 REFRESH_FACTS_FOR_LATE_ROWS_SQL = f"""
@@ -130,9 +157,11 @@ LEFT JOIN (SELECT date_key, product_hash, count(*) AS row_count FROM fact_sales
 
 def upsert_products_by_composite_key(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Upsert a copy of the older product dimension, keyed by product and category, from the flat extract."""
-    dimension = _copy_of_composite_products(spark, data_dir, target)
-    pairs = composite_products.newest_per_pair(read_table(spark, data_dir, "sales_extract"), "event_time")
-    return with_stored_id(dimension.update(pairs, composite_products.merge_pairs).rows)
+    extract, stored = read_tables(spark, data_dir, "sales_extract", "dim_products_v1")
+    dimension = _composite_products_in(spark, target)
+    dimension.reserve_ids_of(stored)
+    merged = composite_products.merge_pairs(stored, composite_products.newest_per_pair(extract, "event_time"))
+    return with_stored_id(dimension.replace(merged).rows)
 
 
 UPSERT_PRODUCTS_BY_COMPOSITE_KEY_SQL = """
@@ -154,7 +183,8 @@ def resolve_product_surrogate_ids(spark: SparkSession, data_dir: str, *, target:
     """Find the id of every landed product and category in a copy of the older dimension, appending those it lacks."""
     landed, stored = read_tables(spark, data_dir, "raw_sales", "dim_products_v1")
     pairs = composite_products.with_surrogate_id(composite_products.newest_per_pair(landed, "id"), stored, "stored_id")
-    dimension, saved = _copy_of_composite_products(spark, data_dir, target), save(pairs)
+    dimension = _composite_products_in(spark, target)
+    saved, _ = run_together(spark, partial(save, pairs), partial(dimension.replace, stored))
     found = saved.rows.where(F.isnotnull("stored_id")).withColumn("id", F.col("stored_id"))
     created = dimension.append(saved.rows.where(F.isnull("stored_id"))).rows
     resolved = found.unionByName(created).withColumnRenamed("id", "dimension_id")
@@ -169,10 +199,39 @@ FROM (SELECT product_id, category_id, count(*) AS row_count FROM raw_sales
 LEFT JOIN dim_products_v1 USING (product_id, category_id) GROUP BY ALL"""
 
 
+def migrate_product_dimension(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Carry the older product dimension into a copy of the keyed one, and write where each old id went.
+
+    Stored products stay as they are. A new one takes the attributes of its old row with the greatest id.
+    """
+    old, stored = read_tables(spark, data_dir, "dim_products_v1", "dim_products")
+    warehouse = trial_warehouse(spark, data_dir, target)
+    extended = stored.unionByName(composite_products.products_to_carry_over(old, stored), allowMissingColumns=True)
+    id_map = composite_products.old_id_map(old, warehouse.products.replace(extended).rows)
+    return export_table(id_map, f"{warehouse.folder}/product_id_map")
+
+
+MIGRATE_PRODUCT_DIMENSION_SQL = f"""
+WITH old AS (
+    SELECT id AS old_id, product_id, {sql.PRODUCT_KEY} AS product_hash, string_split(category_code, '.')[-1] AS leaf,
+        brand AS old_brand, id = max(id) OVER (PARTITION BY product_id) AS is_last
+    FROM dim_products_v1),
+dimension AS (
+    SELECT *, true AS was_stored FROM dim_products
+    UNION ALL SELECT product_hash, leaf, old_brand, false FROM old ANTI JOIN dim_products ON id = product_hash
+    WHERE is_last)
+SELECT old_id, product_id, product_hash,
+    CASE WHEN product_hash IS NULL THEN 'no_key' WHEN was_stored THEN 'present' WHEN is_last THEN 'inserted'
+        ELSE 'merged' END AS outcome,
+    category_code, brand,
+    id IS NOT NULL AND (category_code IS DISTINCT FROM leaf OR brand IS DISTINCT FROM old_brand) AS differs
+FROM old LEFT JOIN dimension ON id = product_hash"""
+
+
 def build_observed_calendar(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Write the earlier form of the calendar: only the hours that occur in landed rows, with week numbers."""
     hours = calendar.observed_calendar(read_table(spark, data_dir, "raw_sales"))
-    return write_table(hours, f"{target or work_folder(spark, 'calendar')}/observed_calendar")
+    return export_table(hours, f"{target or work_folder(spark, 'calendar')}/observed_calendar")
 
 
 BUILD_OBSERVED_CALENDAR_SQL = """
@@ -185,13 +244,16 @@ FROM raw_sales"""
 def build_observed_products(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Write the earlier form of the product list: every combination of attributes that occurs in landed rows."""
     products = observed_products(read_table(spark, data_dir, "raw_sales"))
-    return write_table(products, f"{target or work_folder(spark, 'products')}/observed_products")
+    return export_table(products, f"{target or work_folder(spark, 'products')}/observed_products")
 
 
 BUILD_OBSERVED_PRODUCTS_SQL = "SELECT DISTINCT product_id, category_id, category_code, brand FROM raw_sales"
 
 
-def _copy_of_composite_products(spark: SparkSession, data_dir: str, target: str | None) -> Table:
-    table = Table(spark, f"{target or work_folder(spark, 'products')}/dim_products_v1", schemas.COMPOSITE_PRODUCTS)
-    table.borrow(parts_of_table(spark, data_dir, "dim_products_v1"))
-    return table
+def _run_bound(spark: SparkSession, data_dir: str, given: int | None) -> int:
+    return read_run_bound(read_table(spark, data_dir, "meta_table")) if given is None else int(given)
+
+
+def _composite_products_in(spark: SparkSession, target: str | None) -> NumberedTable:
+    folder = target or work_folder(spark, "products")
+    return NumberedTable(spark, f"{folder}/dim_products_v1", schemas.COMPOSITE_PRODUCTS)

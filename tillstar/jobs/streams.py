@@ -6,6 +6,7 @@ tables alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar import schemas
 from tillstar.functions.times import DEFAULT_FLOOR
@@ -13,13 +14,13 @@ from tillstar.jobs import shared_sql as sql
 from tillstar.jobs.loads import WAREHOUSE_FIRST_LOAD_SQL
 from tillstar.plans.settings import LoadSettings
 from tillstar.plans.summaries import star_rows
-from tillstar.sources.stored import parts_of_table, period_for, read_documents, read_table
-from tillstar.sources.table import Period, Table
+from tillstar.sources.stored import read_documents, read_table
+from tillstar.sources.table import Table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sources.workspace import work_folder
 from tillstar.streaming.documents import INGEST_COUNTS, feed_ingest_counts, feed_warehouse
 from tillstar.streaming.inbox import Inbox
-from tillstar.streaming.landed_rows import HOURLY_SALES, feed_hourly_sales, feed_products, feed_staging
+from tillstar.streaming.landed_rows import HOURLY_SALES, SEEN_SALES, feed_hourly_sales, feed_products, feed_staging
 
 
 def stream_warehouse_load(
@@ -27,9 +28,8 @@ def stream_warehouse_load(
 ) -> DataFrame:
     """Keep landing table and star up to date from a stream of documents, and return the facts with their dimensions."""
     folder, inbox = _stream_folder(spark, target)
-    settings = LoadSettings(floor, period_for(spark, data_dir))
     for _ in inbox.replay(read_documents(spark, data_dir), "mongo_id", deliveries):
-        feed_warehouse(inbox, folder, settings)
+        feed_warehouse(inbox, folder, LoadSettings(floor))
     return star_rows(Warehouse(spark, folder))
 
 
@@ -74,10 +74,9 @@ def stream_hourly_sales(
 ) -> DataFrame:
     """Keep sales and revenue per hour and category from a stream, correcting past hours when late sales arrive."""
     folder, inbox = _stream_folder(spark, target)
-    totals = f"{folder}/hourly_sales"
+    seen, totals = f"{folder}/seen_sales", f"{folder}/hourly_sales"
     for _ in inbox.replay(read_table(spark, data_dir, "raw_sales"), "id", deliveries):
-        table = Table(spark, totals, HOURLY_SALES, divided_by="hour_start", period=Period.MONTH)
-        feed_hourly_sales(inbox, table, floor)
+        feed_hourly_sales(inbox, Table(spark, seen, SEEN_SALES), Table(spark, totals, HOURLY_SALES), floor)
     return Table(spark, totals, HOURLY_SALES).read()
 
 
@@ -93,7 +92,8 @@ def stream_product_dimension(
     """Keep a copy of the product dimension current from a stream of landed rows that arrive out of order."""
     folder, inbox = _stream_folder(spark, target)
     products = f"{folder}/dim_products"
-    Table(spark, products, schemas.PRODUCTS_BY_ROW).borrow(parts_of_table(spark, data_dir, "dim_products"))
+    stored = read_table(spark, data_dir, "dim_products").withColumn("source_id", F.lit(None))
+    Table(spark, products, schemas.PRODUCTS_BY_ROW).replace(stored)
     for _ in inbox.replay(read_table(spark, data_dir, "raw_sales"), "id", deliveries):
         feed_products(inbox, Table(spark, products), floor)
     return Table(spark, products).read().drop("source_id")

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import total
-from tillstar.functions.times import DEFAULT_FLOOR, day_key, hour_key, hour_start, sold_after, weekday_from_sunday
+from tillstar.functions.times import (
+    DEFAULT_FLOOR,
+    day_key,
+    hour_key,
+    hour_of_key,
+    hour_start,
+    sold_after,
+    weekday_from_sunday,
+)
 from tillstar.operators.merge import absent_from
 from tillstar.schemas import CALENDAR, DATE, WALL_CLOCK, schema_of
 from tillstar.sources.literals import literal_rows
@@ -26,8 +34,16 @@ def fixed_span(spark: SparkSession, first_day: date, last_day: date) -> DataFram
 
 
 def hours_of(span: DataFrame) -> DataFrame:
-    """``hour_start`` of every hour from 00:00 of the first day to 23:00 of the last."""
-    days = span.where("first_day <= last_day").select(F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    """``hour_start`` of every hour from 00:00 of the first day to 23:00 of the last.
+
+    One mistyped year can make millions of hours, so the years are dealt out to all cores before they are spelled out.
+    """
+    new_years = F.sequence(F.trunc("first_day", "year"), "last_day", F.expr("INTERVAL 1 YEAR"))
+    years = span.where("first_day <= last_day").withColumn("new_year", F.explode(new_years))
+    dealt = years.repartition(span.sparkSession.sparkContext.defaultParallelism, "new_year")
+    year_end = F.last_day(F.add_months("new_year", 11))
+    in_year = F.sequence(F.greatest("new_year", "first_day"), F.least(year_end, "last_day"))
+    days = dealt.select(F.explode(in_year).alias("day"))
     hours = days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     return hours.select(F.timestamp_add("HOUR", "hour", F.col("day").cast(WALL_CLOCK)).alias("hour_start"))
 
@@ -37,6 +53,12 @@ def calendar_of(span: DataFrame) -> DataFrame:
     return with_calendar_columns(hours_of(span))
 
 
+def calendar_rows_of(keyed: DataFrame) -> DataFrame:
+    """The calendar row of every ``date_key`` that occurs. Keys that name no hour get none."""
+    hours = keyed.select("date_key").distinct().select(hour_of_key().alias("hour_start")).dropna()
+    return with_calendar_columns(hours).select(CALENDAR.names)
+
+
 def with_calendar_columns(hours: DataFrame) -> DataFrame:
     """Add the key and the attributes that follow from ``hour_start``."""
     start = "hour_start"

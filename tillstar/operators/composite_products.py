@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.merge import merge
+from tillstar.functions.categories import category_leaf
+from tillstar.functions.product_key import product_key
+from tillstar.operators.merge import absent_from, merge
 
 PAIR = ["product_id", "category_id"]
 
@@ -32,3 +34,33 @@ def merge_pairs(stored: DataFrame, pairs: DataFrame) -> DataFrame:
 def with_surrogate_id(pairs: DataFrame, dimension: DataFrame, name: str) -> DataFrame:
     """Add the least id that the dimension has for each pair, or null, as the column ``name``."""
     return pairs.join(dimension.groupBy(PAIR).agg(F.min("id").alias(name)), PAIR, "left")
+
+
+def products_to_carry_over(old: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The products of the older dimension that the keyed one lacks, each from its row with the greatest id.
+
+    That id is its ``carried_from``. Of a category path, the last piece is kept.
+    """
+    last = F.max(F.struct(F.col("id").alias("carried_from"), "category_code", "brand")).alias("last")
+    products = old.where(F.col("product_id") >= 0).groupBy("product_id").agg(last)
+    rows = products.select(product_key().alias("id"), "last.*")
+    return absent_from(rows.withColumn("category_code", category_leaf("category_code")), keyed, ["id"])
+
+
+def old_id_map(old: DataFrame, extended: DataFrame) -> DataFrame:
+    """Each old row's product key, its ``outcome``, the attributes that the key has now, and whether that ``differs``.
+
+    ``extended`` is the keyed dimension with the :func:`products_to_carry_over`.
+    """
+    own = F.struct(category_leaf("category_code").alias("category_code"), "brand").alias("own")
+    keyed = old.select(F.col("id").alias("old_id"), "product_id", product_key().alias("product_hash"), own)
+    outcome = (
+        F.when(F.isnull("product_hash"), "no_key")
+        .when(F.isnull("carried_from"), "present")
+        .when(F.col("carried_from") == F.col("old_id"), "inserted")
+        .otherwise("merged")
+    )
+    differs = F.isnotnull("product_hash") & (F.struct("category_code", "brand") != F.col("own"))
+    mapped = keyed.join(extended.withColumnRenamed("id", "product_hash"), "product_hash", "left")
+    judged = mapped.withColumns({"outcome": outcome, "differs": differs})
+    return judged.select("old_id", "product_id", "product_hash", "outcome", "category_code", "brand", "differs")

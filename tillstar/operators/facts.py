@@ -7,44 +7,47 @@ from tillstar.functions.measures import total_or_null
 from tillstar.functions.product_key import product_key
 from tillstar.functions.times import DEFAULT_FLOOR, hour_key
 from tillstar.operators.merge import merge
-from tillstar.operators.staging import sales_near_run
+from tillstar.operators.staging import distinct_sales, history_of, sales_near_run
+from tillstar.sources.workspace import Keep, Saved
 
 FACT_KEY = ["date_key", "product_hash"]
-
-
-def fact_grain() -> list[Column]:
-    """What the sales of one fact have in common."""
-    return [hour_key().alias("date_key"), F.col("product_id")]
+MEASURES = ["sales_count", "price"]
 
 
 def hourly_facts(sales: DataFrame, **more_measures: Column) -> DataFrame:
-    """Total distinct sales per product and hour. Sales without a product key are left out.
+    """Total distinct sales per product and hour. Sales without a product key are left out."""
+    return _totals(sales.withColumn("date_key", hour_key()), sales_count=F.count("*"), **more_measures)
 
-    The shuffle is on the numeric id; the key is computed once per fact, afterwards.
-    """
-    measures = {"sales_count": F.count("*"), "price": total_or_null("price"), **more_measures}
-    keyed = sales.where(F.col("product_id") >= 0)
-    totals = keyed.groupBy(fact_grain()).agg(*(measure.alias(name) for name, measure in measures.items()))
-    return totals.select("date_key", product_key().alias("product_hash"), *measures)
 
+def facts_of_groups(landed: DataFrame, groups: Saved, floor: str = DEFAULT_FLOOR) -> DataFrame:
+    """The fact of each of the saved groups, counted over all landed rows; 0 and null where no sale is left."""
+    sales = distinct_sales(history_of(landed, groups), floor).withColumn("date_key", hour_key())
+    return _totals(sales.unionByName(groups.rows, allowMissingColumns=True), sales_count=F.count("event_time"))
 
-def facts_touched_by_run(landed: DataFrame, bound: int, floor: str = DEFAULT_FLOOR) -> DataFrame:
+
+def facts_touched_by_run(landed: DataFrame, bound: int, keep: Keep, floor: str = DEFAULT_FLOOR) -> DataFrame:
     """The facts that rows with an id above ``bound`` fall into, counted over all landed rows.
 
     Counting the run's rows alone would lose the earlier sales of an hour that gets late rows. ``earlier_sales``
     says how many of a fact's sales were known before the run.
     """
-    sales = sales_near_run(landed, bound, fact_grain(), floor)
-    facts = hourly_facts(sales, earlier_sales=F.count_if("seen_before"), touched=F.bool_or("in_run"))
-    return facts.where("touched").drop("touched")
+    return hourly_facts(sales_near_run(landed, bound, keep, floor), earlier_sales=F.count_if("seen_before"))
 
 
 def merge_facts(stored: DataFrame, facts: DataFrame) -> DataFrame:
     """Upsert facts. Measures are replaced, never added, so merging twice does no harm."""
-    return merge(stored, facts.select(*FACT_KEY, "sales_count", "price"), FACT_KEY)
+    return merge(stored, facts.select(*FACT_KEY, *MEASURES), FACT_KEY)
 
 
 def with_stored_rows(facts: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``stored_rows``, the number of stored facts that have the same product and hour."""
     counts = stored.groupBy(FACT_KEY).agg(F.count("*").alias("stored_rows"))
     return facts.join(counts, FACT_KEY, "left").fillna(0, "stored_rows")
+
+
+def _totals(sales: DataFrame, sales_count: Column, **more_measures: Column) -> DataFrame:
+    """The shuffle is on the numeric id; the key is computed once per fact, afterwards."""
+    measures = {"sales_count": sales_count, "price": total_or_null("price"), **more_measures}
+    keyed = sales.where(F.col("product_id") >= 0).groupBy("date_key", "product_id")
+    totals = keyed.agg(*(measure.alias(name) for name, measure in measures.items()))
+    return totals.select("date_key", product_key().alias("product_hash"), *measures)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OUTCOME = "outcome"
@@ -21,29 +21,41 @@ def absent_from(source: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Da
 def merge(stored: DataFrame, source: DataFrame, keys: Sequence[str], *, newer_by: str | None = None) -> DataFrame:
     """The stored rows after an upsert of ``source``, each with its ``outcome``.
 
-    ``source`` has one row per key. Every stored row with that key takes its other values, nulls included; a key
-    that is not stored is inserted; all else stays. With ``newer_by``, a stored row also stays if its value in that
-    column is greater than the source's.
+    ``source`` has one row per key; one with a null in its key is passed over. Every stored row with that key takes
+    its other values, nulls included; a key that is not stored is inserted; all else stays. With ``newer_by``, a stored
+    row also stays if its value in that column is greater than the source's.
 
-    This is a left join plus an anti join because Spark can split a hot stored key there, but not in a full join.
+    This is a left join plus an anti join because Spark can split a hot stored key there, but not in a full join. Both
+    take the source in the very same form, so it is computed and shuffled once.
     """
     values = [column for column in source.columns if column not in keys]
-    joined = stored.join(source.select(*keys, F.struct(*values).alias("incoming")), list(keys), "left")
+    incoming = source.where(reduce(and_, map(F.isnotnull, keys))).select(*keys, F.struct(*values).alias("incoming"))
 
     is_same = reduce(and_, (F.equal_null(f"incoming.{value}", value) for value in values))
     takes_over = F.isnotnull("incoming") & ~is_same
     if newer_by:
         takes_over &= F.coalesce(F.col(f"incoming.{newer_by}") >= F.col(newer_by), F.lit(True))
-    kept = joined.withColumns(
+    kept = stored.join(incoming, list(keys), "left").withColumns(
         {
             OUTCOME: F.when(takes_over, UPDATED).otherwise(UNCHANGED),
             **{value: F.when(takes_over, F.col(f"incoming.{value}")).otherwise(F.col(value)) for value in values},
         }
     )
-    inserted = absent_from(source, stored, keys).withColumn(OUTCOME, F.lit(INSERTED))
+    inserted = absent_from(incoming, stored, keys).select(*keys, "incoming.*", F.lit(INSERTED).alias(OUTCOME))
     return kept.select(*stored.columns, OUTCOME).unionByName(inserted, allowMissingColumns=True)
 
 
+def overlaid(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changed rows, and the stored ones whose unique key is not among them, each with ``is_changed``.
+
+    One shuffle both pairs the rows and leaves them in ranges of the key, ready to be written as files again.
+    """
+    both = stored.withColumn("is_changed", F.lit(False)).unionByName(changed.withColumn("is_changed", F.lit(True)))
+    precedence = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("is_changed")))
+    ranked = both.repartitionByRange(*keys).withColumn("precedence", precedence)
+    return ranked.where("precedence = 1").drop("precedence")
+
+
 def with_stored_id(merged: DataFrame) -> DataFrame:
     """Merged rows with ``stored_id`` in place of ``id``: the id that a row had before, null if it is new."""
     stored_id = F.when(F.col(OUTCOME) != INSERTED, F.col("id"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.schemas import BIGINT, INT, schema_of
 from tillstar.sources.literals import literal_rows
-from tillstar.sources.workspace import save
+from tillstar.sources.workspace import Keep, save
 
 
 def with_rising_id(rows: DataFrame, order: Sequence[str], above: int) -> DataFrame:
@@ -19,13 +19,13 @@ def with_rising_id(rows: DataFrame, order: Sequence[str], above: int) -> DataFra
     return ordered.withColumn("id", F.monotonically_increasing_id() + (above + 1))
 
 
-def with_running_total(rows: DataFrame, order: Sequence[Column], amount: str) -> DataFrame:
+def with_running_total(rows: DataFrame, order: Sequence[Column], amount: str, keep: Keep = save) -> DataFrame:
     """Add ``position`` (from 1), ``running_total`` and ``grand_total`` of a non-null amount along ``order``.
 
     The rows are cut into ranges that are summed on their own. Only one count and one sum per range are fetched, to
     tell each range what came before it.
     """
-    ranged = save(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())).rows
+    ranged = keep(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())).rows
     per_range = ranged.groupBy("range").agg(F.count("*"), F.sum(amount).alias("sum"))
     sum_type = per_range.schema["sum"].dataType
 

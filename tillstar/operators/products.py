@@ -1,4 +1,8 @@
-"""The product dimension: one row per product key, overwritten without history."""
+"""The product dimension: one row per product key, overwritten without history.
+
+A product takes the attributes of its last landed row. A row that was landed ``out_of_turn``, such as a missed document
+or one from a stream, only has a say if no document of the product is newer.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,38 +10,61 @@ from pyspark.sql import functions as F
 from tillstar.functions.product_key import product_key
 from tillstar.functions.times import DEFAULT_FLOOR, sold_after
 from tillstar.operators.merge import merge
-from tillstar.schemas import PRODUCT_CONFLICTS
+from tillstar.schemas import NEWEST_DOCUMENT, PRODUCT_CONFLICTS
 
 # The width of the dimension's text columns in relational targets.
 MAX_TEXT_LENGTH = 255
 
+ATTRIBUTES = ["category_code", "brand"]
 
-def product_summaries(landed: DataFrame, floor: str = DEFAULT_FLOOR, newest_by: str = "id") -> DataFrame:
-    """One row per product sold after the floor, with all that the dimension and its checks need.
 
-    That is its ``row_count``, its number of ``attribute_sets``, the length of its ``longest_text``, and the
-    ``source_id``, ``category_code`` and ``brand`` of the row that is greatest in ``newest_by``.
+def attribute_sets(landed: DataFrame, floor: str = DEFAULT_FLOOR, counted: DataFrame | None = None) -> DataFrame:
+    """Each combination of product and attributes sold after the floor, added to those already ``counted``.
 
-    Only the first grouping sees every row, and it shrinks a hot product to a few rows in each task.
+    It has its ``row_count``, the ``last_id`` of its rows that were landed in turn, and its ``newest`` document, with
+    the ``late_id`` of that row if it was not. This grouping shrinks a hot product to a few rows in each task.
     """
-    sets = (
-        landed.where(sold_after(floor))
-        .groupBy("product_id", "category_code", "brand")
-        .agg(F.count("*").alias("row_count"), F.max(newest_by).alias("source_id"))
+    knows_turns = "out_of_turn" in landed.columns
+    is_late = F.col("out_of_turn") if knows_turns else F.lit(False)
+    rows = landed.where(sold_after(floor)).select(
+        "product_id",
+        *ATTRIBUTES,
+        F.lit(1).alias("row_count"),
+        F.when(~is_late, F.col("id")).alias("last_id"),
+        F.struct("mongo_id", F.when(is_late, F.col("id")).alias("late_id")).alias("newest"),
     )
+    by_set = (rows if counted is None else rows.unionByName(counted)).groupBy("product_id", *ATTRIBUTES)
+    # Comparing documents takes a sort, which rows that were all landed in turn can do without.
+    newest = F.max("newest") if knows_turns else F.lit(None).cast(NEWEST_DOCUMENT)
+    return by_set.agg(F.sum("row_count").alias("row_count"), F.max("last_id").alias("last_id"), newest.alias("newest"))
+
+
+def summaries_of(sets: DataFrame) -> DataFrame:
+    """One row per product of some :func:`attribute_sets`, with all that the dimension and its checks need.
+
+    That is its ``row_count``, its number of ``attribute_sets``, the length of its ``longest_text``, and the id
+    (``source_id``), ``category_code`` and ``brand`` of the row that decides.
+    """
     products = sets.groupBy("product_id").agg(
         F.sum("row_count").alias("row_count"),
         F.count("*").alias("attribute_sets"),
-        F.max(F.greatest(F.length("category_code"), F.length("brand"))).alias("longest_text"),
-        F.max(F.struct("source_id", "category_code", "brand")).alias("newest"),
+        F.max(F.greatest(*map(F.length, ATTRIBUTES))).alias("longest_text"),
+        F.max(F.struct(F.col("last_id").alias("source_id"), *ATTRIBUTES)).alias("last"),
+        F.max_by(F.struct(F.col("newest.late_id").alias("source_id"), *ATTRIBUTES), "newest").alias("late"),
     )
-    return products.select("product_id", "row_count", "attribute_sets", "longest_text", "newest.*")
+    decided = products.withColumn("deciding", F.greatest("last", "late"))
+    return decided.select("product_id", "row_count", "attribute_sets", "longest_text", "deciding.*")
+
+
+def product_summaries(landed: DataFrame, floor: str = DEFAULT_FLOOR) -> DataFrame:
+    """The :func:`summaries_of` all products sold after the floor."""
+    return summaries_of(attribute_sets(landed, floor))
 
 
 def dimension_rows(summaries: DataFrame) -> DataFrame:
     """The products that have a key, as rows of the dimension with their ``source_id``."""
     keyed = summaries.where(F.col("product_id") >= 0)
-    return keyed.select(product_key().alias("id"), "category_code", "brand", "source_id")
+    return keyed.select(product_key().alias("id"), *ATTRIBUTES, "source_id")
 
 
 def merge_products(stored: DataFrame, products: DataFrame) -> DataFrame:
@@ -65,7 +92,7 @@ def conflicting_products(summaries: DataFrame) -> DataFrame:
 
 def observed_products(landed: DataFrame) -> DataFrame:
     """The earlier form of the product list: every combination of attributes that occurs."""
-    return landed.select("product_id", "category_id", "category_code", "brand").distinct()
+    return landed.select("product_id", "category_id", *ATTRIBUTES).distinct()
 
 
 def _is_true(condition: Column) -> Column:

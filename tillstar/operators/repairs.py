@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import total_or_null
-from tillstar.functions.times import hour_of_key
-from tillstar.operators.calendar import with_calendar_columns
+from tillstar.functions.times import hour_key, received_at, wall_clock
+from tillstar.operators.calendar import calendar_rows_of
 from tillstar.operators.constraints import unknown_products
-from tillstar.operators.facts import FACT_KEY
-from tillstar.schemas import CALENDAR, PRODUCTS
+from tillstar.operators.facts import FACT_KEY, MEASURES
+from tillstar.schemas import PRODUCTS, SALE_FIELDS
+from tillstar.sources.workspace import Keep
 
 
 def true_calendar_rows(calendar: DataFrame, facts: DataFrame) -> DataFrame:
     """The right row for every hour that the calendar has or a fact points to. Keys that name no hour get none."""
-    keys = calendar.select("date_key").unionByName(facts.select("date_key")).distinct()
-    hours = keys.select(hour_of_key().alias("hour_start")).dropna()
-    return with_calendar_columns(hours).select(CALENDAR.names)
+    return calendar_rows_of(calendar.select("date_key").unionByName(facts.select("date_key")))
 
 
 def products_lacking(dimension: DataFrame, facts: DataFrame, sold: DataFrame) -> DataFrame:
@@ -24,15 +23,37 @@ def products_lacking(dimension: DataFrame, facts: DataFrame, sold: DataFrame) ->
 
 
 def one_fact_per_pair(facts: DataFrame) -> DataFrame:
-    """The facts with each repeated product and hour added up under its least id, and the ``merged_rows`` of each.
+    """The facts with each repeated product and hour merged under its least id, and the ``merged_rows`` of each.
 
-    Facts with a null in either key cannot be told to belong together, so they stay apart.
+    Rows of a pair with equal measures are copies, as an upsert leaves them, and count once. Rows with different
+    measures are parts, as appending the totals of several runs leaves them, and are added up. Facts with a null in
+    either key cannot be told to belong together, so they stay apart.
     """
-    apart = F.when(F.isnull("date_key") | F.isnull("product_hash"), F.col("id"))
-    pairs = facts.groupBy(*FACT_KEY, apart).agg(
+    apart = F.when(F.isnull("date_key") | F.isnull("product_hash"), F.col("id")).alias("apart")
+    parts = facts.groupBy(*FACT_KEY, apart, *MEASURES).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    pairs = parts.groupBy(*FACT_KEY, "apart").agg(
         F.min("id").alias("id"),
         F.sum("sales_count").alias("sales_count"),
         total_or_null("price").alias("price"),
-        F.count("*").alias("merged_rows"),
+        F.sum("copies").alias("merged_rows"),
     )
-    return pairs.select("id", *FACT_KEY, "sales_count", "price", "merged_rows")
+    return pairs.select("id", *FACT_KEY, *MEASURES, "merged_rows")
+
+
+def dated_placeholder_sales(landed: DataFrame, placeholder: str, floor: str, keep: Keep) -> DataFrame:
+    """Each distinct sale that has the placeholder time, with its ``copies``, a ``recovered_time`` and its hour key.
+
+    That is the earliest time after the floor at which any row of its order was received, or without an order any of
+    its own copies. It is null if no document id tells such a time.
+    """
+    receipt = F.when(received_at() > wall_clock(floor), received_at())
+    content = [name for name in SALE_FIELDS if name != "event_time"]
+    undated = landed.where(F.col("event_time") == wall_clock(placeholder))
+    sales = keep(undated.groupBy(content).agg(F.count("*").alias("copies"), F.min(receipt).alias("own_receipt"))).rows
+
+    # Orders are merged before the join, and written before the next, so that a giant one burdens no single task.
+    receipts = landed.groupBy("order_id").agg(F.min(receipt).alias("order_receipt"))
+    orders = keep(receipts.join(keep(sales.select("order_id").distinct()).rows, "order_id", "semi")).rows
+    recovered = F.coalesce("order_receipt", "own_receipt")
+    dated = sales.join(orders, "order_id", "left")
+    return dated.select(*content, "copies", recovered.alias("recovered_time"), hour_key(recovered).alias("date_key"))

@@ -3,18 +3,27 @@
 Repeats are removed by aggregation, so the copies of a much-repeated sale shrink to one per task before the shuffle.
 """
 
-from collections.abc import Collection, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Collection
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.product_key import product_key
-from tillstar.functions.times import DEFAULT_FLOOR, date_of_day_key, day_key, hour_key, sold_after
+from tillstar.functions.times import (
+    DEFAULT_FLOOR,
+    date_of_day_key,
+    day_key_of_date,
+    day_of_hour_key,
+    hour_key,
+    sold_after,
+)
 from tillstar.schemas import SALE_FIELDS
+from tillstar.sources.workspace import Keep, Saved
 
-# The most 64-bit hashes that narrowing the history will broadcast.
-MAX_BROADCAST_HASHES = 4_000_000
+# Every row is tested against a filter on days, so it spells out no more than this many of the gaps between them.
+GAPS_IN_A_FILTER = 32
 
 
 def distinct_contents(landed: DataFrame) -> DataFrame:
@@ -37,59 +46,60 @@ def stage_sales(landed: DataFrame, floor: str = DEFAULT_FLOOR) -> DataFrame:
     return with_star_keys(distinct_sales(landed, floor))
 
 
-def rows_per_day(rows: DataFrame) -> dict[int, int]:
-    """The number of rows on each day (yyyymmdd). The calendar, not the data, bounds the size of the answer."""
-    return dict(rows.groupBy(day_key().alias("day")).count().collect())
+def days_present() -> Column:
+    """An aggregate of the days (yyyymmdd) in ``date_key``. The calendar, not the data, bounds its size."""
+    return F.collect_set(day_of_hour_key())
 
 
-def on_days(rows: DataFrame, days: Collection[int]) -> DataFrame:
-    """The rows of the given days (yyyymmdd)."""
-    return rows.where(_is_on(days))
+def around_days(rows: DataFrame, days: Collection[int]) -> DataFrame:
+    """The rows of the given days (yyyymmdd) and maybe of short gaps between them, by ranges that reach the scan."""
+    if "date_key" in rows.columns:
+        ranges = [f"date_key BETWEEN {day_key_of_date(a)}00 AND {day_key_of_date(b)}23" for a, b in _stretches(days)]
+    else:
+        between = "event_time BETWEEN TIMESTAMP_NTZ '{}' AND TIMESTAMP_NTZ '{} 23:59:59.999999'"
+        ranges = [between.format(*stretch) for stretch in _stretches(days)]
+    return rows.where(" OR ".join(ranges) or "false")
 
 
-def history_near(
-    history: DataFrame,
-    new_rows: DataFrame,
-    new_rows_per_day: Mapping[int, int],
-    group: Sequence[str | Column],
-    max_hashes: int = MAX_BROADCAST_HASHES,
-) -> DataFrame:
-    """Narrow ``history`` to the groups that ``new_rows`` touch, without shuffling it.
+def fact_groups(rows: DataFrame) -> DataFrame:
+    """The distinct pairs of ``date_key`` and ``product_id`` that landed rows fall into."""
+    return rows.select(hour_key().alias("date_key"), "product_id").distinct()
 
-    A run brings many rows for its last few days and a sprinkle of late ones for all other days. For the lightest
-    days, as far as ``max_hashes`` reaches, the hashes of the touched groups are broadcast; the other touched days
-    are kept whole. So the result holds every touched group and maybe some more, and each of them completely.
-    A group must lie within one day.
+
+def history_of(landed: DataFrame, groups: Saved) -> DataFrame:
+    """All landed rows of some :func:`fact_groups`, which were saved with their ``days``.
+
+    Spark knows the size of saved rows, so it shuffles the history only if the groups are too many to broadcast.
     """
-    lightest_first = sorted(new_rows_per_day, key=new_rows_per_day.get)
-    light_count = sum(size <= max_hashes for size in accumulate(map(new_rows_per_day.get, lightest_first)))
-    light_days, heavy_days = lightest_first[:light_count], lightest_first[light_count:]
+    is_in_group = (hour_key() == F.col("its_hour")) & F.col("product_id").eqNullSafe(F.col("its_product"))
+    keys = groups.rows.select(F.col("date_key").alias("its_hour"), F.col("product_id").alias("its_product"))
+    return around_days(landed, groups.metrics["days"]).join(keys, is_in_group, "left_semi")
 
-    group_hash = F.xxhash64(*group)
-    hashes = on_days(new_rows, light_days).select(group_hash.alias("touched_hash")).distinct()
-    marked = on_days(history, new_rows_per_day).join(F.broadcast(hashes), group_hash == F.col("touched_hash"), "left")
-    return marked.where(F.isnotnull("touched_hash") | _is_on(heavy_days)).drop("touched_hash")
 
+def history_touched_above(landed: DataFrame, bound: int, keep: Keep, floor: str = DEFAULT_FLOOR) -> DataFrame:
+    """The rows after the floor, old and new, of every product and hour that has one with an id above ``bound``."""
+    rows = landed.where(sold_after(floor))
+    return history_of(rows, keep(fact_groups(rows.where(F.col("id") > bound)), days=days_present()))
 
-def sales_near_run(landed: DataFrame, bound: int, group: Sequence[str | Column], floor: str) -> DataFrame:
-    """The distinct sales of (at least) the groups touched by the rows with an id above ``bound``.
+
+def sales_near_run(landed: DataFrame, bound: int, keep: Keep, floor: str = DEFAULT_FLOOR) -> DataFrame:
+    """The distinct sales in :func:`history_touched_above`.
 
     ``in_run`` tells whether a sale has a copy above the bound, and ``seen_before`` whether it has one at or below.
     """
-    rows = landed.where(sold_after(floor))
-    new_rows = rows.where(F.col("id") > bound)
-    near = history_near(rows, new_rows, rows_per_day(new_rows), group)
-    return near.groupBy(SALE_FIELDS).agg(
-        (F.max("id") > bound).alias("in_run"), (F.min("id") <= bound).alias("seen_before")
-    )
+    by_sale = history_touched_above(landed, bound, keep, floor).groupBy(SALE_FIELDS)
+    return by_sale.agg((F.max("id") > bound).alias("in_run"), (F.min("id") <= bound).alias("seen_before"))
 
 
-def stage_run(landed: DataFrame, bound: int, floor: str = DEFAULT_FLOOR) -> DataFrame:
+def stage_run(landed: DataFrame, bound: int, keep: Keep, floor: str = DEFAULT_FLOOR) -> DataFrame:
     """The staging rows of the run that landed the ids above ``bound``, each with ``seen_before``."""
-    sales = with_star_keys(sales_near_run(landed, bound, SALE_FIELDS, floor).where("in_run"))
+    sales = with_star_keys(sales_near_run(landed, bound, keep, floor).where("in_run"))
     return sales.select(*SALE_FIELDS, "product_hash", "date_key", "seen_before")
 
 
-def _is_on(days: Collection[int]) -> Column:
-    dates = ", ".join(f"DATE '{date_of_day_key(day)}'" for day in days)
-    return F.expr(f"to_date(event_time) IN ({dates})") if days else F.lit(False)
+def _stretches(days: Collection[int]) -> list[tuple[date, date]]:
+    """The first and last date of each stretch that the widest gaps leave."""
+    dates = sorted(map(date_of_day_key, days))
+    gaps = sorted(((b - a).days, at) for at, (a, b) in enumerate(pairwise(dates), 1) if (b - a).days > 1)
+    cuts = sorted(at for _, at in gaps[-GAPS_IN_A_FILTER:])
+    return [(dates[start], dates[stop - 1]) for start, stop in pairwise([0, *cuts, len(dates)]) if start < stop]

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.times import event_date
 from tillstar.operators import run_state
 from tillstar.operators.documents import (
     BAD_VALUE,
@@ -25,12 +26,16 @@ from tillstar.operators.numbering import with_rising_id
 from tillstar.plans.settings import DEFAULTS, LoadSettings, Step
 from tillstar.schemas import PRICE
 from tillstar.session import run_together
-from tillstar.sources.table import Table
+from tillstar.sources.exports import export_table
+from tillstar.sources.table import Notes, Table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sources.workspace import Saved, saved_briefly
 
 log = logging.getLogger(__name__)
 
+# The note in which the run state remembers how far the mark had come before it was moved back.
+HIGHEST_MARK = "highest_mark"
+
 
 class BadDocumentError(ValueError):
     """A strict load met a document with a bad value."""
@@ -38,17 +43,21 @@ class BadDocumentError(ValueError):
 
 @dataclass(frozen=True)
 class LandingReport:
-    """What one landing did. Fewer documents land than are valid if a stopped run had landed some already."""
+    """What one landing did. Fewer documents land than are valid if a stopped run had landed some already.
+
+    ``bound`` is the greatest landing id before it began, or 0. Exactly the rows that it landed lie above.
+    """
 
     documents_read: int
     valid_documents: int
     documents_landed: int
     last_valid_id: str | None
+    bound: int
 
     def __str__(self) -> str:
         return (
             f"{self.valid_documents} of {self.documents_read} documents are valid and {self.documents_landed} "
-            f"were landed; the last valid id is {self.last_valid_id}"
+            f"were landed above id {self.bound}; the last valid id is {self.last_valid_id}"
         )
 
 
@@ -62,9 +71,11 @@ def start_mark(warehouse: Warehouse) -> str | None:
     return None if warehouse.landing.is_empty() else run_state.read_mark(warehouse.run_state.read())
 
 
-def store_mark(warehouse: Warehouse, mark: str | None) -> None:
-    """Set the mark. Moving it back is safe: the next load lands only what it then finds missing."""
-    warehouse.run_state.replace(run_state.with_values(warehouse.run_state.read(), {run_state.MARK: mark}))
+def move_mark(warehouse: Warehouse, mark: str) -> None:
+    """Set the mark by hand. Moving it back is safe: the next load lands what it then finds missing, out of turn."""
+    state = warehouse.run_state
+    highest = max(run_state.read_mark(state.read()) or "", state.notes.get(HIGHEST_MARK, ""))
+    _store_mark(warehouse, mark, {HIGHEST_MARK: highest})
 
 
 def land_documents(documents: DataFrame, warehouse: Warehouse, settings: LoadSettings = DEFAULTS) -> LandingReport:
@@ -78,18 +89,23 @@ def land_documents(documents: DataFrame, warehouse: Warehouse, settings: LoadSet
     if mark is None and not landing.is_empty():
         log.warning("there is no mark, so this is a first load and replaces the rows of %s", landing.folder)
 
+    def in_order(sales: DataFrame) -> DataFrame:
+        was_missed = F.col("mongo_id") < warehouse.run_state.notes.get(HIGHEST_MARK, "")
+        numbered = with_rising_id(sales, ["mongo_id", "position"], above=landing.max_id)
+        return numbered.withColumn("out_of_turn", was_missed)
+
     def land(batch: Saved) -> int:
         ranges = _id_ranges(batch, settings.landing_slices)
         if mark is None:
             if ranges and run_state.read_mark(warehouse.run_state.read()) is not None:
                 # Left in place, the old mark would hide documents from a restart once the first rows are landed.
-                store_mark(warehouse, None)
-            landing.truncate()
+                _store_mark(warehouse, None)
+            warehouse.empty_landing()
         landed = 0
         for ids in ranges:
-            landed += _append_unlanded(batch, ids, landing, in_order=True)
+            landed += _append_unlanded(batch, ids, landing, in_order)
             settings.reached(Step.ROWS_LANDED)
-            store_mark(warehouse, ids.last)
+            _store_mark(warehouse, ids.last)
             settings.reached(Step.MARK_STORED)
         return landed
 
@@ -97,17 +113,41 @@ def land_documents(documents: DataFrame, warehouse: Warehouse, settings: LoadSet
 
 
 def land_arrivals(documents: DataFrame, warehouse: Warehouse, settings: LoadSettings = DEFAULTS) -> LandingReport:
-    """Land those of the documents that are not landed yet, in no particular order. The mark plays no part."""
+    """Land those of the documents that are not landed yet, as out of turn. The mark plays no part."""
+
+    def out_of_turn(sales: DataFrame) -> DataFrame:
+        return sales.withColumn("out_of_turn", F.lit(True))
 
     def land(batch: Saved) -> int:
         ranges = _id_ranges(batch, slices=1)
-        landed = sum(_append_unlanded(batch, ids, warehouse.landing, in_order=False) for ids in ranges)
+        landed = sum(_append_unlanded(batch, ids, warehouse.landing, out_of_turn) for ids in ranges)
         settings.reached(Step.ROWS_LANDED)
         return landed
 
     return _land_batch(check_documents(documents), warehouse, settings, land)
 
 
+def land_by_date(documents: DataFrame, folder: str) -> DataFrame:
+    """Write all valid documents to ``landed``, a plain table with a folder for each ``event_date``, and read it back.
+
+    The others go to ``quarantine`` beside it. Both take the place of earlier ones.
+    """
+    with saved_briefly(documents.sparkSession, check_documents(documents)) as batch:
+        dated = valid_sales(batch.rows).select("*", event_date())
+        landed, _ = run_together(
+            documents.sparkSession,
+            partial(export_table, dated, f"{folder}/landed", divided_by="event_date"),
+            partial(export_table, rejected_documents(batch.rows), f"{folder}/quarantine"),
+        )
+    return landed
+
+
+def set_aside(rejected: DataFrame, quarantine: Table, overlap: Column | str = "true") -> None:
+    """Append the invalid documents that the quarantine lacks. Only its rows that meet ``overlap`` are compared."""
+    with _not_yet_in(quarantine, rejected, ["mongo_id", "body"], overlap) as lacking:
+        quarantine.append(lacking)
+
+
 def fail_on_bad_value(checked: DataFrame) -> None:
     """Raise :class:`BadDocumentError` for the first document with a bad value, if there is one."""
     bad = checked.where(F.col("reason") == BAD_VALUE).select("mongo_id", "field").orderBy("mongo_id").first()
@@ -124,6 +164,10 @@ def append_extract(extract: DataFrame, warehouse: Warehouse) -> None:
     log.info("%d rows were landed and %d set aside", landed.row_count, unusable.row_count)
 
 
+def _store_mark(warehouse: Warehouse, mark: str | None, notes: Notes = None) -> None:
+    warehouse.run_state.replace(run_state.with_values(warehouse.run_state.read(), {run_state.MARK: mark}), notes)
+
+
 def _land_batch(
     checked: DataFrame, warehouse: Warehouse, settings: LoadSettings, land: Callable[[Saved], int]
 ) -> LandingReport:
@@ -132,45 +176,41 @@ def _land_batch(
     The checked documents are written down first. They are thus parsed and counted in a single pass, and every step
     sees the same ones even if the source grows meanwhile.
     """
+    bound = warehouse.landing.max_id
     numbered = checked.withColumn("position", F.monotonically_increasing_id())
     with saved_briefly(warehouse.spark, numbered, first_id=F.min("mongo_id"), **validation_counts()) as batch:
         if settings.strict_documents:
             fail_on_bad_value(batch.rows)
-        set_aside = partial(_set_aside, batch, warehouse.quarantine)
-        landed, _ = run_together(warehouse.spark, partial(land, batch), set_aside)
-    report = LandingReport(batch.row_count, batch.metrics["valid_count"], landed, batch.metrics["last_valid_id"])
+        # Invalid documents above the mark come again in every run.
+        may_be_in_batch = (F.col("mongo_id") >= batch.metrics["first_id"]) | F.isnull("mongo_id")
+        quarantine = partial(set_aside, rejected_documents(batch.rows), warehouse.quarantine, may_be_in_batch)
+        landed, _ = run_together(warehouse.spark, partial(land, batch), quarantine)
+    report = LandingReport(batch.row_count, batch.metrics["valid_count"], landed, batch.metrics["last_valid_id"], bound)
     log.info("%s", report)
     return report
 
 
-def _set_aside(batch: Saved, quarantine: Table) -> None:
-    """Append the invalid documents that the quarantine lacks; those above the mark come again in every run."""
-    may_be_in_batch = (F.col("mongo_id") >= batch.metrics["first_id"]) | F.isnull("mongo_id")
-    with _not_yet_in(quarantine, rejected_documents(batch.rows), ["mongo_id", "body"], may_be_in_batch) as rejected:
-        quarantine.append(rejected)
-
-
-def _append_unlanded(batch: Saved, ids: IdRange, landing: Table, *, in_order: bool) -> int:
+def _append_unlanded(batch: Saved, ids: IdRange, landing: Table, prepare: Callable[[DataFrame], DataFrame]) -> int:
     # Ids rise with time, so Parquet statistics let this range skip nearly all of the landing table.
     in_range = F.col("mongo_id").between(*ids)
     with _not_yet_in(landing, valid_sales(batch.rows).where(in_range), ["mongo_id"], in_range) as sales:
-        if in_order:
-            sales = with_rising_id(sales, ["mongo_id", "position"], above=landing.version.max_id)
-        return landing.append(sales.drop("position")).row_count
+        return landing.append(prepare(sales).drop("position")).row_count
 
 
 @contextmanager
-def _not_yet_in(table: Table, rows: DataFrame, key: Sequence[str], overlap: Column) -> Iterator[DataFrame]:
+def _not_yet_in(table: Table, rows: DataFrame, key: Sequence[str], overlap: Column | str) -> Iterator[DataFrame]:
     """The rows whose key, nulls included, is not among the table's rows that meet ``overlap``.
 
-    Those keys are written down first. As a rule they are few, and once Spark knows that, it does not shuffle ``rows``.
+    Only the keys that both have are written down. As a rule they are few, and once Spark knows that, it does not
+    shuffle ``rows``.
     """
     if table.is_empty():
         yield rows
         return
-    stored_keys = table.read().where(overlap).select(F.struct(*key).alias("stored_key")).distinct()
-    with saved_briefly(table.spark, stored_keys) as stored:
-        yield rows.join(stored.rows, F.struct(*key) == F.col("stored_key"), "left_anti")
+    whole_key = F.struct(*key).alias("stored_key")
+    common = table.read().where(overlap).select(whole_key).join(rows.select(whole_key), "stored_key", "semi")
+    with saved_briefly(table.spark, common.distinct()) as known:
+        yield rows.join(known.rows, F.struct(*key) == F.col("stored_key"), "left_anti")
 
 
 def _id_ranges(batch: Saved, slices: int) -> list[IdRange]:

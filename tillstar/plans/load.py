@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tillstar.plans.landing import LandingReport, land_documents
 from tillstar.plans.settings import DEFAULTS, LoadSettings
 from tillstar.plans.star import is_unfinished, refresh_star
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.warehouse import Warehouse, drop_tables
 
 log = logging.getLogger(__name__)
 
@@ -26,16 +26,16 @@ def run_load(documents: DataFrame, folder: str, settings: LoadSettings = DEFAULT
     """Land the new documents in the warehouse in ``folder``, and bring its star up to date.
 
     ``documents`` has a ``body`` of JSON text and, unless the id is to be taken from there, a ``mongo_id``. A load
-    knows earlier ones only through the written tables. It ends after landing if it read no valid document and no
-    earlier load has left work undone.
+    knows earlier ones only through the written tables. It ends after landing if it read no valid document, the
+    floor is the same, and no earlier load has left work undone.
     """
-    warehouse = Warehouse(documents.sparkSession, folder, settings.period)
     if settings.start_from_scratch:
-        warehouse.clear()
+        drop_tables(documents.sparkSession, folder)
+    warehouse = Warehouse(documents.sparkSession, folder)
     warehouse.create_missing_tables()
 
     landing = land_documents(documents, warehouse, settings)
-    skipped = landing.valid_documents == 0 and not is_unfinished(warehouse)
+    skipped = landing.valid_documents == 0 and not is_unfinished(warehouse, settings)
     if skipped:
         log.info("no new valid document: staging, dimensions and facts are skipped")
     else:

@@ -1,10 +1,8 @@
-"""Repairs for a star that was taken over from elsewhere. Each is one write, keeps all totals and can be repeated."""
+"""Repairs for a star that was taken over from elsewhere. Each is one write and can be repeated."""
 
 import logging
 from functools import partial
 
-from pyspark.sql import functions as F
-
 from tillstar.functions.times import DEFAULT_FLOOR
 from tillstar.operators.merge import merge
 from tillstar.operators.products import dimension_rows, product_summaries
@@ -28,16 +26,16 @@ def repair_star(warehouse: Warehouse, floor: str = DEFAULT_FLOOR) -> None:
 def repair_calendar(warehouse: Warehouse) -> Saved:
     """Correct the stored hours and insert those that facts need. Returns the calendar, with each ``outcome``."""
     rows = true_calendar_rows(warehouse.calendar.read(), warehouse.facts.read())
-    return warehouse.calendar.update(rows, partial(merge, keys=["date_key"]))
+    return warehouse.calendar.replace(merge(warehouse.calendar.read(), rows, ["date_key"]))
 
 
 def complete_products(warehouse: Warehouse, floor: str = DEFAULT_FLOOR) -> Saved:
     """Append the products that facts point to but the dimension lacks, and return them."""
     sold = dimension_rows(product_summaries(warehouse.landing.read(), floor))
     lacking = products_lacking(warehouse.products.read(), warehouse.facts.read(), sold)
-    return warehouse.products.append(lacking.withColumn("source_id", F.lit(None)))
+    return warehouse.products.append(lacking)
 
 
 def collapse_facts(warehouse: Warehouse) -> Saved:
-    """Add up the facts that repeat a product and hour. Returns all facts, with the ``merged_rows`` of each."""
-    return warehouse.facts.replace(one_fact_per_pair(warehouse.facts.read()))
+    """Merge the facts that repeat a product and hour. Returns all facts, with the ``merged_rows`` of each."""
+    return warehouse.facts.replace(one_fact_per_pair(warehouse.facts.read()).repartitionByRange("date_key", "id"))

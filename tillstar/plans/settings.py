@@ -2,11 +2,9 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 from enum import StrEnum
 
 from tillstar.functions.times import DEFAULT_FLOOR
-from tillstar.sources.table import Period
 
 
 class Step(StrEnum):
@@ -38,26 +36,21 @@ class LoadSettings:
     """The settings of a load.
 
     Attributes:
-        floor: Only sales strictly after this time reach the star.
-        period: How a new warehouse divides its landing and fact tables.
-        start_from_scratch: Discard all stored rows and run state first.
+        floor: Only sales strictly after this time reach the star. A star that has another floor is brought in line.
+        start_from_scratch: Drop all tables first, the run state included.
         strict_documents: Fail on a document with a bad value. Incomplete documents are still only set aside.
         strict_products: Fail, before the dimension is written, on a product without a key, with conflicting
             attributes or with over-long text.
         landing_slices: Land the documents in this many ranges of ids, storing the mark after each, so that a stop
             during a large backlog costs one range only.
-        recount_from: Update only the facts from this day on. Late sales of earlier days are landed, but wait for a
-            load without this setting, so that a daily load need not rewrite all history for a few of them.
         on_step: Called after each :class:`Step`. It may raise to stop the load; the next load carries on.
     """
 
     floor: str = DEFAULT_FLOOR
-    period: Period = Period.DAY
     start_from_scratch: bool = False
     strict_documents: bool = False
     strict_products: bool = False
     landing_slices: int = 1
-    recount_from: date = date.min
     on_step: Callable[[Step], None] | None = None
 
     def __post_init__(self) -> None:

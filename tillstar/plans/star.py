@@ -1,151 +1,69 @@
-"""Carrying landed rows into the star: staging, calendar and products side by side, and then the facts.
+"""Carrying landed rows into the star: staging, calendar and products, and then the facts.
 
 The fact table notes, in one step with its rows, how much of the landing table it reflects. Whatever was
 landed after that is pending, whichever run landed it. All earlier steps can be repeated without harm.
 """
 
-import logging
-from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillstar.functions.times import date_of_day_key, sold_after
-from tillstar.operators.calendar import fixed_span, missing_hours
-from tillstar.operators.facts import fact_grain, hourly_facts, merge_facts
-from tillstar.operators.products import (
-    conflicting_products,
-    dimension_rows,
-    merge_obstacles,
-    merge_products,
-    product_summaries,
-)
-from tillstar.operators.staging import history_near, on_days, rows_per_day, stage_sales
+from tillstar.operators.facts import FACT_KEY, hourly_facts
+from tillstar.operators.staging import days_present, history_touched_above, stage_run, stage_sales
+from tillstar.plans.corrections import move_floor, recount_stale_facts
+from tillstar.plans.dimensions import cover_days, refresh_products
+from tillstar.plans.facts import Progress, upsert_facts
 from tillstar.plans.settings import DEFAULTS, LoadSettings, Step
-from tillstar.schemas import TEXT
 from tillstar.session import run_together
-from tillstar.sources.table import Notes, Table
 from tillstar.sources.warehouse import COPIED_THROUGH, Warehouse
-from tillstar.sources.workspace import Saved, saved_briefly
-
-log = logging.getLogger(__name__)
-
-
-class ProductMergeError(ValueError):
-    """A strict merge met a product that it cannot take as it is."""
-
-
-class Progress(NamedTuple):
-    """How much of the landing table the facts reflect, as kept in their notes.
-
-    Attributes:
-        floor: The floor under which the sales were counted.
-        landed_through: Rows with a greater id are pending.
-        landing_version: Folders up to this version hold no pending row, and need not be opened to find them.
-        sale_days: The first and last day (yyyymmdd) with a sale so far.
-    """
-
-    floor: str | None = None
-    landed_through: int = -(2**63)
-    landing_version: int = 0
-    sale_days: Sequence[int] = ()
-
-    @classmethod
-    def of(cls, facts: Table) -> "Progress":
-        return cls(**facts.notes.get("progress", {}))
+from tillstar.sources.workspace import Keep, Saved, scratch_space
 
-    def as_notes(self) -> Notes:
-        return {"progress": self._asdict()}
 
-
-def is_unfinished(warehouse: Warehouse) -> bool:
-    """Whether a load has landed rows that are not in the star. Rows that came with a copy do not count."""
+def is_unfinished(warehouse: Warehouse, settings: LoadSettings = DEFAULTS) -> bool:
+    """Whether the star lacks landed rows or a correction, or has another floor. Rows of a copy do not count."""
     landing, done = warehouse.landing, Progress.of(warehouse.facts)
-    return landing.version.max_id > max(done.landed_through, landing.notes.get(COPIED_THROUGH, 0))
-
+    has_pending = landing.max_id > max(done.landed_through or 0, landing.notes.get(COPIED_THROUGH, 0))
+    return has_pending or done.has_other_floor(settings.floor) or not warehouse.stale_facts.is_empty()
 
-def refresh_star(warehouse: Warehouse, settings: LoadSettings = DEFAULTS, *, landed_in_order: bool = True) -> None:
-    """Bring the star to where a recount of all landed rows would bring it, by recounting the touched facts only.
 
-    A product takes the attributes of its last landed row or, unless ``landed_in_order``, of its newest document.
-    Under a new floor, every row is pending again.
-    """
-    landing, done = warehouse.landing, Progress.of(warehouse.facts)
-    if done.floor != settings.floor:
-        done = Progress(settings.floor)
-    pending = landing.read(since=done.landing_version).where(F.col("id") > done.landed_through)
-    pending = pending.where(sold_after(settings.floor))
-    pending_per_day = rows_per_day(pending)
-    reached = done._replace(landed_through=landing.version.max_id, landing_version=landing.version.number)
-    if not pending_per_day:
-        warehouse.facts.note(reached.as_notes())
+def refresh_star(warehouse: Warehouse, settings: LoadSettings = DEFAULTS) -> None:
+    """Bring the star to where a recount of all landed rows would bring it, by recounting the touched facts only."""
+    move_floor(warehouse, settings)
+    table, done = warehouse.facts, Progress.of(warehouse.facts)
+    has_stale_facts = not warehouse.stale_facts.is_empty()
+    if done.landed_through == warehouse.landing.max_id and not has_stale_facts:
         return
-
-    sale_days = [*pending_per_day, *done.sale_days]
-    reached = reached._replace(sale_days=[min(sale_days), max(sale_days)])
-    due_per_day = {day: rows for day, rows in pending_per_day.items() if date_of_day_key(day) >= settings.recount_from}
-    run_together(
-        warehouse.spark,
-        partial(_rebuild_staging, warehouse, pending, due_per_day, done, settings),
-        partial(_cover_days, warehouse.calendar, *reached.sale_days),
-        partial(upsert_products, pending, warehouse, settings, landed_in_order=landed_in_order),
-    )
-    settings.reached(Step.DIMENSIONS_WRITTEN)
-    notes = reached.as_notes() if due_per_day == pending_per_day else None
-    warehouse.facts.update(hourly_facts(warehouse.staging.read()), merge_facts, notes)
+    with scratch_space(warehouse.spark) as keep:
+        stage = partial(_stage_and_cover, warehouse, done, settings, keep)
+        (staged, sale_days), _ = run_together(warehouse.spark, stage, partial(refresh_products, warehouse, settings))
+        settings.reached(Step.DIMENSIONS_WRITTEN)
+        if has_stale_facts:
+            recount_stale_facts(warehouse, settings, keep)
+
+        notes = Progress(settings.floor, warehouse.landing.max_id, sale_days).as_notes()
+        if table.is_empty():
+            table.append(hourly_facts(staged.rows).repartitionByRange(*FACT_KEY), notes)
+        else:
+            upsert_facts(table, keep(hourly_facts(staged.rows), days=days_present()), keep, notes)
     settings.reached(Step.FACTS_WRITTEN)
 
 
-def upsert_products(
-    landed: DataFrame, warehouse: Warehouse, settings: LoadSettings = DEFAULTS, *, landed_in_order: bool = True
-) -> Saved:
-    """Merge the products of the landed rows into the dimension, and report those whose rows disagree.
+def stage_above(warehouse: Warehouse, bound: int, floor: str) -> Saved:
+    """Replace the staging table by the sales of the run that began at ``bound``. Returns them with ``seen_before``."""
+    with scratch_space(warehouse.spark) as keep:
+        return warehouse.staging.replace(stage_run(warehouse.landing.read(), bound, keep, floor))
 
-    Returns the dimension as written, with the ``outcome`` of each row.
-    """
-    summaries = product_summaries(landed, settings.floor, newest_by="id" if landed_in_order else "mongo_id")
-    dimension, report = warehouse.products, warehouse.product_conflicts
-    with saved_briefly(warehouse.spark, summaries) as saved:
-        if settings.strict_products:
-            fail_on_obstacle(merge_obstacles(saved.rows))
-        products = dimension_rows(saved.rows)
-        if landed_in_order:
-            # Without a document id to compare, the merge lets these rows win.
-            products = products.withColumn("source_id", F.lit(None).cast(TEXT))
-        merged, conflicts = run_together(
-            warehouse.spark,
-            partial(dimension.replace, merge_products(dimension.read(), products)),
-            partial(report.replace, conflicting_products(saved.rows)),
-        )
-    if conflicts.row_count:
-        log.info("%d products have conflicting attributes; see %s", conflicts.row_count, report.folder)
-    return merged
 
-
-def fail_on_obstacle(obstacles: DataFrame) -> None:
-    """Raise :class:`ProductMergeError` for the first product that a strict merge cannot take, if there is one."""
-    first = obstacles.orderBy("product_id").first()
-    if first:
-        faults = ", ".join(fault for fault in ("no_key", "conflicting", "too_long") if first[fault])
-        raise ProductMergeError(f"product {first.product_id} cannot be merged: {faults}")
-
-
-def _rebuild_staging(
-    warehouse: Warehouse, pending: DataFrame, due_per_day: Mapping[int, int], done: Progress, settings: LoadSettings
-) -> None:
-    """Stage all sales, old and new, of the facts that the pending rows touch on the given days."""
-    landing = warehouse.landing
-    rows = landing.read(days=due_per_day)
-    if landing.paths(days=due_per_day) == landing.paths(days=due_per_day, since=done.landing_version):
-        rows = on_days(rows, due_per_day)
-    else:
-        rows = history_near(rows, pending, due_per_day, fact_grain())
-    warehouse.staging.replace(stage_sales(rows, settings.floor))
+def _stage_and_cover(
+    warehouse: Warehouse, done: Progress, settings: LoadSettings, keep: Keep
+) -> tuple[Saved, list[int]]:
+    """Stage all sales, old and new, of the facts that pending rows touch, and extend the calendar to their days."""
+    rows = warehouse.landing.read()
+    if done.landed_through is not None:
+        rows = history_touched_above(rows, done.landed_through, keep, settings.floor)
+    staged = warehouse.staging.replace(stage_sales(rows, settings.floor), days=days_present())
     settings.reached(Step.STAGED)
 
-
-def _cover_days(calendar: Table, first_day: int, last_day: int) -> None:
-    span = fixed_span(calendar.spark, date_of_day_key(first_day), date_of_day_key(last_day))
-    calendar.append(missing_hours(calendar.read(), span))
+    days = [*staged.metrics["days"], *done.sale_days]
+    if not days:
+        return staged, []
+    cover_days(warehouse.calendar, min(days), max(days))
+    return staged, [min(days), max(days)]

@@ -1,6 +1,8 @@
 """What loads have left in a warehouse, read from its written tables."""
 
 from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +10,16 @@ from pyspark.sql import functions as F
 from tillstar.functions.measures import count_total, total, total_or_null
 from tillstar.functions.times import day_of_hour_key, event_date
 from tillstar.operators import run_state
+from tillstar.operators.facts import FACT_KEY
 from tillstar.operators.profiling import daily_counts, union_all
 from tillstar.operators.reports import with_dimensions
 from tillstar.plans.load import LoadReport
-from tillstar.schemas import BIGINT, BOOLEAN, INT, schema_of
+from tillstar.schemas import BIGINT, BOOLEAN, DATE, INT, schema_of
 from tillstar.sources.literals import literal_rows
 from tillstar.sources.warehouse import Warehouse
 
 _RUNS = schema_of(run_no=INT, documents_read=BIGINT, valid_documents=BIGINT, documents_landed=BIGINT, skipped=BOOLEAN)
+_FLOORS = schema_of(step_no=INT, date_floor=DATE)
 
 # The column whose range says most about each table.
 _RANGE_COLUMNS = {
@@ -50,9 +54,9 @@ def table_ranges(warehouse: Warehouse) -> DataFrame:
     return union_all(summary(name, column) for name, column in _RANGE_COLUMNS.items())
 
 
-def landed_by_date(warehouse: Warehouse) -> DataFrame:
-    """For each date: the landed rows, their distinct products, total price and range of document ids."""
-    by_product = warehouse.landing.read().groupBy(event_date(), "product_id")
+def landed_by_date(landed: DataFrame) -> DataFrame:
+    """For each ``event_date``: the landed rows, their distinct products, total price and range of document ids."""
+    by_product = landed.groupBy("event_date", "product_id")
     per_product = by_product.agg(
         F.count("*").alias("rows"),
         F.sum("price").alias("price"),
@@ -80,32 +84,60 @@ def appended_by_date(warehouse: Warehouse, above_id: int) -> DataFrame:
 
 def totals_by_date(warehouse: Warehouse) -> DataFrame:
     """For each date with landed rows: their number, and the number and totals of that date's facts."""
-    landed = daily_counts(warehouse.landing.read()).withColumnRenamed("row_count", "landed_rows")
-    by_day = warehouse.facts.read().groupBy(day_of_hour_key().alias("day"))
-    per_day = by_day.agg(
-        F.count("*").alias("fact_rows"),
-        count_total("sales_count").alias("sales_count"),
-        total("price").alias("revenue"),
+    return _by_date(warehouse.landing.read(), _facts_by_date(warehouse.facts.read(), "fact_rows"))
+
+
+def run_by_date(warehouse: Warehouse, bound: int, staged: DataFrame) -> DataFrame:
+    """For each date of the rows above a run's bound: their number, the sales staged, and the facts that these touch."""
+    sales = staged.groupBy(event_date()).agg(
+        F.count("*").alias("staged_sales"), F.count_if("seen_before").alias("seen_sales")
     )
-    dated = per_day.withColumn("event_date", F.expr("make_date(day div 10000, day div 100 % 100, day % 100)"))
-    return landed.join(dated.drop("day"), "event_date", "left").fillna(0)
+    touched = warehouse.facts.read().join(staged.select(FACT_KEY).distinct(), FACT_KEY, "semi")
+    landed = warehouse.landing.read().where(F.col("id") > bound)
+    return _by_date(landed, sales, _facts_by_date(touched, "touched_facts"))
 
 
 def run_log(reports: Sequence[LoadReport]) -> DataFrame:
     """One row per load: what it read, and the mark, sizes and totals of the tables as it left them."""
-    runs, contents = [], []
-    for run_no, report in enumerate(reports, start=1):
-        landing = report.landing
-        runs.append((run_no, landing.documents_read, landing.valid_documents, landing.documents_landed, report.skipped))
-        contents.append(_contents(report.warehouse).withColumn("run_no", F.lit(run_no)))
-    by_run = union_all(contents).groupBy("run_no")
-    totals = by_run.agg(
+    runs = [
+        (run_no, run.landing.documents_read, run.landing.valid_documents, run.landing.documents_landed, run.skipped)
+        for run_no, run in enumerate(reports, start=1)
+    ]
+    states = [run.warehouse for run in reports]
+    return _with_contents(literal_rows(states[0].spark, runs, _RUNS), "run_no", states)
+
+
+def floor_log(floors: Sequence[str], states: Sequence[Warehouse]) -> DataFrame:
+    """One row per floor, with the sizes and totals of the tables under it."""
+    steps = [(step_no, datetime.fromisoformat(floor).date()) for step_no, floor in enumerate(floors, start=1)]
+    return _with_contents(literal_rows(states[0].spark, steps, _FLOORS), "step_no", states).drop("mark")
+
+
+def _by_date(landed: DataFrame, *measures: DataFrame) -> DataFrame:
+    dates = daily_counts(landed).withColumnRenamed("row_count", "landed_rows")
+    return reduce(lambda rows, more: rows.join(more, "event_date", "left"), measures, dates).fillna(0)
+
+
+def _facts_by_date(facts: DataFrame, count_name: str) -> DataFrame:
+    per_day = facts.groupBy(day_of_hour_key().alias("day")).agg(
+        F.count("*").alias(count_name), count_total("sales_count").alias("sales_count"), total("price").alias("revenue")
+    )
+    dated = per_day.withColumn("event_date", F.expr("make_date(day div 10000, day div 100 % 100, day % 100)"))
+    return dated.drop("day")
+
+
+def _with_contents(steps: DataFrame, number: str, states: Sequence[Warehouse]) -> DataFrame:
+    """Add to each step, numbered from 1, a summary of the warehouse after it."""
+    contents = (_contents(state).withColumn(number, F.lit(at)) for at, state in enumerate(states, start=1))
+    by_step = union_all([steps.select(number), *contents]).groupBy(number)
+    totals = by_step.agg(
         F.max("mark").alias("mark"),
         *(F.count(rows).alias(rows) for rows in ("landed_rows", "calendar_rows", "product_rows", "fact_rows")),
+        F.min("date_key").alias("first_date_key"),
         count_total("sales_count").alias("sales_count"),
         total("price").alias("revenue"),
     )
-    return literal_rows(totals.sparkSession, runs, _RUNS).join(totals, "run_no", "left").fillna(0)
+    return steps.join(totals, number)
 
 
 def _contents(warehouse: Warehouse) -> DataFrame:
@@ -117,6 +149,6 @@ def _contents(warehouse: Warehouse) -> DataFrame:
             warehouse.landing.read().select(one.alias("landed_rows")),
             warehouse.calendar.read().select(one.alias("calendar_rows")),
             warehouse.products.read().select(one.alias("product_rows")),
-            warehouse.facts.read().select(one.alias("fact_rows"), "sales_count", "price"),
+            warehouse.facts.read().select(one.alias("fact_rows"), "date_key", "sales_count", "price"),
         ]
     )

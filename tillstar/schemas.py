@@ -33,9 +33,12 @@ _PRODUCT = dict(id=TEXT, category_code=TEXT, brand=TEXT)
 SALE_FIELDS = list(_SALE)
 
 SALE_DOCUMENTS = schema_of(mongo_id=TEXT, body=TEXT)
+DOCUMENT_EDITS = schema_of(edit_id=BIGINT, mongo_id=TEXT, body=TEXT)
 SALES_EXTRACT = schema_of(**{**_SALE, "price": T.DoubleType()})
 QUARANTINE = schema_of(mongo_id=TEXT, body=TEXT, reason=TEXT, field=TEXT)
 LANDING = schema_of(id=BIGINT, mongo_id=TEXT, **_SALE)
+# Spark skips Parquet data by a number, but not by a time without a zone, so a warehouse keeps the hour key as well.
+WAREHOUSE_LANDING = schema_of(id=BIGINT, mongo_id=TEXT, **_SALE, date_key=BIGINT, out_of_turn=BOOLEAN)
 STAGING = schema_of(**_SALE, product_hash=TEXT, date_key=BIGINT)
 RUN_STATE = schema_of(table_name=TEXT, key_name=TEXT, key_value=TEXT)
 
@@ -53,12 +56,16 @@ CALENDAR = schema_of(
 )
 
 PRODUCTS = schema_of(**_PRODUCT)
-# A dimension that is fed out of order remembers which row or document each product's values came from.
+# A dimension that is fed out of order remembers which row each product's values came from.
 PRODUCTS_BY_ROW = schema_of(**_PRODUCT, source_id=BIGINT)
-PRODUCTS_BY_DOCUMENT = schema_of(**_PRODUCT, source_id=TEXT)
+NEWEST_DOCUMENT = schema_of(mongo_id=TEXT, late_id=BIGINT)
+ATTRIBUTE_SETS = schema_of(
+    product_id=BIGINT, category_code=TEXT, brand=TEXT, row_count=BIGINT, last_id=BIGINT, newest=NEWEST_DOCUMENT
+)
 PRODUCT_CONFLICTS = schema_of(product_id=BIGINT, row_count=BIGINT, attribute_sets=BIGINT)
 COMPOSITE_PRODUCTS = schema_of(id=BIGINT, product_id=BIGINT, category_id=BIGINT, category_code=TEXT, brand=TEXT)
 
 # Facts are written with wider measures than older warehouses have, so that a busy hour cannot overflow them.
 FACTS = schema_of(id=BIGINT, date_key=BIGINT, product_hash=TEXT, sales_count=BIGINT, price=AMOUNT)
 NARROW_FACTS = schema_of(id=BIGINT, date_key=BIGINT, product_hash=TEXT, sales_count=INT, price=PRICE)
+FACT_GROUPS = schema_of(date_key=BIGINT, product_id=BIGINT)

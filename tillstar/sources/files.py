@@ -2,10 +2,14 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Readers pass over names that start with an underscore.
+RETIRED = "_retired"
+
 
 class Files:
     """The Hadoop file system that holds ``location``."""
@@ -21,11 +25,6 @@ class Files:
         """The path in a form that means the same from any working directory."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def size_in_bytes(self, path: str) -> int:
-        if not self.exists(path):
-            raise FileNotFoundError(f"{path} does not exist")
-        return self._system.getContentSummary(self._path(path)).getLength()
-
     def names_matching(self, folder: str, pattern: str) -> list[str]:
         """The names in a folder that match a glob pattern, in order."""
         return [entry.getPath().getName() for entry in self._matches(folder, pattern)]
@@ -62,6 +61,13 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def retire(self, path: str) -> None:
+        """Free a path by moving what is there into ``_retired`` beside it, from where it can still be restored."""
+        if self.exists(path):
+            parent, _, name = path.rpartition("/")
+            self.make_folder(f"{parent}/{RETIRED}")
+            self.move(path, f"{parent}/{RETIRED}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}")
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a folder with a new name and remove it after the block. Nothing else is ever removed."""

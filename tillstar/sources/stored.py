@@ -1,15 +1,14 @@
 """Reading the tables that jobs start from."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar import schemas
 from tillstar.sources.files import Files
-from tillstar.sources.table import Part, Period, Table
+from tillstar.sources.table import Table
 
 STORED_SCHEMAS = {
     "sale_documents": schemas.SALE_DOCUMENTS,
+    "document_edits": schemas.DOCUMENT_EDITS,
     "sales_extract": schemas.SALES_EXTRACT,
     "raw_sales": schemas.LANDING,
     "meta_table": schemas.RUN_STATE,
@@ -19,29 +18,22 @@ STORED_SCHEMAS = {
     "fact_sales": schemas.NARROW_FACTS,
 }
 
-# Below this much input per core, a scan may have fewer splits than there are cores.
-SPREAD_BELOW_BYTES_PER_CORE = 16 * 2**20
-
 
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
     return Files(spark, folder).exists(_path_of(spark, folder, name))
 
 
-def read_table(spark: SparkSession, folder: str, name: str, *, days: Collection[int] | None = None) -> DataFrame:
-    """The table ``name``, from a folder of ``<name>.parquet`` tables or from a warehouse that a load has written.
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``name``, from a folder of ``<name>.parquet`` tables or from a warehouse that a load has written."""
+    return read_all_columns(spark, folder, name).select(STORED_SCHEMAS[name].names)
+
 
-    With ``days`` (yyyymmdd), folders that cannot hold one of them are not opened. Rows of other days may still come.
-    """
+def read_all_columns(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, with the columns that only a warehouse keeps, such as a landed row's hour key."""
     path = _path_of(spark, folder, name)
     if path.endswith(".parquet"):
         return spark.read.schema(STORED_SCHEMAS[name]).parquet(path)
-    return Table(spark, path).read(days=days).select(STORED_SCHEMAS[name].names)
-
-
-def parts_of_table(spark: SparkSession, folder: str, name: str) -> list[Part]:
-    """The files of the table ``name``, for a copy to borrow."""
-    path = Files(spark, folder).absolute(_path_of(spark, folder, name))
-    return [Part(path, version=0)] if path.endswith(".parquet") else Table(spark, path).lend()
+    return Table(spark, path).read()
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -54,22 +46,14 @@ def read_documents(spark: SparkSession, folder: str, source: str | None = None)
 
 
 def read_document_files(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet files of ``mongo_id`` and ``body``.
-
-    Parsing costs far more than reading, so a small input is dealt out to all cores. A large one is not shuffled.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    is_small = Files(spark, path).size_in_bytes(path) < cores * SPREAD_BELOW_BYTES_PER_CORE
+    """Parquet files of ``mongo_id`` and ``body``."""
     # Read under a fixed schema, files without these columns would pass as so many malformed documents.
-    documents = spark.read.parquet(path).select(schemas.SALE_DOCUMENTS.names)
-    return documents.repartition(cores, "mongo_id") if is_small else documents
+    return spark.read.parquet(path).select(schemas.SALE_DOCUMENTS.names)
 
 
-def period_for(spark: SparkSession, folder: str) -> Period:
-    """The period by which to divide a warehouse that is about as large as the largest table in ``folder``."""
-    files = Files(spark, folder)
-    paths = (_path_of(spark, folder, name) for name in ("sale_documents", "raw_sales", "fact_sales"))
-    return Period.fitting(max((files.size_in_bytes(path) for path in paths if files.exists(path)), default=0))
+def read_edit_files(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet files of the source's edit log: ``edit_id``, ``mongo_id`` and ``body``."""
+    return spark.read.parquet(path).select(schemas.DOCUMENT_EDITS.names)
 
 
 def _path_of(spark: SparkSession, folder: str, name: str) -> str:

@@ -1,131 +1,59 @@
 """Parquet tables that change all or nothing.
 
 Spark cannot overwrite a folder that it is reading, and a stopped overwrite or append leaves half a table. So
-every write goes to a new folder, and becomes part of the table when a small version file lists it:
+every write goes to a new folder, and its files become part of the table when a small version file lists them:
 
     fact_sales/_versions/00000002.json
-    fact_sales/00000001-5f0c9a1e/event_day=20210502/part-...parquet
-    fact_sales/00000002-b77d03c4/event_day=20210503/part-...parquet
+    fact_sales/00000001-5f0c9a1e/part-...parquet
+    fact_sales/00000002-b77d03c4/part-...parquet
 
-Files are never changed or removed, so a reader keeps seeing the version it started with. A table has one writer
-at a time.
+Files are never changed, so a reader keeps seeing the version it started with. A table has one writer at a time.
 """
 
 import json
-import logging
-from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
-from enum import StrEnum
-from functools import partial, reduce
-from typing import Any, NamedTuple
+from functools import partial
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.functions.times import day_key, day_of_hour_key
-from tillstar.schemas import BIGINT
+from tillstar.schemas import TEXT
 from tillstar.sources.files import Files
 from tillstar.sources.literals import no_rows
-from tillstar.sources.workspace import Saved, observed, saved_briefly
-
-log = logging.getLogger(__name__)
+from tillstar.sources.workspace import Saved, observed
 
 Notes = Mapping[str, Any] | None
 
-# From this size on, a year of data fills a file of about 50 MB for every day.
-DAILY_FOLDERS_FROM_BYTES = 16 * 2**30
-# Compaction leaves folders of this size and more as they are.
-SMALL_FOLDER_BYTES = 256 * 2**20
-
-
-class Period(StrEnum):
-    """The stretch of sale dates that one folder of a divided table holds."""
-
-    DAY = "day"
-    MONTH = "month"
-
-    @classmethod
-    def fitting(cls, size_in_bytes: int) -> "Period":
-        """Days, unless the data is so small that they would only scatter it over tiny files."""
-        return cls.DAY if size_in_bytes >= DAILY_FOLDERS_FROM_BYTES else cls.MONTH
-
-    @property
-    def column(self) -> str:
-        """The partition column that names the folders."""
-        return f"event_{self}"
-
-    @property
-    def divisor(self) -> int:
-        """What a day's yyyymmdd is divided by to get the number of its folder."""
-        return 1 if self is Period.DAY else 100
-
-
-class Part(NamedTuple):
-    """A folder of Parquet files that belongs to a table.
-
-    Attributes:
-        path: Where it is, from the table's folder unless it is borrowed.
-        version: The version that added it.
-        period: Its period, such as ``event_day=20210502``; None if it may hold rows of any day.
-        borrowed: Whether it belongs to another table and is only read from here.
-    """
-
-    path: str
-    version: int
-    period: str | None = None
-    borrowed: bool = False
-
 
 @dataclass(frozen=True)
 class Version:
-    """The content of a version file. ``notes`` let a writer record its progress in one step with its rows."""
+    """``files`` gives each file's name its folder. ``notes`` record a writer's progress in one step with its rows."""
 
     schema: dict
-    period: str
     number: int = 0
-    max_id: int = 0
-    parts: list[Part] = field(default_factory=list)
+    files: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    @classmethod
-    def from_json(cls, text: str) -> "Version":
-        fields = json.loads(text)
-        return cls(**{**fields, "parts": [Part(*part) for part in fields["parts"]]})
-
 
 class Table:
-    """The table in ``folder``, as of now. It is empty until its first write.
+    """The table in ``folder``, as of now. It is empty until its first write. Without a ``schema``, it must exist."""
 
-    ``divided_by`` names a time or hour-key column; rows are then kept in one folder per ``period``, which the
-    first write fixes for good. If the schema has a bigint ``id``, rows written without one get an unused id above
-    all earlier ones. Without a ``schema``, the table must exist.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: T.StructType | None = None,
-        *,
-        divided_by: str | None = None,
-        period: Period = Period.DAY,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType | None = None):
         self.spark = spark
         self.folder = folder
         self._files = Files(spark, folder)
-        self._divided_by = divided_by
         newest = self._files.last_name_matching(f"{folder}/_versions", "*.json")
         if newest:
-            self.version = Version.from_json(self._files.read_text(f"{folder}/_versions/{newest}"))
+            self.version = Version(**json.loads(self._files.read_text(f"{folder}/_versions/{newest}")))
         elif schema is not None:
-            self.version = Version(schema.jsonValue(), period)
+            self.version = Version(schema.jsonValue())
         else:
             raise FileNotFoundError(f"no table in {folder}")
         self.schema = T.StructType.fromJson(self.version.schema)
-        self.period = Period(self.version.period)
         if schema is not None and schema.simpleString() != self.schema.simpleString():
             raise ValueError(f"{folder} holds {self.schema.simpleString()}, not {schema.simpleString()}")
 
@@ -133,180 +61,63 @@ class Table:
     def notes(self) -> dict[str, Any]:
         return self.version.notes
 
-    @property
-    def is_numbered(self) -> bool:
-        return "id" in self.schema.names and self.schema["id"].dataType == BIGINT
-
     def is_empty(self) -> bool:
-        return not self.version.parts
-
-    def paths(self, *, days: Collection[int] | None = None, since: int = 0) -> list[str]:
-        """The Parquet folders of the table.
-
-        ``days`` (yyyymmdd) narrows them to those that may hold these days, and ``since`` to those written after
-        that version.
-        """
-        return [self._location(part) for part in self._parts(days, since)]
-
-    def read(self, *, days: Collection[int] | None = None, since: int = 0) -> DataFrame:
-        """The rows in :meth:`paths`."""
-        return self._read(self._parts(days, since), self.schema)
-
-    def create_if_missing(self) -> None:
-        if self.version.number == 0:
-            self._publish([])
+        return not self.version.files
 
-    def truncate(self) -> None:
-        """Empty the table. Its ids go on rising."""
-        self._publish([])
-
-    def clear(self) -> None:
-        """Empty the table, forget its notes and restart its ids."""
-        self._store(Version(self.version.schema, self.period, self.version.number + 1))
+    def read(self, files: Collection[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its files."""
+        chosen = self.version.files if files is None else {name: self.version.files[name] for name in files}
+        return self._read(chosen, self.schema)
 
-    def note(self, notes: Notes) -> None:
-        """Record progress without changing a row."""
-        self._publish(self.version.parts, notes)
+    def read_with_file(self) -> DataFrame:
+        """The rows, each with the name of its ``file``."""
+        name = F.lit(None).cast(TEXT) if self.is_empty() else F.col("_metadata.file_name")
+        return self.read().withColumn("file", name)
 
-    def append(self, rows: DataFrame, notes: Notes = None) -> Saved:
+    def append(self, rows: DataFrame, notes: Notes = None, **metrics: Column) -> Saved:
         """Add rows, and return them as written."""
-        return self._write(rows, self.version.parts, notes)
-
-    def replace(self, rows: DataFrame, notes: Notes = None) -> Saved:
-        """Replace all rows, and return the new ones as written."""
-        return self._write(rows, [], notes)
+        return self.replace(rows, notes, files=[], **metrics)
 
-    def update(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: Notes = None
+    def replace(
+        self, rows: DataFrame, notes: Notes = None, *, files: Collection[str] | None = None, **metrics: Column
     ) -> Saved:
-        """Replace the stored rows by ``combine(stored, changes)``, and return these as written.
-
-        In a divided table, only the folders that may hold a day with changes are read and rewritten.
-        """
-        if self.is_empty():
-            return self.replace(combine(self.read(), changes), notes)
-        metrics = {"days": F.collect_set(self._day())} if self._divided_by else {}
-        with saved_briefly(self.spark, changes, **metrics) as saved:
-            touched = self._parts(saved.metrics.get("days"))
-            return self._write(combine(self._read(touched, self.schema), saved.rows), self._all_but(touched), notes)
-
-    def lend(self) -> list[Part]:
-        """The table's parts, for another table to :meth:`borrow`."""
-        return [part._replace(path=self._files.absolute(self._location(part))) for part in self.version.parts]
+        """Replace all rows, or those of some files, and return the new ones as written.
 
-    def borrow(self, parts: Iterable[Part]) -> None:
-        """Start anew as a copy of other Parquet files, without moving a row.
-
-        The files are never written to: a change to their rows goes to the table's own folder, like any other. They
-        must stay in place until the table has been compacted.
+        Columns beyond the schema are written too, but only the returned rows show them.
         """
-        number = self.version.number + 1
-        parts = [part._replace(version=number, borrowed=True) for part in parts]
-        own_folder = f"{self._files.absolute(self.folder)}/"
-        if any(part.path.startswith(own_folder) for part in parts):
-            raise ValueError(f"{self.folder} cannot be a copy of itself")
-        greatest_id = F.max("id") if self.is_numbered else F.lit(0)
-        row_count, max_id = self._read(parts, self.schema).agg(F.count("*"), greatest_id).first()
-        self._store(Version(self.version.schema, self.period, number, max_id or 0, parts if row_count else []))
-
-    def compact(self, small_folder_bytes: int = SMALL_FOLDER_BYTES) -> int:
-        """Merge the small folders of each period, rewrite borrowed files, and return the rows rewritten.
+        folder = f"{self.version.number + 1:08d}-{uuid4().hex[:8]}"
+        arranged, noted = self._arranged(rows), self._noted_metrics()
+        watched, observation = observed(arranged, **metrics, **noted)
+        watched.write.parquet(f"{self.folder}/{folder}")
 
-        Late rows add a small folder to nearly every period. Leaving the large ones alone keeps the cost to those rows.
-        """
-        own = [part for part in self.version.parts if not part.borrowed]
-        small = [part for part in own if self._files.size_in_bytes(self._location(part)) < small_folder_bytes]
-        small_per_period = Counter(part.period for part in small)
-        loose = self._all_but(own) + [part for part in small if small_per_period[part.period] > 1]
-        return self._write(self._read(loose, self.schema), self._all_but(loose), None).row_count if loose else 0
+        measured = observation.get
+        names = self._files.names_matching(f"{self.folder}/{folder}", "*.parquet") if measured["row_count"] else []
+        added, gone = dict.fromkeys(names, folder), set(self.version.files if files is None else files)
+        kept = {name: its_folder for name, its_folder in self.version.files.items() if name not in gone}
+        self._publish(kept | added, {**(notes or {}), **{name: measured[name] for name in noted}})
+        return Saved(partial(self._read, added, arranged.schema), measured)
 
-    def superseded_paths(self) -> list[str]:
-        """Folders of older versions and stopped writes, which a retention job may remove once nobody reads them."""
-        live = {part.path for part in self.version.parts}
-        partly_live = {path.partition("/")[0] for path in live}
-        superseded = []
-        for name in self._files.names_matching(self.folder, "[0-9]*-*"):
-            if name in live or int(name.partition("-")[0]) > self.version.number:
-                continue
-            paths = [f"{name}/{period}" for period in self._periods_in(name)] if name in partly_live else [name]
-            superseded += [f"{self.folder}/{path}" for path in paths if path not in live]
-        return superseded
+    def truncate(self) -> None:
+        self._publish({}, None)
 
-    def _write(self, rows: DataFrame, kept: list[Part], notes: Notes) -> Saved:
-        """Columns beyond the schema are written too, but only the returned rows show them."""
-        number = self.version.number + 1
-        name = f"{number:08d}-{uuid4().hex[:8]}"
-        typed = self._typed(rows)
-        watched, observation = observed(self._laid_out(typed), **({"max_id": F.max("id")} if self.is_numbered else {}))
-        watched.write.partitionBy([self.period.column] if self._divided_by else []).parquet(f"{self.folder}/{name}")
+    def note(self, notes: Notes = None) -> None:
+        """Record progress without changing a row. This creates the table if it is missing."""
+        self._publish(self.version.files, notes)
 
-        measured = observation.get
-        if self._divided_by:
-            added = [Part(f"{name}/{period}", number, period) for period in self._periods_in(name)]
-        else:
-            added = [Part(name, number)] if measured["row_count"] else []
-        self._publish(kept + added, notes, measured.get("max_id") or 0)
-        return Saved(partial(self._read, added, typed.schema), measured)
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        if self.is_numbered and "id" not in rows.columns:
-            rows = rows.withColumn("id", F.lit(None))
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         typed = [f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in self.schema]
         return rows.selectExpr(*typed, *(f"`{name}`" for name in rows.columns if name not in self.schema.names))
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        if self._divided_by:
-            # Rebalancing gives each period few, full files, and splits a hot period over many tasks.
-            period = F.floor(self._day() / self.period.divisor)
-            rows = rows.withColumn(self.period.column, period).hint("rebalance", self.period.column)
-        if self.is_numbered:
-            # Numbered in the writing task itself, so that no retry of an earlier stage can repeat an id.
-            unused = F.monotonically_increasing_id() + (self.version.max_id + 1)
-            rows = rows.withColumn("id", F.coalesce("id", unused))
-        return rows
+    def _noted_metrics(self) -> dict[str, Column]:
+        return {}
 
-    def _publish(self, parts: list[Part], notes: Notes = None, max_id: int = 0) -> None:
+    def _publish(self, files: dict[str, str], notes: Notes) -> None:
         last = self.version
-        notes = {**last.notes, **(notes or {})}
-        if last.number == 0 or (parts, notes) != (last.parts, last.notes):
-            self._store(Version(last.schema, last.period, last.number + 1, max(last.max_id, max_id), parts, notes))
-
-    def _store(self, version: Version) -> None:
-        self._files.create_text(f"{self.folder}/_versions/{version.number:08d}.json", json.dumps(asdict(version)))
-        self.version = version
-
-    def _read(self, parts: Collection[Part], schema: T.StructType) -> DataFrame:
-        """Borrowed files get a scan of their own, since their folders may be laid out differently."""
-        groups = ([self._location(part) for part in parts if part.borrowed is borrowed] for borrowed in (False, True))
-        scans = [self.spark.read.schema(schema).parquet(*paths) for paths in groups if paths]
-        return reduce(DataFrame.unionByName, scans).select(schema.names) if scans else no_rows(self.spark, schema)
-
-    def _parts(self, days: Collection[int] | None, since: int = 0) -> list[Part]:
-        recent = [part for part in self.version.parts if part.version > since]
-        if days is None:
-            return recent
-        wanted = {f"{period.column}={day // period.divisor}" for day in days for period in Period}
-        return [part for part in recent if part.period in wanted or (wanted and part.period is None)]
-
-    def _all_but(self, parts: Iterable[Part]) -> list[Part]:
-        left_out = set(parts)
-        return [part for part in self.version.parts if part not in left_out]
-
-    def _location(self, part: Part) -> str:
-        return part.path if part.borrowed else f"{self.folder}/{part.path}"
-
-    def _periods_in(self, name: str) -> list[str]:
-        return self._files.names_matching(f"{self.folder}/{name}", f"{self.period.column}=*")
-
-    def _day(self) -> Column:
-        """A row's day as yyyymmdd; rows without one are kept under 0."""
-        is_hour_key = self.schema[self._divided_by].dataType == BIGINT
-        return F.coalesce(day_of_hour_key(self._divided_by) if is_hour_key else day_key(self._divided_by), F.lit(0))
-
-
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Make the rows the content of the undivided table in ``folder``, and read them back."""
-    table = Table(rows.sparkSession, folder, rows.schema)
-    written = table.replace(rows)
-    log.info("%d rows are in %s", written.row_count, ", ".join(table.paths()) or folder)
-    return written.rows
+        version = Version(last.schema, last.number + 1, files, {**last.notes, **(notes or {})})
+        if last.number == 0 or (version.files, version.notes) != (last.files, last.notes):
+            self._files.create_text(f"{self.folder}/_versions/{version.number:08d}.json", json.dumps(asdict(version)))
+            self.version = version
+
+    def _read(self, files: Mapping[str, str], schema: T.StructType) -> DataFrame:
+        paths = [f"{self.folder}/{folder}/{name}" for name, folder in files.items()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)

@@ -1,73 +1,112 @@
 """The tables of a warehouse, all under one folder."""
 
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar import schemas
+from tillstar.functions.times import hour_key
 from tillstar.session import run_together
 from tillstar.sources.database import Database
-from tillstar.sources.stored import STORED_SCHEMAS, parts_of_table, period_for
-from tillstar.sources.table import Period, Table
+from tillstar.sources.files import RETIRED, Files
+from tillstar.sources.stored import STORED_SCHEMAS, read_all_columns
+from tillstar.sources.table import Table
 from tillstar.sources.workspace import work_folder
 
-# The tables that hold a warehouse's data and state. The others follow from these or from the source.
+# The tables that hold a warehouse's data and state.
 STORED_TABLES = ("raw_sales", "dim_products", "dim_date", "fact_sales", "meta_table")
-
-# The note that holds the greatest id of the rows that a table got as a copy of another.
+# All tables, each before those that it depends on.
+TABLE_SCHEMAS = {
+    "meta_table": schemas.RUN_STATE,
+    "fact_sales": schemas.FACTS,
+    "stale_facts": schemas.FACT_GROUPS,
+    "dim_date": schemas.CALENDAR,
+    "dim_products": schemas.PRODUCTS,
+    "product_conflicts": schemas.PRODUCT_CONFLICTS,
+    "product_attribute_sets": schemas.ATTRIBUTE_SETS,
+    "non_duplicate_sales": schemas.STAGING,
+    "quarantine": schemas.QUARANTINE,
+    "unusable_extract_rows": schemas.SALES_EXTRACT,
+    "raw_sales": schemas.WAREHOUSE_LANDING,
+}
+
+# The note that holds the greatest id of the rows that the landing table got as a copy of another.
 COPIED_THROUGH = "copied_through"
 
 
+class NumberedTable(Table):
+    """A row that is written without an ``id`` gets an unused one above all earlier ones."""
+
+    @property
+    def max_id(self) -> int:
+        return self.notes.get("max_id", 0)
+
+    def reserve_ids_of(self, rows: DataFrame) -> None:
+        """Give out only ids above those of rows that are about to be taken over from elsewhere."""
+        self.note({"max_id": max(self.max_id, rows.agg(F.max("id")).first()[0] or 0)})
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        given = F.col("id") if "id" in rows.columns else F.lit(None)
+        # Numbered in the writing task itself, so that no retry of an earlier stage can repeat an id.
+        unused = F.monotonically_increasing_id() + (self.max_id + 1)
+        return super()._arranged(rows.withColumn("id", F.coalesce(given, unused)))
+
+    def _noted_metrics(self) -> dict[str, Column]:
+        return {"max_id": F.greatest(F.max("id"), F.lit(self.max_id))}
+
+
+class HourlyTable(NumberedTable):
+    """Every file is sorted by ``date_key``, so that Parquet's statistics let a filter on hours skip files and pages."""
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return super()._arranged(rows.sortWithinPartitions("date_key"))
+
+
+class LandingTable(HourlyTable):
+    """Its hour key follows from ``event_time``, and rows count as landed in turn unless they say otherwise."""
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        flagged = rows if "out_of_turn" in rows.columns else rows.withColumn("out_of_turn", F.lit(False))
+        return super()._arranged(flagged.withColumn("date_key", hour_key()))
+
+
 class Warehouse:
-    """The warehouse in ``folder``, as of now. ``period`` only matters while the warehouse is new."""
+    """The warehouse in ``folder``, as of now."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = Period.DAY):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.landing = Table(spark, f"{folder}/raw_sales", schemas.LANDING, divided_by="event_time", period=period)
-        period = self.landing.period
-        self.staging = Table(spark, f"{folder}/non_duplicate_sales", schemas.STAGING)
-        self.calendar = Table(spark, f"{folder}/dim_date", schemas.CALENDAR)
-        self.products = Table(spark, f"{folder}/dim_products", schemas.PRODUCTS_BY_DOCUMENT)
-        self.facts = Table(spark, f"{folder}/fact_sales", schemas.FACTS, divided_by="date_key", period=period)
-        self.run_state = Table(spark, f"{folder}/meta_table", schemas.RUN_STATE)
-        self.quarantine = Table(spark, f"{folder}/quarantine", schemas.QUARANTINE)
-        self.unusable_extract_rows = Table(spark, f"{folder}/unusable_extract_rows", schemas.SALES_EXTRACT)
-        self.product_conflicts = Table(spark, f"{folder}/product_conflicts", schemas.PRODUCT_CONFLICTS)
-
-    @property
-    def tables(self) -> dict[str, Table]:
-        """All tables by name, each before those that it depends on."""
-        ordered = (
-            self.run_state,
-            self.facts,
-            self.calendar,
-            self.products,
-            self.product_conflicts,
-            self.staging,
-            self.quarantine,
-            self.unusable_extract_rows,
-            self.landing,
-        )
-        return {table.folder.rpartition("/")[2]: table for table in ordered}
+        kinds = {"raw_sales": LandingTable, "fact_sales": HourlyTable}
+        self.tables = {
+            name: kinds.get(name, Table)(spark, f"{folder}/{name}", schema) for name, schema in TABLE_SCHEMAS.items()
+        }
+        self.landing: LandingTable = self.tables["raw_sales"]
+        self.facts: HourlyTable = self.tables["fact_sales"]
+        self.staging = self.tables["non_duplicate_sales"]
+        self.calendar = self.tables["dim_date"]
+        self.products = self.tables["dim_products"]
+        self.run_state = self.tables["meta_table"]
+        self.quarantine = self.tables["quarantine"]
+        self.unusable_extract_rows = self.tables["unusable_extract_rows"]
+        self.product_conflicts = self.tables["product_conflicts"]
+        self.attribute_sets = self.tables["product_attribute_sets"]
+        self.stale_facts = self.tables["stale_facts"]
 
     def create_missing_tables(self) -> None:
         for table in reversed(self.tables.values()):
-            table.create_if_missing()
+            table.note()
 
-    def clear(self) -> None:
-        """Empty every table. If this stops halfway, no mark is ahead of its rows and no fact lacks a dimension."""
-        for table in self.tables.values():
-            table.clear()
+    def empty_landing(self) -> None:
+        """Empty the landing table, and first what was counted from it. Its ids go on rising."""
+        self.attribute_sets.truncate()
+        self.landing.truncate()
 
     def copy_from(self, folder: str, *names: str) -> "Warehouse":
-        """Make the named tables copies of those in ``folder``.
-
-        The copies are made on write: they read the originals' files, and keep their own changes here. So a trial
-        run costs what it changes, not the size of the warehouse. :meth:`compact` makes them independent.
-        """
-        run_together(self.spark, *(partial(self._copy, folder, name) for name in names))
+        """Fill the named tables of a new warehouse with the rows of those in ``folder``."""
+        fills = (partial(self._fill, name, read_all_columns(self.spark, folder, name)) for name in names)
+        run_together(self.spark, *fills)
         return self
 
     def copy_from_database(self, database: Database) -> None:
@@ -77,28 +116,47 @@ class Warehouse:
         """
         run_together(self.spark, *(partial(self._fetch, database, name) for name in STORED_TABLES))
 
-    def compact(self) -> None:
-        """Merge the small files that many loads leave, and rewrite the files that copies have borrowed."""
-        run_together(self.spark, *(table.compact for table in self.tables.values()))
-
-    def _copy(self, folder: str, name: str) -> None:
-        table = self.tables[name]
-        table.borrow(parts_of_table(self.spark, folder, name))
-        table.note({COPIED_THROUGH: table.version.max_id})
+    def unused_paths(self) -> list[str]:
+        """Dropped tables and replaced files, which a retention job may remove once nobody reads them."""
+        files, retired = Files(self.spark, self.folder), f"{self.folder}/{RETIRED}"
+        unused = [f"{retired}/{name}" for name in files.names_matching(retired, "*")]
+        for table in self.tables.values():
+            for write in files.names_matching(table.folder, "[0-9]*-*"):
+                if int(write.partition("-")[0]) <= table.version.number:
+                    names = files.names_matching(f"{table.folder}/{write}", "*.parquet")
+                    unused += [f"{table.folder}/{write}/{name}" for name in names if name not in table.version.files]
+        return unused
 
     def _fetch(self, database: Database, name: str) -> None:
+        rows = database.read(self.spark, name, split_by="id" if isinstance(self.tables[name], NumberedTable) else None)
+        self._fill(name, rows.select(STORED_SCHEMAS[name].names))
+
+    def _fill(self, name: str, rows: DataFrame) -> None:
         table = self.tables[name]
-        rows = database.read(self.spark, name, split_by="id" if table.is_numbered else None)
-        stored = STORED_SCHEMAS[name].names
-        unknown = {column: F.lit(None) for column in table.schema.names if column not in stored}
-        table.replace(rows.select(stored).withColumns(unknown))
-        table.note({COPIED_THROUGH: table.version.max_id})
+        table.replace(rows.repartitionByRange("date_key", "id") if table is self.facts else rows)
+        if table is self.landing:
+            table.note({COPIED_THROUGH: self.landing.max_id})
+
+
+def drop_tables(spark: SparkSession, folder: str, names: Iterable[str] = TABLE_SCHEMAS) -> None:
+    """Take tables out of a warehouse, whatever they hold, by retiring their folders.
+
+    If this stops halfway, no mark is ahead of its rows and no fact lacks a dimension.
+    """
+    files = Files(spark, folder)
+    for name in names:
+        files.retire(f"{folder}/{name}")
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, target: str | None, *copied: str) -> Warehouse:
-    """The warehouse in which a job over ``data_dir`` writes, with copies of the named tables.
+    """The warehouse in which a job over ``data_dir`` writes: in ``target``, or else in a new folder.
 
-    It lies in ``target``, or else in a new folder, and is divided as suits the size of the data.
+    The named tables start as fresh copies, which do not depend on the originals' files.
     """
-    warehouse = Warehouse(spark, target or work_folder(spark, "warehouse"), period_for(spark, data_dir))
-    return warehouse.copy_from(data_dir, *copied) if copied else warehouse
+    folder = target or work_folder(spark, "warehouse")
+    if not copied:
+        return Warehouse(spark, folder)
+    if Files(spark, folder).absolute(folder) == Files(spark, data_dir).absolute(data_dir):
+        raise ValueError(f"{folder} cannot be a copy of itself")
+    drop_tables(spark, folder, ["product_attribute_sets", *copied] if "raw_sales" in copied else copied)
+    return Warehouse(spark, folder).copy_from(data_dir, *copied)

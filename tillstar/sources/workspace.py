@@ -3,7 +3,7 @@
 import re
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Any
@@ -73,11 +73,16 @@ def save(rows: DataFrame, **metrics: Column) -> Saved:
     return _save(rows.sparkSession, shared_folder(rows.sparkSession), rows, **metrics)
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared one, which is removed after the block."""
+    parent = shared_folder(spark)
+    return Files(spark, parent).temporary_folder(parent)
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Keep]:
     """A function like :func:`save`, whose rows are read back in ``spark`` and removed after the block."""
-    parent = shared_folder(spark)
-    with Files(spark, parent).temporary_folder(parent) as folder:
+    with scratch_folder(spark) as folder:
         yield partial(_save, spark, folder)
 
 

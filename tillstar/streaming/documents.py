@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillstar.operators.document_reports import add_validity_counts, validity_by_hour
+from tillstar.plans.corrections import move_floor
 from tillstar.plans.landing import land_arrivals
 from tillstar.plans.settings import DEFAULTS, LoadSettings
 from tillstar.plans.star import is_unfinished, refresh_star
@@ -29,13 +30,14 @@ def feed_warehouse(inbox: Inbox, folder: str, settings: LoadSettings = DEFAULTS)
     The checkpoint takes the place of the mark. A batch that comes again finds its documents landed, and only
     finishes what was left undone.
     """
-    warehouse = Warehouse(inbox.spark, folder, settings.period)
+    warehouse = Warehouse(inbox.spark, folder)
     warehouse.create_missing_tables()
+    move_floor(warehouse, settings)
 
     def load(batch: DataFrame, _number: int) -> None:
         land_arrivals(batch, warehouse, settings)
-        if is_unfinished(warehouse):
-            refresh_star(warehouse, settings, landed_in_order=False)
+        if is_unfinished(warehouse, settings):
+            refresh_star(warehouse, settings)
 
     return inbox.drain(inbox.read_documents(), load)
 

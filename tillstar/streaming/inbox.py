@@ -1,9 +1,7 @@
 """A folder of arriving files, read as a stream."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +10,6 @@ from pyspark.sql import types as T
 from tillstar.schemas import SALE_DOCUMENTS, TEXT, schema_of
 from tillstar.sources.files import Files
 
-# No sale is ever too late, so state is never dropped. RocksDB keeps it on disk and uploads only each batch's changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Inbox:
@@ -54,9 +43,8 @@ class Inbox:
             write_batch(batch, number)
             batch_numbers.append(number)
 
-        writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(availableNow=True)
-        with _session_defaults(self.spark, STATE_SETTINGS):
-            query = writer.option("checkpointLocation", self.checkpoint).start()
+        writer = stream.writeStream.foreachBatch(write).trigger(availableNow=True)
+        query = writer.option("checkpointLocation", self.checkpoint).start()
         try:
             query.awaitTermination()
         finally:
@@ -66,27 +54,14 @@ class Inbox:
     def replay(self, rows: DataFrame, key: str, deliveries: int) -> Iterator[int]:
         """Backfill a stored table: put its rows into the inbox in several deliveries, pausing after each.
 
-        Rows are dealt out by a hash of ``key``, so each delivery spans all ids and dates.
+        Rows are dealt out by a hash of ``key``, so each delivery spans all ids and dates. The delivered files are
+        removed again after the last pause.
         """
         files = Files(self.spark, self.folder)
-        with files.temporary_folder(self.folder.rpartition("/")[0]) as waiting:
+        with files.temporary_folder(self.folder) as arrived:
             delivery = F.pmod(F.xxhash64(key), F.lit(deliveries))
-            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{waiting}/rows")
-            files.make_folder(self.folder)
+            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{arrived}/_waiting")
             for number in range(deliveries):
-                if files.exists(part := f"{waiting}/rows/delivery={number}"):
-                    files.move(part, f"{self.folder}/{uuid4().hex}")
+                if files.exists(part := f"{arrived}/_waiting/delivery={number}"):
+                    files.move(part, f"{arrived}/{number}")
                 yield number
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, give the settings that the session has not set itself these values."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

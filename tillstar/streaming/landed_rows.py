@@ -1,63 +1,73 @@
-"""Tables fed by a stream of landed rows, which may arrive in any order and any number of times."""
+"""Tables fed by a stream of landed rows, which may arrive in any order and any number of times.
+
+No sale is ever too late, so a state store would have to keep them all. The written tables are the only state instead,
+and a batch reads from them no more than the days that it touches.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import count_total, total
-from tillstar.functions.times import DEFAULT_FLOOR, hour_start, sold_after
+from tillstar.functions.times import DEFAULT_FLOOR, hour_start
 from tillstar.operators.products import dimension_rows, merge_products, product_summaries
-from tillstar.operators.staging import with_star_keys
-from tillstar.schemas import AMOUNT, BIGINT, LANDING, SALE_FIELDS, TEXT, WALL_CLOCK, schema_of
+from tillstar.operators.staging import around_days, days_present, stage_sales
+from tillstar.schemas import AMOUNT, BIGINT, LANDING, SALE_FIELDS, STAGING, TEXT, WALL_CLOCK, schema_of
 from tillstar.sources.table import Notes, Table
+from tillstar.sources.workspace import scratch_space
 from tillstar.streaming.inbox import Inbox
-from tillstar.streaming.sinks import once_per_batch
+from tillstar.streaming.sinks import LAST_BATCH, once_per_batch
 
 HOURLY_SALES = schema_of(hour_start=WALL_CLOCK, category_code=TEXT, sales_count=BIGINT, revenue=AMOUNT)
-
-
-def first_sightings(landed: DataFrame, floor: str = DEFAULT_FLOOR) -> DataFrame:
-    """Each distinct sale of the stream, in the batch that brings its first copy.
-
-    ``dropDuplicates`` would shuffle all copies of a much-repeated sale to one task. An aggregation merges them
-    before the shuffle, and a sale is new if the first and the last batch that had it are the same.
-    """
-    copies = landed.where(sold_after(floor)).withColumn("batch_time", F.current_timestamp())
-    sales = copies.groupBy(SALE_FIELDS).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return sales.where("is_new").drop("is_new")
+# The staged sales, each with the batch that brought its first copy.
+SEEN_SALES = schema_of(**{column.name: column.dataType for column in STAGING}, batch_no=BIGINT)
 
 
 def feed_staging(inbox: Inbox, staging: Table, floor: str = DEFAULT_FLOOR) -> int:
     """Append the sales not seen before to the staging table. Returns the number of batches."""
-    new_sales = with_star_keys(first_sightings(inbox.read(LANDING), floor))
-    return inbox.drain(new_sales, once_per_batch(staging, staging.append))
+    return inbox.drain(inbox.read(LANDING), once_per_batch(staging, partial(_append_unseen, staging, floor)))
 
 
-def feed_hourly_sales(inbox: Inbox, totals: Table, floor: str = DEFAULT_FLOOR) -> int:
-    """Add the sales not seen before to the totals per hour and category. Returns the number of batches."""
+def feed_hourly_sales(inbox: Inbox, seen: Table, totals: Table, floor: str = DEFAULT_FLOOR) -> int:
+    """Add the sales not yet ``seen`` to the totals per hour and category. Returns the number of batches.
 
-    def add_up(rows: DataFrame) -> DataFrame:
+    The totals are taken from the rows that the batch added to ``seen``, so a stop between the two loses no sale.
+    """
+
+    def add_to_totals(_batch: DataFrame, notes: Notes) -> None:
+        new_sales = seen.read().where(F.col("batch_no") == notes[LAST_BATCH])
+        more = new_sales.select(hour_start(), "category_code", F.lit(1), "price")
         measures = (count_total("sales_count").alias("sales_count"), total("revenue").alias("revenue"))
-        return rows.groupBy("hour_start", "category_code").agg(*measures)
+        totals.replace(totals.read().union(more).groupBy("hour_start", "category_code").agg(*measures), notes)
 
-    def write(batch: DataFrame, notes: Notes) -> None:
-        totals.update(add_up(batch), lambda stored, more: add_up(stored.unionByName(more)), notes)
+    def write(batch: DataFrame, number: int) -> None:
+        once_per_batch(seen, partial(_append_unseen, seen, floor))(batch, number)
+        once_per_batch(totals, add_to_totals)(batch, number)
 
-    new_sales = first_sightings(inbox.read(LANDING), floor).select(
-        hour_start().alias("hour_start"),
-        "category_code",
-        F.lit(1).alias("sales_count"),
-        F.col("price").alias("revenue"),
-    )
-    return inbox.drain(new_sales, once_per_batch(totals, write))
+    return inbox.drain(inbox.read(LANDING), write)
 
 
 def feed_products(inbox: Inbox, products: Table, floor: str = DEFAULT_FLOOR) -> int:
     """Upsert the dimension with each product's last landed row. Returns the number of batches.
 
-    The table is the only state: its ``source_id`` keeps a row that arrives late from overwriting a newer one.
+    The table's ``source_id`` keeps a row that arrives late from overwriting a newer one.
     """
 
     def write(batch: DataFrame, notes: Notes) -> None:
-        products.update(dimension_rows(product_summaries(batch, floor)), merge_products, notes)
+        products.replace(merge_products(products.read(), dimension_rows(product_summaries(batch, floor))), notes)
 
     return inbox.drain(inbox.read(LANDING), once_per_batch(products, write))
+
+
+def _append_unseen(seen: Table, floor: str, batch: DataFrame, notes: Notes) -> None:
+    """The stored sales are narrowed to the batch's first, so a batch that can be broadcast shuffles none of them."""
+    sales = stage_sales(batch, floor)
+    with scratch_space(seen.spark) as keep:
+        if not seen.is_empty():
+            saved, sale = keep(sales, days=days_present()), F.struct(SALE_FIELDS).alias("sale")
+            stored = around_days(seen.read(), saved.metrics["days"]).select(sale)
+            known = stored.join(saved.rows.select(sale), "sale", "semi")
+            sales = saved.rows.join(known, F.struct(SALE_FIELDS) == F.col("sale"), "anti")
+        numbered = sales.withColumn("batch_no", F.lit(notes[LAST_BATCH]))
+        seen.append(numbered.select(seen.schema.names).sortWithinPartitions("date_key"), notes)

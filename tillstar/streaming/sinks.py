@@ -23,8 +23,5 @@ def once_per_batch(table: Table, write: Callable[[DataFrame, Notes], object]) ->
             raise RuntimeError(f"{table.folder} was fed under another checkpoint and would count its rows again")
         if number > table.notes.get(LAST_BATCH, -1):
             write(batch, {STREAM_ID: stream_id, LAST_BATCH: number})
-        else:
-            # The stream's own state only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
 
     return write_batch
