@@ -69,7 +69,7 @@ def test_crowds_chains_and_odd_rows_give_the_brute_force_groups(spark, session_s
 
 
 def test_one_row_of_each_group_stays_even_where_nothing_may_be_broadcast(spark, monkeypatch, session_settings):
-    monkeypatch.setattr(steps, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(steps, "MAX_BROADCAST_BYTES", 0)
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = [(5, prose(1, 100)), (2, prose(1, 90)), (3, prose(1, 60)), (4, None), (6, None), (None, prose(1, 100))]
     documents = with_clashes(corpus(spark, rows), "kept")

@@ -92,7 +92,8 @@ def _with_dropped_lines(documents: DataFrame, settings: TemplateSettings) -> Dat
         if settings.keep_first:
             dropped = dropped.where(F.col("doc_id") != F.col("first"))
         numbers = F.sort_array(F.collect_set("line_no")).alias("dropped_lines")
-        per_text = save(dropped.groupBy("doc_id", "text_hash").agg(numbers)).rows
+        list_bytes = F.sum(4 * F.size("dropped_lines"))
+        per_text = join_side(save(dropped.groupBy("doc_id", "text_hash").agg(numbers), list_bytes=list_bytes))
     same_text = (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
     joined = wrapped(documents).join(per_text, same_text, "left")
     return joined.select("row", F.coalesce("dropped_lines", F.array().cast("array<int>")).alias("dropped_lines"))

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tillstar.session import changed_settings
 from tillstar.sources.workspace import Keep, Saved, scratch_space
 
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+# What a row of a few numbers takes in the hash table of a join.
+ROW_BYTES = 64
 
 
 @contextmanager
@@ -27,8 +29,12 @@ def working_space(spark: SparkSession) -> Iterator[Keep]:
 
 
 def join_side(narrow: Saved) -> DataFrame:
-    """Rows of a few fixed-width columns, for a join with texts: broadcast if they are few, else left to a shuffle."""
-    return F.broadcast(narrow.rows) if narrow.row_count <= MAX_BROADCAST_ROWS else narrow.rows
+    """Narrow rows for a join with texts: broadcast if their measured size allows it, else left to a shuffle.
+
+    Rows with a column of varying width must have been saved with its total as ``list_bytes``.
+    """
+    size = narrow.row_count * ROW_BYTES + (narrow.metrics.get("list_bytes") or 0)
+    return F.broadcast(narrow.rows) if size <= MAX_BROADCAST_BYTES else narrow.rows
 
 
 def wrapped(rows: DataFrame) -> DataFrame:
