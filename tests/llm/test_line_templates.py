@@ -52,7 +52,7 @@ def test_lines_that_differ_in_a_name_or_number_are_one_template(spark):
     "settings",
     [
         TemplateSettings(),
-        TemplateSettings(crowded_lines=0),
+        TemplateSettings(crowded_lines=1),
         TemplateSettings(crowded_words=400, min_documents=3, keep_first=False, leading_words=1),
     ],
 )

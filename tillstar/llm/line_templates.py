@@ -5,7 +5,7 @@ into leaves by their number of words and their leading words. Within a leaf, Dra
 the distinct lines of a leaf vote instead, so that no order or partitioning matters: a word is a variable field if at
 most half as many lines have it in its place as have the line's well-supported words. What is left is the template.
 
-A small leaf is counted inside one task. The words of a crowded leaf are counted by Spark, with the same result.
+Tasks count the votes in chunks of bounded size. Nearly every leaf is one chunk; for the others, Spark adds the tallies.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import Batches, bounds_of, expand, mix, pack, run_starts, unpack
+from tillstar.llm.arrays import Batches, bounds_of, expand, index_in, mix, pack, run_starts, unpack
 from tillstar.llm.steps import join_side, working_space, wrapped
 from tillstar.llm.words import hash_rows, hash_spans, text_slices, word_spans
 from tillstar.sources.workspace import Keep, save
@@ -41,7 +41,7 @@ class TemplateSettings:
         keep_first: Leave its lines in the document with the smallest id, so that no content vanishes altogether.
         leading_words: The depth of the tree below the number of words. Of these words, only numbers can vary.
         constant_share: The share of a line's other words that must stay in its template.
-        crowded_lines: A leaf with more lines than this is never given to one task.
+        crowded_lines: A leaf with more lines than this is dealt into chunks of about so many.
         crowded_words: The same for its words.
     """
 
@@ -101,21 +101,23 @@ def _with_dropped_lines(documents: DataFrame, settings: TemplateSettings) -> Dat
 
 def _generalised(lines: DataFrame, settings: TemplateSettings, keep: Keep) -> DataFrame:
     """The ``template`` of each ``line`` that has a variable field."""
-    sizes = lines.groupBy("leaf").agg(F.count("*").alias("lines"), F.sum("n_words").alias("words"))
-    is_crowded = (F.col("lines") > settings.crowded_lines) | (F.col("words") > settings.crowded_words)
-    crowded = join_side(keep(sizes.where(is_crowded).select("leaf")))
+    fullness = F.greatest(F.count("*") / settings.crowded_lines, F.sum("n_words") / settings.crowded_words)
+    crowded = join_side(keep(lines.groupBy("leaf").agg(F.ceil(fullness).alias("chunks")).where("chunks > 1")))
     coded = lines.select("leaf", "line", "codes")
 
-    in_small = coded.join(crowded, "leaf", "left_anti").repartition("leaf").sortWithinPartitions("leaf", "line")
-    from_small = in_small.mapInArrow(partial(_vote_in_task, settings), TEMPLATES)
+    whole = coded.join(crowded, "leaf", "left_anti").repartition("leaf").sortWithinPartitions("leaf", "line")
+    from_whole = whole.mapInArrow(partial(_vote_in_task, settings), TEMPLATES)
+    dealt = coded.join(crowded, "leaf").select("leaf", F.pmod("line", "chunks").alias("chunk"), "line", "codes")
+    return keep(from_whole.union(_vote_in_chunks(keep(dealt.distinct()).rows, settings, keep))).rows
 
-    in_crowded = coded.join(crowded, "leaf", "left_semi").distinct()
-    words = keep(in_crowded.mapInArrow(_one_row_per_word, "leaf long, line long, place long, code int")).rows
-    votes = keep(words.groupBy("leaf", "place", "code").agg(F.count("*").alias("votes"))).rows
-    in_order = F.sort_array(F.collect_list(F.struct("place", "code", "votes"))).alias("words")
-    voted = words.join(votes, ["leaf", "place", "code"]).groupBy("leaf", "line").agg(in_order)
-    tallies = voted.select("leaf", "line", "words.code", "words.votes")
-    return keep(from_small.union(tallies.mapInArrow(partial(_read_votes, settings), TEMPLATES))).rows
+
+def _vote_in_chunks(lines: DataFrame, settings: TemplateSettings, keep: Keep) -> DataFrame:
+    """Each chunk reports its votes for every ``choice`` of a word in a place, and is told those of its whole leaf."""
+    chunks = lines.groupBy("leaf", "chunk")
+    tallies = keep(chunks.applyInArrow(_tally, "leaf long, chunk long, choice long, votes long")).rows
+    totals = keep(tallies.groupBy("leaf", "choice").agg(F.sum("votes").alias("votes"))).rows
+    results = tallies.drop("votes").join(totals, ["leaf", "choice"]).groupBy("leaf", "chunk")
+    return chunks.cogroup(results).applyInArrow(lambda chunk, result: _apply_votes(chunk, result, settings), TEMPLATES)
 
 
 def _parse(settings: TemplateSettings, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -180,18 +182,22 @@ def _vote_in_task(settings: TemplateSettings, batches: Batches) -> Iterator[pa.R
         yield _templates(rows, codes, votes[choice], bounds, settings)
 
 
-def _one_row_per_word(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches, "codes"):
-        codes, bounds = unpack(rows["codes"], WORD_CODE)
-        line, place = expand(np.diff(bounds))
-        columns = [rows["leaf"].take(line), rows["line"].take(line), place, codes.astype(np.int32)]
-        yield pa.record_batch(columns, ["leaf", "line", "place", "code"])
+def _choices(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Every word of the chunk's lines as one number of its place and code, and the bounds of each line among them."""
+    codes, bounds = unpack(chunk["codes"].combine_chunks(), WORD_CODE)
+    return expand(np.diff(bounds))[1] * WILDCARD + codes, bounds
+
+
+def _tally(key: tuple[pa.Scalar, ...], chunk: pa.Table) -> pa.Table:
+    choices, votes = np.unique(_choices(chunk)[0], return_counts=True)
+    leaf, number = (pa.repeat(value, len(choices)) for value in key)
+    return pa.table({"leaf": leaf, "chunk": number, "choice": choices, "votes": votes})
 
 
-def _read_votes(settings: TemplateSettings, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
-        bounds = bounds_of(rows["code"].value_lengths().to_numpy())
-        yield _templates(rows, rows["code"].flatten().to_numpy(), rows["votes"].flatten().to_numpy(), bounds, settings)
+def _apply_votes(chunk: pa.Table, result: pa.Table, settings: TemplateSettings) -> pa.Table:
+    choices, bounds = _choices(chunk)
+    votes = result["votes"].to_numpy()[index_in(choices, result["choice"].to_numpy())]
+    return pa.table(_templates(pa.concat_batches(chunk.to_batches()), choices % WILDCARD, votes, bounds, settings))
 
 
 def _templates(
