@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.steps import working_space, wrapped
+from tillstar.llm.steps import join_side, working_space, wrapped
 from tillstar.llm.words import words_of
 from tillstar.operators.numbering import with_running_total
 from tillstar.sources.workspace import Keep, Saved, save
@@ -97,8 +97,9 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, settings: MixSettings = MixSe
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row as often as :func:`plan_mix` says, with all its columns as they are."""
-    planned = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source"))
-    taken = wrapped(documents).join(plan.where(F.col("copies") > 0), planned)
+    wanted = save(plan.where(F.col("copies") > 0).select("doc_id", F.xxhash64("source").alias("source_hash"), "copies"))
+    is_planned = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.source") == F.col("source_hash"))
+    taken = wrapped(documents).join(join_side(wanted), is_planned)
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
