@@ -6,11 +6,12 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched, chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import tokenizers
 
@@ -25,9 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The first UTF-8 bytes of all white space beyond ASCII.
 WIDE_SPACE_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
 
-# Each worker remembers the ids of this many words, of up to this many bytes.
-REMEMBERED_WORDS = 700_000
-REMEMBERED_WORD_BYTES = 48
+# Each worker remembers about this much of words and their ids.
+REMEMBERED_BYTES = 16 * 2**20
+WORDS_PER_CALL = 256
 
 Encode = Callable[[list[str]], list[list[int]]]
 
@@ -44,7 +45,7 @@ class Tokenizer:
         self.size = size
         self._encode = encode
         self._token_bytes = token_bytes
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     @classmethod
     def load(cls, name: str = DEFAULT_VOCABULARY, folder: str | None = None) -> "Tokenizer":
@@ -61,8 +62,7 @@ class Tokenizer:
         data, text_bounds = unpack(texts)
         word_bounds = _word_bounds(data, text_bounds)
         words = pack(data, word_bounds).dictionary_encode()
-        ids_by_word = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_bounds = unpack(pa.array(ids_by_word, pa.large_binary()).take(words.indices), TOKEN_ID)
+        ids, id_bounds = unpack(self._ids_of(words.dictionary).take(words.indices), TOKEN_ID)
         return ids, id_bounds[np.searchsorted(word_bounds, text_bounds)]
 
     def documents(self, batches: Batches, end_id: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -75,24 +75,22 @@ class Tokenizer:
         encoded = self._encode(texts)
         return np.fromiter(chain.from_iterable(encoded), TOKEN_ID), bounds_of([len(ids) for ids in encoded])
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        merged = self._merge([word for word, ids in zip(words, found) if ids is None])
-        if len(self._remembered) < REMEMBERED_WORDS:
-            self._remembered.update(item for item in merged.items() if len(item[0]) <= REMEMBERED_WORD_BYTES)
-        return [merged[word] if ids is None else ids for word, ids in zip(words, found)]
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
+        new_words = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        merged = pa.table({"word": new_words, "ids": self._merge(new_words)})
+        if len(merged) and self._remembered.nbytes + merged.nbytes <= REMEMBERED_BYTES:
+            self._remembered = pa.concat_tables([self._remembered, merged]).combine_chunks()
+        both = pa.concat_tables([known, merged])
+        return both["ids"].take(pc.index_in(words, both["word"])).cast(pa.large_binary()).combine_chunks()
 
-    def _merge(self, words: list[bytes]) -> dict[bytes, bytes]:
+    def _merge(self, words: pa.Array) -> pa.Array:
         """Words are joined again wherever a piece is sure to start, since every call into the library has a cost."""
-        merged = {}
-        for group in batched(words, 256):
-            data, word_bounds = np.frombuffer(b"".join(group), np.uint8), bounds_of([len(word) for word in group])
-            apart = word_bounds[1:][~_starts_piece(data, word_bounds)[word_bounds[1:]]]
-            ids, _ = self._encode_plainly([data[a:b].tobytes().decode() for a, b in pairwise([0, *apart])])
-            id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds) * TOKEN_ID.itemsize
-            raw = ids.tobytes()
-            merged.update(zip(group, (raw[a:b] for a, b in pairwise(id_bounds.tolist()))))
-        return merged
+        data, bounds = unpack(words)
+        is_cut = ~_starts_piece(data, bounds)[bounds]
+        is_cut[::WORDS_PER_CALL] = True
+        ids, _ = self._encode_plainly(pack(data, bounds[is_cut]).cast(pa.string()).to_pylist())
+        return pack(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
 def _starts_piece(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
