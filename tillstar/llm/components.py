@@ -24,10 +24,8 @@ def components(links: DataFrame, keep: Keep, links_per_task: int = LINKS_PER_TAS
     """The ``component_id`` of each ``doc_id`` that can reach a smaller id over the links, which are pairs of ids."""
     edges = keep(links.toDF("doc_id", "component_id").mapInArrow(_collapse_each, LINKS))
     while edges.row_count:
-        tasks = ceil(edges.row_count / links_per_task)
-        stars = keep(edges.rows.repartition(tasks, "doc_id").mapInArrow(_collapse_all, LINKS))
-        if tasks == 1:
-            return stars.rows
+        bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ceil(edges.row_count / links_per_task)))
+        stars = keep(edges.rows.groupBy(bucket).applyInArrow(_collapse_bucket, LINKS))
         least = F.min("component_id").alias("next_id")
         centres = keep(stars.rows.groupBy(F.col("doc_id").alias("component_id")).agg(least))
         hooked = stars.rows.join(centres.rows, "component_id", "left")
@@ -55,6 +53,5 @@ def _collapse_each(batches: Batches) -> Iterator[pa.RecordBatch]:
     return (collapse(links["doc_id"].to_numpy(), links["component_id"].to_numpy()) for links in batches)
 
 
-def _collapse_all(batches: Batches) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    return _collapse_each([pa.concat_batches(batches)] if batches else [])
+def _collapse_bucket(links: pa.Table) -> pa.Table:
+    return pa.table(collapse(links["doc_id"].to_numpy(), links["component_id"].to_numpy()))

@@ -53,7 +53,7 @@ def _groups(documents: DataFrame, similarity: Similarity, forest: Forest, keep:
     so_far = components(_confirmed(pairs, sets, similarity), keep)
 
     members = keep(_with_component(crowd_members(neighbours), so_far)).rows
-    links = so_far.union(remaining_links(members, sets, similarity, keep)).union(copies)
+    links = so_far.union(keep(remaining_links(members, sets, similarity, keep)).rows).union(copies)
     grouped = _with_component(sketches.select("doc_id", "n_shingles"), components(links, keep))
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
