@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes, words
 from tests.support.compare import bag, rows_of
+from tillstar.llm import steps
 from tillstar.llm.jobs import read_corpus_table, texts_without_boilerplate
 from tillstar.llm.line_templates import TemplateSettings, drop_recurring_lines, report_recurring_lines
 
@@ -77,6 +78,14 @@ def test_odd_rows_keep_their_text_and_columns(spark):
     assert drop_recurring_lines(corpus(spark, [])).count() == 0
 
 
+def test_only_texts_that_lose_all_their_words_can_be_left_out(spark, monkeypatch, session_settings):
+    monkeypatch.setattr(steps, "MAX_BROADCAST_BYTES", 0)
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = ["same line", "same line\n \nsame line", "same line\nown", "", None]
+    cleaned = drop_recurring_lines(corpus(spark, enumerate(texts)), drop_emptied=True)
+    assert rows_of(cleaned, "doc_id", "text") == bag([(0, "same line"), (2, "own"), (3, ""), (4, None)])
+
+
 def test_the_sample_documents_give_the_plain_result(spark, sample_dir):
     texts = dict(read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     expected = sorted(plain_result(texts, TemplateSettings()))

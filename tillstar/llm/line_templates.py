@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import Batches, bounds_of, expand, index_in, mix, pack, run_starts, unpack
 from tillstar.llm.steps import join_side, working_space, wrapped
-from tillstar.llm.words import hash_rows, hash_spans, text_slices, word_spans
+from tillstar.llm.words import WORD, hash_rows, hash_spans, text_slices, word_spans
 from tillstar.sources.workspace import Keep, save
 
 # Words are compared only with those in the same place of the same leaf, where 16 bits of their hash are enough.
@@ -53,15 +53,19 @@ class TemplateSettings:
     crowded_words: int = 2**20
 
 
-def drop_recurring_lines(documents: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
+def drop_recurring_lines(
+    documents: DataFrame, settings: TemplateSettings = TemplateSettings(), *, drop_emptied: bool = False
+) -> DataFrame:
     """All rows with all their columns, and ``text`` without the lines whose template recurs.
 
     Lines end at line feeds and are compared by their words, whatever the white space between them. Lines without words,
     null texts and rows without a ``doc_id`` stay as they are. Rows that share an id count as one document. A text that
-    loses every line becomes empty.
+    loses all its words stays without them, unless ``drop_emptied`` leaves its row out.
     """
-    cleaned = _with_dropped_lines(documents, settings)
-    return cleaned.select(F.col("row").withField("text", _remaining_text()).alias("row")).select("row.*")
+    cleaned = _with_dropped_lines(documents, settings).withColumn("text", _remaining_text())
+    if drop_emptied:
+        cleaned = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(WORD))
+    return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def report_recurring_lines(documents: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
