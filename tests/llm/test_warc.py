@@ -29,7 +29,8 @@ RECORDS = [
 
 def read_directly(folder, *conditions, payload=True, **options):
     schema = schema_of(**HEADER_COLUMNS)
-    reader = WarcReader(schema.add("payload", "binary") if payload else schema, {"path": str(folder), **options})
+    options |= {"path": str(folder), "pushdown": "true"}
+    reader = WarcReader(schema.add("payload", "binary") if payload else schema, options)
     assert list(reader.pushFilters(list(conditions))) == []
     batches = [batch for partition in reader.partitions() for batch in reader.read(partition)]
     return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
