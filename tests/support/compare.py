@@ -5,14 +5,12 @@ from pathlib import Path
 
 import duckdb
 
-from tillstar.sources.stored import STORED_SCHEMAS
-
 
 def duckdb_over(data_dir):
     """A DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in STORED_SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 
