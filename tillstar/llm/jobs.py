@@ -1,4 +1,7 @@
-"""Ready-made jobs over a folder with the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+"""Ready-made jobs over a folder with the tables ``documents``, ``labels``, ``pages`` and ``embeddings``.
+
+Where SQL can say what a job returns, the constant below the job says it in DuckDB's dialect, for the tests.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +14,11 @@ from tillstar.llm.packing import pack_documents
 from tillstar.llm.page_archive import index_pages, write_pages
 from tillstar.llm.shingles import Similarity
 from tillstar.llm.suffix_tree import grow_tree, score_documents
+from tillstar.llm.token_ledger import TokenLedger, count_tokens
 from tillstar.llm.tokenizer import Tokenizer
 from tillstar.llm.top_k import quantise, top_k
 from tillstar.llm.training_order import read_shards, write_shards
+from tillstar.sources.files import Files
 from tillstar.sources.workspace import work_folder
 
 # The weights that the sources take in turn, in the order of their names.
@@ -24,6 +29,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def token_counts(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Count the documents into a ledger, once for each folder and vocabulary, and return the ledger's totals."""
+    ledger = TokenLedger(spark, target or work_folder(spark, "token-ledger"))
+    tokenizer = Tokenizer.load(folder=tokenizer_dir)
+    counts = count_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer)
+    ledger.commit(f"{Files(spark, data_dir).absolute(data_dir)} {tokenizer.version}", counts)
+    return ledger.totals()
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a suffix tree grown on nine tenths of them. The rest are marked ``held_out``."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -48,6 +64,14 @@ def archive_pages(spark: SparkSession, data_dir: str, *, target: str | None = No
     return index_pages(spark, folder)
 
 
+ARCHIVE_PAGES_SQL = """
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+        if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY html), page_id), NULL) AS refers_to
+    FROM pages)"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by cutoffs that the labels certify for its language."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -88,6 +112,34 @@ def nearest_vectors(spark: SparkSession, data_dir: str, *, k: int = 5, query_ste
     return top_k(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+        coalesce(list_sum(list_transform(query.vector, lambda x, i: x * other.vector[i])), 0)::BIGINT AS score
+    FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id WHERE query.vec_id % 50 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 85% of their 3-word shingles, directly or through others."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), Similarity(words=3, percent=85))
+
+
+NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE sets AS (
+    SELECT doc_id, list_distinct(list_transform(range(1, greatest(len(words) - 2, least(len(words), 1)) + 1),
+        lambda start: array_to_string(words[start:start + 2], ' '))) AS shingles
+    FROM (SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words FROM documents)),
+uses AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id, b.doc_id AS partner FROM uses AS a JOIN uses AS b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reach AS (SELECT doc_id, doc_id AS origin FROM sets UNION SELECT partner, origin FROM reach JOIN links USING (doc_id))
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM sets JOIN (SELECT doc_id, min(origin) AS component_id FROM reach GROUP BY ALL) USING (doc_id)"""
