@@ -86,6 +86,14 @@ def test_only_texts_that_lose_all_their_words_can_be_left_out(spark, monkeypatch
     assert rows_of(cleaned, "doc_id", "text") == bag([(0, "same line"), (2, "own"), (3, ""), (4, None)])
 
 
+def test_near_copies_can_be_spared_while_others_lose_what_they_share(spark):
+    lines = [prose(n, 40) for n in range(6)]
+    copies = ["\n".join(f"{line} edited" if n == place else line for n, line in enumerate(lines)) for place in range(8)]
+    texts = [f"{prose(50, 100)}\nfooter", *(f"{copy}\nfooter" for copy in copies), f"{lines[2]}\n{prose(51, 99)}", None]
+    report = report_recurring_lines(corpus(spark, enumerate(texts)), TemplateSettings(spare_copies=True))
+    assert [row.dropped_lines for row in report.orderBy("doc_id").collect()] == [[], *[[6]] * 8, [0], []]
+
+
 def test_the_sample_documents_give_the_plain_result(spark, sample_dir):
     texts = dict(read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     expected = sorted(plain_result(texts, TemplateSettings()))

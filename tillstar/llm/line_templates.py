@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import Batches, bounds_of, expand, index_in, mix, pack, run_starts, unpack
+from tillstar.llm.shingles import Similarity
 from tillstar.llm.steps import join_side, working_space, wrapped
 from tillstar.llm.words import WORD, hash_rows, hash_spans, text_slices, word_spans
 from tillstar.sources.workspace import Keep, save
@@ -27,8 +28,10 @@ from tillstar.sources.workspace import Keep, save
 WORD_CODE = np.dtype("<u2")
 MASKED_NUMBER = np.uint64(1)
 WILDCARD = 2**16
+# The sketches of two texts that share half their shingles differ in about so many bits.
+RESEMBLING_BITS = 16
 
-LINES = "doc_id long, text_hash long, line_no int, leaf long, line long, n_words long, codes binary"
+LINES = "doc_id long, text_hash long, sketch long, line_no int, leaf long, line long, n_words long, codes binary"
 TEMPLATES = "line long, template long"
 
 
@@ -39,6 +42,8 @@ class TemplateSettings:
     Attributes:
         min_documents: A template recurs if this many documents have it.
         keep_first: Leave its lines in the document with the smallest id, so that no content vanishes altogether.
+        spare_copies: Leave them also in the documents that resemble that one. Use this before whole documents are
+            deduplicated: a near copy that has lost its unedited lines is no longer recognised, and stays as scraps.
         leading_words: The depth of the tree below the number of words. Of these words, only numbers can vary.
         constant_share: The share of a line's other words that must stay in its template.
         crowded_lines: A leaf with more lines than this is dealt into chunks of about so many.
@@ -47,6 +52,7 @@ class TemplateSettings:
 
     min_documents: int = 2
     keep_first: bool = True
+    spare_copies: bool = False
     leading_words: int = 2
     constant_share: float = 0.6
     crowded_lines: int = 1024
@@ -89,12 +95,8 @@ def _with_dropped_lines(documents: DataFrame, settings: TemplateSettings) -> Dat
         lines = keep(texts.where(F.isnotnull("doc_id")).mapInArrow(partial(_parse, settings), LINES)).rows
         matched = lines.join(_generalised(lines, settings, keep), "line", "left")
         template = F.coalesce("template", "line").alias("template")
-        uses = keep(matched.select("doc_id", "text_hash", "line_no", template)).rows
-        spread = uses.groupBy("template").agg(F.count_distinct("doc_id").alias("n"), F.min("doc_id").alias("first"))
-        recurring = keep(spread.where(F.col("n") >= settings.min_documents)).rows
-        dropped = uses.join(recurring, "template")
-        if settings.keep_first:
-            dropped = dropped.where(F.col("doc_id") != F.col("first"))
+        uses = keep(matched.select("doc_id", "text_hash", "sketch", "line_no", template)).rows
+        dropped = _uses_to_drop(uses, settings, keep)
         numbers = F.sort_array(F.collect_set("line_no")).alias("dropped_lines")
         list_bytes = F.sum(4 * F.size("dropped_lines"))
         per_text = join_side(save(dropped.groupBy("doc_id", "text_hash").agg(numbers), list_bytes=list_bytes))
@@ -103,6 +105,20 @@ def _with_dropped_lines(documents: DataFrame, settings: TemplateSettings) -> Dat
     return joined.select("row", F.coalesce("dropped_lines", F.array().cast("array<int>")).alias("dropped_lines"))
 
 
+def _uses_to_drop(uses: DataFrame, settings: TemplateSettings, keep: Keep) -> DataFrame:
+    spread = uses.groupBy("template").agg(
+        F.count_distinct("doc_id").alias("documents"),
+        F.min("doc_id").alias("first_id"),
+        F.min_by("sketch", "doc_id").alias("first_sketch"),
+    )
+    dropped = uses.join(keep(spread.where(F.col("documents") >= settings.min_documents)).rows, "template")
+    if settings.keep_first:
+        dropped = dropped.where(F.col("doc_id") != F.col("first_id"))
+    if settings.spare_copies:
+        dropped = dropped.where(F.expr("bit_count(sketch ^ first_sketch)") > RESEMBLING_BITS)
+    return dropped
+
+
 def _generalised(lines: DataFrame, settings: TemplateSettings, keep: Keep) -> DataFrame:
     """The ``template`` of each ``line`` that has a variable field."""
     fullness = F.greatest(F.count("*") / settings.crowded_lines, F.sum("n_words") / settings.crowded_words)
@@ -134,9 +150,11 @@ def _parse(settings: TemplateSettings, batches: Batches) -> Iterator[pa.RecordBa
         _, place = expand(n_words)
         path_bounds = bounds_of(np.minimum(n_words, settings.leading_words))
         leaves = mix(hash_rows(words[place < settings.leading_words], path_bounds) + n_words.view(np.uint64))
+        sketches = Similarity().bit_sketches(rows["text"]) if settings.spare_copies else np.zeros(len(rows), np.int64)
         lines = {
             "doc_id": rows["doc_id"].take(row),
             "text_hash": rows["text_hash"].take(row),
+            "sketch": sketches[row],
             "line_no": line_no.astype(np.int32),
             "leaf": leaves.view(np.int64),
             "line": hash_rows(words, bounds).view(np.int64),

@@ -43,6 +43,15 @@ class Similarity:
             ordered = np.sort(windows[start : start + max(n_words - self.words + 1, min(n_words, 1))])
             yield ordered[run_starts(ordered)]
 
+    def bit_sketches(self, texts: pa.Array) -> np.ndarray:
+        """One bit of each of 64 MinHashes. Texts with a Jaccard similarity of J differ in about 32 * (1 - J) bits."""
+        points = np.arange(-32, 32) << 58
+        following = np.zeros((len(texts), len(points)), np.int64)
+        for row, shingles in enumerate(self.sets_of(texts)):
+            if len(shingles):
+                following[row] = shingles.take(np.searchsorted(shingles, points), mode="wrap")
+        return np.packbits(mix((following ^ points).view(np.uint64)) & 1 > 0, axis=1).view(np.int64).ravel()
+
 
 def shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id`` and the ``shingles`` of ``text``."""
