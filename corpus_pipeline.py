@@ -4,6 +4,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 as Parquet and read again, so a lost executor never costs more than a part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,11 @@ from tillstar.llm.mixing import apply_mix, cycling_weights, document_sizes, plan
 from tillstar.llm.near_duplicates import drop_near_duplicates
 from tillstar.llm.packing import pack_documents
 from tillstar.llm.tokenizer import Tokenizer
+from tillstar.session import build_session
 from tillstar.sources.workspace import save, scratch_space
 
-# A few copies of a document keep their lines, so that the next stage can remove them whole and leaves no scraps.
-BOILERPLATE = TemplateSettings(min_documents=5)
+# Copies of a document keep their lines, so that the next stage can remove them whole and leaves no scraps.
+BOILERPLATE = TemplateSettings(spare_copies=True)
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,8 +29,9 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines whose template recurs, except in the first document that has it."""
-    return drop_recurring_lines(docs, BOILERPLATE).withColumn("n_chars", F.length("text").cast("long"))
+    """Drop the lines whose template recurs, except in the first document that has it, and documents left wordless."""
+    trimmed = drop_recurring_lines(docs, BOILERPLATE, drop_emptied=True)
+    return trimmed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = keep(stage(spark, docs, sf_dir)).rows
         return save(last(spark, docs, sf_dir)).rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
