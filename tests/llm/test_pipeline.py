@@ -37,3 +37,10 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_large_group_of_edited_copies_leaves_one_document_and_no_scraps(spark):
+    lines = [prose(n, 30) for n in range(10)]
+    copies = ["\n".join(lines).replace(lines[n % 10], f"{prose(n + 50, 1)} {lines[n % 10]}") for n in range(40)]
+    trimmed = corpus_pipeline.remove_boilerplate(spark, corpus(spark, enumerate(copies)), "")
+    assert rows_of(corpus_pipeline.remove_near_duplicates(spark, trimmed, ""), "text") == bag([(copies[0],)])
