@@ -42,13 +42,18 @@ def test_without_labels_only_the_base_rule_applies(spark):
     assert judge(corpus(spark, []), levels).count() == 0
 
 
-@pytest.mark.parametrize("successes, trials", [(0, 59), (3, 200), (900, 20_000)])
+@pytest.mark.parametrize("successes, trials", [(0, 0), (0, 59), (3, 200), (200, 200), (900, 20_000)])
 def test_the_binomial_tail_is_exact(spark, successes, trials):
     exact = Fraction(sum(comb(trials, k) * 19 ** (trials - k) for k in range(successes + 1)), 20**trials)
     (value,) = spark.range(1).select(binomial_cdf(F.lit(successes), F.lit(trials), 0.05)).first()
     assert value == pytest.approx(float(exact), rel=1e-9)
 
 
+def test_the_binomial_tail_can_be_had_for_billions_of_labels(spark):
+    (at_the_mean,) = spark.range(1).select(binomial_cdf(F.lit(200_000_000), F.lit(4_000_000_000), 0.05)).first()
+    assert at_the_mean == pytest.approx(0.5, abs=1e-3)
+
+
 def test_each_stratum_gets_the_cutoffs_that_its_own_labels_support(spark):
     def marked(seed, symbols):
         return f"{prose(seed, 100)}{'#' * symbols}"

@@ -11,7 +11,7 @@ Everything here is a DataFrame expression; no Python runs on the executors.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from math import log, log1p
+from math import log, log1p, pi
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -116,16 +116,27 @@ def keep_good(documents: DataFrame, levels: DataFrame, settings: QualitySettings
 
 
 def binomial_cdf(successes: Column, trials: Column, probability: float) -> Column:
-    """The exact probability of at most so many successes, summed in logarithms so that no term underflows."""
-    none = trials * log1p(-probability)
+    """The probability of at most so many successes, summed from the binomial terms themselves.
+
+    By Hoeffding's inequality, the terms further out than ten square roots of the trials are too small to change a
+    double. So even billions of labels need only a million terms.
+    """
+    mean, reach = trials * probability, 10 * F.sqrt(trials)
+    first = F.greatest(F.floor(F.least(successes, mean) - reach), F.lit(0))
+    last = F.least(successes, F.ceil(mean + reach))
+
+    def add_term(total: Column, count: Column) -> Column:
+        ways = _log_factorial(trials) - _log_factorial(count) - _log_factorial(trials - count)
+        return total + F.exp(ways + count * log(probability) + (trials - count) * log1p(-probability))
+
+    return F.aggregate(F.sequence(first, last), F.lit(0.0), add_term)
 
-    def add_term(so_far: Column, count: Column) -> Column:
-        term = so_far.term + F.log((trials - count + 1) / count) + log(probability / (1 - probability))
-        total = F.greatest(so_far.total, term) + F.log1p(F.exp(-F.abs(so_far.total - term)))
-        return F.when(count == 0, so_far).otherwise(F.struct(term.alias("term"), total.alias("total")))
 
-    start = F.struct(none.alias("term"), none.alias("total"))
-    return F.aggregate(F.sequence(F.lit(0), successes), start, add_term, lambda summed: F.exp(summed.total))
+def _log_factorial(number: Column) -> Column:
+    """Beyond the factorials that fit 64 bits, Stirling's series is right to twelve digits."""
+    n = number.cast("double")
+    series = n * F.log(n) - n + F.log(2 * pi * n) / 2 + 1 / (12 * n) - 1 / (360 * n**3) + 1 / (1260 * n**5)
+    return F.when(number <= 20, F.log(F.factorial(number.cast("int")))).otherwise(series)
 
 
 def _judged(documents: DataFrame, levels: DataFrame, settings: QualitySettings) -> DataFrame:
