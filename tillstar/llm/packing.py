@@ -2,6 +2,7 @@
 
 Tasks tokenise and cut the documents. The plan is made for the whole corpus at once, from one count per length, so no
 room is lost at the borders of partitions. Each piece then finds its place in the plan from its rank by length.
+The ids are written once and take no part in the ranking.
 """
 
 from collections.abc import Iterator
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import Batches, bounds_of, expand
 from tillstar.llm.bin_plan import Pattern, plan_bins
-from tillstar.llm.steps import Shared, working_space
+from tillstar.llm.steps import Shared, join_side, working_space
 from tillstar.llm.tokenizer import Tokenizer
 from tillstar.operators.numbering import with_running_total
+from tillstar.sources.workspace import save
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
-PLACES = "sequence_id long, offset long, fixed boolean"
+PLACES = "key long, sequence_id long, offset long, fixed boolean"
 
 # The places that one pattern has for one length: ``each`` of them side by side, from ``offset``, in ``bins`` sequences.
 RUN = np.dtype([(name, np.int64) for name in ("length", "first_sequence", "bins", "each", "offset", "fixed")])
@@ -42,12 +44,14 @@ def pack_documents(
     """
     spark = documents.sparkSession
     cut = partial(_cut, Shared(spark, tokenizer), capacity, end_id, with_ids)
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    pieces = save(texts.mapInArrow(cut, PIECES).withColumn("key", F.monotonically_increasing_id())).rows
+    runs = _runs(plan_bins(dict(pieces.groupBy("length").count().collect()), capacity))
+    order = [F.col(name) for name in ("length", "doc_id", "piece", "start", "ids_crc32", "key")]
     with working_space(spark) as keep:
-        pieces = keep(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)).rows
-        runs = _runs(plan_bins(dict(pieces.groupBy("length").count().collect()), capacity))
-        order = [F.col(name) for name in ("length", "doc_id", "piece", "start", "ids_crc32")]
-        ranked = with_running_total(pieces, order, "length").select(*pieces.columns, "position")
-    placed = ranked.mapInArrow(partial(_place, runs), f"{PIECES}, {PLACES}")
+        ranks = with_running_total(pieces.select(order), order, "length", keep).select("key", "position")
+        places = save(ranks.mapInArrow(partial(_place, runs), PLACES))
+    placed = pieces.join(join_side(places), "key").drop("key")
     return placed if with_ids else placed.drop("ids")
 
 
@@ -101,9 +105,5 @@ def _place(runs: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
         found = np.searchsorted(first_ranks, ranks, side="right") - 1
         run = runs[found]
         seat, sequence = np.divmod(ranks - first_ranks[found], run["bins"])
-        yield (
-            pieces.drop_columns("position")
-            .append_column("sequence_id", pa.array(run["first_sequence"] + sequence))
-            .append_column("offset", pa.array(run["offset"] + seat * run["length"]))
-            .append_column("fixed", pa.array(run["fixed"] > 0))
-        )
+        place = [run["first_sequence"] + sequence, run["offset"] + seat * run["length"], run["fixed"] > 0]
+        yield pa.record_batch([pieces["key"], *place], ["key", "sequence_id", "offset", "fixed"])
