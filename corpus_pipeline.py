@@ -46,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every copy its place in a sequence of 2048 tokens."""
-    return pack_documents(docs, Tokenizer.load(), with_ids=False)
+    """The token ids of every piece of every copy, with its place in a sequence of 2048 tokens."""
+    return pack_documents(docs, Tokenizer.load())
 
 
 STAGES = [
