@@ -2,6 +2,7 @@
 
 import os
 import pickle
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -43,9 +44,9 @@ def wrapped(rows: DataFrame) -> DataFrame:
 
 
 def file_system(location: str) -> tuple[FileSystem, str]:
-    """The Arrow file system of a path or URI, and the path within it."""
+    """The Arrow file system of a path or URI, and the path within it. Hadoop's ``s3a`` is Arrow's ``s3``."""
     if urlparse(location).scheme:
-        return FileSystem.from_uri(location)
+        return FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
     return LocalFileSystem(), os.path.abspath(location)
 
 
