@@ -113,7 +113,7 @@ def warehouse_run_bounds(
     """Load the source as it grew, stage each run from the bound that it reports, and sum up its work by date."""
     runs = []
     for run_no, report in enumerate(_loads_as_it_grew(spark, data_dir, ids_below, floor, target), start=1):
-        staged = stage_above(report.warehouse, report.landing.bound, floor).rows
+        staged = stage_above(report.warehouse, report.landing.bound, floor)
         by_date = summaries.run_by_date(report.warehouse, report.landing.bound, staged)
         runs.append(by_date.select(F.lit(run_no).alias("run_no"), "*"))
     return union_all(runs)

@@ -80,7 +80,8 @@ def product_links(
     candidates = keep(_candidates(_meetings(leading, block_lines, keep))).rows
     within = classes.where("products > 1 AND above < needed AND depth >= needed")
     itself = within.select("size", "product_id", "product_id", "products", "products")
-    return Links(members.select("product_id", "size", "leader"), keep(_crossings(candidates, lines).union(itself)).rows)
+    linked = keep(_crossings(candidates, lines, keep).union(itself)).rows
+    return Links(members.select("product_id", "size", "leader"), linked)
 
 
 def _steps(lines: DataFrame, rule: LinkRule) -> DataFrame:
@@ -152,12 +153,13 @@ def _candidates(meetings: DataFrame) -> DataFrame:
     return meetings.withColumn("at_most", at_most).where("at_most >= needed")
 
 
-def _crossings(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+def _crossings(candidates: DataFrame, lines: DataFrame, keep: Keep) -> DataFrame:
     """Each pair at the size at which it reaches what is ``needed``, once the skipped orders have been searched."""
     with_a, with_b = (lines.withColumnRenamed("product_id", side) for side in "ab")
-    doubtful = candidates.where("skipped > 0").select("a", "b", "starts").distinct()
-    skipped = doubtful.join(with_a, "a").where("size > starts")
-    found = skipped.join(with_b, ["b", "order_id"], "semi").groupBy("a", "b").agg(F.count("*").alias("found"))
+    doubtful = candidates.where("skipped > 0")
+    skipped = with_a.join(keep(doubtful.select("a", "starts").distinct()).rows, "a").where("size > starts")
+    to_search = keep(doubtful.select("a", "b").distinct()).rows.join(keep(skipped.select("a", "order_id")).rows, "a")
+    found = to_search.join(with_b, ["b", "order_id"], "semi").groupBy("a", "b").agg(F.count("*").alias("found"))
 
     so_far = F.sum("shared").over(Window.partitionBy("a", "b").orderBy(F.desc("size"))) + F.col("found")
     counted = candidates.join(found, ["a", "b"], "left").fillna(0, "found").withColumn("so_far", so_far)

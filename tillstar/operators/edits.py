@@ -11,12 +11,10 @@ from tillstar.schemas import SALE_FIELDS
 def current_versions(documents: DataFrame, edits: DataFrame) -> DataFrame:
     """One checked row per document: from its body in the source if it is still there, else from its last edit.
 
-    Each task passes on one body per document, however often that was saved, and only the winners are parsed.
+    Each task passes on one edit per document, however often that was saved. The source's bodies are not shuffled.
     """
-    in_source = documents.select("mongo_id", "body", F.lit(True).alias("in_source"))
-    versions = in_source.unionByName(edits.withColumn("in_source", F.lit(False)), allowMissingColumns=True)
-    newest = F.max_by("body", F.struct("in_source", "edit_id")).alias("body")
-    return check_documents(versions.groupBy("mongo_id").agg(newest))
+    last_edits = edits.groupBy("mongo_id").agg(F.max_by("body", "edit_id").alias("body"))
+    return check_documents(documents.unionByName(last_edits.join(documents.select("mongo_id"), "mongo_id", "anti")))
 
 
 def outdated_rows(landed: DataFrame, current: DataFrame) -> DataFrame:

@@ -208,7 +208,8 @@ def _not_yet_in(table: Table, rows: DataFrame, key: Sequence[str], overlap: Colu
         yield rows
         return
     whole_key = F.struct(*key).alias("stored_key")
-    common = table.read().where(overlap).select(whole_key).join(rows.select(whole_key), "stored_key", "semi")
+    stored_keys = table.read().where(overlap).select(whole_key)
+    common = stored_keys.join(rows.select(whole_key).distinct(), "stored_key", "semi")
     with saved_briefly(table.spark, common.distinct()) as known:
         yield rows.join(known.rows, F.struct(*key) == F.col("stored_key"), "left_anti")
 

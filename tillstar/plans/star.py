@@ -49,7 +49,7 @@ def refresh_star(warehouse: Warehouse, settings: LoadSettings = DEFAULTS) -> Non
 def stage_above(warehouse: Warehouse, bound: int, floor: str) -> Saved:
     """Replace the staging table by the sales of the run that began at ``bound``. Returns them with ``seen_before``."""
     with scratch_space(warehouse.spark) as keep:
-        return warehouse.staging.replace(stage_run(warehouse.landing.read(), bound, keep, floor))
+        return warehouse.staging.replace(stage_run(warehouse.landing.read(), bound, keep, floor), days=days_present())
 
 
 def _stage_and_cover(

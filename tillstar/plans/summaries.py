@@ -13,10 +13,12 @@ from tillstar.operators import run_state
 from tillstar.operators.facts import FACT_KEY
 from tillstar.operators.profiling import daily_counts, union_all
 from tillstar.operators.reports import with_dimensions
+from tillstar.operators.staging import around_days
 from tillstar.plans.load import LoadReport
 from tillstar.schemas import BIGINT, BOOLEAN, DATE, INT, schema_of
 from tillstar.sources.literals import literal_rows
 from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.workspace import Saved
 
 _RUNS = schema_of(run_no=INT, documents_read=BIGINT, valid_documents=BIGINT, documents_landed=BIGINT, skipped=BOOLEAN)
 _FLOORS = schema_of(step_no=INT, date_floor=DATE)
@@ -87,12 +89,13 @@ def totals_by_date(warehouse: Warehouse) -> DataFrame:
     return _by_date(warehouse.landing.read(), _facts_by_date(warehouse.facts.read(), "fact_rows"))
 
 
-def run_by_date(warehouse: Warehouse, bound: int, staged: DataFrame) -> DataFrame:
+def run_by_date(warehouse: Warehouse, bound: int, staged: Saved) -> DataFrame:
     """For each date of the rows above a run's bound: their number, the sales staged, and the facts that these touch."""
-    sales = staged.groupBy(event_date()).agg(
+    sales = staged.rows.groupBy(event_date()).agg(
         F.count("*").alias("staged_sales"), F.count_if("seen_before").alias("seen_sales")
     )
-    touched = warehouse.facts.read().join(staged.select(FACT_KEY).distinct(), FACT_KEY, "semi")
+    stored = around_days(warehouse.facts.read(), staged.metrics["days"])
+    touched = stored.join(staged.rows.select(FACT_KEY).distinct(), FACT_KEY, "semi")
     landed = warehouse.landing.read().where(F.col("id") > bound)
     return _by_date(landed, sales, _facts_by_date(touched, "touched_facts"))
 

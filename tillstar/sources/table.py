@@ -31,12 +31,19 @@ Notes = Mapping[str, Any] | None
 
 @dataclass(frozen=True)
 class Version:
-    """``files`` gives each file's name its folder. ``notes`` record a writer's progress in one step with its rows."""
+    """The content of a version file.
+
+    Attributes:
+        files: The folder of each file, by the file's name.
+        notes: A writer's progress, recorded in one step with its rows.
+        mixed_folders: Those that also hold replaced files, and so cannot be read whole.
+    """
 
     schema: dict
     number: int = 0
     files: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    mixed_folders: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -66,8 +73,10 @@ class Table:
 
     def read(self, files: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some of its files."""
-        chosen = self.version.files if files is None else {name: self.version.files[name] for name in files}
-        return self._read(chosen, self.schema)
+        folders, mixed = self.version.files, set(self.version.mixed_folders)
+        if files is not None:
+            return self._read({f"{folders[name]}/{name}" for name in files}, self.schema)
+        return self._read({f"{at}/{name}" if at in mixed else at for name, at in folders.items()}, self.schema)
 
     def read_with_file(self) -> DataFrame:
         """The rows, each with the name of its ``file``."""
@@ -95,7 +104,7 @@ class Table:
         added, gone = dict.fromkeys(names, folder), set(self.version.files if files is None else files)
         kept = {name: its_folder for name, its_folder in self.version.files.items() if name not in gone}
         self._publish(kept | added, {**(notes or {}), **{name: measured[name] for name in noted}})
-        return Saved(partial(self._read, added, arranged.schema), measured)
+        return Saved(partial(self._read, set(added.values()), arranged.schema), measured)
 
     def truncate(self) -> None:
         self._publish({}, None)
@@ -113,11 +122,12 @@ class Table:
 
     def _publish(self, files: dict[str, str], notes: Notes) -> None:
         last = self.version
-        version = Version(last.schema, last.number + 1, files, {**last.notes, **(notes or {})})
+        mixed = {*last.mixed_folders, *(at for name, at in last.files.items() if name not in files)} & {*files.values()}
+        version = Version(last.schema, last.number + 1, files, {**last.notes, **(notes or {})}, sorted(mixed))
         if last.number == 0 or (version.files, version.notes) != (last.files, last.notes):
             self._files.create_text(f"{self.folder}/_versions/{version.number:08d}.json", json.dumps(asdict(version)))
             self.version = version
 
-    def _read(self, files: Mapping[str, str], schema: T.StructType) -> DataFrame:
-        paths = [f"{self.folder}/{folder}/{name}" for name, folder in files.items()]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+    def _read(self, paths: Collection[str], schema: T.StructType) -> DataFrame:
+        whole_paths = [f"{self.folder}/{path}" for path in sorted(paths)]
+        return self.spark.read.schema(schema).parquet(*whole_paths) if paths else no_rows(self.spark, schema)
