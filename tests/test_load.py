@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import bag, files_below, rows_of
 from tests.support.tables import document, document_id, documents_frame, landed_row, state_row, write_tables
 from tests.support.warehouses import assert_equals_first_load, assert_no_orphans, versions_in
-from tillstar.jobs import audits, ingest, loads, star
+from tillstar.jobs import audits, ingest, loads, star, streams
 from tillstar.operators.run_state import read_mark
 from tillstar.plans.dimensions import ProductMergeError
 from tillstar.plans.landing import BadDocumentError, LandingReport, land_arrivals, move_mark
@@ -283,6 +283,14 @@ def test_a_strict_load_fails_on_conflicting_products_before_the_dimension_is_wri
     assert_equals_first_load(spark, tmp_path, FIRST + LATER)
 
 
+def test_successive_and_streamed_loads_report_the_conflicts_of_a_first_load(spark, sample_dir, tmp_path):
+    documents = read_documents(spark, sample_dir).toArrow().to_pylist()
+    for job in (loads.warehouse_successive_runs, streams.stream_warehouse_load):
+        job(spark, sample_dir, target=str(tmp_path / job.__name__))
+        assert not Warehouse(spark, str(tmp_path / job.__name__)).product_conflicts.is_empty()
+        assert_equals_first_load(spark, tmp_path / job.__name__, documents)
+
+
 def test_a_strict_load_sees_a_conflict_between_two_runs(spark, tmp_path):
     load(spark, tmp_path, [document(1)], strict_products=True)
     with pytest.raises(ProductMergeError, match="product 123 cannot be merged: conflicting"):

@@ -24,6 +24,14 @@ def product_key(product_id: str = "product_id") -> Column:
     return F.when(F.col(product_id) >= 0, key)
 
 
+def sure_product_key() -> Column:
+    """:func:`product_key` for rows whose ``product_id`` is known to have one.
+
+    Spark sees that it is never null. Otherwise a join on it would push that test, and so the key, down to every row.
+    """
+    return F.coalesce(product_key(), F.lit(""))
+
+
 def product_id_of(key: str) -> Column:
     """The id whose key is exactly the text in the named column; null if no id has that key."""
     text = F.col(key)

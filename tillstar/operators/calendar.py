@@ -55,7 +55,9 @@ def calendar_of(span: DataFrame) -> DataFrame:
 
 def calendar_rows_of(keyed: DataFrame) -> DataFrame:
     """The calendar row of every ``date_key`` that occurs. Keys that name no hour get none."""
-    hours = keyed.select("date_key").distinct().select(hour_of_key().alias("hour_start")).dropna()
+    # Unlike a filter, a generator stays behind the distinct, so each key is read as an hour only once.
+    named_hour = F.explode(F.array_compact(F.array(hour_of_key())))
+    hours = keyed.select("date_key").distinct().select(named_hour.alias("hour_start"))
     return with_calendar_columns(hours).select(CALENDAR.names)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import total_or_null
-from tillstar.functions.product_key import product_key
+from tillstar.functions.product_key import sure_product_key
 from tillstar.functions.times import DEFAULT_FLOOR, hour_key
 from tillstar.operators.merge import merge
 from tillstar.operators.staging import distinct_sales, history_of, sales_near_run
@@ -50,4 +50,4 @@ def _totals(sales: DataFrame, sales_count: Column, **more_measures: Column) -> D
     measures = {"sales_count": sales_count, "price": total_or_null("price"), **more_measures}
     keyed = sales.where(F.col("product_id") >= 0).groupBy("date_key", "product_id")
     totals = keyed.agg(*(measure.alias(name) for name, measure in measures.items()))
-    return totals.select("date_key", product_key().alias("product_hash"), *measures)
+    return totals.select("date_key", sure_product_key().alias("product_hash"), *measures)

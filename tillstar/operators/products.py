@@ -7,7 +7,7 @@ or one from a stream, only has a say if no document of the product is newer.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.product_key import product_key
+from tillstar.functions.product_key import sure_product_key
 from tillstar.functions.times import DEFAULT_FLOOR, sold_after
 from tillstar.operators.merge import merge
 from tillstar.schemas import NEWEST_DOCUMENT, PRODUCT_CONFLICTS
@@ -64,7 +64,7 @@ def product_summaries(landed: DataFrame, floor: str = DEFAULT_FLOOR) -> DataFram
 def dimension_rows(summaries: DataFrame) -> DataFrame:
     """The products that have a key, as rows of the dimension with their ``source_id``."""
     keyed = summaries.where(F.col("product_id") >= 0)
-    return keyed.select(product_key().alias("id"), *ATTRIBUTES, "source_id")
+    return keyed.select(sure_product_key().alias("id"), *ATTRIBUTES, "source_id")
 
 
 def merge_products(stored: DataFrame, products: DataFrame) -> DataFrame:
