@@ -84,10 +84,12 @@ def read_warc(
 
     Spark 4.1 keeps the conditions that it last pushed into a Python source for every other use of the same ``load``,
     which would silently lose rows. So the source takes conditions only with the option ``pushdown``, and this function
-    loads anew and ends in a generator that later conditions cannot pass.
+    loads anew and ends in a generator that later conditions cannot pass. Files share a task as far as the session's
+    ``spark.sql.files.maxPartitionBytes`` allows.
     """
     register_warc(spark)
-    records = spark.read.load(path, "warc", schema, pushdown="true", **options).where(where)
+    defaults = {"pushdown": "true", "partition_bytes": spark._jconf.filesMaxPartitionBytes()}
+    records = spark.read.load(path, "warc", schema, **(defaults | options)).where(where)
     return records.select(F.inline(F.array(F.struct("*"))))
 
 
