@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 import tokenizers
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, lower_words, prose
@@ -39,6 +39,7 @@ def test_slices_keep_every_row_and_stay_small():
 
 @settings(deadline=None, max_examples=500)
 @given(TEXTS)
+@example(["\n\n<|endoftext|>"])
 def test_remembered_words_give_the_ids_of_the_whole_text(tokenizer, plain_ids, texts):
     assert rows_of(*tokenizer.encode(pa.array(texts, pa.string()))) == [plain_ids(text) for text in texts]
 

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
@@ -25,6 +26,8 @@ TOKEN_ID = np.dtype("<u4")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The first UTF-8 bytes of all white space beyond ASCII.
 WIDE_SPACE_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
+# Special tokens start like this. They are cut out first, so the white space before one is not followed by a word.
+SPECIAL_START = "<"
 
 # Each worker remembers about this much of words and their ids.
 REMEMBERED_BYTES = 16 * 2**20
@@ -97,7 +100,7 @@ def _starts_piece(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each byte and the end: is it a blank or line feed that, in its own text, is surely followed by a word?"""
     starts = np.zeros(len(data) + 1, bool)
     starts[:-2] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & (data[1:] > 0x20)
-    for byte in WIDE_SPACE_BYTES:
+    for byte in [*WIDE_SPACE_BYTES, ord(SPECIAL_START)]:
         starts[:-2] &= data[1:] != byte
     starts[bounds - 1] = False
     return starts
@@ -153,8 +156,6 @@ def _is_plain_byte_bpe(settings: dict) -> bool:
         and model.get("type", "BPE") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(byte in model["vocab"] for byte in tokenizers.pre_tokenizers.ByteLevel.alphabet())
-        and not any(
-            added["lstrip"] or added["rstrip"] or any(map(str.isspace, added["content"]))
-            for added in settings["added_tokens"]
-        )
+        and not any(added["lstrip"] or added["rstrip"] for added in settings["added_tokens"])
+        and all(re.fullmatch(rf"{SPECIAL_START}\S*", added["content"]) for added in settings["added_tokens"])
     )
