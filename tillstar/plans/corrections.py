@@ -23,7 +23,6 @@ from tillstar.plans.dimensions import cover_days, refresh_products
 from tillstar.plans.facts import Progress, delete_rows, upsert_facts
 from tillstar.plans.landing import set_aside
 from tillstar.plans.settings import DEFAULTS, LoadSettings, Step
-from tillstar.schemas import FACT_GROUPS
 from tillstar.session import run_together
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sources.workspace import Keep, save, scratch_space
@@ -58,9 +57,7 @@ def reland_edits(
         )
 
         if files := outdated.metrics["files"]:
-            warehouse.attribute_sets.truncate()
-        stored = landing.read(files).drop("date_key")
-        landing.replace(overlaid(stored, edited.select(stored.columns), ["id"]).drop("is_changed"), files=files)
+            _overwrite_landed(warehouse, edited, files)
         settings.reached(Step.ROWS_LANDED)
         if not warehouse.stale_facts.is_empty():
             refresh_products(warehouse, settings, only=warehouse.stale_facts.read())
@@ -114,7 +111,7 @@ def recount_stale_facts(warehouse: Warehouse, settings: LoadSettings, keep: Keep
     Their products must be in the dimension. Returns these facts, each with the ``stored_rows`` that it had.
     """
     calendar = warehouse.calendar
-    stale = keep(warehouse.stale_facts.read().select(FACT_GROUPS.names).distinct(), days=days_present())
+    stale = keep(warehouse.stale_facts.read().distinct(), days=days_present())
     facts = keep(facts_of_groups(warehouse.landing.read(), stale, settings.floor), days=days_present())
     hours = calendar_rows_of(facts.rows.where(F.col("sales_count") > 0))
     calendar.append(absent_from(hours, calendar.read(), ["date_key"]))
@@ -123,6 +120,13 @@ def recount_stale_facts(warehouse: Warehouse, settings: LoadSettings, keep: Keep
     return with_stored_rows(facts.rows, found)
 
 
+def _overwrite_landed(warehouse: Warehouse, edited: DataFrame, files: list[str]) -> None:
+    """Write the files that hold edited rows again. What was counted of their old attributes is forgotten first."""
+    warehouse.attribute_sets.truncate()
+    stored = warehouse.landing.read(files).drop("date_key")
+    warehouse.landing.replace(overlaid(stored, edited.select(stored.columns), ["id"]).drop("is_changed"), files=files)
+
+
 def _trim_calendar(warehouse: Warehouse) -> None:
     """Delete the days before the first fact, or all days if no fact is left."""
     first_day = warehouse.facts.read().agg(F.min(day_of_hour_key())).first()[0]
