@@ -17,7 +17,7 @@ from tillstar.llm.near_duplicates import drop_near_duplicates
 from tillstar.llm.packing import pack_documents
 from tillstar.llm.tokenizer import Tokenizer
 from tillstar.session import build_session
-from tillstar.sources.workspace import save, scratch_space
+from tillstar.sources.workspace import scratch_space
 
 # Copies of a document keep their lines, so that the next stage can remove them whole and leaves no scraps.
 BOILERPLATE = TemplateSettings(spare_copies=True)
@@ -60,13 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Only the last stage's result stays in the shared folder."""
+    """Apply all stages to the table ``documents``. The last writes its own result, so the texts in between can go."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with scratch_space(spark) as keep:
         for _, stage in earlier:
             docs = keep(stage(spark, docs, sf_dir)).rows
-        return save(last(spark, docs, sf_dir)).rows
+        return last(spark, docs, sf_dir)
 
 
 def main() -> None:
