@@ -3,6 +3,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes
 from tests.support.compare import bag, rows_of
+from tillstar.llm.packing import assemble_sequences
 
 FOOTER = "All rights reserved by the made-up press"
 
@@ -32,6 +33,8 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     per_source = rows_of(mixed, "source")
     assert (per_source["a",], per_source[None,]) == (pytest.approx(40, abs=1), 60)
     assert rows_of(packed.where("piece = 0"), "doc_id") == rows_of(mixed, "doc_id")
+    sequences = [assemble_sequences(pieces) for pieces in (packed, corpus_pipeline.run(spark, str(tmp_path)))]
+    assert sorted(sequences[0].collect()) == sorted(sequences[1].collect())
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
