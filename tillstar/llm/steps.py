@@ -18,14 +18,19 @@ from tillstar.sources.workspace import Keep, Saved, scratch_space
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 # What a row of a few numbers takes in the hash table of a join.
-ROW_BYTES = 64
+ROW_BYTES = 128
+
+# Texts reach Python in small batches, and a step's shuffle files are freed as soon as its rows are written.
+STEP_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[Keep]:
-    """A scratch space in which each step's shuffle files are freed as soon as its rows are written."""
-    free_shuffles = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with changed_settings(spark, free_shuffles), scratch_space(spark) as keep:
+    """A scratch space for the steps of an operator, which run under :data:`STEP_SETTINGS`."""
+    with changed_settings(spark, STEP_SETTINGS), scratch_space(spark) as keep:
         yield keep
 
 

@@ -25,8 +25,8 @@ def words_of(text: Column) -> Column:
 def text_slices(batches: Batches, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The rows in slices of about :data:`SLICE_BYTES` of one column. A row is never cut, and no slice is empty."""
     for batch in batches:
-        ends = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[1:]
-        cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
+        starts = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
+        cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
 
