@@ -1,4 +1,5 @@
 import gzip
+import random
 from hashlib import sha256
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import datasource as ds
 from tests.llm.support import table, with_clashes
 from tests.support.compare import bag, rows_of
 from tillstar.llm.page_archive import index_pages, write_pages
-from tillstar.llm.warc_records import DamagedArchive, Record, format_record
+from tillstar.llm.warc_records import DamagedArchive, Inflated, Record, compress_record, format_record
 from tillstar.llm.warc_source import WarcReader, read_warc
 from tillstar.schemas import BIGINT, TEXT, schema_of
 
@@ -96,7 +97,22 @@ def test_only_the_blocks_of_wanted_records_are_decoded(tmp_path, monkeypatch, co
     assert [row[0] for row in read_directly(tmp_path, condition)] == decoded == types
 
 
-@pytest.mark.parametrize("name, encode", [("a.warc", bytes), ("a.warc.gz", gzip.compress)])
+@pytest.mark.parametrize("compress", [compress_record, gzip.compress])
+def test_unwanted_payloads_are_inflated_only_if_their_length_is_not_told(tmp_path, monkeypatch, compress):
+    sizes = [*range(900, 1100), 500_000, 0]
+    records = [format_record({"Page-Id": size}, None, random.Random(size).randbytes(size)) for size in sizes]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(compress, records)))
+    assert gzip.decompress((tmp_path / "a.warc.gz").read_bytes()) == b"".join(records)
+
+    inflated, readinto = [], Inflated.readinto
+    monkeypatch.setattr(Inflated, "readinto", lambda *args: inflated.append(readinto(*args)) or inflated[-1])
+    assert [page_id for _, _, page_id in read_directly(tmp_path, payload=False)] == sizes
+    assert (sum(inflated) < 1100 * len(sizes)) == (compress is compress_record)
+
+
+@pytest.mark.parametrize(
+    "name, encode", [("a.warc", bytes), ("a.warc.gz", gzip.compress), ("b.warc.gz", compress_record)]
+)
 def test_a_cut_off_file_fails_unless_damage_is_to_be_skipped(tmp_path, name, encode):
     # The second record is cut short on purpose.
     (tmp_path / name).write_bytes(encode(RECORDS[0]) + encode(RECORDS[1])[:-20])

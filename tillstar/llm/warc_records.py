@@ -2,14 +2,21 @@
 
 import io
 import re
+import struct
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 LINE_END = b"\r\n"
-SKIP_BYTES = 2**20
+RECORD_END = 2 * LINE_END
+INPUT_BYTES, SKIP_BYTES = 2**14, 2**20
 # What tells zlib to read and write the gzip format.
 GZIP = 31
+PLAIN_HEADER_BYTES = 10
+# A gzip header whose extra field, which other readers ignore, holds the lengths of the member and of its record.
+SIZED_HEADER = "<16sII"
+SIZED_HEADER_BYTES = struct.calcsize(SIZED_HEADER)
+SIZED_START = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00ml\x08\x00"
 
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
@@ -22,22 +29,42 @@ class DamagedArchive(ValueError):
 
 
 class Inflated(io.RawIOBase):
-    """The content of a file of gzip members, which tells damage apart from a failure to read."""
+    """The content of a file of gzip members, which tells damage apart from a failure to read and can skip ahead."""
+
+    _DEFLATED_RECORD_END = zlib.compress(RECORD_END, wbits=GZIP)
 
     def __init__(self, compressed: BinaryIO):
         self._compressed = compressed
         self._member = None
         self._input = b""
+        self._position = 0
+        # If the current member tells: where its block ends in the content, and where it ends itself in the file.
+        self._block_end = self._member_end = None
 
     def readable(self) -> bool:
         return True
 
+    def seekable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        """Move forward: in one jump to the end of a block whose length is told, and else by inflating into nothing."""
+        target = offset + (self._position if whence == io.SEEK_CUR else 0)
+        if self._member and target == self._block_end:
+            self._compressed.seek(self._member_end - 1)
+            if not self._compressed.read(1):
+                raise DamagedArchive("the file ends inside a gzip member")
+            self._member, self._input, self._position = None, self._DEFLATED_RECORD_END, target
+        while self._position < target and self.read(min(target - self._position, SKIP_BYTES)):
+            continue
+        return self._position
+
     def readinto(self, buffer: memoryview) -> int:
-        while True:
-            given = self._input or self._compressed.read(2**14)
-            if not given and self._member is None:
-                return 0
-            member = self._member or zlib.decompressobj(GZIP)
+        while self._member or self._start_member():
+            member, given = self._member, self._input or self._compressed.read(INPUT_BYTES)
             try:
                 content = member.decompress(given, len(buffer))
             except zlib.error as error:
@@ -45,9 +72,21 @@ class Inflated(io.RawIOBase):
             self._member, self._input = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
             if content:
                 buffer[: len(content)] = content
+                self._position += len(content)
                 return len(content)
             if not given and not member.eof:
                 raise DamagedArchive("the file ends inside a gzip member")
+        return 0
+
+    def _start_member(self) -> bool:
+        if len(self._input) < SIZED_HEADER_BYTES:
+            self._input += self._compressed.read(INPUT_BYTES)
+        self._member, self._block_end = zlib.decompressobj(GZIP) if self._input else None, None
+        if self._input.startswith(SIZED_START) and len(self._input) >= SIZED_HEADER_BYTES:
+            _, member_bytes, record_bytes = struct.unpack_from(SIZED_HEADER, self._input)
+            self._block_end = self._position + record_bytes - len(RECORD_END)
+            self._member_end = self._compressed.tell() - len(self._input) + member_bytes
+        return self._member is not None
 
 
 class Record:
@@ -72,15 +111,11 @@ class Record:
         return head, _unchunked(body) if _CHUNKED.search(head) else body
 
     def finish(self) -> None:
-        """Move past the record: by seeking in a plain file, and by inflating into nothing in a compressed one."""
+        """Move past the record, without reading what is left of its block."""
         if self._is_finished:
             return
         self._is_finished = True
-        if self._stream.seekable():
-            self._stream.seek(self._unread, io.SEEK_CUR)
-        else:
-            while self._unread and (skipped := len(self._stream.read(min(self._unread, SKIP_BYTES)))):
-                self._unread -= skipped
+        self._stream.seek(self._unread, io.SEEK_CUR)
         if self._stream.readline(2) not in (LINE_END, b"\n"):
             raise DamagedArchive("a record does not end where its Content-Length says")
 
@@ -102,7 +137,13 @@ def format_record(headers: Mapping[str, object], http_head: bytes | None, payloa
     block = (b"" if http_head is None else http_head + 2 * LINE_END) + (payload or b"")
     fields = (f"{name}: {_CONTROL.sub(_percent, str(value))}" for name, value in headers.items() if value is not None)
     head = "\r\n".join(["WARC/1.1", *fields, f"Content-Length: {len(block)}"])
-    return b"".join([head.encode(), 2 * LINE_END, block, 2 * LINE_END])
+    return b"".join([head.encode(), 2 * LINE_END, block, RECORD_END])
+
+
+def compress_record(record: bytes) -> bytes:
+    """A gzip member of its own, as archive tools expect. It tells its length, so that a reader can jump over it."""
+    deflated = zlib.compress(record, level=1, wbits=GZIP)[PLAIN_HEADER_BYTES:]
+    return struct.pack(SIZED_HEADER, SIZED_START, SIZED_HEADER_BYTES + len(deflated), len(record)) + deflated
 
 
 def _percent(match: re.Match) -> str:

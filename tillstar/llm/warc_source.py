@@ -18,7 +18,6 @@ whole records before a fault and go on with the next file. For writing: ``compre
 
 import io
 import operator
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
@@ -36,7 +35,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillstar.llm.arrays import Batches
 from tillstar.llm.steps import file_system
-from tillstar.llm.warc_records import GZIP, DamagedArchive, Inflated, format_record, read_records
+from tillstar.llm.warc_records import DamagedArchive, Inflated, compress_record, format_record, read_records
 
 # The standard headers that have a column by default.
 HEADER_NAMES = {
@@ -57,6 +56,8 @@ DEFAULT_FILE_BYTES = 128 * 2**20
 # Opening a file costs about as much as reading this much of it.
 OPEN_COST_BYTES = 4 * 2**20
 BUFFER_BYTES = 2**18
+# So much is inflated at a time in search of headers.
+HEADER_BYTES = 1024
 BATCH_BYTES, BATCH_ROWS = 8 * 2**20, 4096
 
 COMPARISONS: dict[type, Callable[[Any, Any], bool]] = {
@@ -159,7 +160,7 @@ class WarcReader(ds.DataSourceReader):
     def _open(self, path: str) -> Iterator[BinaryIO]:
         system, _ = file_system(self._location)
         with io.BufferedReader(system.open_input_file(path), BUFFER_BYTES) as stream:
-            yield io.BufferedReader(Inflated(stream), BUFFER_BYTES) if path.endswith(".gz") else stream
+            yield io.BufferedReader(Inflated(stream), HEADER_BYTES) if path.endswith(".gz") else stream
 
     def _rows_or_fault(self, path: str) -> Iterator[dict[str, Any]]:
         try:
@@ -195,7 +196,7 @@ class Drafts(ds.WriterCommitMessage):
 
 
 class WarcWriter(ds.DataSourceArrowWriter):
-    """Each record is compressed on its own, as archive tools expect. Only one attempt of a task is committed."""
+    """Every task writes files of its own, and only one attempt of a task is committed."""
 
     def __init__(self, options: dict[str, str]):
         self._location = options["path"]
@@ -234,7 +235,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
         headers = {name.lower(): (name, value) for name, value in [*(row.get("headers") or []), *named]}
         headers.pop("content-length", None)
         record = format_record(dict(headers.values()), row.get("http_head"), row.get("payload"))
-        return zlib.compress(record, level=1, wbits=GZIP) if self._suffix.endswith(".gz") else record
+        return compress_record(record) if self._suffix.endswith(".gz") else record
 
 
 def _header_name(column: str) -> str:
