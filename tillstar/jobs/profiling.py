@@ -1,14 +1,12 @@
 """Jobs that look into the stored tables: lookups, previews, counts and estimates."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.times import DEFAULT_FLOOR, PLACEHOLDER_TIME, day_key_of_date
+from tillstar.functions.times import DEFAULT_FLOOR, PLACEHOLDER_TIME
 from tillstar.jobs import shared_sql as sql
 from tillstar.operators import calendar, profiling, sketches
-from tillstar.operators.staging import around_days, distinct_sales
+from tillstar.operators.staging import distinct_sales, on_day_of
 from tillstar.sources.stored import read_all_columns, read_table
 from tillstar.sources.warehouse import STORED_TABLES
 
@@ -83,7 +81,8 @@ UNION ALL SELECT 'staged', {_TIMES} FROM {sql.staged()}"""
 
 def placeholder_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much business hides behind the placeholder time, which the date floor removes."""
-    return profiling.distinct_profile(profiling.at_placeholder_time(read_table(spark, data_dir, "raw_sales")))
+    landed = on_day_of(read_all_columns(spark, data_dir, "raw_sales"), PLACEHOLDER_TIME)
+    return profiling.distinct_profile(profiling.at_placeholder_time(landed))
 
 
 PLACEHOLDER_TIME_PROFILE_SQL = f"""
@@ -114,7 +113,7 @@ FROM raw_sales GROUP BY ALL"""
 
 def hourly_row_counts_one_day(spark: SparkSession, data_dir: str, *, day: str = EXAMPLE_DAY) -> DataFrame:
     """Count the landed rows of one day by hour."""
-    landed = around_days(read_all_columns(spark, data_dir, "raw_sales"), [day_key_of_date(date.fromisoformat(day))])
+    landed = on_day_of(read_all_columns(spark, data_dir, "raw_sales"), day)
     return profiling.hourly_counts(profiling.on_day(landed, day))
 
 

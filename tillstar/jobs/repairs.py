@@ -10,7 +10,7 @@ from tillstar.plans.corrections import reland_edits
 from tillstar.plans.settings import LoadSettings
 from tillstar.schemas import CALENDAR, SALE_FIELDS
 from tillstar.sources.exports import export_table
-from tillstar.sources.stored import read_documents, read_table
+from tillstar.sources.stored import read_all_columns, read_documents, read_table
 from tillstar.sources.warehouse import trial_warehouse
 from tillstar.sources.workspace import scratch_space, work_folder
 
@@ -108,7 +108,7 @@ def recover_placeholder_sales(
 ) -> DataFrame:
     """Write the sales that have only a placeholder time as a table, dated by when their order reached the source."""
     with scratch_space(spark) as keep:
-        dated = dated_placeholder_sales(read_table(spark, data_dir, "raw_sales"), placeholder, floor, keep)
+        dated = dated_placeholder_sales(read_all_columns(spark, data_dir, "raw_sales"), placeholder, floor, keep)
         return export_table(dated, f"{target or work_folder(spark, 'recovered')}/recovered_sales")
 
 

@@ -8,6 +8,7 @@ from tillstar.functions.times import hour_key, received_at, wall_clock
 from tillstar.operators.calendar import calendar_rows_of
 from tillstar.operators.constraints import unknown_products
 from tillstar.operators.facts import FACT_KEY, MEASURES
+from tillstar.operators.staging import on_day_of
 from tillstar.schemas import PRODUCTS, SALE_FIELDS
 from tillstar.sources.workspace import Keep
 
@@ -48,7 +49,7 @@ def dated_placeholder_sales(landed: DataFrame, placeholder: str, floor: str, kee
     """
     receipt = F.when(received_at() > wall_clock(floor), received_at())
     content = [name for name in SALE_FIELDS if name != "event_time"]
-    undated = landed.where(F.col("event_time") == wall_clock(placeholder))
+    undated = on_day_of(landed, placeholder).where(F.col("event_time") == wall_clock(placeholder))
     sales = keep(undated.groupBy(content).agg(F.count("*").alias("copies"), F.min(receipt).alias("own_receipt"))).rows
 
     # Orders are merged before the join, and written before the next, so that a giant one burdens no single task.

@@ -4,7 +4,7 @@ Repeats are removed by aggregation, so the copies of a much-repeated sale shrink
 """
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +61,11 @@ def around_days(rows: DataFrame, days: Collection[int]) -> DataFrame:
     return rows.where(" OR ".join(ranges) or "false")
 
 
+def on_day_of(rows: DataFrame, time: str) -> DataFrame:
+    """The rows of the day of an ISO date or time."""
+    return around_days(rows, [day_key_of_date(datetime.fromisoformat(time))])
+
+
 def fact_groups(rows: DataFrame) -> DataFrame:
     """The distinct pairs of ``date_key`` and ``product_id`` that landed rows fall into."""
     return rows.select(hour_key().alias("date_key"), "product_id").distinct()
