@@ -3,6 +3,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes
 from tests.support.compare import bag, rows_of
+from tillstar.llm import steps
 from tillstar.llm.packing import assemble_sequences
 
 FOOTER = "All rights reserved by the made-up press"
@@ -15,7 +16,7 @@ def write_tables(spark, folder, rows):
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
+def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, monkeypatch, session_settings):
     clean = [(n, f"{prose(n, 80)}\n{FOOTER}", "en", "a" if n < 80 else None) for n in range(100)]
     near_copy = (100, f"{prose(1, 80)} and more", "en", "a")
     junk = [(101 + n, text, "en", "a") for n, text in enumerate([*ODD_TEXTS, prose(500, 80).upper()])]
@@ -33,6 +34,10 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     per_source = rows_of(mixed, "source")
     assert (per_source["a",], per_source[None,]) == (pytest.approx(40, abs=1), 60)
     assert rows_of(packed.where("piece = 0"), "doc_id") == rows_of(mixed, "doc_id")
+
+    # A corpus too large for any broadcast must come out the same.
+    monkeypatch.setattr(steps, "MAX_BROADCAST_BYTES", 0)
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     sequences = [assemble_sequences(pieces) for pieces in (packed, corpus_pipeline.run(spark, str(tmp_path)))]
     assert sorted(sequences[0].collect()) == sorted(sequences[1].collect())
 
