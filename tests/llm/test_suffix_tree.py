@@ -7,6 +7,7 @@ from zlib import crc32
 import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, lower_words, with_clashes
+from tillstar.llm import key_blocks
 from tillstar.llm.jobs import language_model_scores
 from tillstar.llm.suffix_tree import TreeSettings, grow_tree, score_documents
 
@@ -95,6 +96,28 @@ def test_scores_equal_those_of_a_plain_tree_whose_states_are_distributions(spark
     assert (twice.doc_id, twice.n_tokens, twice.score) == (7, 6, pytest.approx(2 * plain.scores("c d")[3]))
 
 
+def test_a_phrase_is_learned_however_much_other_text_there_is(spark):
+    filler = spark.range(900).selectExpr("repeat('z ', 10000) AS text")
+    phrase = corpus(spark, [(n, "a b c d") for n in range(TreeSettings().min_count)])
+    tree = grow_tree(filler.union(phrase.select("text")))
+    assert tree.train_tokens > 9_000_000
+    seen, shuffled = score_documents(corpus(spark, enumerate(["a b c d", "d c b a"])), tree).orderBy("doc_id").collect()
+    assert seen.base_score == pytest.approx(shuffled.base_score)
+    assert seen.score > shuffled.score + 10
+
+
+def test_scores_are_the_same_from_many_buckets_and_waves_without_broadcasts(spark, monkeypatch, session_settings):
+    monkeypatch.setattr(key_blocks, "BUCKET_KEYS", 100)
+    monkeypatch.setattr(key_blocks, "WAVE_KEYS", 10)
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    training, texts = [*map(story, range(300))], [*map(story, range(295, 305)), "never seen", None]
+    plain, tree = PlainTree(training), grow_tree(corpus(spark, enumerate(training), 7), SETTINGS)
+    scored = score_documents(corpus(spark, enumerate(texts), 12), tree)
+    assert {row[0]: tuple(row[1:]) for row in scored.collect()} == {
+        doc_id: pytest.approx(plain.scores(text)) for doc_id, text in enumerate(texts)
+    }
+
+
 def test_an_empty_corpus_gives_a_model_that_knows_nothing(spark):
     tree = grow_tree(corpus(spark, []))
     assert score_documents(corpus(spark, [(1, "a b")]), tree).collect() == [(1, 3, 0, 0.0, 0.0, 0.0)]

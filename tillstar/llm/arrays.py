@@ -52,19 +52,6 @@ def index_in(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(values), value_set=pa.array(table)).fill_null(-1).to_numpy().astype(np.int64)
 
 
-def gathered(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    """The arrays joined end to end into pieces of about ``size`` rows, none of them empty."""
-    waiting, rows = [], 0
-    for array in arrays:
-        waiting.append(array)
-        rows += len(array)
-        if rows >= size:
-            yield np.concatenate(waiting)
-            waiting, rows = [], 0
-    if rows:
-        yield np.concatenate(waiting)
-
-
 def unpack(column: pa.Array, dtype: np.dtype | type = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary column as flat numbers with their bounds. Null counts as empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")

@@ -2,35 +2,38 @@
 
 The tokens of a text are its words, with A to Z in lower case, and then one end. Words are known by a 64-bit hash.
 
-The root of the tree is the additively smoothed count of every training token. It grows with the corpus and is only
-ever joined. Below it, a context is a candidate if it makes up ``min_share`` of the tokens, and becomes a state if what
-follows it diverges enough from what follows its suffix. Each depth thus has at most ``1 / min_share`` nodes, which is
-what lets tasks hold the tree. Tokens under that share appear in it as one symbol, and divide that symbol's probability
-among them as at the root. So every state has a proper distribution over the vocabulary and one unknown token.
+The root of the tree is the additively smoothed count of every training token. Below it, a context is a candidate if it
+occurs ``min_count`` times, however large the corpus, and becomes a state if what follows it diverges enough from what
+follows its suffix. Tokens under that count appear in the tree as one symbol, and divide that symbol's probability among
+them as at the root. So every state has a proper distribution over the vocabulary and one unknown token.
+
+Every level grows with the corpus, so it is a table that is only ever joined. Texts go down the tree a level at a time.
+A sequence has a ``node`` number within its level, and is found by the ``key`` ``context * n_symbols + last symbol``.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from math import ceil, log10
-from typing import NamedTuple
+from functools import partial, reduce
+from math import log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import Batches, gathered, index_in, pack, run_starts, unpack
-from tillstar.llm.steps import Shared, working_space
+from tillstar.llm.arrays import Batches, bounds_of
+from tillstar.llm.key_blocks import KEY_COLUMNS, count_keys, join_keys, key_columns, waves
+from tillstar.llm.steps import working_space
 from tillstar.llm.words import hash_words, text_slices
-from tillstar.sources.workspace import save
+from tillstar.sources.workspace import Keep, Saved, save, saved_briefly, scratch_space
 
 END_TOKEN = 0
 RARE_SYMBOL, END_SYMBOL = 0, 1
 # What the root adds to every count.
 PSEUDO_COUNT = 0.1
-# A task merges this many tokens at a time before they are shuffled.
-MERGED_TOKENS = 2**21
+# A task merges the keys of about this many tokens at a time before they are shuffled.
+BLOCK_TOKENS = 2**20
 
 
 @dataclass(frozen=True)
@@ -39,63 +42,33 @@ class TreeSettings:
 
     Attributes:
         max_depth: The number of tokens in the longest context.
-        min_share: The share of all tokens that a sequence needs for a node of its own.
-        min_count: The same as a count, for corpora so small that the share would admit chance.
+        min_count: The occurrences that a sequence needs for a node of its own, so that chance is not learned.
         min_gain: A context is kept if its divergence from its suffix, summed over its occurrences, exceeds this many
             nats for each probability that it has of its own.
         smoothing: The weight, in occurrences, of the suffix's distribution in that of a context.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 8
     min_gain: float = 2.0
     smoothing: float = 20.0
 
 
-class Level(NamedTuple):
-    """The contexts of one length, which are the sequences of the level above, and the symbols that follow them.
+@dataclass(frozen=True)
+class SuffixTree:
+    """A trained model.
 
     Attributes:
-        sequences: Each frequent pair as ``context * number of symbols + symbol``.
-        lift: For each pair, log10 of its probability over that under the context's suffix.
-        other_lift: For each context, the same for every symbol without a pair.
-        is_state: For each context, whether the tree keeps it.
+        levels: The vocabulary with the ``count`` of every token, and then the sequences of each length. A row tells
+            whether it ``is_state``, and the ``lift`` that each of its occurrences adds to the score of a text.
+        rare: Those two values for the symbol of rare and unknown tokens.
     """
 
-    sequences: np.ndarray
-    lift: np.ndarray
-    other_lift: np.ndarray
-    is_state: np.ndarray
-
-
-class Alphabet(NamedTuple):
-    """The frequent ``tokens``, the end first, which are the symbols from 1 on; and the ``counts`` of all symbols."""
-
-    tokens: np.ndarray
-    counts: np.ndarray
-
-    @property
-    def size(self) -> int:
-        return len(self.counts)
-
-    @property
-    def dtype(self) -> np.dtype:
-        return np.min_scalar_type(self.size)
-
-    def symbols(self, tokens: np.ndarray) -> np.ndarray:
-        return index_in(tokens, self.tokens) + 1
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """A trained model. ``vocabulary`` has the ``count`` of every ``token``."""
-
-    vocabulary: DataFrame
+    levels: list[Saved]
+    rare: dict[str, float]
+    n_symbols: int
     train_tokens: int
     distinct_tokens: int
-    alphabet: Alphabet
-    levels: list[Level]
 
 
 def grow_tree(documents: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -103,27 +76,33 @@ def grow_tree(documents: DataFrame, settings: TreeSettings = TreeSettings()) ->
 
     Without rows, the model knows only the unknown token and gives every text the probability 1.
     """
-    texts = documents.select("text")
-    vocabulary = save(_counted(texts, _all_tokens).toDF("token", "count"), total=F.sum("count"))
-    total = vocabulary.metrics["total"] or 0
-    is_frequent = F.col("count") >= max(settings.min_count, ceil(settings.min_share * total))
-    alphabet = _alphabet(vocabulary.rows.where(is_frequent | (F.col("token") == END_TOKEN)), total)
-
-    sequences, counts = [], []
-    with working_space(documents.sparkSession) as keep:
-        spelled = keep(texts.mapInArrow(partial(_spell, alphabet), "symbols binary")).rows
-        for _ in range(settings.max_depth):
-            frequent = _counted(spelled, partial(_longer_sequences, alphabet, tuple(sequences))).where(is_frequent)
-            found = frequent.toArrow().sort_by("value")
-            if not found.num_rows:
-                break
-            sequences.append(found["value"].to_numpy())
-            counts.append(found["count"].to_numpy())
-
-    root = (alphabet.counts + PSEUDO_COUNT) / _root_mass(total, vocabulary.row_count)
-    root[RARE_SYMBOL] = 1 - root[END_SYMBOL:].sum()
-    levels = _tested_levels(alphabet, root, sequences, counts, settings)
-    return SuffixTree(vocabulary.rows, total, vocabulary.row_count, alphabet, levels)
+    spark = documents.sparkSession
+    blocks = _token_blocks(documents.select(F.lit(0).cast("long").alias("doc_id"), "text"))
+    with working_space(spark) as keep:
+        with saved_briefly(spark, blocks, total=F.sum("tokens")) as tokens:
+            total = tokens.metrics["total"] or 0
+            texts = tokens.rows.drop("doc_id", "tokens")
+            counted = count_keys(texts, total, settings.min_count, with_rare=True)
+            word = F.coalesce(F.col("number") + END_SYMBOL + 1, F.lit(RARE_SYMBOL))
+            symbol = F.when(F.col("key") == END_TOKEN, END_SYMBOL).otherwise(word)
+            vocabulary = keep(counted.select("key", "count", symbol.alias("node")), last=F.max("node"))
+            n_symbols = (vocabulary.metrics["last"] or END_SYMBOL) + 1
+            frequent = vocabulary.rows.where(F.col("node") != RARE_SYMBOL)
+            texts = _descended(texts, frequent, 0, total, n_symbols, keep)
+
+        levels = [keep(_root(vocabulary, total)).rows]
+        for sequences in _frequent_sequences(texts, total, n_symbols, settings, keep):
+            levels.append(keep(_smoothed(sequences, levels[-1], n_symbols, settings)).rows)
+        states = _states(levels[1:], settings, keep)
+
+        alphabet = _scoring_rows(frequent, states, 0)
+        rare = _scoring_rows(spark.range(RARE_SYMBOL, RARE_SYMBOL + 1, 1, 1).toDF("node"), states, 0).first().asDict()
+        others = vocabulary.rows.where(F.col("node") == RARE_SYMBOL)
+        others = others.withColumns({name: F.lit(rare[name]) for name in ("lift", "is_state")})
+        tables = [save(alphabet.unionByName(others))]
+        for depth, level in enumerate(levels[1:], 1):
+            tables.append(save(_scoring_rows(level, states, depth).select("key", "node", "lift", "is_state")))
+    return SuffixTree(tables, rare, n_symbols, total, vocabulary.row_count)
 
 
 def score_documents(documents: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -133,149 +112,189 @@ def score_documents(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     ``n_known`` of the ``n_tokens`` occurred in training, and ``mean_depth`` is the mean length of the states used.
     A null text is an empty one. Rows that share an id are added up, and rows without an id are left out.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
-    shared = Shared(documents.sparkSession, (tree.alphabet, tree.levels))
-    parts = "doc_id long, tokens long, known long, weight double, lift double, depth long"
-    in_tree = texts.mapInArrow(partial(_walk_tree, shared), parts)
-    rare = texts.mapInArrow(partial(_rare_tokens, shared), "token long, doc_ids array<long>")
-    at_root = rare.join(tree.vocabulary, "token").select(
-        F.explode("doc_ids").alias("doc_id"),
-        F.lit(1).alias("known"),
-        F.log10(1 + F.col("count") / PSEUDO_COUNT).alias("weight"),
-    )
+    spark = documents.sparkSession
+    blocks = _token_blocks(documents.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id")))
+    zero = F.lit(0).cast("long")
+    blocks = blocks.withColumns({"known": zero, "weight": F.lit(0.0), "lift": F.lit(0.0), "depth": zero})
+
+    def scored(texts: DataFrame, depth: int, total: int) -> DataFrame:
+        level = tree.levels[depth]
+        update = partial(_score_block, depth, tree.n_symbols, tree.rare)
+        return join_keys(texts, _with_symbol(level.rows, depth, tree.n_symbols), total + level.row_count, update)
+
     unknown_score = log10(PSEUDO_COUNT / _root_mass(tree.train_tokens, tree.distinct_tokens))
     base_score = F.sum("tokens") * unknown_score + F.sum("weight")
-    both = in_tree.unionByName(at_root, allowMissingColumns=True)
-    return both.groupBy("doc_id").agg(
-        F.sum("tokens").alias("n_tokens"),
-        F.sum("known").alias("n_known"),
-        base_score.alias("base_score"),
-        (base_score + F.sum("lift")).alias("score"),
-        (F.sum("depth") / F.sum("tokens")).alias("mean_depth"),
-    )
+    with working_space(spark) as keep:
+        tokens = keep(blocks, total=F.sum("tokens"))
+        total, parts = tokens.metrics["total"] or 0, []
+        *upper, deepest = range(len(tree.levels))
+        for texts in waves(tokens.rows, total):
+            with scratch_space(spark) as keep_briefly:
+                for depth in upper:
+                    texts = keep_briefly(scored(texts, depth, total)).rows
+                parts.append(keep(scored(texts, deepest, total).drop("slots", "keys", "counts")).rows)
+        sums = reduce(DataFrame.union, parts)
+        scores = sums.groupBy("doc_id").agg(
+            F.sum("tokens").alias("n_tokens"),
+            F.sum("known").alias("n_known"),
+            base_score.alias("base_score"),
+            (base_score + F.sum("lift")).alias("score"),
+            (F.sum("depth") / F.sum("tokens")).alias("mean_depth"),
+        )
+        return save(scores).rows
 
 
 def _root_mass(total: int, distinct: int) -> float:
     return total + PSEUDO_COUNT * (distinct + 1)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, bounds = hash_words(texts)
-    return np.insert(hashes.view(np.int64), bounds[1:], END_TOKEN), bounds + np.arange(len(bounds))
-
-
-def _all_tokens(batches: Batches) -> Iterator[np.ndarray]:
-    return (_tokens(rows["text"])[0] for rows in text_slices(batches))
-
-
-def _counted(rows: DataFrame, values_of: Callable[[Batches], Iterator[np.ndarray]]) -> DataFrame:
-    """The exact ``count`` of every ``value`` that the rows give rise to."""
-
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for values in gathered(values_of(batches), MERGED_TOKENS):
-            yield pa.record_batch(list(np.unique(values, return_counts=True)), ["value", "count"])
-
-    return rows.mapInArrow(count, "value long, count long").groupBy("value").agg(F.sum("count").alias("count"))
+def _taken(values: np.ndarray, at: np.ndarray, missing: float) -> np.ndarray:
+    """The values at the given places, and ``missing`` at -1."""
+    return np.append(values, missing)[at]
 
 
-def _alphabet(frequent: DataFrame, total: int) -> Alphabet:
-    table = frequent.toArrow().sort_by("token")
-    counts = {END_TOKEN: 0} | dict(zip(table["token"].to_pylist(), table["count"].to_pylist()))
-    return Alphabet(np.array(list(counts), np.int64), np.array([total - sum(counts.values()), *counts.values()]))
+def _token_blocks(texts: DataFrame) -> DataFrame:
+    """Each text with its number of ``tokens``, and these as keys in a ``block`` with its neighbours."""
 
+    def block(number: int, slices: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        doc_ids, lengths, tokens = map(np.concatenate, zip(*slices))
+        ids = {"block": np.full(len(doc_ids), (TaskContext.get().partitionId() << 32) + number), "doc_id": doc_ids}
+        return pa.record_batch({**ids, "tokens": lengths, **key_columns(tokens, bounds_of(lengths))})
 
-def _spell(alphabet: Alphabet, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches):
-        tokens, bounds = _tokens(rows["text"])
-        yield pa.record_batch({"symbols": pack(alphabet.symbols(tokens).astype(alphabet.dtype), bounds)})
+    def tokenise(batches: Batches) -> Iterator[pa.RecordBatch]:
+        slices, size = [], 0
+        for number, rows in enumerate(text_slices(batches)):
+            hashes, bounds = hash_words(rows["text"])
+            tokens = np.insert(hashes.view(np.int64), bounds[1:], END_TOKEN)
+            slices.append((rows["doc_id"].to_numpy(), np.diff(bounds) + 1, tokens))
+            size += len(tokens)
+            if size >= BLOCK_TOKENS:
+                yield block(number, slices)
+                slices, size = [], 0
+        if slices:
+            yield block(number, slices)
 
+    return texts.mapInArrow(tokenise, f"block long, doc_id long, tokens long, {KEY_COLUMNS}")
 
-def _contexts(symbols: np.ndarray, nodes: np.ndarray, depth: int) -> np.ndarray:
-    """The node that ends just before each symbol, or -1. A text starts after an end, and sees nothing beyond it."""
-    contexts = np.roll(nodes, 1)
-    return contexts if depth == 1 else np.where(np.roll(symbols, 1) == END_SYMBOL, -1, contexts)
 
+def _with_symbol(level: DataFrame, depth: int, n_symbols: int) -> DataFrame:
+    return level.withColumn("symbol", F.col("key") % n_symbols) if depth else level
 
-def _extend(contexts: np.ndarray, symbols: np.ndarray, alphabet: Alphabet, sequences: np.ndarray) -> np.ndarray:
-    return index_in(contexts * alphabet.size + symbols, sequences)
 
+def _descended(texts: DataFrame, level: DataFrame, depth: int, n_keys: int, n_symbols: int, keep: Keep) -> DataFrame:
+    """The texts with the keys of the next level."""
 
-def _longer_sequences(alphabet: Alphabet, known: Sequence[np.ndarray], batches: Batches) -> Iterator[np.ndarray]:
-    """The sequences of the next level. Only those can be frequent whose two shorter parts both are."""
-    for rows in text_slices(batches, "symbols"):
-        nodes = symbols = unpack(rows["symbols"], alphabet.dtype)[0].astype(np.int64)
-        for depth, sequences in enumerate(known, 1):
-            nodes = _extend(_contexts(symbols, nodes, depth), symbols, alphabet, sequences)
-        contexts = _contexts(symbols, nodes, len(known) + 1)
-        yield (contexts * alphabet.size + symbols)[(contexts >= 0) & (nodes >= 0)]
+    def update(_: pa.RecordBatch, *matches: np.ndarray) -> dict:
+        return _longer_keys(depth, n_symbols, *matches)
 
+    nodes = _with_symbol(level.select("key", "node"), depth, n_symbols)
+    return reduce(DataFrame.union, [keep(join_keys(wave, nodes, n_keys, update)).rows for wave in waves(texts, n_keys)])
 
-def _tested_levels(
-    alphabet: Alphabet, root: np.ndarray, sequences: list[np.ndarray], counts: list[np.ndarray], settings: TreeSettings
-) -> list[Level]:
-    """Smooth each context towards its suffix, and keep it if it or a longer context passes the divergence test."""
-    levels, suffixes = [], []
-    occurrences, above = alphabet.counts, root
-    for depth, (pairs, count) in enumerate(zip(sequences, counts)):
-        context, symbol = np.divmod(pairs, alphabet.size)
-        suffixes.append(_extend(suffixes[-1][context], symbol, alphabet, sequences[depth - 1]) if depth else symbol)
-        per_context = partial(np.bincount, context, minlength=len(occurrences))
 
-        expected = above[suffixes[-1]]
-        other_count = occurrences - per_context(count)
-        other_expected = np.maximum(1 - per_context(expected), np.finfo(float).eps)
-        divergence = per_context(_divergence(count, occurrences[context] * expected))
-        divergence += _divergence(other_count, occurrences * other_expected)
+def _longer_keys(depth: int, n_symbols: int, found: np.ndarray, at: np.ndarray, bounds: np.ndarray) -> dict:
+    """The sequence of the next level that ends at each token. It can be frequent only if both its shorter parts are.
 
-        weight = occurrences + settings.smoothing
-        above = (count + settings.smoothing * expected) / weight[context]
-        other = (other_count + settings.smoothing * other_expected) / weight
-        is_state = (per_context() > 0) & (divergence > settings.min_gain * per_context())
-        levels.append(Level(pairs, np.log10(above / expected), np.log10(other / other_expected), is_state))
-        occurrences = count
-    for depth in reversed(range(1, len(levels))):
-        levels[depth - 1].is_state[suffixes[depth - 1][levels[depth].is_state]] = True
-    return levels
-
-
-def _divergence(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    return observed * np.log(np.divide(observed, expected, out=np.ones(len(observed)), where=observed > 0))
-
-
-def _walk_tree(shared: Shared, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Everything in a text's score but the counts of its rare tokens.
-
-    Every suffix of a state is a state, so the lifts along a token's path add up to that of its longest state.
+    A text starts after an end, and sees nothing beyond it.
+    """
+    if depth:
+        nodes, symbols = _taken(found["node"], at, -1), _taken(found["symbol"], at, RARE_SYMBOL)
+        contexts = np.roll(np.where(symbols == END_SYMBOL, -1, nodes), 1)
+    else:
+        nodes = symbols = _taken(found["node"], at, RARE_SYMBOL)
+        contexts = np.roll(nodes, 1)
+    return key_columns(contexts * n_symbols + symbols, bounds, (contexts < 0) | (nodes < 0))
+
+
+def _score_block(
+    depth: int, n_symbols: int, rare: dict, rows: pa.RecordBatch, found: np.ndarray, at: np.ndarray, bounds: np.ndarray
+) -> dict:
+    """Add the part of one level to the sums of each text, and go on to the next level."""
+    names = {"lift": "lift", "depth": "is_state"}
+    parts = {total: _taken(found[name], at, 0 if depth else rare[name]) for total, name in names.items()}
+    if not depth:
+        counts = _taken(found["count"], at, 0)
+        parts |= {"known": counts > 0, "weight": np.log10(1 + counts / PSEUDO_COUNT)}
+    sums = {name: rows[name].to_numpy() + np.add.reduceat(part, bounds[:-1]) for name, part in parts.items()}
+    return sums | _longer_keys(depth, n_symbols, found, at, bounds)
+
+
+def _frequent_sequences(
+    texts: DataFrame, n_keys: int, n_symbols: int, settings: TreeSettings, keep: Keep
+) -> Iterator[DataFrame]:
+    """``key``, ``count`` and ``node`` of the sequences of each length from two, in texts spelled as symbols."""
+    n_contexts = n_symbols
+    for depth in range(1, settings.max_depth + 1):
+        if n_contexts * n_symbols >= 2**63:
+            raise OverflowError(f"{n_contexts} contexts of {n_symbols} symbols do not fit 64-bit keys")
+        counted = count_keys(texts, n_keys, settings.min_count).withColumnRenamed("number", "node")
+        level = keep(counted, last=F.max("node"), total=F.sum("count"))
+        if not level.row_count:
+            return
+        yield level.rows
+        if depth < settings.max_depth:
+            texts = _descended(texts, level.rows, depth, n_keys, n_symbols, keep)
+        n_contexts, n_keys = level.metrics["last"] + 1, level.metrics["total"]
+
+
+def _root(vocabulary: Saved, total: int) -> DataFrame:
+    """The symbols as sequences of one. The rare symbol also stands for the unknown token."""
+    tokens = F.count("*") + (F.col("node") == RARE_SYMBOL).cast("long")
+    probability = (F.sum("count") + PSEUDO_COUNT * tokens) / _root_mass(total, vocabulary.row_count)
+    symbols = vocabulary.rows.groupBy("node").agg(F.sum("count").alias("count"), probability.alias("probability"))
+    return symbols.withColumns({"key": F.col("node"), "suffix": F.lit(0).cast("long")})
+
+
+def _smoothed(sequences: DataFrame, shorter: DataFrame, n_symbols: int, settings: TreeSettings) -> DataFrame:
+    """The ``probability`` of each last symbol in its ``context``, smoothed towards that ``expected`` by its suffix."""
+    contexts = shorter.selectExpr("node AS context", "count AS occurrences", "suffix AS context_suffix")
+    suffixes = shorter.selectExpr("key AS suffix_key", "node AS suffix", "probability AS expected")
+    pairs = sequences.withColumn("context", F.expr(f"key DIV {n_symbols}")).join(contexts, "context")
+    pairs = pairs.withColumn("suffix_key", F.col("context_suffix") * n_symbols + F.col("key") % n_symbols)
+    probability = _blend(F.col("count"), F.col("expected"), settings)
+    return pairs.join(suffixes, "suffix_key").drop("suffix_key").withColumn("probability", probability)
+
+
+def _blend(count: Column, expected: Column, settings: TreeSettings) -> Column:
+    return (count + settings.smoothing * expected) / (F.col("occurrences") + settings.smoothing)
+
+
+def _divergence(count: Column, expected: Column) -> Column:
+    return F.when(count > 0, count * F.log(count / (F.col("occurrences") * expected))).otherwise(0.0)
+
+
+def _states(levels: list[DataFrame], settings: TreeSettings, keep: Keep) -> dict[int, DataFrame]:
+    """By length, each ``context`` that passes the divergence test or is the suffix of one that does.
+
+    ``other_lift`` is log10 of the probability of any symbol without a sequence, over that under the context's suffix.
+    """
+    other_count = F.col("occurrences") - F.sum("count")
+    other_expected = F.greatest(1 - F.sum("expected"), F.lit(float(np.finfo(float).eps)))
+    divergence = F.sum(_divergence(F.col("count"), F.col("expected"))) + _divergence(other_count, other_expected)
+    states = {}
+    for length, level in reversed(list(enumerate(levels, 1))):
+        tested = level.groupBy("context", "context_suffix", "occurrences").agg(
+            (divergence > settings.min_gain * F.count("*")).alias("passes"),
+            F.log10(_blend(other_count, other_expected, settings) / other_expected).alias("other_lift"),
+        )
+        is_state = F.col("passes")
+        if states:
+            needed = states[length + 1].selectExpr("context_suffix AS context", "true AS needed").distinct()
+            tested, is_state = tested.join(needed, "context", "left"), is_state | F.col("needed")
+        states[length] = keep(tested.where(is_state).select("context", "context_suffix", "other_lift")).rows
+    return states
+
+
+def _scoring_rows(level: DataFrame, states: dict[int, DataFrame], depth: int) -> DataFrame:
+    """Add ``lift`` and ``is_state`` to the sequences of a level.
+
+    Every suffix of a state is a state, so the lifts along a token's path add up to that of its longest state. A state
+    counts its ``other_lift`` for the token after it, and a sequence that continues the state trades that for its own.
     """
-    alphabet, levels = shared.value
-    weights = np.log10(1 + alphabet.counts / PSEUDO_COUNT)
-    weights[RARE_SYMBOL] = 0
-    for rows in text_slices(batches):
-        tokens, bounds = _tokens(rows["text"])
-        nodes = symbols = alphabet.symbols(tokens)
-        lift, state_depth = np.zeros(len(symbols)), np.zeros(len(symbols), np.int64)
-        for depth, level in enumerate(levels, 1):
-            contexts = _contexts(symbols, nodes, depth)
-            nodes = _extend(contexts, symbols, alphabet, level.sequences)
-            in_state = (contexts >= 0) & level.is_state[contexts]
-            lift += in_state * np.where(nodes >= 0, level.lift[nodes], level.other_lift[contexts])
-            state_depth += in_state
-        per_token = {"known": weights[symbols] > 0, "weight": weights[symbols], "lift": lift, "depth": state_depth}
-        sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in per_token.items()}
-        yield pa.record_batch({"doc_id": rows["doc_id"], "tokens": np.diff(bounds), **sums})
-
-
-def _rare_tokens(shared: Shared, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Each rare token with the document of each of its occurrences, for a bounded stretch of text at a time."""
-    alphabet, _ = shared.value
-
-    def occurrences(rows: pa.RecordBatch) -> np.ndarray:
-        tokens, bounds = _tokens(rows["text"])
-        is_rare = alphabet.symbols(tokens) == RARE_SYMBOL
-        return np.column_stack([tokens[is_rare], np.repeat(rows["doc_id"].to_numpy(), np.diff(bounds))[is_rare]])
-
-    for pairs in gathered(map(occurrences, text_slices(batches)), MERGED_TOKENS // 2):
-        tokens, doc_ids = pairs[np.argsort(pairs[:, 0])].T
-        starts = np.flatnonzero(run_starts(tokens))
-        lists = pa.ListArray.from_arrays(np.append(starts, len(tokens)).astype(np.int32), doc_ids)
-        yield pa.record_batch({"token": tokens[starts], "doc_ids": lists})
+    rows, lift, is_state = level, F.lit(0.0), F.lit(False)
+    if depth in states:
+        rows = rows.join(states[depth].select("context", "other_lift"), "context", "left")
+        lift = F.coalesce(F.log10(F.col("probability") / F.col("expected")) - F.col("other_lift"), lift)
+    if depth + 1 in states:
+        rows = rows.join(states[depth + 1].selectExpr("context AS node", "other_lift AS next_lift"), "node", "left")
+        lift, is_state = lift + F.coalesce("next_lift", F.lit(0.0)), F.isnotnull("next_lift")
+    return rows.select(*level.columns, lift.alias("lift"), is_state.alias("is_state"))
