@@ -1,7 +1,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes
+from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes, words
 from tests.support.compare import bag, rows_of
 from tillstar.llm import steps
 from tillstar.llm.packing import assemble_sequences
@@ -52,3 +52,30 @@ def test_a_large_group_of_edited_copies_leaves_one_document_and_no_scraps(spark)
     copies = ["\n".join(lines).replace(lines[n % 10], f"{prose(n + 50, 1)} {lines[n % 10]}") for n in range(40)]
     trimmed = corpus_pipeline.remove_boilerplate(spark, corpus(spark, enumerate(copies)), "")
     assert rows_of(corpus_pipeline.remove_near_duplicates(spark, trimmed, ""), "text") == bag([(copies[0],)])
+
+
+def jaccard(*texts):
+    first, second = ({*zip(*(words(text)[start:] for start in range(5)))} for text in texts)
+    return len(first & second) / len(first | second)
+
+
+def deduplicated(spark, texts):
+    trimmed = corpus_pipeline.remove_boilerplate(spark, corpus(spark, enumerate(texts)), "")
+    return [row.text for row in corpus_pipeline.remove_near_duplicates(spark, trimmed, "").orderBy("doc_id").collect()]
+
+
+def test_similar_documents_that_are_no_near_duplicates_lose_their_common_line(spark):
+    texts, expected = [], []
+    for n in range(0, 15, 3):
+        first, second = (f"{prose(n, 60)}\n{prose(n + own, 15)}" for own in (1, 2))
+        assert jaccard(first, second) == pytest.approx(0.65, abs=0.01)
+        texts += [first, second]
+        expected += [first, prose(n + 2, 15)]
+    assert deduplicated(spark, texts) == expected
+
+
+def test_near_duplicates_that_are_parted_by_a_dropped_line_lose_their_other_common_line(spark):
+    notice, line, own = prose(0, 200), prose(1, 60), [prose(2, 900), prose(3, 15), prose(4, 15)]
+    texts = [f"{notice}\n{own[0]}", f"{notice}\n{line}\n{own[1]}", f"{notice}\n{line}\n{own[2]}"]
+    assert jaccard(*texts[1:]) > 0.8
+    assert deduplicated(spark, texts) == [texts[0], f"{line}\n{own[1]}", own[2]]

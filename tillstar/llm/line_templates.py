@@ -19,16 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import Batches, bounds_of, expand, index_in, mix, pack, run_starts, unpack
-from tillstar.llm.shingles import Similarity
+from tillstar.llm.near_duplicates import confirmed_pairs
+from tillstar.llm.shingles import Similarity, shingle_sets
 from tillstar.llm.steps import join_side, working_space, wrapped
 from tillstar.llm.words import WORD, hash_rows, hash_spans, text_slices, word_spans
-from tillstar.sources.workspace import Keep, save
+from tillstar.sources.workspace import Keep, Saved, save
 
 # Words are compared only with those in the same place of the same leaf, where 16 bits of their hash are enough.
 WORD_CODE = np.dtype("<u2")
 MASKED_NUMBER = np.uint64(1)
 WILDCARD = 2**16
-# The sketches of two texts that share half their shingles differ in about so many bits.
+# The sketches of two texts that share half their shingles differ in about so many bits. Closer texts get compared.
 RESEMBLING_BITS = 16
 
 LINES = "doc_id long, text_hash long, sketch long, line_no int, leaf long, line long, n_words long, codes binary"
@@ -42,8 +43,9 @@ class TemplateSettings:
     Attributes:
         min_documents: A template recurs if this many documents have it.
         keep_first: Leave its lines in the document with the smallest id, so that no content vanishes altogether.
-        spare_copies: Leave them also in the documents that resemble that one. Use this before whole documents are
-            deduplicated: a near copy that has lost its unedited lines is no longer recognised, and stays as scraps.
+        spare_copies: Leave them also in the near duplicates of that one, as confirmed on the full shingle sets both
+            before and after the other lines are dropped. Use this before whole documents are deduplicated: a near copy
+            that has lost its unedited lines is no longer recognised, and stays as scraps.
         leading_words: The depth of the tree below the number of words. Of these words, only numbers can vary.
         constant_share: The share of a line's other words that must stay in its template.
         crowded_lines: A leaf with more lines than this is dealt into chunks of about so many.
@@ -97,9 +99,15 @@ def _with_dropped_lines(documents: DataFrame, settings: TemplateSettings) -> Dat
         template = F.coalesce("template", "line").alias("template")
         uses = keep(matched.select("doc_id", "text_hash", "sketch", "line_no", template)).rows
         dropped = _uses_to_drop(uses, settings, keep)
-        numbers = F.sort_array(F.collect_set("line_no")).alias("dropped_lines")
-        list_bytes = F.sum(4 * F.size("dropped_lines"))
-        per_text = join_side(save(dropped.groupBy("doc_id", "text_hash").agg(numbers), list_bytes=list_bytes))
+        if settings.spare_copies:
+            dropped = _outside_copies(texts.drop("text_hash"), keep(dropped).rows, keep)
+        return _with_line_numbers(documents, dropped, save)
+
+
+def _with_line_numbers(documents: DataFrame, dropped: DataFrame, keep: Keep) -> DataFrame:
+    numbers = F.sort_array(F.collect_set("line_no")).alias("dropped_lines")
+    list_bytes = F.sum(4 * F.size("dropped_lines"))
+    per_text = join_side(keep(dropped.groupBy("doc_id", "text_hash").agg(numbers), list_bytes=list_bytes))
     same_text = (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
     joined = wrapped(documents).join(per_text, same_text, "left")
     return joined.select("row", F.coalesce("dropped_lines", F.array().cast("array<int>")).alias("dropped_lines"))
@@ -114,11 +122,44 @@ def _uses_to_drop(uses: DataFrame, settings: TemplateSettings, keep: Keep) -> Da
     dropped = uses.join(keep(spread.where(F.col("documents") >= settings.min_documents)).rows, "template")
     if settings.keep_first:
         dropped = dropped.where(F.col("doc_id") != F.col("first_id"))
-    if settings.spare_copies:
-        dropped = dropped.where(F.expr("bit_count(sketch ^ first_sketch)") > RESEMBLING_BITS)
     return dropped
 
 
+def _outside_copies(texts: DataFrame, uses: DataFrame, keep: Keep) -> DataFrame:
+    """The uses whose document is no near duplicate of the first one with the template.
+
+    Dropping lines can part two near duplicates, and no later step would then remove what was spared. So pairs are
+    compared again on the remaining texts, for as long as one of their documents loses more.
+    """
+    pair = ["doc_id", "first_id"]
+    alike = keep(uses.where(F.expr("bit_count(sketch ^ first_sketch)") <= RESEMBLING_BITS).select(pair).distinct())
+    texts = keep(texts.join(_members(alike, keep), "doc_id", "left_semi").distinct()).rows
+    spared = unsettled = keep(_linked(alike.rows, texts, keep))
+    while unsettled.row_count:
+        members = _members(unsettled, keep)
+        dropped = uses.join(members, "doc_id", "left_semi").join(join_side(spared), pair, "left_anti")
+        marked = _with_line_numbers(texts.join(members, "doc_id", "left_semi"), dropped, keep)
+        remaining = marked.select("row.doc_id", _remaining_text().alias("text"))
+        parted = keep(unsettled.rows.join(_linked(unsettled.rows, remaining, keep), pair, "left_anti"))
+        if not parted.row_count:
+            break
+        spared = keep(spared.rows.join(join_side(parted), pair, "left_anti"))
+        ends = spared.rows.withColumn("end", F.explode(F.array(*pair)))
+        changed = join_side(parted).select(F.col("doc_id").alias("end"))
+        unsettled = keep(ends.join(changed, "end", "left_semi").select(pair).distinct())
+    return uses.join(join_side(spared), pair, "left_anti")
+
+
+def _members(pairs: Saved, keep: Keep) -> DataFrame:
+    return join_side(keep(pairs.rows.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()))
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
+    sets = keep(shingle_sets(texts, Similarity())).rows
+    linked = confirmed_pairs(pairs.withColumnRenamed("first_id", "neighbour"), sets, Similarity())
+    return linked.withColumnRenamed("neighbour", "first_id").distinct()
+
+
 def _generalised(lines: DataFrame, settings: TemplateSettings, keep: Keep) -> DataFrame:
     """The ``template`` of each ``line`` that has a variable field."""
     fullness = F.greatest(F.count("*") / settings.crowded_lines, F.sum("n_words") / settings.crowded_words)

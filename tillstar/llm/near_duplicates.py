@@ -50,7 +50,7 @@ def _groups(documents: DataFrame, similarity: Similarity, forest: Forest, keep:
     involved = keep(neighbours.select(F.explode(F.array("doc_id", "neighbour")).alias("doc_id")).distinct())
     sets = keep(shingle_sets(texts.join(join_side(involved), "doc_id", "left_semi").distinct(), similarity)).rows
     pairs = keep(candidate_pairs(neighbours, forest, keep)).rows
-    so_far = components(_confirmed(pairs, sets, similarity), keep)
+    so_far = components(confirmed_pairs(pairs, sets, similarity), keep)
 
     members = keep(_with_component(crowd_members(neighbours), so_far)).rows
     links = so_far.union(keep(remaining_links(members, sets, similarity, keep)).rows).union(copies)
@@ -58,7 +58,7 @@ def _groups(documents: DataFrame, similarity: Similarity, forest: Forest, keep:
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def confirmed_pairs(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The neighbour's set is joined last, so that a much-wanted one is never shuffled once for each of its pairs."""
     both = pairs.join(sets, "doc_id").join(sets.toDF("neighbour", "its_shingles"), "neighbour")
     common = F.size(F.array_intersect("shingles", "its_shingles")).cast("long").alias("common")
