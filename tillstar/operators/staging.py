@@ -19,6 +19,7 @@ from tillstar.functions.times import (
     hour_key,
     sold_after,
 )
+from tillstar.operators.sieve import sifted
 from tillstar.schemas import SALE_FIELDS
 from tillstar.sources.workspace import Keep, Saved
 
@@ -74,11 +75,12 @@ def fact_groups(rows: DataFrame) -> DataFrame:
 def history_of(landed: DataFrame, groups: Saved) -> DataFrame:
     """All landed rows of some :func:`fact_groups`, which were saved with their ``days``.
 
-    Spark knows the size of saved rows, so it shuffles the history only if the groups are too many to broadcast.
+    Spark knows the size of saved rows, so it broadcasts few groups. For many, it shuffles the rows that pass a sieve.
     """
     is_in_group = (hour_key() == F.col("its_hour")) & F.col("product_id").eqNullSafe(F.col("its_product"))
     keys = groups.rows.select(F.col("date_key").alias("its_hour"), F.col("product_id").alias("its_product"))
-    return around_days(landed, groups.metrics["days"]).join(keys, is_in_group, "left_semi")
+    near, _ = sifted(around_days(landed, groups.metrics["days"]), [hour_key(), "product_id"], keys, groups.row_count)
+    return near.join(keys, is_in_group, "left_semi")
 
 
 def history_touched_above(landed: DataFrame, bound: int, keep: Keep, floor: str = DEFAULT_FLOOR) -> DataFrame:

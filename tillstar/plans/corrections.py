@@ -18,6 +18,7 @@ from tillstar.operators.documents import is_valid, rejected_documents
 from tillstar.operators.edits import current_versions, outdated_rows, rows_moved
 from tillstar.operators.facts import FACT_KEY, facts_of_groups, with_stored_rows
 from tillstar.operators.merge import absent_from, overlaid
+from tillstar.operators.sieve import sifted
 from tillstar.operators.staging import days_present, fact_groups
 from tillstar.plans.dimensions import cover_days, refresh_products
 from tillstar.plans.facts import Progress, delete_rows, upsert_facts
@@ -45,19 +46,21 @@ def reland_edits(
     landing = warehouse.landing
     with scratch_space(warehouse.spark) as keep:
         was_landed = F.col("mongo_id") <= F.lit(landing.read().agg(F.max("mongo_id")).first()[0])
-        current = keep(current_versions(documents.where(was_landed), edits.where(was_landed))).rows
+        current = keep(current_versions(documents.where(was_landed), edits.where(was_landed)))
+        landed, _ = sifted(landing.read_with_file(), ["mongo_id"], current.rows.select("mongo_id"), current.row_count)
         in_files = F.collect_set(F.when(is_valid(), F.col("file")))
-        outdated = keep(outdated_rows(landing.read_with_file(), current), files=in_files)
+        outdated = keep(outdated_rows(landed, current.rows), files=in_files)
         spoiled = outdated.rows.where(~is_valid()).select("mongo_id").distinct()
+        rejected = rejected_documents(current.rows).join(spoiled, "mongo_id", "semi")
         edited = outdated.rows.where(is_valid())
         moves, _ = run_together(
             warehouse.spark,
             partial(warehouse.stale_facts.append, rows_moved(edited, settings.floor)),
-            partial(set_aside, rejected_documents(current).join(spoiled, "mongo_id", "semi"), warehouse.quarantine),
+            partial(set_aside, rejected, warehouse.quarantine),
         )
 
         if files := outdated.metrics["files"]:
-            _overwrite_landed(warehouse, edited, files)
+            _overwrite_landed(warehouse, edited, outdated.row_count, files)
         settings.reached(Step.ROWS_LANDED)
         if not warehouse.stale_facts.is_empty():
             refresh_products(warehouse, settings, only=warehouse.stale_facts.read())
@@ -120,11 +123,16 @@ def recount_stale_facts(warehouse: Warehouse, settings: LoadSettings, keep: Keep
     return with_stored_rows(facts.rows, found)
 
 
-def _overwrite_landed(warehouse: Warehouse, edited: DataFrame, files: list[str]) -> None:
-    """Write the files that hold edited rows again. What was counted of their old attributes is forgotten first."""
+def _overwrite_landed(warehouse: Warehouse, edited: DataFrame, n_edited: int, files: list[str]) -> None:
+    """Write the files that hold edited rows again. What was counted of their old attributes is forgotten first.
+
+    Even a few edits can touch every file, so the rows are always sifted, and most go from file to file unshuffled.
+    """
     warehouse.attribute_sets.truncate()
     stored = warehouse.landing.read(files).drop("date_key")
-    warehouse.landing.replace(overlaid(stored, edited.select(stored.columns), ["id"]).drop("is_changed"), files=files)
+    near, others = sifted(stored, ["id"], edited.select("id"), n_edited, always=True)
+    corrected = overlaid(near, edited.select(stored.columns), ["id"]).drop("is_changed")
+    warehouse.landing.replace(corrected.unionByName(others), files=files)
 
 
 def _trim_calendar(warehouse: Warehouse) -> None:

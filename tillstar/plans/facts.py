@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.facts import FACT_KEY, MEASURES
 from tillstar.operators.merge import absent_from, overlaid
+from tillstar.operators.sieve import sifted
 from tillstar.operators.staging import around_days
 from tillstar.sources.table import Notes, Table
 from tillstar.sources.workspace import Keep, Saved
@@ -48,7 +49,8 @@ def upsert_facts(table: Table, facts: Saved, keep: Keep, notes: Notes = None) ->
     written again. Returns the product and hour of every stored row that was found.
     """
     counted = facts.rows.select(*FACT_KEY, *MEASURES)
-    stored = around_days(table.read_with_file(), facts.metrics["days"])
+    searched = around_days(table.read_with_file(), facts.metrics["days"])
+    stored, _ = sifted(searched, FACT_KEY, counted.select(FACT_KEY), facts.row_count)
     paired = stored.select("id", *FACT_KEY, "file", F.struct(MEASURES).alias("before")).join(counted, FACT_KEY)
     has_sales = F.col("sales_count") > 0
     compared = paired.withColumn("changes", ~has_sales | (F.struct(MEASURES) != F.col("before"))).drop("before")
