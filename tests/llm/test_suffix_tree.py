@@ -4,12 +4,15 @@ from functools import cache
 from math import log, log10
 from zlib import crc32
 
+import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, lower_words, with_clashes
 from tillstar.llm import key_blocks
+from tillstar.llm.arrays import GOLDEN
 from tillstar.llm.jobs import language_model_scores
 from tillstar.llm.suffix_tree import TreeSettings, grow_tree, score_documents
+from tillstar.sources.workspace import save
 
 END, RARE = " end", " rare"
 SETTINGS = TreeSettings(min_count=4)
@@ -118,6 +121,39 @@ def test_scores_are_the_same_from_many_buckets_and_waves_without_broadcasts(spar
     }
 
 
+def test_more_waves_send_no_more_rows_of_the_tree_through_python(spark, monkeypatch):
+    frame_class = type(spark.range(0))
+    map_in_arrow, made = frame_class.mapInArrow, spark.sparkContext.accumulator(0)
+
+    def counting(rows, function, schema):
+        def counted(batches):
+            for batch in function(batches):
+                made.add(len(batch))
+                yield batch
+
+        return map_in_arrow(rows, counted, schema)
+
+    def rows_made():
+        made.value = 0
+        score_documents(texts, tree)
+        return made.value
+
+    texts = corpus(spark, [(n, " ".join(f"w{word}" for word in range(500))) for n in range(8)], 2)
+    tree = grow_tree(texts, TreeSettings(max_depth=1))
+    monkeypatch.setattr(frame_class, "mapInArrow", counting)
+    in_one_wave = rows_made()
+    monkeypatch.setattr(key_blocks, "WAVE_KEYS", 10)
+    assert rows_made() == in_one_wave < tree.levels[1].row_count
+
+
+def test_keys_that_are_neighbours_in_a_bucket_are_counted_apart(spark):
+    neighbours = np.array([3, 1, 2, 1, 3, 1, 0, 2**64 - 1], np.uint64)
+    keys = (neighbours * np.uint64(pow(int(GOLDEN), -1, 2**64))).view(np.int64)
+    rows = [row for block in range(2) for row in key_blocks.key_block(block, b"", keys, 3).to_pylist()]
+    counts, _ = key_blocks.count_keys(spark.createDataFrame(rows, key_blocks.BLOCK_COLUMNS), 3, 1, save)
+    assert dict(counts.select("key", "count").collect()) == Counter(2 * keys.tolist())
+
+
 def test_an_empty_corpus_gives_a_model_that_knows_nothing(spark):
     tree = grow_tree(corpus(spark, []))
     assert score_documents(corpus(spark, [(1, "a b")]), tree).collect() == [(1, 3, 0, 0.0, 0.0, 0.0)]

@@ -1,96 +1,148 @@
 """Exact counts and joins for rows that each hold many 64-bit keys, such as one for every word of a text.
 
-A shuffled row for each key would cost many times the text. So the first row of a ``block`` holds the block's distinct
-``keys`` with their ``counts``, and every row its ``slots`` among them. Keys travel packed, in one row for each bucket.
+A shuffled row for each key would cost many times the text. So neighbouring rows form a ``block``, whose distinct
+``keys`` travel packed with their ``counts``, in one row for each ``bucket``. One more row, without a bucket, holds the
+block's ``rows`` and the ``slots`` of all their keys among the distinct ones, and meets the answers of the buckets.
 A key comes once from each block however common it is there, and the number of buckets follows the number of keys, so a
 larger input makes more groups rather than larger ones.
 """
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from tillstar.llm.arrays import Batches, index_in, mix, pack, run_starts, unpack
+from tillstar.llm.arrays import GOLDEN, Batches, bounds_of, index_in, pack, run_starts, unpack
+from tillstar.sources.workspace import Keep
 
 BUCKET_KEYS = 2**19
-# Every wave shuffles the table again, so there are few of them, and none for less than about so many keys.
+# Starting a Python task costs more than a bucket does, so a task takes several, one after another.
+TASK_BUCKETS = 16
+# Every wave shuffles the packed table again, so there are few of them, and none for less than about so many keys.
 WAVE_KEYS, MAX_WAVES = 2**25, 3
-KEY_COLUMNS = "slots binary, keys binary, counts binary"
+BLOCK_COLUMNS = "block long, bucket long, keys binary, counts binary, n_slots long, slots binary, rows binary"
+ANSWER_COLUMNS = "block long, bucket long, hits binary, found binary"
 NUMPY_TYPES = {"bigint": "<i8", "double": "<f8", "boolean": "?"}
 
-Update = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], dict]
+# Keys travel multiplied by GOLDEN, which spreads them over the buckets. This factor undoes that.
+_UNDO_GOLDEN = np.uint64(pow(int(GOLDEN), -1, 2**64))
 
+Update = Callable[[int, bytes, np.ndarray, np.ndarray], pa.Table]
 
-def key_columns(keys: np.ndarray, bounds: np.ndarray, absent: np.ndarray | None = None) -> dict[str, pa.Array]:
-    """The :data:`KEY_COLUMNS` of one whole block. Places that are ``absent`` are neither counted nor joined."""
-    encoded = pa.array(keys, mask=absent).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy()
-    order = np.argsort(mix(distinct.view(np.uint64)))
-    slot_of = np.full(len(distinct) + 1, -1, np.int32)
-    slot_of[order] = np.arange(len(distinct))
-    slots = slot_of[encoded.indices.fill_null(-1).to_numpy()]
-    counts = np.bincount(slots + 1)[1:]
-    first_row = np.minimum(np.arange(len(bounds)), 1) * len(distinct)
-    return {"slots": pack(slots, bounds), "keys": pack(distinct[order], first_row), "counts": pack(counts, first_row)}
 
+class Packed(NamedTuple):
+    """Rows that each hold many records of one type, from one of so many ``buckets``."""
 
-def count_keys(rows: DataFrame, n_keys: int, min_count: int, *, with_rare: bool = False) -> DataFrame:
-    """The ``count`` of each ``key`` that occurs ``min_count`` times, and a small unique ``number`` for it.
+    rows: DataFrame
+    record: np.dtype
+    buckets: int
 
-    ``with_rare`` adds the other keys, without a number. ``n_keys`` says about how many keys the rows hold in all.
-    """
-    buckets = n_keys // BUCKET_KEYS + 1
 
-    def add_up(bucket: pa.Table) -> pa.Table:
-        flat = {name: unpack(bucket[name].combine_chunks(), np.int64)[0] for name in ("keys", "counts")}
-        totals = pa.table(flat).group_by("keys", use_threads=False).aggregate([("counts", "sum")])
-        totals = totals.filter(with_rare | (totals["counts_sum"].to_numpy() >= min_count)).sort_by("keys")
-        is_rare = totals["counts_sum"].to_numpy() < min_count
-        numbers = pa.array((np.cumsum(~is_rare) - 1) * buckets + bucket["bucket"][0].as_py(), mask=is_rare)
-        return pa.table({"key": totals["keys"], "count": totals["counts_sum"], "number": numbers})
+def buckets_for(n_keys: int) -> int:
+    """The number of buckets for about so many keys."""
+    return n_keys // BUCKET_KEYS + 1
 
-    dealt = _dealt(rows, buckets, "keys", "counts")
-    return dealt.groupBy("bucket").applyInArrow(add_up, "key long, count long, number long")
 
+def key_block(block: int, rows: bytes, keys: np.ndarray, buckets: int, present: np.ndarray | None = None) -> pa.Table:
+    """The :data:`BLOCK_COLUMNS` of one whole block. Places that are not ``present`` are neither counted nor joined."""
+    places = slice(None) if present is None else np.flatnonzero(present)
+    ordered, order = _sorted(keys[places].view(np.uint64) * GOLDEN)
+    is_first = run_starts(ordered)
+    starts = np.flatnonzero(is_first)
+    slots = np.zeros(len(keys), np.int32)
+    slots[order if present is None else places[order]] = np.cumsum(is_first, dtype=np.int32)
+    dealt = _dealt(ordered[starts], buckets, counts=np.diff(starts, append=len(ordered)).astype(np.int32))
+    home = pa.table({"n_slots": [len(slots)], "slots": [_deflated(slots)], "rows": [rows]})
+    both = pa.concat_tables([dealt, home], promote_options="default")
+    return both.add_column(0, "block", pa.array(np.full(len(both), block)))
 
-def join_keys(rows: DataFrame, table: DataFrame, n_keys: int, update: Update) -> DataFrame:
-    """Match the keys of written rows with the ``key`` of a table. ``n_keys`` says about how many both hold together.
 
-    ``update`` returns the changed columns of a block. It is given the block's rows, the other columns of the table's
-    matching rows as records, the place of each key's record or -1, and the bounds of each row among those places.
+def count_keys(
+    blocks: DataFrame, buckets: int, min_count: int, keep: Keep, *, with_rare: bool = False
+) -> tuple[DataFrame, Packed]:
+    """The ``count`` of each ``key`` that occurs ``min_count`` times, and a small unique ``number`` for it.
+
+    ``with_rare`` adds the other keys, with the number -1. The same shuffle gives the answers for :func:`receive`, which
+    tell every block the ``key`` and ``number`` of those that it holds.
     """
-    buckets = n_keys // BUCKET_KEYS + 1
+    record = np.dtype([("key", "<i8"), ("number", "<i8")])
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        keys, bounds = _flat(bucket["keys"], np.uint64)
+        ordered, order = _sorted(keys)
+        starts = np.flatnonzero(run_starts(ordered))
+        counts = np.diff(bounds_of(_flat(bucket["counts"], np.int32)[0][order])[np.append(starts, len(keys))])
+        is_listed = with_rare | (counts >= min_count)
+        listed, counts = (ordered[starts[is_listed]] * _UNDO_GOLDEN).view(np.int64), counts[is_listed]
+        is_frequent = counts >= min_count
+        numbers = np.where(is_frequent, (np.cumsum(is_frequent) - 1) * buckets + bucket["bucket"][0].as_py(), -1)
+        at = np.empty(len(keys), np.int64)
+        at[order] = np.repeat(_places(is_listed), np.diff(starts, append=len(keys)))
+        answers = _answers(bucket, np.asarray(np.rec.fromarrays([listed, numbers], dtype=record)), at, bounds)
+        totals = pa.table({"key": listed, "count": counts, "number": numbers})
+        return pa.concat_tables([totals, answers], promote_options="default")
+
+    dealt = _grouped(blocks.where("bucket IS NOT NULL").select("block", "bucket", "keys", "counts"), "bucket", buckets)
+    both = keep(dealt.applyInArrow(add_up, f"key long, count long, number long, {ANSWER_COLUMNS}")).rows
+    answers = both.where("block IS NOT NULL").select("block", "bucket", "hits", "found")
+    return both.where("block IS NULL").select("key", "count", "number"), Packed(answers, record, buckets)
+
+
+def packed_table(table: DataFrame, buckets: int, keep: Keep) -> Packed:
+    """A table with a unique ``key``, written once in the form in which :func:`look_up` shuffles it."""
     record = np.dtype([(name, NUMPY_TYPES[kind]) for name, kind in table.dtypes if name != "key"])
-    columns = rows.columns
+
+    def part(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        keys, order = _sorted(rows["key"].to_numpy().view(np.uint64) * GOLDEN)
+        records = np.rec.fromarrays([rows[name].to_numpy()[order] for name in record.names], dtype=record)
+        return _dealt(keys, buckets, records=np.asarray(records)).to_batches()
 
     def place(batches: Batches) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            yield batch.append_column("bucket", pa.array(_bucket_of(batch["key"].to_numpy(), buckets)))
+            held.append(batch)
+            size += len(batch)
+            if size >= BUCKET_KEYS:
+                yield from part(held)
+                held, size = [], 0
+        if size:
+            yield from part(held)
+
+    return Packed(keep(table.mapInArrow(place, "bucket long, keys binary, records binary")).rows, record, buckets)
+
+
+def look_up(blocks: DataFrame, table: Packed) -> Packed:
+    """The answers for :func:`receive` from a :func:`packed_table` that has the same buckets as the blocks."""
+    record, buckets = table.record, table.buckets
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        keys, bounds = unpack(asked["keys"].combine_chunks(), np.int64)
-        at = index_in(keys, held["key"].to_numpy())
-        records = np.asarray(np.rec.fromarrays([held[name].to_numpy() for name in record.names], dtype=record))
-        found = pa.array([_deflated(records[part[part >= 0]]) for part in np.split(at, bounds)[1:-1]], pa.binary())
-        hits = pack((at >= 0).view(np.uint8), bounds)
-        return pa.table({"block": asked["block"], "bucket": asked["bucket"], "hits": hits, "found": found})
-
-    def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
-        block, answers = pa.concat_batches(block.to_batches()), answers.sort_by("bucket")
-        hits, hit_bounds = unpack(answers["hits"].combine_chunks(), bool)
-        parts = zip(answers["found"].to_pylist(), np.split(hits, hit_bounds)[1:-1])
-        found = np.concatenate([np.empty(0, record), *(_inflated(data, hit.sum(), record) for data, hit in parts)])
-        slots, bounds = unpack(block["slots"], np.int32)
-        changed = update(block, found, np.append(np.where(hits, np.cumsum(hits) - 1, -1), -1)[slots], bounds)
-        return pa.table({name: changed[name] if name in changed else block[name] for name in columns})
-
-    held = table.mapInArrow(place, f"{table.schema.toDDL()}, bucket long").groupBy("bucket")
-    asked = _dealt(rows, buckets, "keys").groupBy("bucket")
-    answers = asked.cogroup(held).applyInArrow(answer, "block long, bucket long, hits binary, found binary")
-    blocks = rows.drop("keys", "counts").groupBy("block")
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(receive, rows.schema)
+        keys, bounds = _flat(asked["keys"], np.int64)
+        at = index_in(keys, _flat(held["keys"], np.int64)[0])
+        return _answers(asked, _flat(held["records"], record)[0], at, bounds)
+
+    dealt = _grouped(blocks.where("bucket IS NOT NULL").select("block", "bucket", "keys"), "bucket", buckets)
+    answers = dealt.cogroup(_grouped(table.rows, "bucket", buckets)).applyInArrow(answer, ANSWER_COLUMNS)
+    return Packed(answers, record, buckets)
+
+
+def receive(blocks: DataFrame, n_slots: int, answers: Packed, update: Update, schema: str = BLOCK_COLUMNS) -> DataFrame:
+    """What ``update`` makes of each written block and its answers. The blocks hold ``n_slots`` slots at most.
+
+    It is given the block's number and ``rows``, the records that were found, and the place of each key's record or -1.
+    """
+    record, buckets = answers.record, buckets_for(n_slots)
+
+    def meet(home: pa.Table, received: pa.Table) -> pa.Table:
+        (block,), received = home.to_pylist(), received.sort_by("bucket")
+        at = _places(np.append(False, _flat(received["hits"], bool)[0]))
+        slots = _inflated(block["slots"], block["n_slots"])
+        return update(block["block"], block["rows"], _flat(received["found"], record)[0], at.take(slots))
+
+    homes = _grouped(blocks.where("bucket IS NULL").select("block", "n_slots", "slots", "rows"), "block", buckets)
+    return homes.cogroup(_grouped(answers.rows, "block", buckets)).applyInArrow(meet, schema)
 
 
 def waves(rows: DataFrame, n_keys: int) -> list[DataFrame]:
@@ -99,30 +151,65 @@ def waves(rows: DataFrame, n_keys: int) -> list[DataFrame]:
     return [rows.where(f"block % {count} = {wave}") for wave in range(count)]
 
 
-def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Buckets rise along the keys of a block, so answers in the order of their buckets need not repeat the keys."""
-    return (((mix(keys.view(np.uint64)) >> 32) * np.uint64(buckets)) >> 32).view(np.int64)
+def _grouped(rows: DataFrame, by: str, buckets: int) -> GroupedData:
+    """Groups, in enough tasks for the keys of so many buckets, and for every core if there is work for it."""
+    tasks = max(buckets // TASK_BUCKETS, min(buckets, rows.sparkSession.sparkContext.defaultParallelism))
+    return rows.repartition(tasks, by).groupBy(by)
+
+
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Well-spread unsigned keys in rising order, and the place that each had.
+
+    Sorting numbers is much quicker than sorting places by them, so each place rides in its key's lowest bits. The few
+    keys that differ only there are put right afterwards.
+    """
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    tagged = keys & ~low_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return ordered[mended], order[mended]
+    return ordered, order
+
+
+def _dealt(keys: np.ndarray, buckets: int, **lists: np.ndarray) -> pa.Table:
+    """Sorted keys and their lists, cut by ``bucket``.
+
+    Buckets rise along the keys, so answers in the order of their buckets need not repeat the keys.
+    """
+    least_keys = np.arange(buckets, dtype=np.uint64) * np.uint64((2**64 - 1) // buckets)
+    starts = np.searchsorted(keys, least_keys)
+    filled = np.flatnonzero(np.diff(starts, append=len(keys)))
+    bounds = np.append(starts[filled], len(keys))
+    return pa.table({"bucket": filled, **{name: pack(flat, bounds) for name, flat in {"keys": keys, **lists}.items()}})
+
+
+def _answers(asked: pa.Table, records: np.ndarray, at: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    """For each row of keys, which of them have a record, and these records."""
+    is_hit = at >= 0
+    hits = np.flatnonzero(is_hit)
+    found = pack(records.take(at[hits]), np.searchsorted(hits, bounds))
+    return pa.table({"block": asked["block"], "bucket": asked["bucket"], "hits": pack(is_hit, bounds), "found": found})
 
 
-def _dealt(rows: DataFrame, buckets: int, *names: str) -> DataFrame:
-    """The named lists of each ``block``, cut by ``bucket``."""
+def _places(is_chosen: np.ndarray) -> np.ndarray:
+    """The place of each value among the chosen ones, or -1."""
+    return np.cumsum(is_chosen) * is_chosen - 1
 
-    def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            bucket = _bucket_of(np.frombuffer(row["keys"], np.int64), buckets)
-            starts = np.flatnonzero(run_starts(bucket))
-            lists = {name: pack(np.frombuffer(row[name], np.int64), np.append(starts, len(bucket))) for name in names}
-            yield pa.record_batch({"block": np.full(len(starts), row["block"]), "bucket": bucket[starts], **lists})
 
-    schema = ", ".join(["block long, bucket long", *(f"{name} binary" for name in names)])
-    return rows.where("length(keys) > 0").select("block", *names).mapInArrow(deal, schema)
+def _flat(column: pa.ChunkedArray, dtype: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    return unpack(column.combine_chunks(), dtype)
 
 
-def _deflated(records: np.ndarray) -> bytes:
-    """The same byte of all records is put side by side, where small numbers compress well."""
-    return pa.compress(records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes(), "zstd", asbytes=True)
+def _deflated(slots: np.ndarray) -> bytes:
+    """The same byte of all slots is put side by side, where small numbers compress well."""
+    return pa.compress(slots.view(np.uint8).reshape(-1, 4).T.copy(), "zstd", asbytes=True)
 
 
-def _inflated(data: bytes, count: int, record: np.dtype) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, count * record.itemsize, "zstd", asbytes=True), np.uint8)
-    return np.frombuffer(planes.reshape(record.itemsize, count).T.tobytes(), record)
+def _inflated(data: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * count, "zstd"), np.uint8).reshape(4, count)
+    return np.stack(planes, axis=1, out=np.empty((count, 4), np.uint8)).view(np.int32).ravel()

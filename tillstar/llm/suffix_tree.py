@@ -12,6 +12,7 @@ A sequence has a ``node`` number within its level, and is found by the ``key`` `
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import log10
@@ -23,10 +24,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import Batches, bounds_of
-from tillstar.llm.key_blocks import KEY_COLUMNS, count_keys, join_keys, key_columns, waves
+from tillstar.llm.key_blocks import (
+    BLOCK_COLUMNS,
+    buckets_for,
+    count_keys,
+    key_block,
+    look_up,
+    packed_table,
+    receive,
+    waves,
+)
 from tillstar.llm.steps import working_space
 from tillstar.llm.words import hash_words, text_slices
-from tillstar.sources.workspace import Keep, Saved, save, saved_briefly, scratch_space
+from tillstar.sources.workspace import Keep, Saved, save, scratch_space
 
 END_TOKEN = 0
 RARE_SYMBOL, END_SYMBOL = 0, 1
@@ -34,6 +44,12 @@ RARE_SYMBOL, END_SYMBOL = 0, 1
 PSEUDO_COUNT = 0.1
 # A task merges the keys of about this many tokens at a time before they are shuffled.
 BLOCK_TOKENS = 2**20
+# Buckets are laid out before the words are counted, for one key in so many bytes of text.
+BYTES_PER_KEY = 8
+
+# What a block carries down the tree for each of its texts.
+SUMS = np.dtype({"names": ["doc_id", "tokens", "known", "depth", "weight", "lift"], "formats": ["i8"] * 4 + ["f8"] * 2})
+SUM_COLUMNS = "doc_id long, tokens long, known long, depth long, weight double, lift double"
 
 
 @dataclass(frozen=True)
@@ -77,22 +93,15 @@ def grow_tree(documents: DataFrame, settings: TreeSettings = TreeSettings()) ->
     Without rows, the model knows only the unknown token and gives every text the probability 1.
     """
     spark = documents.sparkSession
-    blocks = _token_blocks(documents.select(F.lit(0).cast("long").alias("doc_id"), "text"))
+    texts = documents.select(F.lit(0).cast("long").alias("doc_id"), "text")
     with working_space(spark) as keep:
-        with saved_briefly(spark, blocks, total=F.sum("tokens")) as tokens:
-            total = tokens.metrics["total"] or 0
-            texts = tokens.rows.drop("doc_id", "tokens")
-            counted = count_keys(texts, total, settings.min_count, with_rare=True)
-            word = F.coalesce(F.col("number") + END_SYMBOL + 1, F.lit(RARE_SYMBOL))
-            symbol = F.when(F.col("key") == END_TOKEN, END_SYMBOL).otherwise(word)
-            vocabulary = keep(counted.select("key", "count", symbol.alias("node")), last=F.max("node"))
-            n_symbols = (vocabulary.metrics["last"] or END_SYMBOL) + 1
-            frequent = vocabulary.rows.where(F.col("node") != RARE_SYMBOL)
-            texts = _descended(texts, frequent, 0, total, n_symbols, keep)
+        vocabulary, *longer = _frequent_sequences(texts, settings, keep)
+        total, n_symbols = vocabulary.metrics["total"] or 0, _node_count(vocabulary)
+        frequent = vocabulary.rows.where(F.col("node") != RARE_SYMBOL)
 
         levels = [keep(_root(vocabulary, total)).rows]
-        for sequences in _frequent_sequences(texts, total, n_symbols, settings, keep):
-            levels.append(keep(_smoothed(sequences, levels[-1], n_symbols, settings)).rows)
+        for sequences in longer:
+            levels.append(keep(_smoothed(sequences.rows, levels[-1], n_symbols, settings)).rows)
         states = _states(levels[1:], settings, keep)
 
         alphabet = _scoring_rows(frequent, states, 0)
@@ -113,26 +122,23 @@ def score_documents(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     A null text is an empty one. Rows that share an id are added up, and rows without an id are left out.
     """
     spark = documents.sparkSession
-    blocks = _token_blocks(documents.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id")))
-    zero = F.lit(0).cast("long")
-    blocks = blocks.withColumns({"known": zero, "weight": F.lit(0.0), "lift": F.lit(0.0), "depth": zero})
-
-    def scored(texts: DataFrame, depth: int, total: int) -> DataFrame:
-        level = tree.levels[depth]
-        update = partial(_score_block, depth, tree.n_symbols, tree.rare)
-        return join_keys(texts, _with_symbol(level.rows, depth, tree.n_symbols), total + level.row_count, update)
+    texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
+    buckets = buckets_for(_expected_keys(texts) + max(level.row_count for level in tree.levels))
 
     unknown_score = log10(PSEUDO_COUNT / _root_mass(tree.train_tokens, tree.distinct_tokens))
     base_score = F.sum("tokens") * unknown_score + F.sum("weight")
     with working_space(spark) as keep:
-        tokens = keep(blocks, total=F.sum("tokens"))
+        levels = (_with_symbol(level.rows, depth, tree.n_symbols) for depth, level in enumerate(tree.levels))
+        *upper, deepest = (packed_table(level, buckets, keep) for level in levels)
+        tokens = keep(_token_blocks(texts, buckets).drop("counts"), total=F.sum("n_slots"))
         total, parts = tokens.metrics["total"] or 0, []
-        *upper, deepest = range(len(tree.levels))
-        for texts in waves(tokens.rows, total):
+        for blocks in waves(tokens.rows, total):
             with scratch_space(spark) as keep_briefly:
-                for depth in upper:
-                    texts = keep_briefly(scored(texts, depth, total)).rows
-                parts.append(keep(scored(texts, deepest, total).drop("slots", "keys", "counts")).rows)
+                for depth, level in enumerate(upper):
+                    update = partial(_scored_block, depth, tree.rare, tree.n_symbols, buckets)
+                    blocks = keep_briefly(receive(blocks, total, look_up(blocks, level), update).drop("counts")).rows
+                update = partial(_final_sums, len(upper), tree.rare)
+                parts.append(keep(receive(blocks, total, look_up(blocks, deepest), update, SUM_COLUMNS)).rows)
         sums = reduce(DataFrame.union, parts)
         scores = sums.groupBy("doc_id").agg(
             F.sum("tokens").alias("n_tokens"),
@@ -153,13 +159,23 @@ def _taken(values: np.ndarray, at: np.ndarray, missing: float) -> np.ndarray:
     return np.append(values, missing)[at]
 
 
-def _token_blocks(texts: DataFrame) -> DataFrame:
-    """Each text with its number of ``tokens``, and these as keys in a ``block`` with its neighbours."""
+def _node_count(level: Saved) -> int:
+    """One more than the greatest node number of a level."""
+    return (level.metrics["last"] or END_SYMBOL) + 1
+
+
+def _expected_keys(texts: DataFrame) -> int:
+    return (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_KEY
+
+
+def _token_blocks(texts: DataFrame, buckets: int) -> DataFrame:
+    """Blocks of neighbouring texts, with their tokens as keys and their :data:`SUMS` as rows."""
 
-    def block(number: int, slices: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    def block(number: int, slices: list[tuple[np.ndarray, ...]]) -> list[pa.RecordBatch]:
         doc_ids, lengths, tokens = map(np.concatenate, zip(*slices))
-        ids = {"block": np.full(len(doc_ids), (TaskContext.get().partitionId() << 32) + number), "doc_id": doc_ids}
-        return pa.record_batch({**ids, "tokens": lengths, **key_columns(tokens, bounds_of(lengths))})
+        sums = np.zeros(len(doc_ids), SUMS)
+        sums["doc_id"], sums["tokens"] = doc_ids, lengths
+        return key_block((TaskContext.get().partitionId() << 32) + number, sums.tobytes(), tokens, buckets).to_batches()
 
     def tokenise(batches: Batches) -> Iterator[pa.RecordBatch]:
         slices, size = [], 0
@@ -169,71 +185,106 @@ def _token_blocks(texts: DataFrame) -> DataFrame:
             slices.append((rows["doc_id"].to_numpy(), np.diff(bounds) + 1, tokens))
             size += len(tokens)
             if size >= BLOCK_TOKENS:
-                yield block(number, slices)
+                yield from block(number, slices)
                 slices, size = [], 0
         if slices:
-            yield block(number, slices)
+            yield from block(number, slices)
 
-    return texts.mapInArrow(tokenise, f"block long, doc_id long, tokens long, {KEY_COLUMNS}")
+    return texts.mapInArrow(tokenise, BLOCK_COLUMNS)
 
 
 def _with_symbol(level: DataFrame, depth: int, n_symbols: int) -> DataFrame:
     return level.withColumn("symbol", F.col("key") % n_symbols) if depth else level
 
 
-def _descended(texts: DataFrame, level: DataFrame, depth: int, n_keys: int, n_symbols: int, keep: Keep) -> DataFrame:
-    """The texts with the keys of the next level."""
-
-    def update(_: pa.RecordBatch, *matches: np.ndarray) -> dict:
-        return _longer_keys(depth, n_symbols, *matches)
-
-    nodes = _with_symbol(level.select("key", "node"), depth, n_symbols)
-    return reduce(DataFrame.union, [keep(join_keys(wave, nodes, n_keys, update)).rows for wave in waves(texts, n_keys)])
+def _longer_keys(depth: int, n_symbols: int, found: np.ndarray | dict, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence of the next level that ends at each token, and whether both its shorter parts are frequent.
 
+    Only then can it be frequent itself. A text starts after an end, and sees nothing beyond it.
+    """
+    if depth:
+        symbols = _taken(found["symbol"], at, RARE_SYMBOL)
+        contexts = np.roll(_taken(np.where(found["symbol"] == END_SYMBOL, -1, found["node"]), at, -1), 1)
+        present = (contexts >= 0) & (at >= 0)
+    else:
+        symbols = _taken(found["node"], at, RARE_SYMBOL)
+        contexts, present = np.roll(symbols, 1), np.ones(len(at), bool)
+    return contexts * n_symbols + symbols, present
 
-def _longer_keys(depth: int, n_symbols: int, found: np.ndarray, at: np.ndarray, bounds: np.ndarray) -> dict:
-    """The sequence of the next level that ends at each token. It can be frequent only if both its shorter parts are.
 
-    A text starts after an end, and sees nothing beyond it.
-    """
+def _counted_block(
+    depth: int, n_symbols: int, buckets: int, block: int, rows: bytes, found: np.ndarray, at: np.ndarray
+) -> pa.Table:
+    """A block with the keys of the next level, from the numbers that the count gave to those of this one."""
+    keys, numbers = found["key"], found["number"]
     if depth:
-        nodes, symbols = _taken(found["node"], at, -1), _taken(found["symbol"], at, RARE_SYMBOL)
-        contexts = np.roll(np.where(symbols == END_SYMBOL, -1, nodes), 1)
+        level = {"node": numbers, "symbol": keys % n_symbols}
     else:
-        nodes = symbols = _taken(found["node"], at, RARE_SYMBOL)
-        contexts = np.roll(nodes, 1)
-    return key_columns(contexts * n_symbols + symbols, bounds, (contexts < 0) | (nodes < 0))
+        words = np.where(numbers < 0, RARE_SYMBOL, numbers + END_SYMBOL + 1)
+        level = {"node": np.where(keys == END_TOKEN, END_SYMBOL, words)}
+    longer, present = _longer_keys(depth, n_symbols, level, at)
+    return key_block(block, rows, longer, buckets, present)
 
 
-def _score_block(
-    depth: int, n_symbols: int, rare: dict, rows: pa.RecordBatch, found: np.ndarray, at: np.ndarray, bounds: np.ndarray
-) -> dict:
-    """Add the part of one level to the sums of each text, and go on to the next level."""
+def _added_sums(depth: int, rare: dict, rows: bytes, found: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The sums of each text of a block, with the part of one more level."""
     names = {"lift": "lift", "depth": "is_state"}
-    parts = {total: _taken(found[name], at, 0 if depth else rare[name]) for total, name in names.items()}
+    parts = {total: (found[name], 0 if depth else rare[name]) for total, name in names.items()}
     if not depth:
-        counts = _taken(found["count"], at, 0)
-        parts |= {"known": counts > 0, "weight": np.log10(1 + counts / PSEUDO_COUNT)}
-    sums = {name: rows[name].to_numpy() + np.add.reduceat(part, bounds[:-1]) for name, part in parts.items()}
-    return sums | _longer_keys(depth, n_symbols, found, at, bounds)
-
-
-def _frequent_sequences(
-    texts: DataFrame, n_keys: int, n_symbols: int, settings: TreeSettings, keep: Keep
-) -> Iterator[DataFrame]:
-    """``key``, ``count`` and ``node`` of the sequences of each length from two, in texts spelled as symbols."""
-    n_contexts = n_symbols
-    for depth in range(1, settings.max_depth + 1):
-        if n_contexts * n_symbols >= 2**63:
-            raise OverflowError(f"{n_contexts} contexts of {n_symbols} symbols do not fit 64-bit keys")
-        counted = count_keys(texts, n_keys, settings.min_count).withColumnRenamed("number", "node")
-        level = keep(counted, last=F.max("node"), total=F.sum("count"))
-        if not level.row_count:
-            return
-        yield level.rows
-        if depth < settings.max_depth:
-            texts = _descended(texts, level.rows, depth, n_keys, n_symbols, keep)
-        n_contexts, n_keys = level.metrics["last"] + 1, level.metrics["total"]
+        parts |= {"known": (found["count"] > 0, False), "weight": (np.log10(1 + found["count"] / PSEUDO_COUNT), 0)}
+    sums = np.frombuffer(rows, SUMS).copy()
+    starts = bounds_of(sums["tokens"])[:-1]
+    for total, (values, missing) in parts.items():
+        sums[total] += np.add.reduceat(_taken(values, at, missing), starts)
+    return sums
+
+
+def _scored_block(
+    depth: int, rare: dict, n_symbols: int, buckets: int, block: int, rows: bytes, found: np.ndarray, at: np.ndarray
+) -> pa.Table:
+    """Add the part of one level to the sums of each text, and go on to the next level."""
+    longer, present = _longer_keys(depth, n_symbols, found, at)
+    return key_block(block, _added_sums(depth, rare, rows, found, at).tobytes(), longer, buckets, present)
+
+
+def _final_sums(depth: int, rare: dict, _: int, rows: bytes, found: np.ndarray, at: np.ndarray) -> pa.Table:
+    """Add the part of the deepest level, and give each text a row of its own."""
+    sums = _added_sums(depth, rare, rows, found, at)
+    return pa.table({name: sums[name] for name in SUMS.names})
+
+
+def _frequent_sequences(texts: DataFrame, settings: TreeSettings, keep: Keep) -> list[Saved]:
+    """``key``, ``count`` and ``node`` of every token, and then of the frequent sequences of each length from two.
+
+    The blocks of a level are removed as soon as those of the next are written.
+    """
+    word = F.when(F.col("number") < 0, RARE_SYMBOL).otherwise(F.col("number") + END_SYMBOL + 1)
+    symbol = F.when(F.col("key") == END_TOKEN, END_SYMBOL).otherwise(word)
+    buckets, levels = buckets_for(_expected_keys(texts)), []
+    parts = [_token_blocks(texts, buckets)]
+    with ExitStack() as even_space, ExitStack() as odd_space:
+        for depth in range(settings.max_depth + 1):
+            space, earlier_space = (odd_space, even_space) if depth % 2 else (even_space, odd_space)
+            keep_briefly = space.enter_context(scratch_space(texts.sparkSession))
+            blocks = reduce(DataFrame.union, [keep_briefly(part).rows for part in parts])
+            earlier_space.close()
+
+            counted, answers = count_keys(blocks, buckets, settings.min_count, keep_briefly, with_rare=not depth)
+            nodes = counted.select("key", "count", (F.col("number") if depth else symbol).alias("node"))
+            level = keep(nodes, last=F.max("node"), total=F.sum("count"))
+            if level.row_count or not depth:
+                levels.append(level)
+            if not level.row_count or depth == settings.max_depth:
+                break
+
+            n_contexts, n_symbols = _node_count(level), _node_count(levels[0])
+            if n_contexts * n_symbols >= 2**63:
+                raise OverflowError(f"{n_contexts} contexts of {n_symbols} symbols do not fit 64-bit keys")
+            total, buckets = levels[0].metrics["total"], buckets_for(level.metrics["total"])
+            update = partial(_counted_block, depth, n_symbols, buckets)
+            in_waves = zip(waves(blocks, total), waves(answers.rows, total))
+            parts = [receive(wave, total, answers._replace(rows=rows), update) for wave, rows in in_waves]
+    return levels
 
 
 def _root(vocabulary: Saved, total: int) -> DataFrame:
